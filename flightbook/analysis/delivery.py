@@ -6,9 +6,7 @@ from flightbook.functions import labels
 from flightbook.functions.decimals import cents, ratio
 from flightbook.functions.sql_text import exprs, literal
 from flightbook.operators.delivery import daily_impressions
-from flightbook.operators.joins import broadcast_if_small
 from flightbook.operators.subtotals import with_subtotals
-from flightbook.sources.schemas import DELIVERY_DAY
 from flightbook.warehouse.book import Book
 
 HAS_PLAUSIBLE_CLICKS = "impressions > 0 AND clicks BETWEEN 0 AND impressions"
@@ -23,9 +21,18 @@ _QUANTILE_ACCURACY = 2000
 
 def _campaign_attributes(book: Book, *columns: str) -> DataFrame:
     """A lookup from `line_item_id` to `campaign_id` and some columns of the campaign."""
-    bookings = book["line_items"].select("line_item_id", "campaign_id")
-    campaigns = book["campaigns"].select("campaign_id", *columns)
-    return broadcast_if_small(bookings.join(campaigns, "campaign_id", "left"), bookings, campaigns)
+    bookings = book.select("line_items", "line_item_id", "campaign_id")
+    campaigns = book.select("campaigns", "campaign_id", *columns)
+    return book.lookup(bookings.join(campaigns, "campaign_id", "left"))
+
+
+def _delivery_with(book: Book, attribute: str, *columns: str) -> DataFrame:
+    """Columns of the delivery fact beside an attribute of each row's campaign."""
+    return book.by_line_item(
+        lambda part: part.select("fct_delivery_daily", "line_item_id", *columns).join(
+            _campaign_attributes(part, attribute), "line_item_id", "left"
+        )
+    )
 
 
 def efficiency_by_campaign(book: Book) -> DataFrame:
@@ -86,11 +93,8 @@ def unit_cost_quantiles(book: Book) -> DataFrame:
     """The estimated median and upper tail of cost per thousand impressions by market and month."""
     unit_cost = "1000 * double(media_cost_usd) / impressions"
     return (
-        book.select(
-            "fct_delivery_daily", "line_item_id", "reporting_month", "impressions", "media_cost_usd"
-        )
+        _delivery_with(book, "market", "reporting_month", "impressions", "media_cost_usd")
         .where("impressions > 0 AND media_cost_usd IS NOT NULL")
-        .join(_campaign_attributes(book, "market"), "line_item_id", "left")
         .selectExpr(_MARKET, "reporting_month", f"{unit_cost} AS unit_cost")
         .groupBy("market", "reporting_month")
         .agg(
@@ -124,9 +128,8 @@ def impressions_by_utc_day(book: Book) -> DataFrame:
     utc_days = f"sequence(floor(begins / {_SECONDS_PER_DAY}), floor((ends - 1) / {_SECONDS_PER_DAY}))"
     overlap = f"least(ends, (day + 1) * {_SECONDS_PER_DAY}) - greatest(begins, day * {_SECONDS_PER_DAY})"
     return (
-        book.select("fct_delivery_daily", *DELIVERY_DAY, "impressions")
+        _delivery_with(book, "timezone", "event_date_local", "impressions")
         .where("impressions IS NOT NULL")
-        .join(_campaign_attributes(book, "timezone"), "line_item_id", "left")
         .groupBy("timezone", "event_date_local")
         .agg(*exprs("sum(impressions) AS impressions"))
         .selectExpr(

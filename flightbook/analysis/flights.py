@@ -1,18 +1,18 @@
 """How bookings delivered over their flights.
 
-Windows here run over one row per line item and day, so they are bounded by the calendar however
-many rows a line item has.
+Each function treats every line item on its own and is meant to run through `Book.by_line_item`.
+Windows run over one row per line item and day, so the calendar bounds them however many rows a
+line item has.
 """
 
 from pyspark.sql import DataFrame
 
 from flightbook.functions.decimals import cents, exact_total
 from flightbook.functions.pacing import IS_IMPRESSION_CONTRACT, net_value, pacing_columns
+from flightbook.functions.pricing import REVENUE_COLUMNS
 from flightbook.functions.sql_text import exprs, literal
 from flightbook.operators.delivery import contract_terms, daily_impressions
-from flightbook.operators.joins import broadcast_if_small, prefilter
-from flightbook.functions.pricing import REVENUE_COLUMNS
-from flightbook.sources.schemas import DELIVERY_COLUMNS
+from flightbook.operators.joins import prefilter
 from flightbook.warehouse.book import Book
 
 _BY_DAY = "PARTITION BY line_item_id ORDER BY event_date_local"
@@ -38,6 +38,7 @@ def over_delivered(book: Book) -> DataFrame:
     contracts = contract_terms(book["line_items"]).where(
         "pricing_model = 'CPM' AND contracted_impressions > 0"
     )
+    day_if_over = "IF(served > contracted_impressions, event_date_local, NULL)"
     return (
         _daily_to_date(book, contracts)
         .selectExpr("*", f"{_RUNNING_TOTAL} AS served")
@@ -46,7 +47,7 @@ def over_delivered(book: Book) -> DataFrame:
         .agg(
             *exprs(
                 "sum(impressions) AS delivered_impressions",
-                "min(IF(served > contracted_impressions, event_date_local, NULL)) AS first_over_date",
+                f"min({day_if_over}) AS first_over_date",
             )
         )
         .where("delivered_impressions > contracted_impressions")
@@ -64,8 +65,8 @@ def over_delivered(book: Book) -> DataFrame:
 def delivery_gaps(book: Book) -> DataFrame:
     """Each longest run of due flight days without any delivery row.
 
-    Presence is folded into one bit per day, 64 days to a word, before the shuffle. Only the days
-    that are missing go through the window that joins them into runs.
+    Presence is folded into one bit per day, 64 days to a word, before the shuffle, so this needs
+    no split into hot and ordinary line items. Only missing days go through the window.
     """
     day = "unix_date(event_date_local)"
     present = (
@@ -101,21 +102,16 @@ def delivery_gaps(book: Book) -> DataFrame:
 
 def outside_campaign_dates(book: Book) -> DataFrame:
     """Bookings whose flight leaves their campaign's dates, with the delivery that fell outside."""
-    line_items, campaigns = book["line_items"], book["campaigns"]
     strays = (
-        contract_terms(line_items)
-        .join(campaigns.select("campaign_id", "start_date", "end_date"), "campaign_id")
+        contract_terms(book["line_items"])
+        .join(book.select("campaigns", "campaign_id", "start_date", "end_date"), "campaign_id")
         .where("flight_start < start_date OR flight_end > end_date")
     )
-    terms = "pricing_model, rate, discount_rate, flight_start, flight_end"
     outside = (
         book["delivery_daily"]
-        .join(broadcast_if_small(strays, line_items), "line_item_id")
+        .join(book.lookup(strays), "line_item_id")
         .where("event_date_local < start_date OR event_date_local > end_date")
-        # Grouping on a struct instead of the join key leaves Spark free to split a hot line item.
-        .selectExpr(f"struct(line_item_id, {terms}) AS booking", *DELIVERY_COLUMNS[1:])
         .distinct()
-        .selectExpr("booking.*", "event_date_local", "impressions")
         .selectExpr("*", *REVENUE_COLUMNS)
         .groupBy("line_item_id")
         .agg(
@@ -174,3 +170,38 @@ def pacing_by_day(book: Book) -> DataFrame:
         "pacing_ratio",
         f"elapsed_days - {last_day_on_pace} AS days_behind",
     )
+
+
+def catch_up_rates(book: Book, recent_days: int = 7) -> DataFrame:
+    """For running contracts that still owe volume: the daily rate needed, beside the recent one.
+
+    Revenue at risk counts everything still owed, which overstates it for a flight that has time
+    left. `projected_loss_usd` values only what is still missing if the recent rate holds.
+    """
+    today = literal(book.as_of)
+    running = contract_terms(book["line_items"]).where(
+        f"{IS_IMPRESSION_CONTRACT} AND flight_start <= {today} AND flight_end > {today}"
+    )
+    is_recent = f"event_date_local > greatest({today} - {recent_days}, flight_start - 1)"
+    served = (
+        prefilter(book["delivery_daily"], running, "line_item_id")
+        .where(f"event_date_local <= {today}")
+        .distinct()
+        .join(book.lookup(running), "line_item_id")
+        .groupBy("line_item_id")
+        .agg(*exprs("sum(impressions) AS served", f"sum(IF({is_recent}, impressions, 0)) AS recent"))
+    )
+    return (
+        running.join(served, "line_item_id", "left")
+        .selectExpr(
+            "line_item_id",
+            f"bigint(datediff(flight_end, {today})) AS days_left",
+            "contracted_impressions - coalesce(served, 0) AS impressions_owed",
+            "(impressions_owed + days_left - 1) div days_left AS needed_per_day",
+            f"greatest(recent, 0) div least(datediff({today}, flight_start) + 1, {recent_days})"
+            " AS recent_per_day",
+            "greatest(impressions_owed - recent_per_day * days_left, 0) AS projected_shortfall",
+            f"{cents(net_value('projected_shortfall'))} AS projected_loss_usd",
+        )
+        .where("impressions_owed > 0")
+    )

@@ -8,7 +8,7 @@ from flightbook.warehouse.store import open_book
 
 def over_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Contracts served beyond their volume, the day they passed it and the value of the excess."""
-    return flights.over_delivered(open_book(spark, folder))
+    return open_book(spark, folder).by_line_item(flights.over_delivered)
 
 
 def flight_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,12 +18,17 @@ def flight_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def flights_outside_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings that leave their campaign's dates, and the delivery that fell outside."""
-    return flights.outside_campaign_dates(open_book(spark, folder))
+    return open_book(spark, folder).by_line_item(flights.outside_campaign_dates)
 
 
 def pacing_daily_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The pacing of every impression contract on every day of its flight so far."""
-    return flights.pacing_by_day(open_book(spark, folder))
+    return open_book(spark, folder).by_line_item(flights.pacing_by_day)
+
+
+def catch_up_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily volume that running contracts need, and the loss if their recent rate holds."""
+    return open_book(spark, folder).by_line_item(flights.catch_up_rates)
 
 
 def campaign_efficiency(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +64,8 @@ def cleaning_impact(spark: SparkSession, folder: str) -> DataFrame:
 def billing_month_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's revenue by delivery month, reconciled with the month that was billed."""
     return recognition.booked_month_bridge(open_book(spark, folder))
+
+
+def flat_fee_true_up(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries that bring each closed flat-fee month to the fee that is due for it."""
+    return open_book(spark, folder).by_line_item(recognition.flat_fee_true_ups)

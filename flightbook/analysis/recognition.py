@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from flightbook.functions.decimals import cents, exact_total
-from flightbook.functions.periods import is_month
+from flightbook.functions.periods import is_month, month_of
 from flightbook.functions.pricing import discount
-from flightbook.functions.sql_text import exprs
+from flightbook.functions.sql_text import exprs, literal
 from flightbook.operators.delivery import count_copies, price_delivery
+from flightbook.operators.joins import prefilter
 from flightbook.warehouse.book import Book
 
 # A row's net revenue as reported, and with one rule changed. Rows that a change does not concern
@@ -24,7 +25,11 @@ _NET_REVENUE_VARIANTS = {
 def rule_impact(book: Book) -> DataFrame:
     """Monthly net revenue, and what it would be without deduplication, unit repair or negatives."""
     sums = [f"{cents(f'sum({net})')} AS {name}" for name, net in _NET_REVENUE_VARIANTS.items()]
-    priced = price_delivery(count_copies(book["delivery_daily"]), book["line_items"])
+    priced = book.by_line_item(
+        lambda part: price_delivery(
+            count_copies(part["delivery_daily"]), part.lookup(part["line_items"])
+        )
+    )
     return priced.groupBy("reporting_month").agg(*exprs(*sums))
 
 
@@ -51,3 +56,43 @@ def booked_month_bridge(book: Book) -> DataFrame:
         .groupBy("campaign_id", "month")
         .agg(*exprs(*(f"{exact_total(f'IF({c}, net, NULL)')} AS {n}" for n, c in figures.items())))
     )
+
+
+def flat_fee_true_ups(book: Book) -> DataFrame:
+    """Closed flat-fee months whose recognised gross differs from the fee due, and by how much.
+
+    A fee is due in full for every month that its flight touches, but the daily fact recognises it
+    only on days with a delivery row. Unlike the flat-fee data test, this also finds the months
+    that have no row at all. Each line item is treated on its own.
+    """
+    last_closed_day = f"trunc({literal(book.as_of)} + 1, 'month') - 1"
+    fees = book["line_items"].where("pricing_model = 'FLAT_FEE'")
+    keys = ("line_item_id", "campaign_id", "reporting_month")
+    due = (
+        fees.selectExpr("*", f"least(flight_end, {last_closed_day}) AS last")
+        .where("flight_start <= last")
+        .selectExpr(
+            "*", "explode(sequence(trunc(flight_start, 'month'), last, INTERVAL 1 MONTH)) AS day"
+        )
+        .selectExpr("line_item_id", "campaign_id", month_of("day"), "rate", "0")
+    )
+    shares = book.select(
+        "fct_delivery_daily", *keys, "event_date_local", "revenue_basis", "gross_revenue_usd"
+    )
+    recognised = (
+        prefilter(shares, fees, "line_item_id")
+        .where(f"revenue_basis = 'FLAT_FEE_ALLOCATED' AND event_date_local <= {last_closed_day}")
+        .selectExpr(*keys, "0 AS fee", "gross_revenue_usd AS share")
+    )
+    return (
+        recognised.union(due)
+        .groupBy(*keys)
+        .agg(
+            *exprs(
+                f"{cents(exact_total('fee'))} AS due_usd",
+                f"{cents(exact_total('share'))} AS recognised_usd",
+            )
+        )
+        .selectExpr("*", "due_usd - recognised_usd AS true_up_usd")
+        .where("true_up_usd <> 0")
+    )

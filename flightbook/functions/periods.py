@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from flightbook.functions.sql_text import literal
+from flightbook.functions.sql_text import is_in, literal
 
 # Pacing is measured at a stated date, never at "today", so that a rebuild gives the same figures.
 DEFAULT_AS_OF = date(2026, 6, 30)
@@ -45,7 +45,7 @@ def reported_in(months: Sequence[str]) -> str:
     """
     first, last = month_start(min(months)), month_end(max(months))
     return (
-        f"reporting_month IN ({', '.join(map(literal, months))})"
+        f"{is_in('reporting_month', months)}"
         f" AND event_date_local BETWEEN {literal(first)} AND {literal(last)}"
     )
 

@@ -1,19 +1,32 @@
 """Helpers for writing Spark SQL expressions."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def literal(value: str | date) -> str:
-    """A string or date as a SQL literal."""
+def literal(value: str | int | date) -> str:
+    """A value as a SQL literal. Dollar signs are escaped too, or Spark would expand `${...}`."""
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    if isinstance(value, int):
+        return str(value)
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
 
 
+def is_in(expression: str, values: Iterable[str | int | date]) -> str:
+    """Whether an expression equals one of some values, of which there may be none."""
+    listed = ", ".join(map(literal, values))
+    return f"({expression} IN ({listed}))" if listed else "false"
+
+
+def array_of(values: Iterable[str | int | date]) -> str:
+    return f"array({', '.join(map(literal, values))})"
+
+
 def exprs(*expressions: str) -> list[Column]:
     """SQL expressions as columns, for the DataFrame methods that do not take text."""
     return [F.expr(expression) for expression in expressions]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightbook.functions.pacing import FLIGHT_DAYS
 from flightbook.functions.sql_text import exprs
 from flightbook.operators.delivery import contract_terms
+from flightbook.operators.joins import key_set
 from flightbook.sources.schemas import LINE_ITEM_COLUMNS
 from flightbook.sources.versioned import VersionedTable
 from flightbook.warehouse.book import Book
@@ -24,7 +25,7 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 def updated_line_items(line_items: DataFrame, updates: DataFrame) -> DataFrame:
     """The `line_items` table as it would be with the updates in it."""
     winners = winning_updates(updates).selectExpr(*LINE_ITEM_COLUMNS)
-    changed = updates.select("line_item_id").distinct()
+    changed = key_set(updates, "line_item_id")
     return line_items.join(changed, "line_item_id", "left_anti").unionByName(winners)
 
 

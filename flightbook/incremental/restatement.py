@@ -8,8 +8,7 @@ from flightbook.functions.pricing import REVENUE_COLUMNS
 from flightbook.functions.sql_text import exprs, literal
 from flightbook.incremental.contracts import winning_updates
 from flightbook.operators.delivery import contract_terms
-from flightbook.operators.joins import broadcast_if_small
-from flightbook.operators.restatements import latest_reports, reported_days
+from flightbook.operators.restatements import latest_reports
 from flightbook.sources.schemas import DELIVERY_DAY
 from flightbook.warehouse.book import Book
 
@@ -27,33 +26,35 @@ def _priced_under(rows: DataFrame, terms: str) -> DataFrame:
     )
 
 
-def restated_revenue(book: Book, last_closed_month: str) -> DataFrame:
-    """Per campaign and closed month that changes: as reported, the change by cause, and restated.
-
-    The delivery change is measured under the old terms, and the terms change on the new delivery,
-    so the two add up. Each row is priced under both sets of terms in a single pass.
-    """
+def _priced_both_ways(book: Book, last_closed_month: str) -> DataFrame:
+    """Stored and newly reported rows: whether each `counted` or `counts`, and both its prices."""
     closed = f"event_date_local <= {literal(month_end(last_closed_month))}"
     feed = book["delivery_feed"].where(closed)
-    stored = (
-        book["int_delivery_daily_deduplicated"]
-        .where(closed)
-        .join(reported_days(feed).selectExpr("*", "true AS replaced"), DELIVERY_DAY, "left")
-        .selectExpr(*DELIVERY_DAY, "impressions", "true AS counted", "replaced IS NULL AS counts")
-    )
-    arrived = latest_reports(feed).selectExpr(*DELIVERY_DAY, "impressions", "false", "true")
-
     line_items, updates = book["line_items"], book["line_item_updates"]
     old = contract_terms(line_items).selectExpr("line_item_id", f"{_TERMS} AS old")
     new = contract_terms(winning_updates(updates)).selectExpr("line_item_id", f"{_TERMS} AS new")
     terms = old.join(new, "line_item_id", "full").selectExpr(
         "line_item_id", "old", "coalesce(new, old) AS new"
     )
-    rows = stored.union(arrived).join(
-        broadcast_if_small(terms, line_items, updates), "line_item_id", "left"
+    stored = (
+        book["int_delivery_daily_deduplicated"]
+        .where(closed)
+        .join(feed.selectExpr(*DELIVERY_DAY, "true AS replaced").distinct(), DELIVERY_DAY, "left")
+        .selectExpr(*DELIVERY_DAY, "impressions", "true AS counted", "replaced IS NULL AS counts")
     )
+    arrived = latest_reports(feed).selectExpr(*DELIVERY_DAY, "impressions", "false", "true")
+    rows = stored.union(arrived).join(book.lookup(terms, updates), "line_item_id", "left")
+    return _priced_under(_priced_under(rows, "old").drop("reporting_month"), "new")
+
+
+def restated_revenue(book: Book, last_closed_month: str) -> DataFrame:
+    """Per campaign and closed month that changes: as reported, the change by cause, and restated.
+
+    The delivery change is measured under the old terms, and the terms change on the new delivery,
+    so the two add up. Each row is priced under both sets of terms in a single pass.
+    """
     moves = (
-        _priced_under(_priced_under(rows, "old").drop("reporting_month"), "new")
+        book.by_line_item(lambda part: _priced_both_ways(part, last_closed_month))
         .groupBy("old_campaign", "new_campaign", "reporting_month")
         .agg(
             *exprs(

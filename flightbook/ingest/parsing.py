@@ -7,17 +7,19 @@ keeps its row and gets a `fault`. The faults are `bad_form` (broken quoting or a
 
 from pyspark.sql import DataFrame
 
-from flightbook.functions.sql_text import literal
+from flightbook.functions.sql_text import is_in, literal
 from flightbook.sources.schemas import ENTITIES, SCHEMAS
 
 PLACE = ("file_name", "line_no", "line_text")
 IS_SKIPPED = "(line_no = 1 OR coalesce(line_text, '') = '')"
-IS_KNOWN_ENTITY = f"entity IN ({', '.join(map(literal, ENTITIES))})"
+IS_KNOWN_ENTITY = is_in("entity", ENTITIES)
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes. The quantifiers are
 # possessive so that a long field neither backtracks nor overflows the stack.
 _FIELD = r'"[^"\r\n]*+(?:""[^"\r\n]*+)*+"|[^",\r\n]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# In a well-formed record: a field's text without its enclosing quotes, and the comma after it.
+_CONTENT = r'"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?+,'
 _NUMBER = r"\A *-?[0-9]+(?:\.[0-9]+)? *\z"
 _DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
@@ -25,7 +27,7 @@ _FIELDS = rf"""CASE
     WHEN NOT (contains(line_text, '"') OR contains(line_text, '\r') OR contains(line_text, '\n'))
     THEN split(line_text, ',')
     WHEN line_text RLIKE {literal(_RECORD)}
-    THEN regexp_extract_all(line_text || ',', {literal(f"({_FIELD}),")}, 1)
+    THEN regexp_extract_all(line_text || ',', {literal(_CONTENT)}, 1)
 END AS fields"""
 
 
@@ -37,13 +39,7 @@ def _form_fault(field_count: int | str) -> str:
 
 
 def _field_text(place: int) -> str:
-    field = f"get(fields, {place})"
-    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE
-        WHEN {field} IN ('', '""') THEN NULL
-        WHEN startswith({field}, '"') THEN {unquoted}
-        ELSE {field}
-    END"""
+    return f"""replace(nullif(get(fields, {place}), ''), '""', '"')"""
 
 
 def _typed(text: str, kind: str) -> str:
@@ -57,7 +53,7 @@ def _typed(text: str, kind: str) -> str:
 def _typing_fault(entities: tuple[str, ...]) -> str:
     dates = [name for e in entities for name, kind in SCHEMAS[e].items() if kind == "date"]
     return f"""CASE
-        WHEN fault_column IN ({", ".join(map(literal, dates)) or "NULL"}) THEN 'bad_date'
+        WHEN {is_in("fault_column", dates)} THEN 'bad_date'
         WHEN fault_column IS NOT NULL THEN 'bad_number'
     END"""
 

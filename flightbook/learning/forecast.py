@@ -20,6 +20,7 @@ from flightbook.learning.flights import (
     with_features,
 )
 from flightbook.sources.scratch import materialize_counting
+from flightbook.warehouse.book import Book
 
 MIN_DAYS_RUN = 7
 TRAINING_MONTHS = 12
@@ -31,16 +32,16 @@ _TIMING = ("1", "horizon / days", "horizon * age / pow(days, 2)", "horizon * pow
 _FEATURES = [f"{level} * {timing}" for level in _LEVELS for timing in _TIMING]
 
 
-def _examples(line_items: DataFrame, delivery: DataFrame, cutoff: date) -> DataFrame:
+def _examples(book: Book, cutoff: date) -> DataFrame:
     """One row per contract and month end at which it was running: its past, and what followed."""
     earlier = [f"last_day(add_months({literal(cutoff)}, -{n + 1}))" for n in range(TRAINING_MONTHS)]
-    flights = committed_flights(line_items).selectExpr(
+    flights = committed_flights(book["line_items"]).selectExpr(
         "*",
         f"""filter(array({literal(cutoff)}, {", ".join(earlier)}),
             day -> datediff(day, flight_start) + 1 >= {MIN_DAYS_RUN} AND flight_end > day) AS cutoffs""",
     )
     return (
-        daily_pace(flights.where("size(cutoffs) > 0"), delivery)
+        daily_pace(flights.where("size(cutoffs) > 0"), book["delivery_daily"])
         .selectExpr("*", "explode(cutoffs) AS cutoff")
         .selectExpr(
             "*",
@@ -64,13 +65,15 @@ def _examples(line_items: DataFrame, delivery: DataFrame, cutoff: date) -> DataF
     )
 
 
-def forecast_impressions(line_items: DataFrame, delivery: DataFrame, cutoff: date) -> DataFrame:
+def forecast_impressions(book: Book, cutoff: date) -> DataFrame:
     """Predicted, straight-line and actual impressions from after `cutoff` to that month's end.
 
     Delivery after the cutoff only supplies the actual figure.
     """
     is_past = f"cutoff < {literal(cutoff)}"
-    stored, past = materialize_counting(_examples(line_items, delivery, cutoff), "forecast", is_past)
+    stored, past = materialize_counting(
+        book.by_line_item(lambda part: _examples(part, cutoff)), "forecast", is_past
+    )
     examples = with_features(stored, _FEATURES)
     running = examples.where(f"NOT {is_past}")
     if past < MIN_EXAMPLES:

@@ -22,14 +22,14 @@ def learned_delivery_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The last month's impressions of running contracts, as forecast the day before it began."""
     book = open_book(spark, folder)
     cutoff = book.as_of.replace(day=1) - _ONE_DAY
-    return forecast_impressions(book["line_items"], book["delivery_daily"], cutoff)
+    return forecast_impressions(book, cutoff)
 
 
 def learned_underdelivery_risk(spark: SparkSession, folder: str) -> DataFrame:
     """For flights that ended in the last quarter, the chance at mid-flight of ending short."""
     book = open_book(spark, folder)
     before = month_start(Quarter.containing(book.as_of).months[0]) - _ONE_DAY
-    return shortfall_probabilities(book["line_items"], book["delivery_daily"], before, book.as_of)
+    return shortfall_probabilities(book, before, book.as_of)
 
 
 def learned_click_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,4 +41,4 @@ def learned_click_rate(spark: SparkSession, folder: str) -> DataFrame:
 def learned_delivery_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Finished flights in four clusters by the shape of their delivery."""
     book = open_book(spark, folder)
-    return cluster_shapes(book["line_items"], book["delivery_daily"], book.as_of)
+    return cluster_shapes(book, book.as_of)

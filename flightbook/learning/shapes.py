@@ -10,6 +10,7 @@ from flightbook.functions.sql_text import exprs, literal
 from flightbook.learning.flights import with_features
 from flightbook.operators.joins import prefilter
 from flightbook.sources.scratch import materialize_counting
+from flightbook.warehouse.book import Book
 
 MIN_FLIGHT_DAYS = 28
 CLUSTERS = 4
@@ -17,9 +18,9 @@ CLUSTERS = 4
 _SHARES = ("share_1", "share_2", "share_3", "share_4")
 
 
-def quarter_shares(line_items: DataFrame, delivery: DataFrame, ended_by: date) -> DataFrame:
+def quarter_shares(book: Book, ended_by: date) -> DataFrame:
     """The share of a finished flight's impressions that fell in each quarter of its days."""
-    flights = line_items.where(
+    flights = book["line_items"].where(
         f"flight_end <= {literal(ended_by)} AND {FLIGHT_DAYS} >= {MIN_FLIGHT_DAYS}"
     )
     quarter = f"4 * datediff(event_date_local, flight_start) div {FLIGHT_DAYS}"
@@ -28,22 +29,20 @@ def quarter_shares(line_items: DataFrame, delivery: DataFrame, ended_by: date) -
         for number, name in enumerate(_SHARES)
     ]
     return (
-        prefilter(delivery.where("impressions > 0"), flights, "line_item_id")
+        prefilter(book["delivery_daily"].where("impressions > 0"), flights, "line_item_id")
         .distinct()
-        .join(flights, "line_item_id")
+        .join(book.lookup(flights), "line_item_id")
         .where("event_date_local BETWEEN flight_start AND flight_end")
-        # Grouping on a struct instead of the join key leaves Spark free to split a hot line item.
-        .selectExpr("struct(line_item_id) AS flight", f"{quarter} AS quarter", "impressions")
-        .groupBy("flight")
+        .selectExpr("line_item_id", f"{quarter} AS quarter", "impressions")
+        .groupBy("line_item_id")
         .agg(*exprs(*shares))
-        .selectExpr("flight.line_item_id", *_SHARES)
     )
 
 
-def cluster_shapes(line_items: DataFrame, delivery: DataFrame, ended_by: date) -> DataFrame:
+def cluster_shapes(book: Book, ended_by: date) -> DataFrame:
     """`quarter_shares` with the k-means `cluster` that each flight falls in."""
     shares, flights = materialize_counting(
-        quarter_shares(line_items, delivery, ended_by), "shapes", "true"
+        book.by_line_item(lambda part: quarter_shares(part, ended_by)), "shapes", "true"
     )
     if not flights:
         return shares.selectExpr("*", "0 AS cluster")

@@ -19,6 +19,7 @@ from flightbook.learning.flights import (
     with_features,
 )
 from flightbook.sources.scratch import materialize
+from flightbook.warehouse.book import Book
 
 MIN_FLIGHT_DAYS = 14
 SHORT_BELOW = "0.9"
@@ -39,15 +40,15 @@ _FEATURES = (
 )
 
 
-def _examples(line_items: DataFrame, delivery: DataFrame, last_end: date) -> DataFrame:
+def _examples(book: Book, last_end: date) -> DataFrame:
     """One row per finished flight: its first half in three parts, and whether it fell short."""
-    flights = committed_flights(line_items).where(
+    flights = committed_flights(book["line_items"]).where(
         f"days >= {MIN_FLIGHT_DAYS} AND flight_end <= {literal(last_end)}"
     )
     served = impressions_where("event_date_local <= flight_end")
     half_due = "contracted_impressions / days * (days div 2)"
     return (
-        daily_pace(flights, delivery)
+        daily_pace(flights, book["delivery_daily"])
         .selectExpr("*", "floor(3 * datediff(event_date_local, flight_start) / (days div 2)) AS part")
         .groupBy("line_item_id", "contracted_impressions", "rate", "days", "flight_end")
         .agg(
@@ -63,11 +64,9 @@ def _examples(line_items: DataFrame, delivery: DataFrame, last_end: date) -> Dat
     )
 
 
-def shortfall_probabilities(
-    line_items: DataFrame, delivery: DataFrame, learn_until: date, score_until: date
-) -> DataFrame:
+def shortfall_probabilities(book: Book, learn_until: date, score_until: date) -> DataFrame:
     """Learn from flights that ended by one date, and score those that end after it up to another."""
-    stored = materialize(_examples(line_items, delivery, score_until), "underdelivery")
+    stored = materialize(book.by_line_item(lambda part: _examples(part, score_until)), "shortfall")
     examples = with_features(stored.selectExpr("*", "double(fell_short) AS label"), _FEATURES)
     training = examples.where(f"flight_end <= {literal(learn_until)}")
     to_score = examples.where(f"flight_end > {literal(learn_until)}")

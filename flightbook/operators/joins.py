@@ -1,12 +1,13 @@
-"""Joins whose strategy follows from a checked size.
-
-Anything too large to broadcast is left to a shuffle join, where adaptive execution splits the
-partitions of hot keys.
-"""
+"""What a join strategy may rest on: a checked size, and which keys are hot."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot from this many rows on. Only the heaviest are listed, which bounds the list; any
+# other key then holds less than one part in MAX_HOT_KEYS of all rows.
+HOT_KEY_ROWS = 5_000
+MAX_HOT_KEYS = 10_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark derives from the files is within its broadcast threshold."""
@@ -14,13 +15,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def broadcast_if_small(lookup: DataFrame, *sources: DataFrame) -> DataFrame:
-    """Broadcast a lookup if all the tables that it was made from are small enough.
+def hot_keys(rows: DataFrame, key: str) -> list[str]:
+    """The values of a column that have too many rows to be left to one task each."""
+    heavy = rows.groupBy(key).count().where(f"count >= {HOT_KEY_ROWS}")
+    return [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
-    Spark takes the size of a join for the product of its inputs, and would shuffle a fact to meet
-    it. A lookup that is joined on unique keys has no more rows than its sources.
-    """
-    return F.broadcast(lookup) if all(map(fits_broadcast, sources)) else lookup
+
+def key_set(rows: DataFrame, *key: str) -> DataFrame:
+    """The keys of some rows, for a semi or anti join: broadcast if small, else made distinct."""
+    keys = rows.selectExpr(*key)
+    return F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -29,5 +33,5 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     This only lightens the shuffles that follow. When `wanted` is large all rows are kept, so the
     caller still has to join to it.
     """
-    keys = wanted.select(key)
+    keys = wanted.selectExpr(key)
     return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows

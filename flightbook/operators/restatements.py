@@ -8,14 +8,15 @@ report may be huge, so the latest is found by aggregation and join rather than b
 from pyspark.sql import DataFrame
 
 from flightbook.functions.sql_text import exprs
+from flightbook.operators.joins import key_set
 from flightbook.sources.schemas import DELIVERY_COLUMNS, DELIVERY_DAY
 
 REPORT_COLUMNS = [*DELIVERY_COLUMNS, "received_at"]
 
 
 def reported_days(reports: DataFrame) -> DataFrame:
-    """The line item days that the reports are about."""
-    return reports.select(*DELIVERY_DAY).distinct()
+    """The line item days that the reports are about, for a semi or anti join."""
+    return key_set(reports, *DELIVERY_DAY)
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:
@@ -42,6 +43,8 @@ def report_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     rows = (
         contested.selectExpr(*REPORT_COLUMNS, "true AS was_known")
         .union(arrived.selectExpr(*REPORT_COLUMNS, "false"))
+        # The join below implies this for one side; stated for both, they share one scan.
+        .where("line_item_id IS NOT NULL AND event_date_local IS NOT NULL")
         .groupBy(*REPORT_COLUMNS)
         .agg(*exprs("any(was_known) AS was_known"))
     )

@@ -1,8 +1,7 @@
 -- uses: metric_facts
 WITH sums AS (
     SELECT brand, market, month, bit_count(grouping(brand, market, month))::INT AS total_level,
-           coalesce(sum(net_revenue), 0 * sum(adjustments)) AS net,
-           coalesce(sum(adjustments), 0) AS adjusted
+           sum(net_revenue) AS net, sum(adjustments) AS adjusted
     FROM metric_facts
     WHERE source <> 'line_items'
     GROUP BY ROLLUP (brand, market, month)

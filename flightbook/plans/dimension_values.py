@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from flightbook.functions.sql_text import literal
+from flightbook.functions.sql_text import array_of
 from flightbook.plans.evaluate import evaluate
 from flightbook.plans.layer import MetricLayer
 from flightbook.plans.model import Measure, MetricModel
@@ -20,10 +20,10 @@ def dimension_values(layer: MetricLayer) -> DataFrame:
         for number, (source, dimension) in enumerate(pairs)
     }
     groups = evaluate(layer.book, counting, plans)
-    sources, dimensions = (", ".join(map(literal, names)) for names in zip(*pairs, strict=True))
+    sources, dimensions = map(array_of, zip(*pairs, strict=True))
     return groups.selectExpr(
-        f"array({sources})[plan_id] AS source",
-        f"array({dimensions})[plan_id] AS dimension",
+        f"{sources}[plan_id] AS source",
+        f"{dimensions}[plan_id] AS dimension",
         f"coalesce({', '.join(model.dimensions)}) AS label",
         f"{' + '.join(name for name in counts if name in groups.columns)} AS row_count",
     )

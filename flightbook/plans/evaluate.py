@@ -9,14 +9,12 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flightbook.functions import labels
 from flightbook.functions.decimals import ratio
-from flightbook.functions.sql_text import exprs, literal
+from flightbook.functions.sql_text import array_of, exprs, is_in, literal
 from flightbook.plans.model import Dimension, Measure, MetricModel
 from flightbook.plans.resolve import ResolvedPlan
 from flightbook.warehouse.book import Book
@@ -46,8 +44,7 @@ def _cuts(plans: Mapping[int, ResolvedPlan]) -> list[_Cut]:
 
 
 def _among(cuts: Iterable[_Cut]) -> str:
-    numbers = ", ".join(str(cut.number) for cut in cuts)
-    return f"cut IN ({numbers})" if numbers else "false"
+    return is_in("cut", (cut.number for cut in cuts))
 
 
 def _measures_of(model: MetricModel, cuts: Sequence[_Cut]) -> list[Measure]:
@@ -83,13 +80,9 @@ def _finished(measure: Measure) -> str:
             return f"{function}({name})"
 
 
-def _passes_filters(plan: ResolvedPlan, dimensions: Sequence[Dimension]) -> Column:
-    tests = [
-        F.col(f"{d.name}_label").isin(list(plan.filters[d.name]))
-        for d in dimensions
-        if d.name in plan.filters
-    ]
-    return reduce(and_, tests) if tests else F.lit(True)
+def _passes_filters(plan: ResolvedPlan, dimensions: Sequence[Dimension]) -> str:
+    filtered = [d.name for d in dimensions if d.name in plan.filters]
+    return " AND ".join(is_in(f"{name}_label", plan.filters[name]) for name in filtered) or "true"
 
 
 def _labelled(book: Book, reduced: DataFrame, source: str, dimensions: Sequence[Dimension]) -> DataFrame:
@@ -134,9 +127,8 @@ def _contribution(book: Book, model: MetricModel, source: str, cuts: Sequence[_C
         .groupBy(*sorted(keys))
         .agg(*exprs(*(f"{partial} AS {name}_partial" for name, partial in partials.items())))
     )
-    plans = {cut.plan_id: cut.plan for cut in cuts}
-    passes = {plan_id: _passes_filters(plan, dimensions) for plan_id, plan in plans.items()}
-    targets = F.array(*(F.when(passes[cut.plan_id], cut.number) for cut in cuts))
+    passes = {cut.plan_id: _passes_filters(cut.plan, dimensions) for cut in cuts}
+    targets = ", ".join(f"IF({passes[cut.plan_id]}, {cut.number}, NULL)" for cut in cuts)
     group_labels = [
         f"IF({_among(cut for cut in cuts if d.name in cut.grouped)},"
         f" coalesce({d.name}_label, {literal(d.if_missing) if d.if_missing else 'NULL'}), NULL)"
@@ -145,8 +137,8 @@ def _contribution(book: Book, model: MetricModel, source: str, cuts: Sequence[_C
     ]
     return (
         _labelled(book, reduced, source, dimensions)
-        .where(reduce(or_, passes.values()))
-        .withColumn("cut", F.explode(targets))
+        .where(" OR ".join(passes.values()))
+        .selectExpr("*", f"explode(array({targets})) AS cut")
         .where("cut IS NOT NULL")
         .selectExpr(
             "cut",
@@ -216,8 +208,8 @@ def evaluate(book: Book, model: MetricModel, plans: Mapping[int, ResolvedPlan])
         return _among(c for c in cuts if name in c.plan.dimensions and name not in c.grouped)
 
     return groups.selectExpr(
-        f"array({', '.join(f'{cut.plan_id}L' for cut in cuts)})[cut] AS plan_id",
-        f"array({', '.join(str(cut.level) for cut in cuts)})[cut] AS total_level",
+        f"bigint({array_of(cut.plan_id for cut in cuts)}[cut]) AS plan_id",
+        f"{array_of(cut.level for cut in cuts)}[cut] AS total_level",
         *(f"IF({summed_over(d)}, {literal(labels.ALL)}, {d}) AS {d}" for d in dimensions),
         *(f"{_presented(model, m)} AS {m.name}" for m in measures),
     )

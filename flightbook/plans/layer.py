@@ -8,7 +8,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightbook.functions.sql_text import literal
+from flightbook.functions.sql_text import is_in, literal
 from flightbook.plans.evaluate import evaluate
 from flightbook.plans.model import MetricModel
 from flightbook.plans.resolve import Plan, ResolvedPlan, resolve
@@ -90,15 +90,15 @@ class MetricLayer:
         # Each limit is a distributed top-k of its own; a window would sort a plan in one task.
         groups = materialize(groups, "metrics")
         tops = [_ranked(groups.where(f"plan_id = {n}"), plans[n]) for n in limited]
-        return reduce(DataFrame.union, tops, groups.where(~F.col("plan_id").isin(limited)))
+        return reduce(DataFrame.union, tops, groups.where("NOT " + is_in("plan_id", limited)))
 
     def _long_form(self, plans: Mapping[int, ResolvedPlan]) -> DataFrame:
         groups = self._kept_groups(plans)
         cells = []
         for name in self.model.measures:
-            if askers := [str(n) for n, plan in plans.items() if name in plan.measures]:
+            if askers := [n for n, plan in plans.items() if name in plan.measures]:
                 cell = f"struct({literal(name)} AS measure, CAST({name} AS DECIMAL(38,4)) AS value)"
-                cells.append(f"IF(plan_id IN ({', '.join(askers)}), {cell}, NULL)")
+                cells.append(f"IF({is_in('plan_id', askers)}, {cell}, NULL)")
         labels = [d if d in groups.columns else f"string(NULL) AS {d}" for d in self.model.dimensions]
         return groups.selectExpr(
             "plan_id", "total_level", *labels, f"inline(array({', '.join(cells)}))"

@@ -1,11 +1,13 @@
-"""Measuring the known defects of the delivery source."""
+"""Measuring the known defects of the delivery and billing sources."""
 
 from pyspark.sql import DataFrame
 
-from flightbook.functions.decimals import cents
+from flightbook.functions.decimals import cents, exact_total
+from flightbook.functions.periods import is_month
 from flightbook.functions.pricing import REPORTING_MONTH
 from flightbook.functions.sql_text import exprs
 from flightbook.operators.delivery import count_copies
+from flightbook.warehouse.book import Book
 
 # Conditions on a delivery row beside its `reporting_month` and its line item's terms, in which
 # `is_booked` is null for an unknown id. A row counts under every heading that it meets.
@@ -29,10 +31,14 @@ def beside_bookings(delivery: DataFrame, line_items: DataFrame) -> DataFrame:
     )
 
 
-def defects_by_month(delivery: DataFrame, line_items: DataFrame) -> DataFrame:
+def defects_by_month(book: Book) -> DataFrame:
     """Per month of delivery: all rows, the repeats, and the distinct rows with each defect."""
     return (
-        beside_bookings(count_copies(delivery), line_items)
+        book.by_line_item(
+            lambda part: beside_bookings(
+                count_copies(part["delivery_daily"]), part.lookup(part["line_items"])
+            )
+        )
         .groupBy("reporting_month")
         .agg(
             *exprs(
@@ -44,11 +50,12 @@ def defects_by_month(delivery: DataFrame, line_items: DataFrame) -> DataFrame:
     )
 
 
-def delivery_without_contract(delivery: DataFrame, line_items: DataFrame) -> DataFrame:
-    """Per id that has no contract record: the volume and cost of its delivery, which earn nothing."""
+def delivery_without_contract(book: Book) -> DataFrame:
+    """Per id without a contract record: the volume and cost of its delivery, which earn nothing."""
     return (
-        delivery.distinct()
-        .join(line_items, "line_item_id", "left_anti")
+        book["delivery_daily"]
+        .join(book.lookup(book["line_items"]), "line_item_id", "left_anti")
+        .distinct()
         .groupBy("line_item_id")
         .agg(
             *exprs(
@@ -60,3 +67,49 @@ def delivery_without_contract(delivery: DataFrame, line_items: DataFrame) -> Dat
             )
         )
     )
+
+
+def questionable_adjustments(book: Book) -> DataFrame:
+    """Campaign months whose adjustments need a look before invoicing, with the first `finding`.
+
+    Adjustments have no key, so the warehouse must count every repeat; `repeated_usd` is what the
+    copies beyond the first add. Net revenue is null for a month without delivery.
+    """
+    keys = ["campaign_id", "billing_month"]
+    adjusted = (
+        book["billing_adjustments"]
+        .groupBy(*keys, "adjustment_usd", "reason")
+        .agg(*exprs("count(*) AS copies"))
+        .groupBy(*keys)
+        .agg(
+            *exprs(
+                "sum(copies) AS adjustment_rows",
+                f"{cents('sum(adjustment_usd * copies)')} AS adjustments_usd",
+                f"{cents('sum(adjustment_usd * (copies - 1))')} AS repeated_usd",
+                "max(copies) > 1 AS has_repeats",
+            )
+        )
+    )
+    earned = (
+        book.select("fct_delivery_daily", "campaign_id", "reporting_month", "net_revenue_usd")
+        .toDF(*keys, "net")
+        .groupBy(*keys)
+        .agg(*exprs(f"{exact_total('net')} AS net"))
+    )
+    known = book["campaigns"].selectExpr("campaign_id", "true AS is_known")
+    return (
+        adjusted.join(earned, keys, "left")
+        .join(known, "campaign_id", "left")
+        .selectExpr(
+            "* EXCEPT (has_repeats, net, is_known)",
+            f"{cents('net')} AS net_revenue_usd",
+            f"""CASE
+                WHEN is_known IS NULL THEN 'unknown_campaign'
+                WHEN NOT {is_month("billing_month")} THEN 'malformed_month'
+                WHEN has_repeats THEN 'repeated_entry'
+                WHEN net IS NULL THEN 'no_delivery'
+                WHEN adjustments_usd < least(-net, 0) THEN 'credit_exceeds_revenue'
+            END AS finding""",
+        )
+        .where("finding IS NOT NULL")
+    )

@@ -9,59 +9,61 @@ from flightbook.quality import defects, reconciliation, suite
 from flightbook.quality.checks import RESULT_COLUMNS, run_checks
 from flightbook.quality.verdict import verify_warehouse
 from flightbook.sources.scratch import scratch_folder
-from flightbook.sources.tables import read_table
 from flightbook.warehouse.book import Book
-from flightbook.warehouse.store import Warehouse, source_paths
+from flightbook.warehouse.store import Warehouse, open_book, source_paths
 
 
 def delivery_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct delivery row and how often it came."""
-    return count_copies(read_table(spark, folder, "delivery_daily"))
+    return count_copies(open_book(spark, folder)["delivery_daily"])
 
 
 def inferred_members(spark: SparkSession, folder: str) -> DataFrame:
     """Ids that delivered without a contract record, with their volume and cost."""
-    book = Book.from_folder(spark, folder)
-    return defects.delivery_without_contract(book["delivery_daily"], book["line_items"])
+    return open_book(spark, folder).by_line_item(defects.delivery_without_contract)
 
 
 def dq_delivery_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each known defect of the delivery source, counted by month."""
-    book = Book.from_folder(spark, folder)
-    return defects.defects_by_month(book["delivery_daily"], book["line_items"])
+    return defects.defects_by_month(open_book(spark, folder))
+
+
+def dq_adjustment_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign months with adjustments that are misfiled, repeated or not backed by revenue."""
+    return defects.questionable_adjustments(open_book(spark, folder))
 
 
 def dq_source_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Key, mandatory-value and accepted-value tests of the five source tables."""
-    return run_checks(Book.from_folder(spark, folder), suite.SOURCE_CHECKS).select(*RESULT_COLUMNS)
+    return run_checks(open_book(spark, folder), suite.SOURCE_CHECKS).select(*RESULT_COLUMNS)
 
 
 def dq_intermediate_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Tests that cleaning and attribution keep keys unique and lose no owner."""
-    book = Book.from_folder(spark, folder)
+    book = open_book(spark, folder)
     return run_checks(book, suite.INTERMEDIATE_CHECKS).select(*RESULT_COLUMNS)
 
 
 def dq_mart_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Key, mandatory-value and accepted-value tests of the seven marts."""
-    return run_checks(Book.from_folder(spark, folder), suite.MART_CHECKS).select(*RESULT_COLUMNS)
+    return run_checks(open_book(spark, folder), suite.MART_CHECKS).select(*RESULT_COLUMNS)
 
 
 def dq_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """The orphans of every foreign key in the star schema."""
-    return run_checks(Book.from_folder(spark, folder), suite.RELATIONSHIP_CHECKS).select(
+    return run_checks(open_book(spark, folder), suite.RELATIONSHIP_CHECKS).select(
         "model", "column_name", "target", "checked_rows", "failures", "missing_keys", "status"
     )
 
 
 def dq_grain(spark: SparkSession, folder: str) -> DataFrame:
     """Line item days with conflicting delivery rows."""
-    return reconciliation.grain_conflicts(Book.from_folder(spark, folder))
+    return reconciliation.grain_conflicts(open_book(spark, folder))
 
 
 def dq_flat_fee(spark: SparkSession, folder: str) -> DataFrame:
     """Flat-fee months that recognise more or less than the monthly rate."""
-    return reconciliation.flat_fee_mismatches(Book.from_folder(spark, folder))
+    return reconciliation.flat_fee_mismatches(open_book(spark, folder))
 
 
 def dq_contract_match(spark: SparkSession, folder: str) -> DataFrame:

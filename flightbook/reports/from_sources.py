@@ -8,9 +8,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from flightbook.functions.periods import Quarter, month_end, month_of, month_start
-from flightbook.functions.sql_text import exprs, literal
 from flightbook.functions.labels import UNATTRIBUTED
+from flightbook.functions.periods import Quarter, month_end, month_of, month_start
+from flightbook.functions.sql_text import array_of, exprs, is_in, literal
 from flightbook.operators.joins import prefilter
 from flightbook.reports.revenue import quarter_statement
 from flightbook.reports.risk import risk_ranking
@@ -31,21 +31,15 @@ def _monthly_gross(book: Book, quarter: Quarter) -> DataFrame:
         book["delivery_daily"]
         .where(f"event_date_local BETWEEN {literal(first)} AND {literal(last)}")
         .distinct()
-        .join(terms.where("pricing_model = 'CPM'"), "line_item_id")
-        # Grouping on a struct instead of the join key leaves Spark free to split a hot line item.
-        .groupBy(
-            *exprs(
-                "struct(line_item_id, campaign_id, discount) AS booking",
-                f"{month_of('event_date_local')} AS reporting_month",
-            )
-        )
+        .join(book.lookup(terms.where("pricing_model = 'CPM'")), "line_item_id")
+        .selectExpr("*", f"{month_of('event_date_local')} AS reporting_month")
+        .groupBy("line_item_id", "campaign_id", "discount", "reporting_month")
         .agg(*exprs("sum(round(CAST(impressions AS DECIMAL(19,0)) * rate * 0.001, 6)) AS gross"))
-        .selectExpr("booking.campaign_id", "booking.discount", "reporting_month", "gross")
+        .drop("line_item_id")
     )
-    months = f"explode(array({', '.join(map(literal, quarter.months))}))"
     by_flight = (
         terms.where("pricing_model = 'FLAT_FEE'")
-        .selectExpr("*", f"{months} AS reporting_month")
+        .selectExpr("*", f"explode({array_of(quarter.months)}) AS reporting_month")
         .where(f"reporting_month BETWEEN {month_of('flight_start')} AND {month_of('flight_end')}")
         .selectExpr("campaign_id", "discount", "reporting_month", "rate")
     )
@@ -54,7 +48,7 @@ def _monthly_gross(book: Book, quarter: Quarter) -> DataFrame:
 
 def revenue_by_brand(book: Book, quarter: Quarter) -> DataFrame:
     """The quarter's revenue, with each flat fee due in full for every month of its flight."""
-    earned = _monthly_gross(book, quarter).selectExpr(
+    earned = book.by_line_item(lambda part: _monthly_gross(part, quarter)).selectExpr(
         "campaign_id",
         "reporting_month",
         "gross AS gross_revenue_usd",
@@ -64,7 +58,7 @@ def revenue_by_brand(book: Book, quarter: Quarter) -> DataFrame:
     )
     adjusted = (
         book["billing_adjustments"]
-        .where(f"billing_month IN ({', '.join(map(literal, quarter.months))})")
+        .where(is_in("billing_month", quarter.months))
         .selectExpr("campaign_id", "billing_month", "0", "0", "0", "adjustment_usd")
     )
     accounts = book["advertisers"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from flightbook.functions import labels
 from flightbook.functions.decimals import cents, exact_total
 from flightbook.functions.periods import Quarter, reported_in
-from flightbook.functions.sql_text import exprs, literal
+from flightbook.functions.sql_text import exprs, is_in, literal
 from flightbook.operators.subtotals import with_subtotals
 from flightbook.warehouse.book import Book
 
@@ -51,7 +51,7 @@ def revenue_by_brand(book: Book, quarter: Quarter) -> DataFrame:
     earned = _revenue_by_brand_id(book, quarter.months).selectExpr("*", "0 AS adjustments_usd")
     adjusted = (
         book["fct_billing_adjustments"]
-        .where(f"billing_month IN ({', '.join(map(literal, quarter.months))})")
+        .where(is_in("billing_month", quarter.months))
         .groupBy("parent_advertiser_id", "billing_month")
         .agg(*exprs(*(f"0 AS {amount}" for amount in _AMOUNTS), "sum(adjustment_usd)"))
     )

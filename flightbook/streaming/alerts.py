@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightbook.functions.sql_text import exprs
+from flightbook.operators.joins import key_set
 from flightbook.sources.versioned import VersionedTable
 
 GRACE_HOURS = 24
@@ -36,7 +37,7 @@ class UnmappedAlerts:
         if not self.unknown.has_batch(batch_id):
             self.unknown.append(batch.join(self.line_items, "line_item_id", "left_anti"), batch_id)
         if not self.alerts.has_batch(batch_id):
-            mentioned = self.unknown.read_last_write().select("line_item_id").distinct()
+            mentioned = key_set(self.unknown.read_last_write(), "line_item_id")
             judged = _overdue(self.unknown.read().join(mentioned, "line_item_id", "left_semi"))
             others = self.read().join(mentioned, "line_item_id", "left_anti")
             self.alerts.replace(others.unionByName(judged), batch_id)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightbook.functions.sql_text import exprs
 from flightbook.incremental.batches import Span
+from flightbook.operators.joins import key_set
 from flightbook.quality.defects import DEFECTS, beside_bookings
 from flightbook.sources.versioned import VersionedTable
 
@@ -53,7 +54,7 @@ class FeedHealth:
         seen = (
             self.sightings.read(Span.of(batch).months)
             .where("messages = 1")
-            .join(batch, "message_id", "left_semi")
+            .join(key_set(batch, "message_id"), "message_id", "left_semi")
             .selectExpr("message_id", "true AS was_seen")
         )
         arrived = batch.groupBy(*batch.columns).agg(*exprs("count(*) AS copies"))

@@ -1,14 +1,16 @@
 """One book of business: its input tables and every model derived from them."""
 
 from collections import ChainMap
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightbook.functions.periods import DEFAULT_AS_OF
-from flightbook.functions.sql_text import literal
-from flightbook.operators.joins import fits_broadcast
+from flightbook.functions.sql_text import is_in, literal
+from flightbook.operators.joins import fits_broadcast, hot_keys
 from flightbook.sources.schemas import SCHEMAS
 from flightbook.sources.tables import InputFolder
 from flightbook.warehouse.models import MODELS
@@ -32,6 +34,7 @@ class Book:
         self.spark = spark
         self.as_of = as_of
         self._tables = tables
+        self._derived: dict[tuple[str, frozenset[str]], DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> "Book":
@@ -43,7 +46,7 @@ class Book:
         return Book(self.spark, ChainMap(tables, self._tables), self.as_of)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._tables[name] if name in self._tables else self._derive(name, unneeded=())
+        return self._given(name) if name in self._tables else self._derive(name, frozenset())
 
     def select(self, name: str, *columns: str) -> DataFrame:
         """Some columns of a table, without the lookups that supply none of them.
@@ -51,9 +54,9 @@ class Book:
         Spark cannot drop those joins itself, as it does not know that their keys are unique.
         """
         if name in self._tables:
-            return self._tables[name].selectExpr(*columns)
-        lookups = MODELS[name].lookups
-        unneeded = [table for table, supplied in lookups.items() if supplied.isdisjoint(columns)]
+            return self._given(name).selectExpr(*columns)
+        lookups = MODELS[name].lookups.items()
+        unneeded = frozenset(table for table, supplied in lookups if supplied.isdisjoint(columns))
         return self._derive(name, unneeded).selectExpr(*columns)
 
     def columns(self, name: str) -> list[str]:
@@ -62,26 +65,88 @@ class Book:
             return self._tables[name].columns
         return list(MODELS[name].columns or self[name].columns) if name in MODELS else []
 
-    def _derive(self, name: str, unneeded: Collection[str]) -> DataFrame:
+    def by_line_item(self, work: Callable[["Book"], DataFrame]) -> DataFrame:
+        """Run work in which each line item's rows depend only on that line item, at any scale.
+
+        While the line items fit a broadcast, this is just `work(self)`. Beyond that the book is
+        split in two. Ordinary line items have their delivery shuffled by id once, which then
+        serves deduplication, joins, sums and windows alike. The few hot ones stay spread over
+        the cluster, and their terms are broadcast to them.
+        """
+        return reduce(DataFrame.unionByName, map(work, self._parts))
+
+    def lookup(self, terms: DataFrame, *other_sources: DataFrame) -> DataFrame:
+        """Prepare a frame with one row per line item for a join to delivery.
+
+        Spark takes the size of a join for the product of its inputs, and would shuffle delivery
+        to meet it. What bounds this frame is `line_items`, and any other table that adds ids.
+        """
+        small = self._has_few_line_items and all(map(fits_broadcast, other_sources))
+        return F.broadcast(terms) if small else terms
+
+    @cached_property
+    def _has_few_line_items(self) -> bool:
+        return fits_broadcast(self["line_items"])
+
+    @cached_property
+    def _parts(self) -> list["Book"]:
+        if self._has_few_line_items:
+            return [self]
+        hot = hot_keys(self["delivery_daily"], "line_item_id")
+        ordinary = _OrdinaryLineItems(self, f"NOT {is_in('line_item_id', hot)}")
+        return [ordinary, _HotLineItems(self, is_in("line_item_id", hot))] if hot else [ordinary]
+
+    def _given(self, name: str) -> DataFrame:
+        return self._tables[name]
+
+    def _derive(self, name: str, unneeded: frozenset[str]) -> DataFrame:
+        """Nest the queries of a model and all that it reads into one, over the given tables."""
         inputs: dict[str, DataFrame] = {}
 
         def relation(table: str) -> str:
             if table in unneeded:
                 return _no_rows(table)
             if table in self._tables:
-                inputs[table] = self._tables[table]
+                inputs[table] = self._given(table)
                 return f"{{{table}}}"
             model = MODELS[table]
+            meets_terms = model.joins_delivery_to_terms and "line_items" not in unneeded
+            if meets_terms and self._parts != [self]:
+                inputs[table] = self.by_line_item(lambda part: part._derive(table, unneeded))
+                return f"{{{table}}}"
+            hint = "/*+ BROADCAST */" if meets_terms and self._has_few_line_items else ""
             read = {source: relation(source) for source in model.reads}
-            # The terms have one row per line item, but Spark takes their size for the product of
-            # the three tables behind them. The size of line_items is what decides.
-            small_terms = (
-                "{terms_hint}" in model.query
-                and "line_items" in inputs
-                and fits_broadcast(inputs["line_items"])
-            )
-            hint = "/*+ BROADCAST */" if small_terms else ""
             return f"({model.query.format(as_of=literal(self.as_of), terms_hint=hint, **read)})"
 
-        query = relation(name)
-        return self.spark.sql(query, **inputs)
+        if (name, unneeded) not in self._derived:
+            query = f"SELECT * FROM {relation(name)}"
+            self._derived[name, unneeded] = self.spark.sql(query, **inputs)
+        return self._derived[name, unneeded]
+
+
+class _SomeLineItems(Book):
+    """A book narrowed to the line items that meet a condition, in every table that has them."""
+
+    def __init__(self, whole: Book, condition: str):
+        super().__init__(whole.spark, whole._tables, whole.as_of)
+        self._condition = condition
+        self._parts = [self]
+
+    def _given(self, name: str) -> DataFrame:
+        rows = self._tables[name]
+        return rows.where(self._condition) if "line_item_id" in rows.columns else rows
+
+
+class _OrdinaryLineItems(_SomeLineItems):
+    _has_few_line_items = False
+
+    def _given(self, name: str) -> DataFrame:
+        rows = super()._given(name)
+        return rows.repartition("line_item_id") if name == "delivery_daily" else rows
+
+
+class _HotLineItems(_SomeLineItems):
+    _has_few_line_items = True
+
+    def lookup(self, terms: DataFrame, *other_sources: DataFrame) -> DataFrame:
+        return F.broadcast(terms)

@@ -4,9 +4,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from flightbook.functions.periods import DEFAULT_AS_OF
 from flightbook.quality.checks import Check, run_checks
 from flightbook.quality.suite import WAREHOUSE_CHECKS
+from flightbook.sources.tables import constant_table
 from flightbook.warehouse.book import Book
 from flightbook.warehouse.models import ALL_MODELS, MARTS, upstream
 from flightbook.warehouse.store import Warehouse, source_book
@@ -28,6 +31,10 @@ class GatedBuild:
         """The overall verdict."""
         return all(self.status(model) == "passed" for model in ALL_MODELS)
 
+    def statuses(self, spark: SparkSession) -> DataFrame:
+        rows = [(model, self.status(model), self.failed_tests.get(model)) for model in ALL_MODELS]
+        return constant_table(spark, rows, "model string, status string, failed_tests bigint")
+
 
 def build_gated(
     warehouse: Warehouse,

@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightbook.functions.periods import DEFAULT_AS_OF
 from flightbook.sources.scratch import scratch_folder
-from flightbook.sources.tables import constant_table
 from flightbook.warehouse.audit import control_totals, data_dictionary
 from flightbook.warehouse.book import Book
 from flightbook.warehouse.gated import build_gated
-from flightbook.warehouse.models import ALL_MODELS
 from flightbook.warehouse.store import REFRESH_STAMP, Warehouse, source_paths
 
 log = logging.getLogger(__name__)
@@ -84,8 +82,7 @@ def warehouse_build_gated(
     """Build only what rests on models that pass their tests, and return each model's status."""
     build = build_gated(_warehouse(spark, output), source_paths(folder), as_of)
     log.info("gated build %s", "passed" if build.passed else "failed")
-    rows = [(model, build.status(model), build.failed_tests.get(model)) for model in ALL_MODELS]
-    return constant_table(spark, rows, "model string, status string, failed_tests bigint")
+    return build.statuses(spark)
 
 
 def mart_catalog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -19,14 +19,19 @@ from flightbook.sources.schemas import DELIVERY_COLUMNS, ENTITIES
 class Model:
     """A named query.
 
-    Besides tables, `query` may mention `{as_of}`, the pacing date, and `{terms_hint}`, a join hint
-    for the line item terms. `relies_on` names models that it does not read but whose tests vouch
-    for its input. `lookups` tells which of a mart's `columns` each optional source supplies.
+    Attributes:
+        query: Besides tables it may mention `{as_of}`, the pacing date, and `{terms_hint}`, the
+            place of a join hint for the line item terms.
+        relies_on: Models that it does not read, but whose tests vouch for its input.
+        joins_delivery_to_terms: Whether it does, line item by line item; see `Book.by_line_item`.
+        columns: A mart's column names.
+        lookups: Which of those columns each source table that is only looked up supplies.
     """
 
     name: str
     query: str
     relies_on: tuple[str, ...] = ()
+    joins_delivery_to_terms: bool = False
     columns: tuple[str, ...] = ()
     lookups: Mapping[str, set[str]] = field(default_factory=dict)
 
@@ -57,18 +62,20 @@ INTERMEDIATE_MODELS = (
         "int_delivery_daily_deduplicated",
         f"SELECT DISTINCT {', '.join(DELIVERY_COLUMNS)} FROM {{delivery_daily}}",
     ),
-    # The full join gives an id that delivered without a contract a row too: an inferred member.
+    # An id that delivered without a contract gets a row of its own: an inferred member.
     Model(
         "int_line_items_normalized",
         f"""
-        SELECT line_item_id, booked.campaign_id, advertiser_id, parent_advertiser_id,
+        SELECT line_item_id, false AS is_unmapped, campaign_id, advertiser_id, parent_advertiser_id,
                pricing_model, rate, contracted_impressions, {DISCOUNT_RATE} AS discount_rate,
-               flight_start, flight_end, CAST({FLIGHT_DAYS} AS BIGINT) AS flight_days,
-               booked.line_item_id IS NULL AS is_unmapped
-        FROM (SELECT DISTINCT line_item_id FROM {{int_delivery_daily_deduplicated}}) AS delivered
-        FULL JOIN {{line_items}} AS booked USING (line_item_id)
+               flight_start, flight_end, bigint({FLIGHT_DAYS}) AS flight_days
+        FROM {{line_items}} AS booked
         LEFT JOIN {{campaigns}} AS campaign USING (campaign_id)
         LEFT JOIN {{advertisers}} AS account USING (advertiser_id)
+        UNION ALL
+        SELECT line_item_id, true, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+        FROM (SELECT DISTINCT line_item_id FROM {{int_delivery_daily_deduplicated}}) AS delivered
+        ANTI JOIN {{line_items}} AS booked USING (line_item_id)
         """,
         relies_on=("int_advertisers_with_parent",),
     ),
@@ -90,6 +97,7 @@ INTERMEDIATE_MODELS = (
             WHERE NOT is_unmapped
         ) AS terms USING (line_item_id)
         """,
+        joins_delivery_to_terms=True,
     ),
     # Inferred members come back in through the full join, so delivery is read only once.
     Model(
@@ -107,6 +115,7 @@ INTERMEDIATE_MODELS = (
             GROUP BY line_item_id
         ) AS delivery USING (line_item_id)
         """,
+        joins_delivery_to_terms=True,
     ),
     # Adjustments stay at campaign and month: nothing says how to split one over line items.
     Model(
