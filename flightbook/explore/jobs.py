@@ -17,16 +17,16 @@ from flightbook.warehouse.store import open_book
 # The days of a month are counted as bits, which spares the second shuffle of count(DISTINCT).
 TOP_EARNING_LINE_ITEM_MONTHS = """
 WITH earned AS (
-    SELECT line_item_key, reporting_month,
+    SELECT line_item_id, reporting_month,
            bigint(bit_count(bit_or(shiftleft(1L, day(event_date_local))))) AS delivery_days,
            CAST(sum(net_revenue_usd) AS DECIMAL(38,2)) AS net_revenue_usd
     FROM mart.fct_delivery_daily
-    GROUP BY line_item_key, reporting_month
+    GROUP BY line_item_id, reporting_month
 )
 SELECT line_item_id, reporting_month, pricing_model, campaign_name, delivery_days, net_revenue_usd
 FROM earned
-LEFT JOIN mart.dim_line_items USING (line_item_key)
-LEFT JOIN mart.dim_campaigns USING (campaign_key)
+LEFT JOIN (SELECT * FROM mart.dim_line_items WHERE NOT is_unmapped) USING (line_item_id)
+LEFT JOIN mart.dim_campaigns USING (campaign_id)
 ORDER BY net_revenue_usd DESC NULLS LAST, line_item_id, reporting_month
 """
 

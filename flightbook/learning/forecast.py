@@ -19,7 +19,7 @@ from flightbook.learning.flights import (
     mean_pace,
     with_features,
 )
-from flightbook.sources.scratch import materialize_counting
+from flightbook.sources.scratch import materialize_measuring
 from flightbook.warehouse.book import Book
 
 MIN_DAYS_RUN = 7
@@ -71,8 +71,8 @@ def forecast_impressions(book: Book, cutoff: date) -> DataFrame:
     Delivery after the cutoff only supplies the actual figure.
     """
     is_past = f"cutoff < {literal(cutoff)}"
-    stored, past = materialize_counting(
-        book.by_line_item(lambda part: _examples(part, cutoff)), "forecast", is_past
+    stored, past = materialize_measuring(
+        book.by_line_item(lambda part: _examples(part, cutoff)), "forecast", f"count_if({is_past})"
     )
     examples = with_features(stored, _FEATURES)
     running = examples.where(f"NOT {is_past}")

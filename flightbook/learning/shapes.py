@@ -9,7 +9,7 @@ from flightbook.functions.pacing import FLIGHT_DAYS
 from flightbook.functions.sql_text import exprs, literal
 from flightbook.learning.flights import with_features
 from flightbook.operators.joins import prefilter
-from flightbook.sources.scratch import materialize_counting
+from flightbook.sources.scratch import materialize_measuring
 from flightbook.warehouse.book import Book
 
 MIN_FLIGHT_DAYS = 28
@@ -41,10 +41,13 @@ def quarter_shares(book: Book, ended_by: date) -> DataFrame:
 
 def cluster_shapes(book: Book, ended_by: date) -> DataFrame:
     """`quarter_shares` with the k-means `cluster` that each flight falls in."""
-    shares, flights = materialize_counting(
-        book.by_line_item(lambda part: quarter_shares(part, ended_by)), "shapes", "true"
+    shape = f"struct({', '.join(_SHARES)})"
+    shares, shapes_differ = materialize_measuring(
+        book.by_line_item(lambda part: quarter_shares(part, ended_by)),
+        "shapes",
+        f"min({shape}) < max({shape})",
     )
-    if not flights:
+    if not shapes_differ:
         return shares.selectExpr("*", "0 AS cluster")
     points = with_features(shares, _SHARES)
     k_means = KMeans(k=CLUSTERS, seed=1, maxIter=20, tol=1e-3, predictionCol="cluster")

@@ -7,7 +7,7 @@ never grows, and each step is an aggregation and a join, so no neighbourhood is
 from pyspark.sql import DataFrame
 
 from flightbook.functions.sql_text import exprs
-from flightbook.sources.scratch import materialize, materialize_counting
+from flightbook.sources.scratch import materialize, materialize_measuring
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -43,5 +43,5 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     while moved:
         stepped = _small_star(_large_star(edges))
         merged = stepped.groupBy("high", "low").agg(*exprs("any(moved) AS moved"))
-        edges, moved = materialize_counting(merged, "components", "moved")
+        edges, moved = materialize_measuring(merged, "components", "any(moved)")
     return edges.selectExpr("high AS id", "low AS component")

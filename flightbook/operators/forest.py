@@ -9,7 +9,7 @@ unknown ids or run in circles.
 from pyspark.sql import DataFrame
 
 from flightbook.functions.sql_text import exprs
-from flightbook.sources.scratch import materialize_counting
+from flightbook.sources.scratch import materialize_measuring
 
 # Jumps over the same stored links in one pass; the reach grows by a factor of one more than this.
 _JUMPS_PER_PASS = 3
@@ -39,7 +39,7 @@ def find_roots(links: DataFrame) -> DataFrame:
                 "IF(next_target IS NULL, 'dangling', next_status) AS status",
             )
         advanced = moving.union(nodes.where("status IS NOT NULL"))
-        nodes, still_open = materialize_counting(advanced, "roots", "status IS NULL")
+        nodes, still_open = materialize_measuring(advanced, "roots", "count_if(status IS NULL)")
         # While any open path has an end, every pass settles the open node nearest to it.
         if still_open in (0, open_before):
             break
@@ -107,7 +107,7 @@ def descendant_totals(links: DataFrame) -> DataFrame:
     )
     unsettled = True
     while unsettled:
-        nodes, unsettled = materialize_counting(_pass_totals_up(nodes), "descendants", "unsettled")
+        nodes, unsettled = materialize_measuring(_pass_totals_up(nodes), "totals", "any(unsettled)")
 
     # Only members of loops are still reached, and their sums have gone around many times. They
     # get the sums of everything that leads into their loop, which its lowest id names.

@@ -1,6 +1,7 @@
 """Working space on the cluster's shared storage."""
 
 import tempfile
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,8 +34,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, purpose: str, condition: str) -> tuple[DataFrame, int]:
-    """`materialize`, and count the rows that meet a condition in the same pass."""
+def materialize_measuring(rows: DataFrame, purpose: str, aggregate: str) -> tuple[DataFrame, Any]:
+    """`materialize`, and work out one aggregate of the rows in the same pass."""
     observation = Observation()
-    observed = rows.observe(observation, F.expr(f"count_if({condition}) AS matches"))
-    return materialize(observed, purpose), observation.get["matches"]
+    observed = rows.observe(observation, F.expr(f"{aggregate} AS measured"))
+    return materialize(observed, purpose), observation.get["measured"]

@@ -132,9 +132,9 @@ class VersionedTable:
         return Version(number, rows.schema.jsonValue(), [*kept, *added], write, batch_id)
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
+        schema = StructType.fromJson(version.schema).toNullable()
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         paths = [f"{self.path}/{folder}" for folder in folders]
         stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return stored.selectExpr(*schema.names)
+        return stored.to(schema)

@@ -66,5 +66,6 @@ def build_gated(
     warehouse.publish_views(sources, as_of, models=list(failed))
     if marts := ready(MARTS):
         test(warehouse.publish_marts(book, marts), marts)
-    warehouse.record_build(sources, as_of)
+    if len(marts) == len(MARTS):
+        warehouse.record_build(sources, as_of)
     return GatedBuild(failed)

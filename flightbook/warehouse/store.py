@@ -131,7 +131,7 @@ class Warehouse:
                 intermediate.put_view(name, query, descriptions.TABLES[name])
 
     def record_build(self, sources: Mapping[str, str], as_of: date) -> None:
-        """Note what the warehouse was built from, for later sessions to `open` it."""
+        """Note what all marts were last built from, for later sessions to `open` them."""
         paths = {name: Folder(self.spark, path).path for name, path in sources.items()}
         self._builds.add(len(self._builds) + 1, {"sources": paths, "as_of": as_of.isoformat()})
 
