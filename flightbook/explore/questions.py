@@ -7,7 +7,6 @@ behind the guard and gets one chance of repair. The reading itself is the job of
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from flightbook.explore.keywords import KeywordInterpreter
 from flightbook.explore.statements import StatementRefused, run_statement
+from flightbook.operators.stacking import stack
 from flightbook.plans.layer import MetricLayer
 from flightbook.plans.resolve import Plan, PlanRejected, ResolvedPlan, resolve
 from flightbook.sources.tables import constant_table
@@ -90,19 +90,16 @@ class Analyst:
             "value",
         )
         stated = [
-            reading.statement_rows.selectExpr(f"{number}L", "0", "to_json(struct(*))", "NULL", "NULL")
+            rows.selectExpr(f"{number} AS plan_id", "to_json(struct(*)) AS labels")
             for number, reading in readings.items()
-            if reading.route == "statement"
+            if (rows := reading.statement_rows) is not None
         ]
         routes = constant_table(
             self.layer.book.spark,
             [(number, r.route, " ".join(r.notes)) for number, r in readings.items()],
             "plan_id bigint, route string, notes string",
         )
-        answers = reduce(DataFrame.union, stated, measured)
-        return routes.unionByName(
-            answers.join(routes.drop("notes"), "plan_id"), allowMissingColumns=True
-        )
+        return stack([routes, stack([measured, *stated]).join(routes.drop("notes"), "plan_id")])
 
     def _run_with_one_repair(self, question: str, statement: str) -> tuple[str, DataFrame]:
         try:

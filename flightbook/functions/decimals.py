@@ -17,8 +17,11 @@ def ratio(numerator: str, denominator: str, places: int, precision: int = 38) ->
     """A quotient rounded to `places`; null when the denominator is 0.
 
     Spark's `/` rounds wide decimals to as few as six places, and rounding that again can cross a
-    tie. Cutting the quotient off one digit late keeps exactly what a single rounding needs.
+    tie. Cutting the quotient off one digit late keeps exactly what a single rounding needs. Whole
+    numbers are divided as such, which is several times faster, unless they would overflow.
     """
-    digits = places + 1
-    shifted = f"CAST({numerator} AS DECIMAL(38,6)) * {10**digits} div nullif({denominator}, 0)"
-    return f"CAST(({shifted}) * {Decimal(1).scaleb(-digits):f} AS DECIMAL({precision},{places}))"
+    shift, divisor = 10 ** (places + 1), f"nullif({denominator}, 0)"
+    shifted = f"""coalesce(
+        try_multiply({numerator}, {shift}L) div {divisor},
+        CAST({numerator} AS DECIMAL(38,6)) * {shift} div {divisor})"""
+    return f"CAST({shifted} * {1 / Decimal(shift):f} AS DECIMAL({precision},{places}))"

@@ -30,7 +30,7 @@ def pacing_columns(as_of: str) -> tuple[str, ...]:
     Without a contracted volume there is nothing to pace against, so the expectation, the ratio,
     the shortfalls and the risk are null rather than 0.
     """
-    share = f"try_divide(CAST(elapsed_days AS DECIMAL(18,10)), {FLIGHT_DAYS})"
+    share = ratio("elapsed_days", FLIGHT_DAYS, 10, precision=18)
     pace = ratio("delivered_impressions_to_date", "expected_impressions_to_date", 6, precision=18)
     at_risk = net_value("shortfall_full_contract_impressions")
     return (

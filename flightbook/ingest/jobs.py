@@ -1,13 +1,11 @@
 """Ingest jobs over the CSV export that a folder of input tables holds in `extract_lines`.
 
-Each writes to `output`, by default a new scratch folder, and returns rows read back from there.
+Each keeps its tables at `output`, by default a new scratch folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightbook.functions.sql_text import literal
-from flightbook.ingest.intake import Intake
-from flightbook.ingest.parsing import IS_KNOWN_ENTITY, rejected_lines, split_records, type_records
+from flightbook.ingest.parsing import IS_KNOWN_ENTITY, rejected_lines, staged_records
 from flightbook.ingest.project import build_from_export
 from flightbook.ingest.raw import account_for_lines, load_raw
 from flightbook.sources.csv_files import write_export
@@ -39,38 +37,42 @@ def warehouse_build_from_files(
     return control_totals(built)
 
 
-def stage_entity(spark: SparkSession, folder: str, entity: str, output: str | None) -> Intake:
-    """Type one entity's records, and quarantine those that cannot be typed."""
-    lines = read_table(spark, folder, "extract_lines").where(f"entity = {literal(entity)}")
-    intake = Intake(spark, output or scratch_folder(spark, "staging"), entity)
-    return intake.replace(type_records(split_records(lines, entity), entity))
+def stage_entity(spark: SparkSession, folder: str, entity: str, output: str | None) -> DataFrame:
+    """Replace an entity's quarantine table at `output`, and return its typed records.
+
+    Like all of staging, the records are a view: they are not stored a second time.
+    """
+    lines = read_table(spark, folder, "extract_lines")
+    quarantine = f"{output or scratch_folder(spark, 'quarantine')}/{entity}"
+    VersionedTable(spark, quarantine).replace(rejected_lines(lines, (entity,)))
+    return staged_records(lines, entity)
 
 
 def stg_advertisers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The export's advertisers, with their names exactly as typed."""
-    return stage_entity(spark, folder, "advertisers", output).records()
+    return stage_entity(spark, folder, "advertisers", output)
 
 
 def stg_campaigns(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The export's campaigns, with typed dates."""
-    return stage_entity(spark, folder, "campaigns", output).records()
+    return stage_entity(spark, folder, "campaigns", output)
 
 
 def stg_line_items(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The export's contracts, with exact rates, whole volumes and typed dates."""
-    return stage_entity(spark, folder, "line_items", output).records()
+    return stage_entity(spark, folder, "line_items", output)
 
 
 def stg_delivery_daily(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The export's delivery, with typed dates, counts and cost."""
-    return stage_entity(spark, folder, "delivery_daily", output).records()
+    return stage_entity(spark, folder, "delivery_daily", output)
 
 
 def stg_billing_adjustments(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """The export's adjustments, with exact signed amounts."""
-    return stage_entity(spark, folder, "billing_adjustments", output).records()
+    return stage_entity(spark, folder, "billing_adjustments", output)
 
 
 def extract_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

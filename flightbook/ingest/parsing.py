@@ -8,6 +8,7 @@ keeps its row and gets a `fault`. The faults are `bad_form` (broken quoting or a
 from pyspark.sql import DataFrame
 
 from flightbook.functions.sql_text import is_in, literal
+from flightbook.operators.stacking import filter_afterwards
 from flightbook.sources.schemas import ENTITIES, SCHEMAS
 
 PLACE = ("file_name", "line_no", "line_text")
@@ -93,12 +94,18 @@ def type_records(records: DataFrame, entity: str) -> DataFrame:
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Every line of any entity that cannot be loaded or typed, with its cause, in one scan."""
-    widths = ", ".join(f"'{entity}', {len(SCHEMAS[entity])}" for entity in ENTITIES)
+def staged_records(lines: DataFrame, entity: str) -> DataFrame:
+    """The records of an entity that can be read and typed, in its declared columns."""
+    typed = type_records(split_records(lines.where(is_in("entity", [entity])), entity), entity)
+    return filter_afterwards(typed, "fault IS NULL").selectExpr(*SCHEMAS[entity])
+
+
+def rejected_lines(lines: DataFrame, entities: tuple[str, ...] = ENTITIES) -> DataFrame:
+    """The lines of some entities that cannot be read or typed, with their cause, in one scan."""
+    widths = ", ".join(f"'{entity}', {len(SCHEMAS[entity])}" for entity in entities)
     cast = [
         (entity, place, name, kind)
-        for entity in ENTITIES
+        for entity in entities
         for place, (name, kind) in enumerate(SCHEMAS[entity].items())
         if kind != "string"
     ]
@@ -107,20 +114,19 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         f" AND {_typed(f'field_{place}', kind)} IS NULL THEN '{name}'"
         for entity, place, name, kind in cast
     )
-    reason = f"coalesce(fault, {_typing_fault(ENTITIES)})"
-    return (
-        lines.where(f"{IS_KNOWN_ENTITY} AND NOT {IS_SKIPPED}")
+    judged = (
+        lines.where(f"{is_in('entity', entities)} AND NOT {IS_SKIPPED}")
         .selectExpr("*", _FIELDS)
         .selectExpr(
-            *lines.columns,
+            "*",
             f"{_form_fault(f'decode(entity, {widths})')} AS fault",
             *(f"{_field_text(place)} AS field_{place}" for place in sorted({c[1] for c in cast})),
+            f"string(CASE WHEN fault IS NOT NULL THEN NULL {failures} END) AS fault_column",
         )
-        .selectExpr("*", f"CASE WHEN fault IS NOT NULL THEN NULL {failures} END AS fault_column")
-        # A filter would be pushed below the projections and split the line again for each field.
         .selectExpr(
             *lines.columns,
-            f"explode(IF({reason} IS NULL, NULL, array({reason}))) AS reason",
+            f"coalesce(fault, {_typing_fault(entities)}) AS reason",
             "fault_column AS column_name",
         )
     )
+    return filter_afterwards(judged, "reason IS NOT NULL")

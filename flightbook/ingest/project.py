@@ -10,7 +10,7 @@ from flightbook.functions.sql_text import exprs
 from flightbook.ingest.intake import Intake
 from flightbook.ingest.parsing import type_records
 from flightbook.ingest.raw import load_raw
-from flightbook.quality.verdict import Verdict, verify_warehouse
+from flightbook.quality.verdict import Verdict, verify
 from flightbook.session import run_together
 from flightbook.sources.catalog import Layer
 from flightbook.sources.schemas import SCHEMAS
@@ -88,4 +88,4 @@ def build_from_export(
     staged = run_together(spark, [partial(_stage, intake, quarantine, output) for intake in raw])
     sources = {intake.entity: intake.path_of("accepted") for intake in staged}
     built = Warehouse(spark, output).build(sources, as_of)
-    return built, verify_warehouse(built)
+    return built, verify(built)

@@ -1,13 +1,14 @@
 """Loading an export folder into five all-text tables."""
 
 from collections.abc import Iterable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightbook.functions.sql_text import exprs, literal
 from flightbook.ingest.intake import Intake
 from flightbook.ingest.parsing import split_records
+from flightbook.operators.stacking import stack
 from flightbook.session import run_together, session_setting
 from flightbook.sources.catalog import Layer
 from flightbook.sources.csv_files import read_export
@@ -49,7 +50,7 @@ def account_for_lines(intakes: Iterable[Intake]) -> DataFrame:
         for intake in intakes
     ]
     return (
-        reduce(DataFrame.union, lines)
+        stack(lines)
         .groupBy("file_name", "entity")
         .agg(
             *exprs(

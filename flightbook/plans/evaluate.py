@@ -8,13 +8,14 @@ Reducing before labelling also keeps hot keys out of the lookups.
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from flightbook.functions import labels
 from flightbook.functions.decimals import ratio
 from flightbook.functions.sql_text import array_of, exprs, is_in, literal
+from flightbook.operators.joins import fits_broadcast
+from flightbook.operators.stacking import stack
 from flightbook.plans.model import Dimension, Measure, MetricModel
 from flightbook.plans.resolve import ResolvedPlan
 from flightbook.warehouse.book import Book
@@ -85,27 +86,52 @@ def _passes_filters(plan: ResolvedPlan, dimensions: Sequence[Dimension]) -> str:
     return " AND ".join(is_in(f"{name}_label", plan.filters[name]) for name in filtered) or "true"
 
 
-def _labelled(book: Book, reduced: DataFrame, source: str, dimensions: Sequence[Dimension]) -> DataFrame:
-    """Add `<dimension>_label` for each dimension, with one join per lookup table."""
-    own = []
-    lookups = defaultdict(dict)
+def _lookups(book: Book, source: str, dimensions: Sequence[Dimension]) -> list[DataFrame]:
+    """One frame per lookup table: the fact's key, then `<dimension>_label` for its dimensions."""
+    wanted = defaultdict(dict)
     for dimension in dimensions:
         if dimension.lookup:
             table, _, label = dimension.lookup.partition(".")
-            lookups[table, dimension.column, dimension.column_of(source)][dimension.name] = label
-        else:
-            own.append(f"string({dimension.column_of(source)}) AS {dimension.name}_label")
-    for (table, key, fact_key), wanted in lookups.items():
-        names = (
-            book.select(table, key, *sorted(set(wanted.values())))
-            .where(" OR ".join(f"{label} IS NOT NULL" for label in wanted.values()))
-            .selectExpr(
-                f"{key} AS {fact_key}",
-                *(f"string({label}) AS {name}_label" for name, label in wanted.items()),
-            )
+            wanted[table, dimension.column, dimension.column_of(source)][dimension.name] = label
+    return [
+        book.select(table, *sorted({key, *columns.values()}))
+        .where(" OR ".join(f"{label} IS NOT NULL" for label in columns.values()))
+        .selectExpr(
+            f"{key} AS {fact_key}",
+            *(f"string({label}) AS {name}_label" for name, label in columns.items()),
         )
-        reduced = reduced.join(names, fact_key, "left")
-    return reduced.selectExpr("*", *own)
+        for (table, key, fact_key), columns in wanted.items()
+    ]
+
+
+def _reduced(
+    book: Book, table: str, dimensions: Sequence[Dimension], measures: Sequence[Measure]
+) -> DataFrame:
+    """A fact reduced to `<measure>_partial` columns, with a `<dimension>_label` for each dimension.
+
+    Labels are looked up after the reduction, on few rows. Only beside a row-level dimension, where
+    keys would hardly reduce anything, are those that fit a broadcast looked up before it.
+    """
+    source = measures[0].source
+    keys = {d.column_of(source) for d in dimensions if not d.lookup}
+    keys |= {m.column for m in measures if m.aggregate == "count_distinct"}
+    columns = {d.column_of(source) for d in dimensions} | {m.column for m in measures}
+    rows = book.select(table, *sorted(columns - {"*"}))
+    later = []
+    for lookup in _lookups(book, source, dimensions):
+        key, *label_columns = lookup.columns
+        if any(d.is_row_level for d in dimensions) and fits_broadcast(lookup):
+            rows = rows.join(lookup, key, "left")
+            keys.update(label_columns)
+        else:
+            later.append(lookup)
+            keys.add(key)
+    partials = [f"{sql} AS {name}_partial" for m in measures for name, sql in _partials(m).items()]
+    rows = rows.groupBy(*sorted(keys)).agg(*exprs(*partials))
+    for lookup in later:
+        rows = rows.join(lookup, lookup.columns[0], "left")
+    own = [f"string({d.column_of(source)}) AS {d.name}_label" for d in dimensions if not d.lookup]
+    return rows.selectExpr("*", *own)
 
 
 def _contribution(book: Book, model: MetricModel, source: str, cuts: Sequence[_Cut]) -> DataFrame:
@@ -117,16 +143,6 @@ def _contribution(book: Book, model: MetricModel, source: str, cuts: Sequence[_C
         and any(d.name in cut.plan.dimensions or d.name in cut.plan.filters for cut in cuts)
     ]
     measures = [m for m in _measures_of(model, cuts) if m.source == source]
-    partials = {name: partial for m in measures for name, partial in _partials(m).items()}
-    keys = {d.column_of(source) for d in dimensions}
-    keys |= {m.column for m in measures if m.aggregate == "count_distinct"}
-    columns = keys | {m.column for m in measures if m.column != "*"}
-
-    reduced = (
-        book.select(model.sources[source], *sorted(columns))
-        .groupBy(*sorted(keys))
-        .agg(*exprs(*(f"{partial} AS {name}_partial" for name, partial in partials.items())))
-    )
     passes = {cut.plan_id: _passes_filters(cut.plan, dimensions) for cut in cuts}
     targets = ", ".join(f"IF({passes[cut.plan_id]}, {cut.number}, NULL)" for cut in cuts)
     group_labels = [
@@ -136,7 +152,7 @@ def _contribution(book: Book, model: MetricModel, source: str, cuts: Sequence[_C
         for d in dimensions
     ]
     return (
-        _labelled(book, reduced, source, dimensions)
+        _reduced(book, model.sources[source], dimensions, measures)
         .where(" OR ".join(passes.values()))
         .selectExpr("*", f"explode(array({targets})) AS cut")
         .where("cut IS NOT NULL")
@@ -144,7 +160,7 @@ def _contribution(book: Book, model: MetricModel, source: str, cuts: Sequence[_C
             "cut",
             f"{_source_bits(model, [source])} AS sources",
             *group_labels,
-            *(f"{name}_partial AS {name}" for name in partials),
+            *(f"{name}_partial AS {name}" for measure in measures for name in _partials(measure)),
         )
     )
 
@@ -165,7 +181,7 @@ def _stacked_contributions(book: Book, model: MetricModel, cuts: Sequence[_Cut])
     ]
     if whole_book:
         parts.append(book.spark.sql(f"VALUES {', '.join(whole_book)} AS whole_book(cut, sources)"))
-    return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)
+    return stack(parts)
 
 
 def _presented(model: MetricModel, measure: Measure) -> str:

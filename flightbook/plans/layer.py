@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightbook.functions.sql_text import is_in, literal
+from flightbook.operators.stacking import stack
 from flightbook.plans.evaluate import evaluate
 from flightbook.plans.model import MetricModel
 from flightbook.plans.resolve import Plan, ResolvedPlan, resolve
@@ -80,7 +80,7 @@ class MetricLayer:
             columns = f"plan_id bigint, total_level int, {labels}measure string, value decimal(38,4)"
             return constant_table(self.book.spark, [], columns)
         passes = batched(plans.items(), _PLANS_PER_PASS)
-        return reduce(DataFrame.union, (self._long_form(dict(some)) for some in passes))
+        return stack(self._long_form(dict(some)) for some in passes)
 
     def _kept_groups(self, plans: Mapping[int, ResolvedPlan]) -> DataFrame:
         groups = evaluate(self.book, self.model, plans)
@@ -90,7 +90,7 @@ class MetricLayer:
         # Each limit is a distributed top-k of its own; a window would sort a plan in one task.
         groups = materialize(groups, "metrics")
         tops = [_ranked(groups.where(f"plan_id = {n}"), plans[n]) for n in limited]
-        return reduce(DataFrame.union, tops, groups.where("NOT " + is_in("plan_id", limited)))
+        return stack([groups.where("NOT " + is_in("plan_id", limited)), *tops])
 
     def _long_form(self, plans: Mapping[int, ResolvedPlan]) -> DataFrame:
         groups = self._kept_groups(plans)

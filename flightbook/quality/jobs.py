@@ -7,7 +7,7 @@ from flightbook.operators.delivery import count_copies
 from flightbook.operators.restatements import apply_reports
 from flightbook.quality import defects, reconciliation, suite
 from flightbook.quality.checks import RESULT_COLUMNS, run_checks
-from flightbook.quality.verdict import verify_warehouse
+from flightbook.quality.verdict import verify
 from flightbook.sources.scratch import scratch_folder
 from flightbook.warehouse.book import Book
 from flightbook.warehouse.store import Warehouse, open_book, source_paths
@@ -83,4 +83,4 @@ def dq_pacing_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_test(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build the warehouse and run all its data tests on the tables as written."""
     warehouse = Warehouse(spark, output or scratch_folder(spark, "warehouse"))
-    return verify_warehouse(warehouse.build(source_paths(folder))).results
+    return verify(warehouse.build(source_paths(folder))).table(spark)

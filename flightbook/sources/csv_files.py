@@ -16,7 +16,7 @@ from flightbook.sources.schemas import ddl
 from flightbook.sources.scratch import materialize
 from flightbook.sources.tables import constant_table
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 250_000
 
 _PIECE = literal(r"/file=([^/]*)/first_line=(-?[0-9]+)/[^/]*\z")
 _SPLIT = ["file_path", "file_block_start"]

@@ -1,7 +1,8 @@
 """Backfills: the stored feeds of an input folder, replayed through the streaming jobs.
 
-Each lands the feed as files in a new scratch folder, streams them in several batches, and returns
-the table that results. To follow a live landing folder, use the sinks with `runner.start`.
+Each lands its feed as files under `output` (by default a new scratch folder), streams them in
+several batches, and returns the table that results. Run again on the same output, it resumes. To
+follow a live landing folder, use the sinks with `runner.start`.
 """
 
 from datetime import date
@@ -10,33 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightbook.functions.decimals import cents
 from flightbook.functions.sql_text import exprs
-from flightbook.incremental.batches import DEFAULT_BATCHES
-from flightbook.ingest.jobs import unpack_export
-from flightbook.sources.scratch import scratch_folder
-from flightbook.sources.tables import read_table
 from flightbook.streaming.alerts import UnmappedAlerts, arrivals
 from flightbook.streaming.csv_ingest import CsvIngest
 from flightbook.streaming.feed_health import FeedHealth
 from flightbook.streaming.new_rows import NewDeliveryRows
 from flightbook.streaming.pacing import LivePacing
+from flightbook.streaming.replay import Replay
 from flightbook.streaming.revenue import LiveRevenue
-from flightbook.streaming.runner import catch_up, files_per_batch, replay, text_stream
+from flightbook.streaming.runner import catch_up
 
 # The first month end after the stored delivery was cut.
 LIVE_AS_OF = date(2026, 7, 31)
 
 
-def _replayed(spark: SparkSession, folder: str, table: str, batches: int) -> DataFrame:
-    return replay(read_table(spark, folder, table), table, scratch_folder(spark, table), batches)
-
-
-def stream_extract_ingest(
-    spark: SparkSession, folder: str, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
+def stream_extract_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Ingest the export's delivery files one after another, and total the table by day."""
-    landing = unpack_export(spark, folder, "entity = 'delivery_daily'")
-    stream = text_stream(spark, landing, files_per_batch(spark, landing, "*/*/*/part-*", batches))
-    records = catch_up(stream, CsvIngest(spark, scratch_folder(spark, "ingest"), "delivery_daily"))
+    replay = Replay(spark, folder, output)
+    sink = CsvIngest(spark, replay.output, "delivery_daily")
+    records = catch_up(replay.csv_files("delivery_daily"), sink)
     return records.groupBy("event_date_local").agg(
         *exprs(
             "count(*) AS records",
@@ -48,47 +40,43 @@ def stream_extract_ingest(
     )
 
 
-def stream_delivery_dedup(
-    spark: SparkSession, folder: str, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
+def stream_delivery_dedup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The feed's delivery rows that neither the history nor an earlier message had."""
-    history = read_table(spark, folder, "delivery_daily")
-    sink = NewDeliveryRows(spark, scratch_folder(spark, "new-rows"), history)
-    return catch_up(_replayed(spark, folder, "delivery_feed", batches), sink)
+    replay = Replay(spark, folder, output)
+    sink = NewDeliveryRows(spark, replay.output, replay.book["delivery_daily"])
+    return catch_up(replay.feed("delivery_feed"), sink)
 
 
 def stream_revenue_by_campaign_month(
-    spark: SparkSession, folder: str, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """The revenue of the feed's latest reports, per campaign and month."""
-    line_items = read_table(spark, folder, "line_items")
-    sink = LiveRevenue(spark, scratch_folder(spark, "live-revenue"), line_items)
-    return catch_up(_replayed(spark, folder, "delivery_feed", batches), sink)
+    replay = Replay(spark, folder, output)
+    sink = LiveRevenue(spark, replay.output, replay.book["line_items"])
+    return catch_up(replay.feed("delivery_feed"), sink)
 
 
 def stream_pacing(
-    spark: SparkSession, folder: str, batches: int = DEFAULT_BATCHES, as_of: date = LIVE_AS_OF
+    spark: SparkSession, folder: str, output: str | None = None, as_of: date = LIVE_AS_OF
 ) -> DataFrame:
     """The pacing of every impression contract once the feed is applied to the history."""
-    line_items = read_table(spark, folder, "line_items")
-    history = read_table(spark, folder, "delivery_daily")
-    sink = LivePacing(spark, scratch_folder(spark, "live-pacing"), line_items, history, as_of)
-    return catch_up(_replayed(spark, folder, "delivery_feed", batches), sink)
+    replay = Replay(spark, folder, output)
+    line_items, history = replay.book["line_items"], replay.book["delivery_daily"]
+    sink = LivePacing(spark, replay.output, line_items, history, as_of)
+    return catch_up(replay.feed("delivery_feed"), sink)
 
 
-def stream_feed_health(spark: SparkSession, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_feed_health(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Redeliveries, late messages and source defects per hour of the feed."""
-    line_items = read_table(spark, folder, "line_items")
-    sink = FeedHealth(spark, scratch_folder(spark, "feed-health"), line_items)
-    return catch_up(_replayed(spark, folder, "delivery_feed", batches), sink)
+    replay = Replay(spark, folder, output)
+    sink = FeedHealth(spark, replay.output, replay.book["line_items"])
+    return catch_up(replay.feed("delivery_feed"), sink)
 
 
 def stream_unmapped_alerts(
-    spark: SparkSession, folder: str, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Unknown ids whose contract record had not arrived a day after they delivered."""
-    line_items = read_table(spark, folder, "line_items")
-    sink = UnmappedAlerts(spark, scratch_folder(spark, "alerts"), line_items)
-    feed = _replayed(spark, folder, "delivery_feed", batches)
-    updates = _replayed(spark, folder, "line_item_updates", batches)
-    return catch_up(arrivals(feed, updates), sink)
+    replay = Replay(spark, folder, output)
+    sink = UnmappedAlerts(spark, replay.output, replay.book["line_items"])
+    return catch_up(arrivals(replay.feed("delivery_feed"), replay.feed("line_item_updates")), sink)

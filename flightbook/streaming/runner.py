@@ -1,14 +1,11 @@
 """Opening file streams and running them into a sink."""
 
-import math
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from flightbook.incremental.batches import with_batch_number
 from flightbook.sources.csv_files import located_text
-from flightbook.sources.folders import Folder
 from flightbook.sources.schemas import ddl
 
 
@@ -41,20 +38,6 @@ def text_stream(spark: SparkSession, landing: str, files_per_batch: int | None =
     return located_text(_reader(spark, files_per_batch).text(landing))
 
 
-def files_per_batch(spark: SparkSession, landing: str, pattern: str, batches: int) -> int:
-    """How many files a batch must take for those now in a folder to be read in `batches`."""
-    folder = Folder(spark, landing)
-    folder.create()
-    return max(1, math.ceil(folder.count(pattern) / batches))
-
-
-def replay(stored: DataFrame, table: str, landing: str, batches: int) -> DataFrame:
-    """A stored feed as a stream of several batches, by way of files in a new folder."""
-    spark = stored.sparkSession
-    with_batch_number(stored, batches).write.partitionBy("batch").parquet(landing)
-    return parquet_stream(spark, landing, table, files_per_batch(spark, landing, "*/part-*", batches))
-
-
 def start(stream: DataFrame, sink: Sink, every: str | None = None) -> StreamingQuery:
     """Run a stream into a sink at an interval, or without one until it has caught up.
 

@@ -3,7 +3,7 @@
 from collections import ChainMap
 from collections.abc import Callable, Mapping
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flightbook.functions.periods import DEFAULT_AS_OF
 from flightbook.functions.sql_text import is_in, literal
 from flightbook.operators.joins import fits_broadcast, hot_keys
+from flightbook.operators.stacking import stack
 from flightbook.sources.schemas import SCHEMAS
 from flightbook.sources.tables import InputFolder
 from flightbook.warehouse.models import MODELS
@@ -73,7 +74,7 @@ class Book:
         serves deduplication, joins, sums and windows alike. The few hot ones stay spread over
         the cluster, and their terms are broadcast to them.
         """
-        return reduce(DataFrame.unionByName, map(work, self._parts))
+        return stack(map(work, self._parts))
 
     def lookup(self, terms: DataFrame, *other_sources: DataFrame) -> DataFrame:
         """Prepare a frame with one row per line item for a join to delivery.

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flightbook.functions.periods import DEFAULT_AS_OF
-from flightbook.quality.checks import Check, run_checks
+from flightbook.quality.checks import Check
 from flightbook.quality.suite import WAREHOUSE_CHECKS
+from flightbook.quality.verdict import verify
 from flightbook.sources.tables import constant_table
 from flightbook.warehouse.book import Book
 from flightbook.warehouse.models import ALL_MODELS, MARTS, upstream
@@ -57,8 +58,8 @@ def build_gated(
     def test(tested: Book, wave: Sequence[str]) -> None:
         failed.update(dict.fromkeys(wave, 0))
         due = [c for c in checks if c.model in wave and all(m in failed for m in c.also_reads)]
-        for result in run_checks(tested, due).where("status = 'fail'").collect():
-            failed[result.model] += 1
+        for outcome in verify(tested, due).failed:
+            failed[outcome.model] += 1
 
     views = [model for model in ALL_MODELS if model not in MARTS]
     while wave := ready(views):

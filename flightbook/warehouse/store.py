@@ -45,6 +45,19 @@ def _stamped_and_described(rows: DataFrame) -> DataFrame:
     return stamped.to(StructType(fields))
 
 
+def _with_stored(book: Book, marts: Mapping[str, DataFrame]) -> Book:
+    """The book with marts as written.
+
+    The stored delivery fact also stands in for the deduplicated delivery, whose rows it has, so
+    that the largest shuffle of a build is never repeated.
+    """
+    stored = dict(marts)
+    if _DELIVERY_FACT in marts:
+        distinct = marts[_DELIVERY_FACT].selectExpr(*DELIVERY_COLUMNS)
+        stored["int_delivery_daily_deduplicated"] = distinct
+    return book.with_tables(**stored)
+
+
 class Warehouse:
     """The published warehouse at one location.
 
@@ -79,7 +92,7 @@ class Warehouse:
         """The latest build: its stored marts, and the views over its sources."""
         sources, as_of = self._latest_build()
         marts = {mart: self.table(mart).read() for mart in MARTS}
-        return source_book(self.spark, sources, as_of).with_tables(**marts)
+        return _with_stored(source_book(self.spark, sources, as_of), marts)
 
     def register(self) -> None:
         """Name the latest build in this session's catalog, without rebuilding anything."""
@@ -100,9 +113,7 @@ class Warehouse:
             staged[mart] = table.stage(_stamped_and_described(source[mart]))
             written[mart] = table.read(version=staged[mart])
             if mart == _DELIVERY_FACT:
-                # The stored fact is the deduplicated delivery, so the largest shuffle runs once.
-                delivery = written[mart].selectExpr(*DELIVERY_COLUMNS)
-                from_fact = source.with_tables(int_delivery_daily_deduplicated=delivery)
+                from_fact = _with_stored(source, {mart: written[mart]})
                 run_together(self.spark, [partial(stage, from_fact, name) for name in later])
 
         later = [m for m in marts if m in _ALSO_READ_DELIVERY and _DELIVERY_FACT in marts]
@@ -110,7 +121,7 @@ class Warehouse:
         for mart, version in staged.items():
             self.table(mart).commit(version)
         self._register_marts(staged)
-        return book.with_tables(**written)
+        return _with_stored(book, written)
 
     def publish_views(
         self, sources: Mapping[str, str], as_of: date, models: Collection[str] = INTERMEDIATES

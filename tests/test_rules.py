@@ -108,7 +108,7 @@ def test_pacing_without_a_contracted_volume_is_null(pacing):
 
 def test_ratios_round_once_however_close_to_a_tie(spark):
     generator = random.Random(3)
-    pairs = [(49_999_999_999_999, 10**18), (5, 100_000), (-5, 100_000), (5, -100_000), (0, 7)]
+    pairs = [(149_999_999_999_999, 10**18), (5, 100_000), (-5, 100_000), (5, -100_000), (0, 7)]
     pairs += [(generator.randint(-(10**12), 10**12), generator.randint(1, 10**9)) for _ in range(500)]
     numbers = constant_table(spark, [*pairs, (1, 0)], "n bigint, d bigint")
     with localcontext(prec=60):
