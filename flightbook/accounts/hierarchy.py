@@ -6,6 +6,7 @@ from flightbook.functions.decimals import exact_total
 from flightbook.functions.sql_text import exprs
 from flightbook.operators.components import connected_components
 from flightbook.operators.forest import descendant_totals, find_roots
+from flightbook.operators.joins import summarize
 from flightbook.sources.scratch import materialize
 from flightbook.warehouse.book import Book
 
@@ -51,7 +52,7 @@ def duplicate_clusters(advertisers: DataFrame) -> DataFrame:
     ids = advertisers.selectExpr("advertiser_id AS parent_advertiser_id")
     by_parent = advertisers.join(ids, "parent_advertiser_id", "left_semi").selectExpr(*_LINK)
     named = advertisers.selectExpr("advertiser_id", f"{_CLEAN_NAME} AS name").where("name <> ''")
-    first = named.groupBy("name").agg(*exprs("min(advertiser_id) AS namesake"))
+    first = summarize(named, ["name"], "min(advertiser_id) AS namesake")
     by_name = named.join(first, "name").select("advertiser_id", "namesake")
 
     components = connected_components(by_parent.union(by_name)).toDF("advertiser_id", "component")
@@ -60,8 +61,8 @@ def duplicate_clusters(advertisers: DataFrame) -> DataFrame:
         "coalesce(component, advertiser_id) AS cluster_id",
         "advertiser_id = parent_advertiser_id AS is_brand",
     )
-    clusters = members.groupBy("cluster_id").agg(
-        *exprs("count(*) AS cluster_size", "count_if(is_brand) AS brand_count")
+    clusters = summarize(
+        members, ["cluster_id"], "count(*) AS cluster_size", "count_if(is_brand) AS brand_count"
     )
     return members.join(clusters, "cluster_id").select(
         "advertiser_id", "cluster_id", "cluster_size", "brand_count"

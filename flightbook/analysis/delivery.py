@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightbook.functions import labels
 from flightbook.functions.decimals import cents, ratio
-from flightbook.functions.sql_text import exprs, literal
+from flightbook.functions.sketches import distinct_sketch, quantiles
+from flightbook.functions.sql_text import exprs, is_in, literal
 from flightbook.operators.delivery import daily_impressions
 from flightbook.operators.subtotals import with_subtotals
 from flightbook.warehouse.book import Book
@@ -12,11 +13,8 @@ from flightbook.warehouse.book import Book
 HAS_PLAUSIBLE_CLICKS = "impressions > 0 AND clicks BETWEEN 0 AND impressions"
 
 _MARKET = f"coalesce(market, {literal(labels.UNATTRIBUTED)}) AS market"
-_SECONDS_PER_DAY = 86400
-# 2^15 registers estimate distinct counts with a standard error of about 0.6%.
-_SKETCH_BITS = 15
-# A quantile's rank is off by at most the row count divided by this.
-_QUANTILE_ACCURACY = 2000
+_DAY_SECONDS = 86400
+_EFFICIENCY_MEASURES = ("impressions", "clicks", "media_cost_usd")
 
 
 def _campaign_attributes(book: Book, *columns: str) -> DataFrame:
@@ -35,22 +33,33 @@ def _delivery_with(book: Book, attribute: str, *columns: str) -> DataFrame:
     )
 
 
-def efficiency_by_campaign(book: Book) -> DataFrame:
-    """Click rate and cost per thousand by campaign and month, as ratios of sums of valid rows."""
-    measures = ("impressions", "clicks", "media_cost_usd")
-    sums = ("valid_rows", "excluded_rows", *measures)
+def _valid_totals_by_line_item(book: Book) -> DataFrame:
+    """Per line item and month: its campaign, its valid and other rows, and the valid rows' sums."""
+    is_valid = f"({HAS_PLAUSIBLE_CLICKS} AND media_cost_usd IS NOT NULL) IS TRUE"
     return (
-        book.select("fct_delivery_daily", "line_item_id", "reporting_month", *measures)
-        .selectExpr("*", f"({HAS_PLAUSIBLE_CLICKS} AND media_cost_usd IS NOT NULL) IS TRUE AS valid")
+        book.select("fct_delivery_daily", "line_item_id", "reporting_month", *_EFFICIENCY_MEASURES)
+        .selectExpr("*", f"{is_valid} AS valid")
         .groupBy("line_item_id", "reporting_month")
         .agg(
             *exprs(
                 "count_if(valid) AS valid_rows",
                 "count_if(NOT valid) AS excluded_rows",
-                *(f"sum(IF(valid, {name}, 0)) AS {name}" for name in measures),
+                *(f"sum(IF(valid, {name}, 0)) AS {name}" for name in _EFFICIENCY_MEASURES),
             )
         )
-        .join(book["line_items"], "line_item_id", "left")
+        .join(book.lookup(book["line_items"]), "line_item_id", "left")
+    )
+
+
+def efficiency_by_campaign(book: Book) -> DataFrame:
+    """Click rate and cost per thousand by campaign and month, as ratios of sums of valid rows.
+
+    A row is valid if it has impressions, no more clicks than impressions, and a cost. Corrections
+    and impossible rows would distort the ratios, so they are only counted.
+    """
+    sums = ("valid_rows", "excluded_rows", *_EFFICIENCY_MEASURES)
+    return (
+        book.by_line_item(_valid_totals_by_line_item)
         .groupBy("campaign_id", "reporting_month")
         .agg(*exprs(*(f"sum({name}) AS {name}" for name in sums)))
         .selectExpr(
@@ -62,24 +71,28 @@ def efficiency_by_campaign(book: Book) -> DataFrame:
     )
 
 
+def _active_months(book: Book) -> DataFrame:
+    """Per line item and month with impressions: its rows, campaign, market and advertiser."""
+    return (
+        book.select("fct_delivery_daily", "line_item_id", "reporting_month", "impressions")
+        .where("impressions > 0")
+        .groupBy("line_item_id", "reporting_month")
+        .agg(*exprs("count(*) AS delivery_rows"))
+        .join(_campaign_attributes(book, "market", "advertiser_id"), "line_item_id", "left")
+    )
+
+
 def active_entities(book: Book) -> DataFrame:
     """Estimated distinct line items, campaigns and advertisers by market and month, with totals.
 
     Distinct counts do not add up, so the totals merge the details' HyperLogLog sketches.
     """
     ids = {"line_items": "line_item_id", "campaigns": "campaign_id", "advertisers": "advertiser_id"}
-    sketches = [
-        f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {_SKETCH_BITS}) AS {name}"
-        for name, column in ids.items()
-    ]
+    sketches = [f"{distinct_sketch(column)} AS {name}" for name, column in ids.items()]
     details = (
-        book.select("fct_delivery_daily", "line_item_id", "reporting_month", "impressions")
-        .where("impressions > 0")
-        .groupBy("line_item_id", "reporting_month")
-        .count()
-        .join(_campaign_attributes(book, "market", "advertiser_id"), "line_item_id", "left")
+        book.by_line_item(_active_months)
         .groupBy(*exprs(_MARKET, "reporting_month"))
-        .agg(*exprs("sum(count) AS delivery_rows", *sketches))
+        .agg(*exprs("sum(delivery_rows) AS delivery_rows", *sketches))
     )
     return with_subtotals(
         details,
@@ -92,18 +105,14 @@ def active_entities(book: Book) -> DataFrame:
 def unit_cost_quantiles(book: Book) -> DataFrame:
     """The estimated median and upper tail of cost per thousand impressions by market and month."""
     unit_cost = "1000 * double(media_cost_usd) / impressions"
+    costs = quantiles("unit_cost", 0.5, 0.9, 0.99)
     return (
         _delivery_with(book, "market", "reporting_month", "impressions", "media_cost_usd")
         .where("impressions > 0 AND media_cost_usd IS NOT NULL")
         .selectExpr(_MARKET, "reporting_month", f"{unit_cost} AS unit_cost")
         .groupBy("market", "reporting_month")
-        .agg(
-            *exprs(
-                "count(*) AS delivery_rows",
-                f"percentile_approx(unit_cost, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS q",
-            )
-        )
-        .selectExpr("* EXCEPT (q)", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+        .agg(*exprs("count(*) AS delivery_rows", f"{costs} AS costs"))
+        .selectExpr("* EXCEPT (costs)", "costs[0] AS p50", "costs[1] AS p90", "costs[2] AS p99")
     )
 
 
@@ -124,9 +133,9 @@ def impressions_by_utc_day(book: Book) -> DataFrame:
         midnight = f"make_timestamp_ltz(year({day}), month({day}), day({day}), 0, 0, 0, zone)"
         return f"unix_seconds({midnight})"
 
-    zones = ", ".join(map(literal, _area_location_zones(book.spark)))
-    utc_days = f"sequence(floor(begins / {_SECONDS_PER_DAY}), floor((ends - 1) / {_SECONDS_PER_DAY}))"
-    overlap = f"least(ends, (day + 1) * {_SECONDS_PER_DAY}) - greatest(begins, day * {_SECONDS_PER_DAY})"
+    zone_known = is_in("timezone", _area_location_zones(book.spark))
+    utc_days = f"sequence(floor(begins / {_DAY_SECONDS}), floor((ends - 1) / {_DAY_SECONDS}))"
+    overlap = f"least(ends, (day + 1) * {_DAY_SECONDS}) - greatest(begins, day * {_DAY_SECONDS})"
     return (
         _delivery_with(book, "timezone", "event_date_local", "impressions")
         .where("impressions IS NOT NULL")
@@ -134,7 +143,7 @@ def impressions_by_utc_day(book: Book) -> DataFrame:
         .agg(*exprs("sum(impressions) AS impressions"))
         .selectExpr(
             "impressions",
-            f"(timezone IN ({zones})) IS TRUE AS zone_known",
+            f"{zone_known} IS TRUE AS zone_known",
             "IF(zone_known, timezone, 'UTC') AS zone",
             f"{start_of('event_date_local')} AS begins",
             # A date that a zone skipped has no length, but its impressions must land somewhere.
@@ -150,13 +159,13 @@ def _median(values: str) -> str:
     return f"({values}[(days - 1) div 2] / 2 + {values}[days div 2] / 2)"
 
 
-def volume_anomalies(delivery: DataFrame, min_days: int = 14, deviations: float = 6) -> DataFrame:
+def volume_anomalies(book: Book, min_days: int = 14, deviations: float = 6) -> DataFrame:
     """Days further from their line item's median volume than some median absolute deviations.
 
     Medians are exact. A line item's days are gathered in one row, which the calendar bounds.
     """
     return (
-        daily_impressions(delivery)
+        daily_impressions(book["delivery_daily"])
         .groupBy("line_item_id")
         .agg(*exprs("collect_list(struct(event_date_local, impressions)) AS series"))
         .where(f"size(series) >= {min_days}")

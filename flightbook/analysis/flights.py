@@ -182,14 +182,15 @@ def catch_up_rates(book: Book, recent_days: int = 7) -> DataFrame:
     running = contract_terms(book["line_items"]).where(
         f"{IS_IMPRESSION_CONTRACT} AND flight_start <= {today} AND flight_end > {today}"
     )
-    is_recent = f"event_date_local > greatest({today} - {recent_days}, flight_start - 1)"
+    first_recent_day = f"greatest({today} - {recent_days - 1}, flight_start)"
+    recent = f"IF(event_date_local >= {first_recent_day}, impressions, 0)"
     served = (
         prefilter(book["delivery_daily"], running, "line_item_id")
         .where(f"event_date_local <= {today}")
         .distinct()
         .join(book.lookup(running), "line_item_id")
         .groupBy("line_item_id")
-        .agg(*exprs("sum(impressions) AS served", f"sum(IF({is_recent}, impressions, 0)) AS recent"))
+        .agg(*exprs("sum(impressions) AS served", f"sum({recent}) AS recent"))
     )
     return (
         running.join(served, "line_item_id", "left")

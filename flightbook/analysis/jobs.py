@@ -53,7 +53,7 @@ def delivery_by_utc_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Days on which a line item's volume is far from its own usual level."""
-    return delivery.volume_anomalies(open_book(spark, folder)["delivery_daily"])
+    return open_book(spark, folder).by_line_item(delivery.volume_anomalies)
 
 
 def cleaning_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,4 +68,4 @@ def billing_month_bridge(spark: SparkSession, folder: str) -> DataFrame:
 
 def flat_fee_true_up(spark: SparkSession, folder: str) -> DataFrame:
     """The entries that bring each closed flat-fee month to the fee that is due for it."""
-    return open_book(spark, folder).by_line_item(recognition.flat_fee_true_ups)
+    return recognition.flat_fee_true_ups(open_book(spark, folder))

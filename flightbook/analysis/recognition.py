@@ -2,35 +2,39 @@
 
 from pyspark.sql import DataFrame
 
-from flightbook.functions.decimals import cents, exact_total
+from flightbook.functions.decimals import cents, exact_total, from_micros, scaled
 from flightbook.functions.periods import is_month, month_of
-from flightbook.functions.pricing import discount
 from flightbook.functions.sql_text import exprs, literal
 from flightbook.operators.delivery import count_copies, price_delivery
-from flightbook.operators.joins import prefilter
 from flightbook.warehouse.book import Book
 
-# A row's net revenue as reported, and with one rule changed. Rows that a change does not concern
-# are not priced again.
-_NET_REVENUE_VARIANTS = {
-    "net_revenue_usd": "net_revenue_usd",
-    "net_with_repeats_usd": "IF(copies > 1, net_revenue_usd * copies, net_revenue_usd)",
-    "net_literal_discount_usd": f"""IF(discount_pct > 1,
-        gross_revenue_usd - {discount("gross_revenue_usd", "discount_pct")}, net_revenue_usd)""",
-    "net_clamped_usd": """IF(impressions < 0 AND pricing_model = 'CPM',
-        net_revenue_usd * 0, net_revenue_usd)""",
+_DISCOUNT_AS_TYPED = scaled("gross_micros", times="bigint(discount_pct * 10000)", over=10_000)
+
+# Per changed rule: the rows that it concerns, and what it would add to the net revenue of each.
+_RULE_CHANGES = {
+    "net_with_repeats_usd": ("copies > 1", "net_revenue_usd * (copies - 1)"),
+    "net_literal_discount_usd": (
+        "discount_pct > 1",
+        from_micros(f"discount_micros - {_DISCOUNT_AS_TYPED}"),
+    ),
+    "net_clamped_usd": ("impressions < 0 AND pricing_model = 'CPM'", "-net_revenue_usd"),
 }
 
 
 def rule_impact(book: Book) -> DataFrame:
     """Monthly net revenue, and what it would be without deduplication, unit repair or negatives."""
-    sums = [f"{cents(f'sum({net})')} AS {name}" for name, net in _NET_REVENUE_VARIANTS.items()]
     priced = book.by_line_item(
         lambda part: price_delivery(
             count_copies(part["delivery_daily"]), part.lookup(part["line_items"])
         )
     )
-    return priced.groupBy("reporting_month").agg(*exprs(*sums))
+    reported = "sum(net_revenue_usd)"
+    totals = {"net_revenue_usd": reported}
+    for name, (concerned, added) in _RULE_CHANGES.items():
+        totals[name] = f"{reported} + {exact_total(f'IF({concerned}, {added}, NULL)')}"
+    return priced.groupBy("reporting_month").agg(
+        *exprs(*(f"{cents(total)} AS {name}" for name, total in totals.items()))
+    )
 
 
 def booked_month_bridge(book: Book) -> DataFrame:
@@ -63,7 +67,7 @@ def flat_fee_true_ups(book: Book) -> DataFrame:
 
     A fee is due in full for every month that its flight touches, but the daily fact recognises it
     only on days with a delivery row. Unlike the flat-fee data test, this also finds the months
-    that have no row at all. Each line item is treated on its own.
+    that have no row at all.
     """
     last_closed_day = f"trunc({literal(book.as_of)} + 1, 'month') - 1"
     fees = book["line_items"].where("pricing_model = 'FLAT_FEE'")
@@ -76,14 +80,12 @@ def flat_fee_true_ups(book: Book) -> DataFrame:
         )
         .selectExpr("line_item_id", "campaign_id", month_of("day"), "rate", "0")
     )
-    shares = book.select(
+    shares = book.focused_on(fees).select(
         "fct_delivery_daily", *keys, "event_date_local", "revenue_basis", "gross_revenue_usd"
     )
-    recognised = (
-        prefilter(shares, fees, "line_item_id")
-        .where(f"revenue_basis = 'FLAT_FEE_ALLOCATED' AND event_date_local <= {last_closed_day}")
-        .selectExpr(*keys, "0 AS fee", "gross_revenue_usd AS share")
-    )
+    recognised = shares.where(
+        f"revenue_basis = 'FLAT_FEE_ALLOCATED' AND event_date_local <= {last_closed_day}"
+    ).selectExpr(*keys, "0 AS fee", "gross_revenue_usd AS share")
     return (
         recognised.union(due)
         .groupBy(*keys)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightbook.explore.questions import Analyst
 from flightbook.explore.statements import run_statement
-from flightbook.functions.decimals import cents
+from flightbook.functions.decimals import rounded_total
 from flightbook.functions.sql_text import exprs
 from flightbook.operators.profile import profile_columns
 from flightbook.plans.layer import MetricLayer
@@ -30,6 +30,8 @@ LEFT JOIN mart.dim_campaigns USING (campaign_id)
 ORDER BY net_revenue_usd DESC NULLS LAST, line_item_id, reporting_month
 """
 
+_SLICED_BY = ("parent_advertiser_name", "advertiser_name", "market", "timezone", "pricing_model")
+
 
 def mart_select(
     spark: SparkSession, folder: str, statement: str = TOP_EARNING_LINE_ITEM_MONTHS
@@ -48,19 +50,22 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
     reduced = (
         book["fct_delivery_daily"]
         .groupBy(*(link.key for link in links), "reporting_month")
-        .agg(*exprs("count(*) AS row_count", "sum(impressions) AS served", "sum(net_revenue_usd) AS net"))
+        .agg(
+            *exprs(
+                "count(*) AS row_count", "sum(impressions) AS served", "sum(net_revenue_usd) AS net"
+            )
+        )
     )
     booked = book["dim_line_items"].where("NOT is_unmapped")
     star = connect(
         book.with_tables(fct_delivery_daily=reduced, dim_line_items=booked),
         ["fct_delivery_daily", *(link.end for link in links)],
     )
-    attributes = ("parent_advertiser_name", "advertiser_name", "market", "timezone", "pricing_model")
-    return star.groupBy(*attributes, "reporting_month").agg(
+    return star.groupBy(*_SLICED_BY, "reporting_month").agg(
         *exprs(
             "sum(row_count) AS delivery_rows",
             "sum(served) AS impressions",
-            f"{cents('sum(net)')} AS net_revenue_usd",
+            f"{rounded_total('net')} AS net_revenue_usd",
         )
     )
 

@@ -70,7 +70,8 @@ class KeywordInterpreter:
             if len(filters) != 1:
                 return None
             ((name, excluded),) = filters.items()
-            filters[name] = [x for x in self.model.dimensions[name].known_labels if x not in excluded]
+            known = self.model.dimensions[name].known_labels
+            filters[name] = [label for label in known if label not in excluded]
         return Plan(
             found["measures"],
             found["dimensions"],

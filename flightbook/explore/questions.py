@@ -58,7 +58,7 @@ class Analyst:
         return reading, reading.statement_rows
 
     def read(self, question: str, saved: Plan | None = None) -> Reading:
-        """Choose a question's route without running anything. A saved plan needs no interpreting."""
+        """Choose a question's route without running anything. A saved plan is taken as it is."""
         notes = []
         if plan := saved or self.interpreter.plan(question):
             try:

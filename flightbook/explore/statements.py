@@ -58,7 +58,8 @@ def _require_query(spark: SparkSession, text: str) -> None:
         parser.parseQuery(text)
     except ParseException:
         command = parser.parsePlan(text).nodeName()
-        raise StatementRefused(f"Only queries can be run, and this is a command ({command}).") from None
+        reason = f"Only queries can be run, and this is a command ({command})."
+        raise StatementRefused(reason) from None
 
 
 def _each(sequence: JavaObject) -> Iterator[JavaObject]:
@@ -110,9 +111,15 @@ def _inspect(book: Book, verb: str, target: str) -> DataFrame:
     if verb == "summarize":
         return profile_columns(rows)
     if verb == "explain":
-        return constant_table(book.spark, [[rows._jdf.queryExecution().simpleString()]], "plan string")
-    columns = [(c.name, c.dataType.simpleString(), descriptions.COLUMNS.get(c.name)) for c in rows.schema]
-    return constant_table(book.spark, columns, "column_name string, data_type string, description string")
+        plan = rows._jdf.queryExecution().simpleString()
+        return constant_table(book.spark, [[plan]], "plan string")
+    described = [
+        (column.name, column.dataType.simpleString(), descriptions.COLUMNS.get(column.name))
+        for column in rows.schema
+    ]
+    return constant_table(
+        book.spark, described, "column_name string, data_type string, description string"
+    )
 
 
 def run_statement(book: Book, text: str, max_rows: int = MAX_RESULT_ROWS) -> DataFrame:

@@ -8,11 +8,32 @@ def cents(amount: str) -> str:
     return f"CAST({amount} AS DECIMAL(38,2))"
 
 
+def rounded_total(amount: str) -> str:
+    """The sum of an amount, rounded to cents after summing; null without values."""
+    return cents(f"sum({amount})")
+
+
 def exact_total(amount: str) -> str:
     """The unrounded sum of an amount, 0 without values."""
     return f"CAST(coalesce(sum({amount}), 0) AS DECIMAL(38,6))"
 
 
+def scaled(value: str, times: str | int, over: str | int) -> str:
+    """`value * times / over` of whole numbers, rounded to a whole number.
+
+    Only the remainder of `value` is multiplied before the division, so a large product does not
+    overflow on the way. Twice a fraction cut off, less the fraction cut off, is that fraction
+    rounded.
+    """
+    rest = f"{value} % {over} * {times}"
+    return f"({value} div {over} * {times} + {rest} * 2 div {over} - {rest} div {over})"
+
+
+def from_micros(micros: str) -> str:
+    """A whole number of millionths of a dollar as an amount."""
+    return f"CAST(({micros}) * 0.000001 AS DECIMAL(18,6))"
+
+
 def ratio(numerator: str, denominator: str, places: int, precision: int = 38) -> str:
     """A quotient rounded to `places`; null when the denominator is 0.
 

@@ -1,5 +1,10 @@
-"""How a delivery row earns revenue under its line item's terms."""
+"""How a delivery row earns revenue under its line item's terms.
 
+Amounts are worked out in whole micros, millionths of a dollar. That is exact to the six places
+that are stored, and costs a fraction of what decimal arithmetic does on every delivery row.
+"""
+
+from flightbook.functions.decimals import from_micros, scaled
 from flightbook.functions.periods import month_of
 
 # Discounts are typed by hand, as a fraction (0.08) or as percentage points (8.0).
@@ -8,35 +13,34 @@ DISCOUNT_RATE = "CAST(discount_pct * IF(discount_pct > 1, 0.01, 1.00) AS DECIMAL
 # Revenue belongs to the month of delivery, whichever month the source booked it in.
 REPORTING_MONTH = month_of("event_date_local")
 
+# Select items over a line item: its rate in ten-thousandths of a dollar, and its discount in parts
+# per million. No discount rate means no discount.
+PRICE_COLUMNS = (
+    "bigint(rate * 10000) AS rate_units",
+    "bigint(coalesce(discount_rate, 0) * 1000000) AS discount_ppm",
+)
+
 _FLIGHT_DAYS_IN_MONTH = """1 + datediff(
     least(last_day(event_date_local), flight_end),
     greatest(trunc(event_date_local, 'month'), flight_start))"""
 
+# CPM pays per thousand impressions, negative corrections included. A flat fee is a monthly rate,
+# spread evenly over the flight's days in that month. Other models earn nothing, which is null.
+_GROSS_MICROS = f"""CASE pricing_model
+    WHEN 'CPM' THEN {scaled("rate_units", times="impressions", over=10)}
+    WHEN 'FLAT_FEE' THEN {scaled("rate_units", times=100, over="nullif(fee_days, 0)")}
+END"""
 
-def gross_revenue(impressions: str = "impressions") -> str:
-    """Revenue before discount, to six places.
-
-    CPM pays per thousand impressions, negative corrections included. A flat fee is a monthly
-    rate, spread evenly over the flight's days in that month. Other models earn nothing (null).
-    """
-    return f"""CASE pricing_model
-        WHEN 'CPM' THEN CAST(CAST({impressions} AS DECIMAL(19,0)) * rate * 0.001 AS DECIMAL(18,6))
-        WHEN 'FLAT_FEE' THEN CAST(try_divide(rate, {_FLIGHT_DAYS_IN_MONTH}) AS DECIMAL(18,6))
-    END"""
-
-
-def discount(gross: str, rate: str) -> str:
-    """The discount on a gross amount, to six places. No rate means no discount."""
-    return f"CAST({gross} * coalesce({rate}, 0) AS DECIMAL(18,6))"
-
-
-# Select items over a delivery row joined to its terms. Net is a difference, so that the three
-# amounts add up on every row.
+# Select items over a delivery row joined to its terms and their `PRICE_COLUMNS`. Net is a
+# difference, so that the three amounts add up on every row.
 REVENUE_COLUMNS = (
+    f"IF(pricing_model = 'FLAT_FEE', {_FLIGHT_DAYS_IN_MONTH}, NULL) AS fee_days",
+    f"{_GROSS_MICROS} AS gross_micros",
+    f"{scaled('gross_micros', times='discount_ppm', over=1_000_000)} AS discount_micros",
     f"{REPORTING_MONTH} AS reporting_month",
     "decode(pricing_model, 'CPM', 'CPM_DELIVERED', 'FLAT_FEE', 'FLAT_FEE_ALLOCATED')"
     " AS revenue_basis",
-    f"{gross_revenue()} AS gross_revenue_usd",
-    f"{discount('gross_revenue_usd', 'discount_rate')} AS discount_usd",
-    "CAST(gross_revenue_usd - discount_usd AS DECIMAL(18,6)) AS net_revenue_usd",
+    f"{from_micros('gross_micros')} AS gross_revenue_usd",
+    f"{from_micros('discount_micros')} AS discount_usd",
+    f"{from_micros('gross_micros - discount_micros')} AS net_revenue_usd",
 )

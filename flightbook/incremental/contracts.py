@@ -13,7 +13,7 @@ from flightbook.warehouse.models import LINE_ITEM_DIMENSION
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
-    """Each line item's latest update; among those received together, the one with the highest id."""
+    """Each line item's latest update; of those received together, the one with the highest id."""
     record = ", ".join(["received_at", "update_id", *LINE_ITEM_COLUMNS[1:]])
     return (
         updates.groupBy("line_item_id")
@@ -57,13 +57,13 @@ class LineItemDimension:
         stored = self.table.read()
         before = stored.selectExpr(
             "line_item_id",
-            "struct(received_at, update_id) AS stored_version",
+            "struct(received_at, update_id) AS version",
             "IF(change = 'kept', IF(is_unmapped, 'resolved', 'updated'), change) AS next_change",
         )
         newer = (
             winning_updates(updates)
             .join(before, "line_item_id", "left")
-            .where("stored_version.update_id IS NULL OR struct(received_at, update_id) > stored_version")
+            .where("version.update_id IS NULL OR struct(received_at, update_id) > version")
         )
         rows = (
             contract_terms(newer)

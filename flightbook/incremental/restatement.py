@@ -12,7 +12,7 @@ from flightbook.operators.restatements import latest_reports
 from flightbook.sources.schemas import DELIVERY_DAY
 from flightbook.warehouse.book import Book
 
-_TERMS = "struct(campaign_id, pricing_model, rate, discount_rate, flight_start, flight_end)"
+_TERMS = "struct(campaign_id, pricing_model, rate_units, discount_ppm, flight_start, flight_end)"
 
 
 def _priced_under(rows: DataFrame, terms: str) -> DataFrame:
@@ -36,10 +36,11 @@ def _priced_both_ways(book: Book, last_closed_month: str) -> DataFrame:
     terms = old.join(new, "line_item_id", "full").selectExpr(
         "line_item_id", "old", "coalesce(new, old) AS new"
     )
+    replaced = feed.selectExpr(*DELIVERY_DAY, "true AS replaced").distinct()
     stored = (
         book["int_delivery_daily_deduplicated"]
         .where(closed)
-        .join(feed.selectExpr(*DELIVERY_DAY, "true AS replaced").distinct(), DELIVERY_DAY, "left")
+        .join(book.lookup(replaced, feed), DELIVERY_DAY, "left")
         .selectExpr(*DELIVERY_DAY, "impressions", "true AS counted", "replaced IS NULL AS counts")
     )
     arrived = latest_reports(feed).selectExpr(*DELIVERY_DAY, "impressions", "false", "true")
@@ -68,8 +69,10 @@ def restated_revenue(book: Book, last_closed_month: str) -> DataFrame:
     return (
         moves.selectExpr(
             "reporting_month",
-            """stack(2, old_campaign, reported, redelivered, NULL, new_campaign, NULL, NULL, restated)
-            AS (campaign_id, reported, redelivered, restated)""",
+            """stack(2,
+                old_campaign, reported, redelivered, NULL,
+                new_campaign, NULL, NULL, restated
+            ) AS (campaign_id, reported, redelivered, restated)""",
         )
         .groupBy("campaign_id", "reporting_month")
         .agg(

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from flightbook.functions.periods import DEFAULT_AS_OF
-from flightbook.functions.sql_text import exprs
 from flightbook.ingest.intake import Intake
 from flightbook.ingest.parsing import type_records
 from flightbook.ingest.raw import load_raw
+from flightbook.operators.joins import summarize
 from flightbook.quality.verdict import Verdict, verify
 from flightbook.session import run_together
 from flightbook.sources.catalog import Layer
@@ -48,11 +48,11 @@ def set_aside_unusable(records: DataFrame, entity: str) -> DataFrame:
     if entity not in UNIQUE_ID:
         return complete
     row = f"IF(fault IS NULL, struct({', '.join(SCHEMAS[entity])}), NULL)"
-    per_id = complete.groupBy(UNIQUE_ID[entity]).agg(
-        *exprs(
-            f"min({row}) = max({row}) AS rows_agree",
-            "min(IF(fault IS NULL, struct(file_name, line_no), NULL)) AS first_place",
-        )
+    per_id = summarize(
+        complete,
+        [UNIQUE_ID[entity]],
+        f"min({row}) = max({row}) AS rows_agree",
+        "min(IF(fault IS NULL, struct(file_name, line_no), NULL)) AS first_place",
     )
     return complete.join(per_id, UNIQUE_ID[entity], "left").selectExpr(
         "* EXCEPT (fault, rows_agree, first_place)",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from flightbook.analysis.delivery import HAS_PLAUSIBLE_CLICKS
 from flightbook.functions.sql_text import exprs, literal
+from flightbook.operators.joins import summarize
 from flightbook.sources.scratch import materialize
 from flightbook.warehouse.book import Book
 
@@ -36,8 +37,8 @@ def _weekday_rates(history: DataFrame) -> tuple[float, list[float]]:
 
 
 def _with_group_evidence(line_items: DataFrame, evidence: DataFrame, group: str) -> DataFrame:
-    totals = evidence.groupBy(group).agg(
-        *exprs(f"sum(weight) AS {group}_weight", f"sum(weighted_level) AS {group}_sum")
+    totals = summarize(
+        evidence, [group], f"sum(weight) AS {group}_weight", f"sum(weighted_level) AS {group}_sum"
     )
     return line_items.join(totals, group, "left")
 
@@ -49,9 +50,9 @@ def _shrunk(group: str, towards: str) -> str:
     )
 
 
-def predict_click_rates(book: Book, first_day: date, last_day: date) -> DataFrame:
-    """Score each line item day of a period, using clicks from before it only."""
-    summary = materialize(
+def _summary(book: Book, first_day: date, last_day: date) -> DataFrame:
+    """A line item's sums per `scored_day`, and per weekday for its history, where that is null."""
+    return (
         book["int_delivery_daily_deduplicated"]
         .where(f"{HAS_PLAUSIBLE_CLICKS} AND event_date_local <= {literal(last_day)}")
         .selectExpr(
@@ -60,8 +61,14 @@ def predict_click_rates(book: Book, first_day: date, last_day: date) -> DataFram
             f"IF(event_date_local < {literal(first_day)}, NULL, event_date_local) AS scored_day",
         )
         .groupBy("line_item_id", "weekday", "scored_day")
-        .agg(*exprs("sum(impressions) AS impressions", "sum(clicks) AS clicks")),
-        "click-rates",
+        .agg(*exprs("sum(impressions) AS impressions", "sum(clicks) AS clicks"))
+    )
+
+
+def predict_click_rates(book: Book, first_day: date, last_day: date) -> DataFrame:
+    """Score each line item day of a period, using clicks from before it only."""
+    summary = materialize(
+        book.by_line_item(lambda part: _summary(part, first_day, last_day)), "click-rates"
     )
     overall, by_weekday = _weekday_rates(summary.where("scored_day IS NULL"))
     weekday_rate = f"array({', '.join(f'{rate!r}D' for rate in by_weekday)})[weekday]"

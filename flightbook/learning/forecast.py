@@ -27,19 +27,27 @@ TRAINING_MONTHS = 12
 # With fewer examples than this, last week's pace is carried forward instead of fitting a model.
 MIN_EXAMPLES = 50
 
+# Each feature is a measure of the pace so far times a term of the flight's progress, so the model
+# can bend the pace differently early and late in a flight.
 _LEVELS = ("last_week", "last_fortnight", "so_far", "at_launch", "is_live")
-_TIMING = ("1", "horizon / days", "horizon * age / pow(days, 2)", "horizon * pow(age, 2) / pow(days, 3)")
+_TIMING = (
+    "1",
+    "horizon / days",
+    "horizon * age / pow(days, 2)",
+    "horizon * pow(age, 2) / pow(days, 3)",
+)
 _FEATURES = [f"{level} * {timing}" for level in _LEVELS for timing in _TIMING]
 
 
 def _examples(book: Book, cutoff: date) -> DataFrame:
     """One row per contract and month end at which it was running: its past, and what followed."""
     earlier = [f"last_day(add_months({literal(cutoff)}, -{n + 1}))" for n in range(TRAINING_MONTHS)]
+    month_ends = f"array({literal(cutoff)}, {', '.join(earlier)})"
+    is_running = f"datediff(day, flight_start) + 1 >= {MIN_DAYS_RUN} AND flight_end > day"
     flights = committed_flights(book["line_items"]).selectExpr(
-        "*",
-        f"""filter(array({literal(cutoff)}, {", ".join(earlier)}),
-            day -> datediff(day, flight_start) + 1 >= {MIN_DAYS_RUN} AND flight_end > day) AS cutoffs""",
+        "*", f"filter({month_ends}, day -> {is_running}) AS cutoffs"
     )
+    is_launch = "day > 0 AND day <= least(age, greatest(7, days / 10))"
     return (
         daily_pace(flights.where("size(cutoffs) > 0"), book["delivery_daily"])
         .selectExpr("*", "explode(cutoffs) AS cutoff")
@@ -56,7 +64,7 @@ def _examples(book: Book, cutoff: date) -> DataFrame:
                 f"{impressions_where('day > age AND day <= age + horizon')} AS actual_impressions",
                 f"{mean_pace('day > age - 7 AND day <= age')} AS last_week",
                 f"{mean_pace('day > age - 14 AND day <= age')} AS last_fortnight",
-                f"{mean_pace('day > 0 AND day <= least(age, greatest(7, days / 10))')} AS at_launch",
+                f"{mean_pace(is_launch)} AS at_launch",
                 "sum(IF(day > 0 AND day <= age, pace, 0)) / age AS so_far",
                 "max(IF(day > age - 3 AND day <= age AND pace > 0, 1, 0)) AS is_live",
                 "contracted_impressions / days * horizon AS on_schedule",
@@ -79,9 +87,10 @@ def forecast_impressions(book: Book, cutoff: date) -> DataFrame:
     if past < MIN_EXAMPLES:
         scored = running.selectExpr("*", "0 AS prediction")
     else:
+        coming_pace = f"least(greatest(actual_impressions / on_schedule, 0), {MAX_PACE})"
         training = examples.where(f"cutoff + horizon <= {literal(cutoff)}").selectExpr(
             "features",
-            f"least(greatest(actual_impressions / on_schedule, 0), {MAX_PACE}) - last_week AS label",
+            f"{coming_pace} - last_week AS label",
             "horizon / days AS weight",
         )
         ridge = LinearRegression(solver="normal", regParam=0.001, weightCol="weight")

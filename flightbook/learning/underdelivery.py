@@ -46,15 +46,16 @@ def _examples(book: Book, last_end: date) -> DataFrame:
         f"days >= {MIN_FLIGHT_DAYS} AND flight_end <= {literal(last_end)}"
     )
     served = impressions_where("event_date_local <= flight_end")
-    half_due = "contracted_impressions / days * (days div 2)"
+    part = "floor(3 * datediff(event_date_local, flight_start) / (days div 2))"
+    half_pace = f"{impressions_where('part < 3')} / (contracted_impressions / days * (days div 2))"
     return (
         daily_pace(flights, book["delivery_daily"])
-        .selectExpr("*", "floor(3 * datediff(event_date_local, flight_start) / (days div 2)) AS part")
+        .selectExpr("*", f"{part} AS part")
         .groupBy("line_item_id", "contracted_impressions", "rate", "days", "flight_end")
         .agg(
             *exprs(
                 f"{served} < {SHORT_BELOW} * contracted_impressions AS fell_short",
-                f"least(greatest({impressions_where('part < 3')} / ({half_due}), 0), 2) AS first_half",
+                f"least(greatest({half_pace}, 0), 2) AS first_half",
                 f"{mean_pace('part = 0')} AS early",
                 f"{mean_pace('part = 1')} AS middle",
                 f"{mean_pace('part = 2')} AS late",
@@ -65,7 +66,7 @@ def _examples(book: Book, last_end: date) -> DataFrame:
 
 
 def shortfall_probabilities(book: Book, learn_until: date, score_until: date) -> DataFrame:
-    """Learn from flights that ended by one date, and score those that end after it up to another."""
+    """Learn from flights that ended by one date, and score the later ones that end by another."""
     stored = materialize(book.by_line_item(lambda part: _examples(part, score_until)), "shortfall")
     examples = with_features(stored.selectExpr("*", "double(fell_short) AS label"), _FEATURES)
     training = examples.where(f"flight_end <= {literal(learn_until)}")
@@ -74,6 +75,8 @@ def shortfall_probabilities(book: Book, learn_until: date, score_until: date) ->
     if min(outcomes) < MIN_EXAMPLES_PER_OUTCOME:
         scored = to_score.selectExpr("*", "1 - first_half / 2 AS prediction")
     else:
-        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=8, tol=1e-3)
+        logistic = GeneralizedLinearRegression(
+            family="binomial", regParam=0.01, maxIter=8, tol=1e-3
+        )
         scored = logistic.fit(training).transform(to_score)
     return scored.selectExpr("line_item_id", "fell_short", "round(prediction, 8) AS probability")

@@ -7,11 +7,12 @@ never grows, and each step is an aggregation and a join, so no neighbourhood is
 from pyspark.sql import DataFrame
 
 from flightbook.functions.sql_text import exprs
+from flightbook.operators.joins import summarize
 from flightbook.sources.scratch import materialize, materialize_measuring
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(*exprs("min(low) AS lowest"))
+    return summarize(edges, ["high"], "min(low) AS lowest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from flightbook.functions.pricing import DISCOUNT_RATE, REVENUE_COLUMNS
+from flightbook.functions.pricing import DISCOUNT_RATE, PRICE_COLUMNS, REVENUE_COLUMNS
 from flightbook.functions.sql_text import exprs
 from flightbook.sources.schemas import DELIVERY_COLUMNS, DELIVERY_DAY
 
@@ -31,8 +31,8 @@ def daily_impressions(delivery: DataFrame) -> DataFrame:
 
 
 def contract_terms(line_items: DataFrame) -> DataFrame:
-    """Line items with their discount as a fraction, in `discount_rate`."""
-    return line_items.selectExpr("*", f"{DISCOUNT_RATE} AS discount_rate")
+    """Line items with their discount as a fraction, in `discount_rate`, and `PRICE_COLUMNS`."""
+    return line_items.selectExpr("*", f"{DISCOUNT_RATE} AS discount_rate", *PRICE_COLUMNS)
 
 
 def price_delivery(delivery: DataFrame, line_items: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ unknown ids or run in circles.
 from pyspark.sql import DataFrame
 
 from flightbook.functions.sql_text import exprs
+from flightbook.operators.joins import summarize
 from flightbook.sources.scratch import materialize_measuring
 
 # Jumps over the same stored links in one pass; the reach grows by a factor of one more than this.
@@ -73,13 +74,14 @@ def _pass_totals_up(nodes: DataFrame) -> DataFrame:
             "least(lowest, next_lowest) AS lowest",
         )
     last = _JUMPS_PER_PASS + 1
+    own = [f"max(IF(step = 0, {name}, NULL)) AS {name}" for name in ("amount", "target", "lowest")]
     return (
         moving.selectExpr("*", "posexplode(concat(path, array(target))) AS (step, id)")
         .where("id IS NOT NULL")
         .groupBy("id")
         .agg(
             *exprs(
-                *(f"max(IF(step = 0, {own}, NULL)) AS {own}" for own in ("amount", "target", "lowest")),
+                *own,
                 f"sum(IF(step < {last}, size, 0)) AS size",
                 f"sum(IF(step < {last}, total, 0)) AS total",
                 f"any(step = {last}) AS is_reached",
@@ -112,12 +114,12 @@ def descendant_totals(links: DataFrame) -> DataFrame:
     # Only members of loops are still reached, and their sums have gone around many times. They
     # get the sums of everything that leads into their loop, which its lowest id names.
     members = nodes.where("is_reached").selectExpr("id AS target", "lowest AS loop")
-    loops = (
-        nodes.join(members, "target")
-        .groupBy("loop")
-        .agg(*exprs("count(*) AS loop_size", "sum(amount) AS loop_total"))
-        .withColumnRenamed("loop", "lowest")
-    )
+    loops = summarize(
+        nodes.join(members, "target"),
+        ["loop"],
+        "count(*) AS loop_size",
+        "sum(amount) AS loop_total",
+    ).withColumnRenamed("loop", "lowest")
     return nodes.join(loops, "lowest", "left").selectExpr(
         "id",
         "amount",

@@ -1,12 +1,24 @@
-"""What a join strategy may rest on: a checked size, and which keys are hot."""
+"""Joins that hold up at any size: broadcasts behind a size check, and hot keys that get split.
+
+Adaptive execution spreads a hot join key over many tasks, but only under two conditions: both
+sides of the join come straight from a shuffle, and the next step does not rely on the rows being
+partitioned by that key. `summarize` and `key_set` are aggregations that satisfy both, on either
+side of a join.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightbook.functions.sql_text import exprs
+
 # A key is hot from this many rows on. Only the heaviest are listed, which bounds the list; any
 # other key then holds less than one part in MAX_HOT_KEYS of all rows.
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 10_000
+# The share of the rows that is counted to find them. A hot key shows up in it some fifty times.
+_COUNTED_SHARE = 0.01
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -16,22 +28,42 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[str]:
-    """The values of a column that have too many rows to be left to one task each."""
-    heavy = rows.groupBy(key).count().where(f"count >= {HOT_KEY_ROWS}")
+    """The values of a column that have too many rows to be left to one task each.
+
+    Exact counts would cost a shuffle about as long as the table, so they are estimated, with a
+    wide margin. The list only decides which of two routes a key takes; no result depends on it.
+    """
+    counts = rows.select(key).dropna().sample(_COUNTED_SHARE, seed=1).groupBy(key).count()
+    heavy = counts.where(F.col("count") >= HOT_KEY_ROWS * _COUNTED_SHARE / 2)
     return [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
-def key_set(rows: DataFrame, *key: str) -> DataFrame:
+def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """`groupBy(keys).agg(aggregates)`, for use right before or after a join on the same keys.
+
+    There Spark would let a plain aggregation share its shuffle with the join, and a hot key could
+    no longer be split. Grouping on a struct of the keys keeps the two apart, at the price of
+    shuffling one row per key once more.
+    """
+    grouped = rows.groupBy(F.expr(f"struct({', '.join(keys)}) AS group_key"))
+    return grouped.agg(*exprs(*aggregates)).selectExpr("group_key.*", "* EXCEPT (group_key)")
+
+
+def key_set(rows: DataFrame, *keys: str) -> DataFrame:
     """The keys of some rows, for a semi or anti join: broadcast if small, else made distinct."""
-    keys = rows.selectExpr(*key)
-    return F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+    listed = rows.selectExpr(*keys)
+    if fits_broadcast(listed):
+        return F.broadcast(listed)
+    return summarize(listed, keys, "count(*) AS uses").drop("uses")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose key is not in `wanted` at the scan, if that takes no shuffle.
+def prefilter(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Drop rows whose keys are not in `wanted` at the scan, if that takes no shuffle.
 
     This only lightens the shuffles that follow. When `wanted` is large all rows are kept, so the
-    caller still has to join to it.
+    caller still has to match them to it.
     """
-    keys = wanted.selectExpr(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+    listed = wanted.selectExpr(*keys)
+    if not fits_broadcast(listed):
+        return rows
+    return rows.join(F.broadcast(listed), list(keys), "left_semi")

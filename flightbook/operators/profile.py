@@ -3,28 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StructField
 
+from flightbook.functions.sketches import distinct_sketch, quantiles
 from flightbook.functions.sql_text import literal
 
-# 2^13 registers estimate distinct counts with a standard error of about 1%.
-_SKETCH_BITS = 13
-# A quartile's rank is off by at most the row count divided by this.
-_QUANTILE_ACCURACY = 1000
 
-
-def _statistics(column: StructField) -> str:
-    name = "`" + column.name.replace("`", "``") + "`"
-    fingerprint = f"IF({name} IS NULL, NULL, xxhash64({name}))"
+def _statistics(name: str, column: StructField) -> str:
+    """A struct of aggregates over `name` and, if it is numeric, its double `<name>_number`."""
+    texts = numbers = quartiles = "NULL"
     if isinstance(column.dataType, NumericType):
-        value = f"CAST({name} AS DOUBLE)"
-        texts = "NULL"
+        value = f"{name}_number"
         numbers = f"array(min({value}), max({value}), avg({value}), stddev_samp({value}))"
-        quartiles = f"percentile_approx({value}, array(0.25, 0.5, 0.75), {_QUANTILE_ACCURACY})"
+        quartiles = quantiles(value, 0.25, 0.5, 0.75)
     else:
-        texts, numbers, quartiles = f"array(min({name}), max({name}))", "NULL", "NULL"
+        texts = f"array(min({name}), max({name}))"
     return f"""named_struct(
         'column_name', {literal(column.name)},
         'value_count', count({name}),
-        'approx_distinct', hll_sketch_estimate(hll_sketch_agg({fingerprint}, {_SKETCH_BITS})),
+        'approx_distinct', hll_sketch_estimate({distinct_sketch(name)}),
         'texts', CAST({texts} AS ARRAY<STRING>),
         'numbers', CAST({numbers} AS ARRAY<DOUBLE>),
         'quartiles', CAST({quartiles} AS ARRAY<DOUBLE>))"""
@@ -36,9 +31,18 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     Numbers get a range, mean, sample standard deviation and quartiles; other types get their range
     as text.
     """
-    statistics = ", ".join(_statistics(column) for column in rows.schema)
+    # The result of a user's statement may have any column names, even the same one twice.
+    columns = {f"column_{place}": column for place, column in enumerate(rows.schema)}
+    numbers = [
+        f"double({name}) AS {name}_number"
+        for name, column in columns.items()
+        if isinstance(column.dataType, NumericType)
+    ]
+    statistics = ", ".join(_statistics(name, column) for name, column in columns.items())
     return (
-        rows.selectExpr("count(*) AS row_count", f"array({statistics}) AS statistics")
+        rows.toDF(*columns)
+        .selectExpr("*", *numbers)
+        .selectExpr("count(*) AS row_count", f"array({statistics}) AS statistics")
         .selectExpr("row_count", "inline(statistics)")
         .selectExpr(
             "column_name",

@@ -1,4 +1,4 @@
-"""Ranking within groups of any size."""
+"""Sorting results, and numbering rows within groups of any size."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,17 @@ from flightbook.functions.sql_text import exprs
 from flightbook.sources.scratch import materialize
 
 
+def sort_result(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """`orderBy` for rows that are dear to compute.
+
+    A sort runs the stage below it twice, the first time only to find its range bounds. With a
+    shuffle of the finished rows in between, that second run is a mere read.
+    """
+    return rows.hint("rebalance").orderBy(*order)
+
+
 def rank_and_total(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], amount: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amount: str = "1"
 ) -> DataFrame:
     """Add `rank`, a row's place in its group from 1, and `total`, the group's sum of `amount`.
 
@@ -19,7 +28,7 @@ def rank_and_total(
     and would differ on a second pass. `order` should leave no ties.
     """
     placed = materialize(
-        rows.orderBy(*group, *order).selectExpr(
+        sort_result(rows, *group, *order).selectExpr(
             "*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS position"
         ),
         "ranking",
@@ -37,3 +46,16 @@ def rank_and_total(
     return placed.join(slices, ["group_key", "slice"]).selectExpr(
         *rows.columns, "position + shift AS rank", "total"
     )
+
+
+def with_neighbour(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], offset: int, item: str
+) -> DataFrame:
+    """Add `rank`, and a select item of the row `offset` places further on in the same group.
+
+    This is `lead`, or with a negative offset `lag`, for groups of any size: each row finds its
+    neighbour by a join on its rank. The group columns must not be null.
+    """
+    ranked = rank_and_total(rows, group, order).drop("total")
+    neighbours = ranked.selectExpr(*group, f"rank - ({offset}) AS rank", item)
+    return ranked.join(neighbours, [*group, "rank"], "left")

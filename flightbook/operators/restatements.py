@@ -8,7 +8,7 @@ report may be huge, so the latest is found by aggregation and join rather than b
 from pyspark.sql import DataFrame
 
 from flightbook.functions.sql_text import exprs
-from flightbook.operators.joins import key_set
+from flightbook.operators.joins import key_set, summarize
 from flightbook.sources.schemas import DELIVERY_COLUMNS, DELIVERY_DAY
 
 REPORT_COLUMNS = [*DELIVERY_COLUMNS, "received_at"]
@@ -21,9 +21,9 @@ def reported_days(reports: DataFrame) -> DataFrame:
 
 def latest_reports(reports: DataFrame) -> DataFrame:
     """The distinct rows of each day's latest report."""
-    latest = reports.groupBy(*DELIVERY_DAY).agg(*exprs("max(received_at) AS received_at"))
-    current = reports.join(latest, [*DELIVERY_DAY, "received_at"], "left_semi")
-    return current.selectExpr(*REPORT_COLUMNS).distinct()
+    latest = summarize(reports, DELIVERY_DAY, "max(received_at) AS received_at")
+    rows = reports.selectExpr(*REPORT_COLUMNS).distinct()
+    return rows.join(latest, latest.columns, "left_semi").selectExpr(*REPORT_COLUMNS)
 
 
 def apply_reports(delivery: DataFrame, reports: DataFrame) -> DataFrame:
@@ -48,8 +48,11 @@ def report_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
         .groupBy(*REPORT_COLUMNS)
         .agg(*exprs("any(was_known) AS was_known"))
     )
-    latest = rows.groupBy(*DELIVERY_DAY).agg(
-        *exprs("max(received_at) AS now", "max(IF(was_known, received_at, NULL)) AS before")
+    latest = summarize(
+        rows,
+        DELIVERY_DAY,
+        "max(received_at) AS now",
+        "max(IF(was_known, received_at, NULL)) AS before",
     )
     sign = "int(received_at <=> now) - int(was_known AND received_at <=> before)"
     return (

@@ -77,7 +77,11 @@ def metric_revenue_by_brand_month_totals(
 
 
 def metric_filters_per_source(spark: SparkSession, folder: str) -> DataFrame:
-    """June's revenue and the exposure per brand outside the US; each fact takes the filters it can."""
+    """June's impression-priced revenue and the exposure per brand, outside the US.
+
+    Each fact takes the filters that it can: adjustments have no pricing model and pacing has no
+    month. Notes say so, and that the date given as a month is ignored.
+    """
     plan = Plan(
         ["billed_revenue", "revenue_at_risk"],
         ["brand"],
@@ -121,7 +125,8 @@ def metric_pacing_ratio_by_brand(spark: SparkSession, folder: str) -> DataFrame:
         "revenue_at_risk",
         "pacing_ratio",
     ]
-    return _breakdown(spark, folder, Plan(measures, ["brand"], _CPM_ONLY)).select("brand", *measures)
+    plan = Plan(measures, ["brand"], _CPM_ONLY)
+    return _breakdown(spark, folder, plan).select("brand", *measures)
 
 
 def metric_added_measures(spark: SparkSession, folder: str) -> DataFrame:

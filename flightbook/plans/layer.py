@@ -46,7 +46,7 @@ class Answer:
         return self.plan.notes
 
     def table(self) -> DataFrame:
-        """The groups in order: by the ranking measure, then level, then labels; cut at the limit."""
+        """The groups by the ranking measure, then level, then labels, cut at the plan's limit."""
         ranked = _ranked(self.groups, self.plan)
         return ranked if self.plan.totals else ranked.drop("total_level")
 
@@ -76,8 +76,8 @@ class MetricLayer:
     def answer_all(self, plans: Mapping[int, ResolvedPlan]) -> DataFrame:
         """Answer many plans by id in long form: one row per plan, kept group and measure."""
         if not plans:
-            labels = "".join(f"{name} string, " for name in self.model.dimensions)
-            columns = f"plan_id bigint, total_level int, {labels}measure string, value decimal(38,4)"
+            texts = ", ".join(f"{name} string" for name in (*self.model.dimensions, "measure"))
+            columns = f"plan_id bigint, total_level int, {texts}, value decimal(38,4)"
             return constant_table(self.book.spark, [], columns)
         passes = batched(plans.items(), _PLANS_PER_PASS)
         return stack(self._long_form(dict(some)) for some in passes)
@@ -99,7 +99,10 @@ class MetricLayer:
             if askers := [n for n, plan in plans.items() if name in plan.measures]:
                 cell = f"struct({literal(name)} AS measure, CAST({name} AS DECIMAL(38,4)) AS value)"
                 cells.append(f"IF({is_in('plan_id', askers)}, {cell}, NULL)")
-        labels = [d if d in groups.columns else f"string(NULL) AS {d}" for d in self.model.dimensions]
+        labels = [
+            name if name in groups.columns else f"string(NULL) AS {name}"
+            for name in self.model.dimensions
+        ]
         return groups.selectExpr(
             "plan_id", "total_level", *labels, f"inline(array({', '.join(cells)}))"
         ).where("measure IS NOT NULL")

@@ -110,7 +110,8 @@ class MetricModel:
                 found.append(f"{owner}: {table} has no column {column}")
         base_measures = {name for name, measure in self.measures.items() if measure.source}
         for name, measure in self.measures.items():
-            found += [f"{name}: {b} is no base measure" for b in measure.bases if b not in base_measures]
+            unknown = [base for base in measure.bases if base not in base_measures]
+            found += [f"{name}: {base} is no base measure" for base in unknown]
             if not measure.source and not measure.add:
                 found.append(f"{name}: it needs a source or measures to add")
             if measure.aggregate not in AGGREGATES:
@@ -126,11 +127,14 @@ class MetricModel:
             yield source, table, "*"
         for name, dimension in self.dimensions.items():
             for source in dimension.sources:
-                yield name, self.sources.get(source, f"for {source}"), dimension.column_of(source)
+                yield name, self._table_of(source), dimension.column_of(source)
             if dimension.lookup:
                 table, _, label = dimension.lookup.partition(".")
                 yield name, table, dimension.column
                 yield name, table, label
         for name, measure in self.measures.items():
             if measure.source:
-                yield name, self.sources.get(measure.source, f"for {measure.source}"), measure.column
+                yield name, self._table_of(measure.source), measure.column
+
+    def _table_of(self, source: str) -> str:
+        return self.sources.get(source, f"for {source}")

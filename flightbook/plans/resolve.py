@@ -79,57 +79,91 @@ def _usable_filters(model: MetricModel, plan: Plan, notes: list[str]) -> dict[st
     return usable
 
 
+def _sources_lacking(model: MetricModel, dimension: str, measures: Sequence[str]) -> str:
+    """The sources of some measures that do not carry a dimension, in words; empty if all do."""
+    carried_by = model.dimensions[dimension].sources
+    return " and ".join(source for source in model.sources_of(measures) if source not in carried_by)
+
+
+def _undisplaced_dimensions(model: MetricModel, plan: Plan, notes: list[str]) -> list[str]:
+    asked = [name for name in model.dimensions if name in plan.dimensions]
+    displaced_by = {finer: name for name in asked for finer in model.dimensions[name].displaces}
+    for name in asked:
+        if name in displaced_by:
+            notes.append(f"Dimension {name} is dropped: {displaced_by[name]} rolls it up.")
+    return [name for name in asked if name not in displaced_by]
+
+
+def _measures_by_subject(
+    model: MetricModel, plan: Plan, dimensions: Sequence[str], notes: list[str]
+) -> list[str]:
+    """The measures asked for and their bases, as far as the finest entity can split them."""
+    entities = [name for name in dimensions if model.dimensions[name].is_entity]
+    wanted = set()
+    for name in plan.measures:
+        if name in model.measures:
+            wanted.update([name, *model.measures[name].bases])
+        else:
+            notes.append(f"Measure {name} is ignored: it is unknown.")
+    kept = []
+    for name in model.measures:
+        if name not in wanted:
+            continue
+        if entities and (sources := _sources_lacking(model, entities[-1], [name])):
+            notes.append(f"Measure {name} is dropped: there is no {entities[-1]} in {sources}.")
+        else:
+            kept.append(name)
+    return kept
+
+
+def _shared_dimensions(
+    model: MetricModel, dimensions: Sequence[str], measures: Sequence[str], notes: list[str]
+) -> list[str]:
+    kept = []
+    for name in dimensions:
+        if sources := _sources_lacking(model, name, measures):
+            notes.append(f"Dimension {name} is dropped: there is no {name} in {sources}.")
+        else:
+            kept.append(name)
+    return kept
+
+
+def _ranking(
+    model: MetricModel, plan: Plan, measures: Sequence[str], notes: list[str]
+) -> tuple[str | None, bool]:
+    """The measure to rank by, if any, and whether to start at its high end."""
+    if plan.order_by not in measures:
+        if plan.order_by:
+            notes.append(f"Ranking by {plan.order_by} is ignored: it is not among the measures.")
+        return None, plan.descending
+    if plan.descending and model.measures[plan.order_by].always_ascending:
+        notes.append(f"Ranking by {plan.order_by} starts at the lowest value, which is the worst.")
+        return plan.order_by, False
+    return plan.order_by, plan.descending
+
+
 def resolve(model: MetricModel, plan: Plan) -> ResolvedPlan:
     """Fit a request to the model, or raise `PlanRejected`.
 
     The finest entity asked for is the subject and always stays, so measures that cannot be split
     by it go. Any other dimension is context, and goes if a remaining measure cannot be split by it.
+    An unknown dimension is never dropped, as the answer would then be to a different question.
     """
     named = [*plan.dimensions, *(name for name, labels in plan.filters.items() if labels)]
     if unknown := [name for name in _present(named) if name not in model.dimensions]:
         raise PlanRejected(f"There is no dimension {', '.join(unknown)}.")
-    notes = [f"Measure {m} is ignored: it is unknown." for m in plan.measures if m not in model.measures]
-    filters = _usable_filters(model, plan, notes)
-
-    def lacking(dimension: str, measures: Sequence[str]) -> str:
-        carried_by = model.dimensions[dimension].sources
-        return " and ".join(s for s in model.sources_of(measures) if s not in carried_by)
-
-    displaced_by = {
-        finer: name for name in plan.dimensions for finer in model.dimensions[name].displaces
-    }
-    asked = [name for name in model.dimensions if name in plan.dimensions]
-    entities = [n for n in asked if model.dimensions[n].is_entity and n not in displaced_by]
 
-    known = [model.measures[name] for name in plan.measures if name in model.measures]
-    wanted = {name for measure in known for name in (measure.name, *measure.bases)}
-    measures = []
-    for name in filter(wanted.__contains__, model.measures):
-        if entities and (sources := lacking(entities[-1], [name])):
-            notes.append(f"Measure {name} is dropped: there is no {entities[-1]} in {sources}.")
-        else:
-            measures.append(name)
+    notes: list[str] = []
+    filters = _usable_filters(model, plan, notes)
+    asked = _undisplaced_dimensions(model, plan, notes)
+    measures = _measures_by_subject(model, plan, asked, notes)
     if not measures:
         raise PlanRejected(" ".join([*notes, "No measure is left to answer with."]))
-
-    dimensions = []
-    for name in asked:
-        if name in displaced_by:
-            notes.append(f"Dimension {name} is dropped: {displaced_by[name]} rolls it up.")
-        elif sources := lacking(name, measures):
-            notes.append(f"Dimension {name} is dropped: there is no {name} in {sources}.")
-        else:
-            dimensions.append(name)
+    dimensions = _shared_dimensions(model, asked, measures, notes)
     for name in filters:
-        if sources := lacking(name, measures):
+        if sources := _sources_lacking(model, name, measures):
             notes.append(f"Filter {name} is not applied to {sources}: there is no {name} there.")
-
-    order_by = plan.order_by if plan.order_by in measures else None
-    if plan.order_by and not order_by:
-        notes.append(f"Ranking by {plan.order_by} is ignored: it is not among the measures.")
-    low_end_first = order_by is not None and model.measures[order_by].always_ascending
-    if low_end_first and plan.descending:
-        notes.append(f"Ranking by {order_by} starts at the lowest value, which is the worst.")
+    order_by, descending = _ranking(model, plan, measures, notes)
     return ResolvedPlan(
         measures=measures,
         dimensions=dimensions,
@@ -137,7 +171,7 @@ def resolve(model: MetricModel, plan: Plan) -> ResolvedPlan:
         sources=model.sources_of(measures),
         totals=plan.totals,
         order_by=order_by,
-        descending=plan.descending and not low_end_first,
+        descending=descending,
         limit=plan.limit if plan.limit and plan.limit > 0 else None,
         notes=notes,
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from flightbook.functions.decimals import cents, exact_total
+from flightbook.functions.decimals import cents, exact_total, rounded_total
 from flightbook.functions.periods import is_month
 from flightbook.functions.pricing import REPORTING_MONTH
 from flightbook.functions.sql_text import exprs
@@ -63,7 +63,7 @@ def delivery_without_contract(book: Book) -> DataFrame:
                 "min(event_date_local) AS first_date",
                 "max(event_date_local) AS last_date",
                 "sum(impressions) AS impressions",
-                f"{cents('sum(media_cost_usd)')} AS media_cost_usd",
+                f"{rounded_total('media_cost_usd')} AS media_cost_usd",
             )
         )
     )

@@ -58,7 +58,7 @@ def dq_relationships(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_grain(spark: SparkSession, folder: str) -> DataFrame:
     """Line item days with conflicting delivery rows."""
-    return reconciliation.grain_conflicts(open_book(spark, folder))
+    return open_book(spark, folder).by_line_item(reconciliation.grain_conflicts)
 
 
 def dq_flat_fee(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,6 +81,9 @@ def dq_pacing_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_test(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Build the warehouse and run all its data tests on the tables as written."""
+    """Run all data tests on a warehouse as written. Input tables are built at `output` first."""
+    warehouse = Warehouse(spark, folder)
+    if warehouse.is_built():
+        return verify(warehouse.open()).table(spark)
     warehouse = Warehouse(spark, output or scratch_folder(spark, "warehouse"))
     return verify(warehouse.build(source_paths(folder))).table(spark)

@@ -62,7 +62,9 @@ def revenue_by_brand(book: Book, quarter: Quarter) -> DataFrame:
         .selectExpr("campaign_id", "billing_month", "0", "0", "0", "adjustment_usd")
     )
     accounts = book["advertisers"]
-    parents = accounts.selectExpr("advertiser_id AS parent_advertiser_id", "advertiser_name AS name")
+    parents = accounts.selectExpr(
+        "advertiser_id AS parent_advertiser_id", "advertiser_name AS name"
+    )
     entries = (
         earned.union(adjusted)
         .groupBy("campaign_id", "reporting_month")
@@ -75,23 +77,31 @@ def revenue_by_brand(book: Book, quarter: Quarter) -> DataFrame:
     return quarter_statement(entries, quarter)
 
 
-def delivery_risk(book: Book, as_of: date) -> DataFrame:
-    """Impression contracts ranked by revenue at risk at the end of a day."""
-    day = literal(as_of)
-    contracts = book["line_items"].where("pricing_model = 'CPM' AND contracted_impressions IS NOT NULL")
+def _contracts_with_delivery(book: Book, as_of: date) -> DataFrame:
+    """The impression contracts, with what each has `delivered` by the end of a day."""
+    contracts = book["line_items"].where(
+        "pricing_model = 'CPM' AND contracted_impressions IS NOT NULL"
+    )
     served = (
         prefilter(book["delivery_daily"], contracts, "line_item_id")
-        .where(f"event_date_local <= {day}")
+        .where(f"event_date_local <= {literal(as_of)}")
         .distinct()
         .groupBy("line_item_id")
         .agg(*exprs("sum(impressions) AS served"))
     )
+    return contracts.join(served, "line_item_id", "left").selectExpr(
+        "*", "coalesce(served, 0) AS delivered"
+    )
+
+
+def delivery_risk(book: Book, as_of: date) -> DataFrame:
+    """Impression contracts ranked by revenue at risk at the end of a day."""
+    day = literal(as_of)
     measured = (
-        contracts.join(book["campaigns"], "campaign_id", "left")
-        .join(served, "line_item_id", "left")
+        book.by_line_item(lambda part: _contracts_with_delivery(part, as_of))
+        .join(book["campaigns"], "campaign_id", "left")
         .selectExpr(
             "*",
-            "coalesce(served, 0) AS delivered",
             "datediff(flight_end, flight_start) + 1 AS days",
             f"""CASE
                 WHEN coalesce(days, 0) = 0 THEN 1

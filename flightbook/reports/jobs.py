@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flightbook.functions.periods import DEFAULT_AS_OF, DEFAULT_QUARTER, Quarter, months_through
-from flightbook.reports import from_sources, revenue, risk
+from flightbook.reports import from_sources, outlook, revenue, risk
 from flightbook.reports.tie_out import tie_out
 from flightbook.warehouse.store import open_book
 
@@ -72,6 +72,21 @@ def spend_by_billing_month(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.spend_as_booked(open_book(spark, folder))
 
 
+def revenue_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each brand's net revenue changed from month to month."""
+    return outlook.monthly_movement(open_book(spark, folder))
+
+
+def invoice_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices per campaign and month, with credits that exceed a month carried forward."""
+    return outlook.invoices(open_book(spark, folder))
+
+
+def revenue_backlog(spark: SparkSession, folder: str, months: int = 6) -> DataFrame:
+    """Booked revenue that is still to be earned, by brand and coming month."""
+    return outlook.backlog(open_book(spark, folder), months)
+
+
 def pacing_list(spark: SparkSession, folder: str) -> DataFrame:
     """Impression contracts with their expected and delivered volume, worst pacing first."""
     return risk.worst_pacing_first(open_book(spark, folder))

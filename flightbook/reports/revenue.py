@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from flightbook.functions import labels
-from flightbook.functions.decimals import cents, exact_total
+from flightbook.functions.decimals import cents, exact_total, rounded_total
 from flightbook.functions.periods import Quarter, reported_in
 from flightbook.functions.sql_text import exprs, is_in, literal
 from flightbook.operators.subtotals import with_subtotals
@@ -14,7 +14,8 @@ from flightbook.warehouse.book import Book
 _AMOUNTS = ("gross_revenue_usd", "discount_usd", "net_revenue_usd")
 
 
-def _with_brand_name(rows: DataFrame, book: Book) -> DataFrame:
+def with_brand_name(rows: DataFrame, book: Book) -> DataFrame:
+    """Add `brand`: the name for each row's `parent_advertiser_id`, or the unattributed label."""
     brands = book.select("dim_parent_advertisers", "parent_advertiser_id", "parent_advertiser_name")
     return rows.join(brands, "parent_advertiser_id", "left").selectExpr(
         f"coalesce(parent_advertiser_name, {literal(labels.UNATTRIBUTED)}) AS brand", "*"
@@ -37,7 +38,7 @@ def quarter_statement(entries: DataFrame, quarter: Quarter) -> DataFrame:
     return with_subtotals(
         entries,
         total_labels,
-        *(f"{cents(f'sum({amount})')} AS {amount}" for amount in (*_AMOUNTS, "adjustments_usd")),
+        *(f"{rounded_total(amount)} AS {amount}" for amount in (*_AMOUNTS, "adjustments_usd")),
         f"{cents('sum(net_revenue_usd) + sum(adjustments_usd)')} AS billed_revenue_usd",
     ).orderBy(*exprs("total_level = 2", "brand", "total_level", "reporting_month"))
 
@@ -55,16 +56,16 @@ def revenue_by_brand(book: Book, quarter: Quarter) -> DataFrame:
         .groupBy("parent_advertiser_id", "billing_month")
         .agg(*exprs(*(f"0 AS {amount}" for amount in _AMOUNTS), "sum(adjustment_usd)"))
     )
-    return quarter_statement(_with_brand_name(earned.union(adjusted), book), quarter)
+    return quarter_statement(with_brand_name(earned.union(adjusted), book), quarter)
 
 
 def revenue_by_month(book: Book) -> DataFrame:
     """Gross revenue, discounts and net revenue per month of delivery, in order."""
-    names = ("gross", "discount", "net")
+    amounts = zip(("gross", "discount", "net"), _AMOUNTS, strict=True)
     return (
         book.select("fct_delivery_daily", "reporting_month", *_AMOUNTS)
         .groupBy("reporting_month")
-        .agg(*exprs(*(f"{cents(f'sum({a})')} AS {n}" for a, n in zip(_AMOUNTS, names, strict=True))))
+        .agg(*exprs(*(f"{rounded_total(amount)} AS {name}" for name, amount in amounts)))
         .orderBy("reporting_month")
     )
 
@@ -118,7 +119,7 @@ def net_revenue_pivot(book: Book, months: Sequence[str]) -> DataFrame:
     }
     columns = {**monthly, "net_total": "sum(net_revenue_usd)"}
     return (
-        _with_brand_name(_revenue_by_brand_id(book, months), book)
+        with_brand_name(_revenue_by_brand_id(book, months), book)
         .groupBy("brand")
         .agg(*exprs(*(f"{cents(total)} AS {name}" for name, total in columns.items())))
     )
@@ -139,8 +140,9 @@ def measures_in_long_form(book: Book) -> DataFrame:
 
 def spend_as_booked(book: Book) -> DataFrame:
     """Media cost per billing month exactly as the source wrote it, malformed values included."""
+    cost = rounded_total("media_cost_usd")
     return (
         book.select("fct_delivery_daily", "billing_month", "media_cost_usd")
         .groupBy("billing_month")
-        .agg(*exprs("count(*) AS delivery_rows", f"{cents('sum(media_cost_usd)')} AS media_cost_usd"))
+        .agg(*exprs("count(*) AS delivery_rows", f"{cost} AS media_cost_usd"))
     )

@@ -1,12 +1,12 @@
 """Delivery-risk reports from the marts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightbook.functions import labels
 from flightbook.functions.pacing import IS_IMPRESSION_CONTRACT
 from flightbook.functions.sql_text import literal
-from flightbook.operators.ranking import rank_and_total
+from flightbook.operators.ranking import rank_and_total, sort_result
 from flightbook.warehouse.book import Book
 
 
@@ -17,13 +17,14 @@ def _contract_pacing(book: Book, *columns: str) -> DataFrame:
     return pacing.join(terms, "line_item_id").where(IS_IMPRESSION_CONTRACT)
 
 
-def risk_ranking(pacing: DataFrame) -> DataFrame:
-    """Lay pacing rows with a `campaign_name` out for reading, most dollars at risk first.
+def _most_urgent_first() -> list[Column]:
+    """Dollars come first: a large contract slightly behind outweighs a small one far behind."""
+    return [F.desc_nulls_last("revenue_at_risk_usd"), F.asc_nulls_last("pacing_ratio")]
 
-    Dollars rank before the ratio: a large contract slightly behind matters more than a small one
-    far behind.
-    """
-    return pacing.selectExpr(
+
+def risk_ranking(pacing: DataFrame) -> DataFrame:
+    """Lay pacing rows with a `campaign_name` out for reading, most dollars at risk first."""
+    report = pacing.selectExpr(
         "line_item_id",
         f"coalesce(campaign_name, {literal(labels.NO_CAMPAIGN)}) AS campaign_name",
         "pacing_as_of_date",
@@ -35,7 +36,8 @@ def risk_ranking(pacing: DataFrame) -> DataFrame:
         "shortfall_to_date_impressions AS shortfall_to_date",
         "shortfall_full_contract_impressions AS shortfall_full_contract",
         "CAST(revenue_at_risk_usd AS DECIMAL(18,2)) AS revenue_at_risk_usd",
-    ).orderBy(F.desc_nulls_last("revenue_at_risk_usd"), F.asc_nulls_last("pacing_ratio"))
+    )
+    return sort_result(report, *_most_urgent_first())
 
 
 def delivery_risk(book: Book) -> DataFrame:
@@ -59,15 +61,12 @@ def delivery_risk(book: Book) -> DataFrame:
 def worst_pacing_first(book: Book) -> DataFrame:
     """Each impression contract beside its expected and delivered volume, lowest ratio first."""
     volumes = ("expected_impressions_to_date", "delivered_impressions_to_date")
-    return (
-        _contract_pacing(book, *volumes, "pacing_ratio")
-        .orderBy(F.asc_nulls_last("pacing_ratio"))
-        .selectExpr(
-            "line_item_id",
-            "contracted_impressions",
-            *volumes,
-            "CAST(pacing_ratio AS DECIMAL(18,4)) AS pacing_ratio",
-        )
+    pacing = _contract_pacing(book, *volumes, "pacing_ratio")
+    return sort_result(pacing, F.asc_nulls_last("pacing_ratio")).selectExpr(
+        "line_item_id",
+        "contracted_impressions",
+        *volumes,
+        "CAST(pacing_ratio AS DECIMAL(18,4)) AS pacing_ratio",
     )
 
 
@@ -100,8 +99,9 @@ def escalation_queues(book: Book) -> DataFrame:
             "revenue_at_risk_usd",
         )
     )
-    urgency = [F.desc("revenue_at_risk_usd"), F.asc_nulls_last("pacing_ratio"), F.asc("line_item_id")]
-    ranked = rank_and_total(at_risk, ["parent_advertiser_id", "action"], urgency, "revenue_at_risk_usd")
+    queue = ["parent_advertiser_id", "action"]
+    order = [*_most_urgent_first(), "line_item_id"]
+    ranked = rank_and_total(at_risk, queue, order, amount="revenue_at_risk_usd")
     return ranked.selectExpr(
         *at_risk.columns, "rank AS queue_rank", "CAST(total AS DECIMAL(38,6)) AS queue_risk_usd"
     )

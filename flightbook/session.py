@@ -16,6 +16,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Parquet delivery swells about tenfold in a task's hash table, to some 300 MB at this size.
+STORED_BYTES_PER_PARTITION = 32 * 2**20
+# Beyond this, keeping track of shuffle blocks costs more than letting tasks spill.
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,6 +32,17 @@ def start_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Give shuffles enough partitions for an input of some size, unless their number has been set.
+
+    Adaptive execution merges partitions that turn out small, but never adds any.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None:
+        needed = min(stored_bytes // STORED_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block."""

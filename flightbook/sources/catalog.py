@@ -58,6 +58,6 @@ class Layer:
                 self.spark.sql(statement)
 
     def put_view(self, view: str, query: str, description: str) -> None:
-        name = f"{self.name}.{view}"
+        name, comment = f"{self.name}.{view}", literal(description)
         with _CATALOG_LOCK:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {literal(description)} AS {query}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {comment} AS {query}")

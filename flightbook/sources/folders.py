@@ -29,6 +29,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder; 0 if it does not exist."""
+        if not self._files.exists(self._root):
+            return 0
+        return self._files.getContentSummary(self._root).getLength()
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._root, name))
+
     def count(self, pattern: str) -> int:
         """How many paths below the folder match a glob pattern."""
         return len(self._files.globStatus(self._hadoop_path(self._root, pattern)) or ())
@@ -53,18 +62,32 @@ class Folder:
             raise FileExistsError(f"another writer has already added {target.toString()}")
 
 
+def _entry_name(number: int) -> str:
+    return f"{number:08d}.json"
+
+
 class Journal:
     """JSON entries numbered from 1 in a folder, of which the last is the one in force."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._last_seen = 0
 
     def __len__(self) -> int:
-        return self._folder.count("*.json")
+        """Numbers have no gaps, so a few probes find the last without listing the folder."""
+        last, step = self._last_seen, 1
+        while step:
+            if self._folder.has(_entry_name(last + step)):
+                last += step
+                step *= 2
+            else:
+                step //= 2
+        self._last_seen = last
+        return last
 
     def latest(self) -> dict | None:
         number = len(self)
-        return json.loads(self._folder.read_text(f"{number:08d}.json")) if number else None
+        return json.loads(self._folder.read_text(_entry_name(number))) if number else None
 
     def add(self, number: int, entry: dict) -> None:
-        self._folder.add_text(f"{number:08d}.json", json.dumps(entry))
+        self._folder.add_text(_entry_name(number), json.dumps(entry))

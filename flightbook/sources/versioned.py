@@ -1,12 +1,12 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a Parquet folder in place loses data if the job stops halfway, and cannot read from
-the folder that it replaces. Here every write goes to a new folder and only counts once a small
-journal entry lists it. Nothing is ever deleted, so readers of an earlier version are safe too.
+the folder that it replaces. So Spark writes every change to a new folder, which only counts once a
+small journal entry lists it. Nothing is ever deleted, so readers of an earlier version are safe.
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +14,40 @@ from pyspark.sql.types import StructType
 
 from flightbook.sources.folders import Folder, Journal
 
+# A stream appends a few small files with every batch. After this many, they are merged.
+APPENDS_PER_MERGE = 50
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folders that hold its rows, and the write that led to it."""
+    """One state of a table.
+
+    Attributes:
+        folders: The folders that hold its rows: `write=<id>`, or the partition folders in them.
+        write: The write that led to it.
+        batch_id: The latest stream batch that is in it.
+        appends: The writes that were appended since small files were last merged.
+    """
 
     number: int
     schema: dict
-    folders: list[str]
-    write: str
-    batch_id: int | None
+    partition_by: str | None
+    folders: Sequence[str] = ()
+    write: str = ""
+    batch_id: int | None = None
+    appends: Sequence[str] = ()
+
+    @property
+    def partitions(self) -> list[str]:
+        return sorted({_partition_of(folder) for folder in self.folders})
+
+    def only(self, writes: Collection[str]) -> "Version":
+        """The part of this version that some writes brought."""
+        return replace(self, folders=[f for f in self.folders if _write_of(f) in writes])
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
 def _partition_of(folder: str) -> str:
@@ -39,19 +63,29 @@ class VersionedTable:
         self.partition_by = partition_by
         self._journal = Journal(spark, f"{path}/_versions")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """An existing table, however it is partitioned."""
+        return cls(spark, path, cls(spark, path)._require_current().partition_by)
+
     def exists(self) -> bool:
         return len(self._journal) > 0
 
     def create_if_missing(self, columns: str) -> "VersionedTable":
         """Start the table empty with the given columns, unless it exists."""
         if not self.exists():
-            self.commit(Version(1, StructType.fromDDL(columns).jsonValue(), [], "", None))
+            self.commit(Version(1, StructType.fromDDL(columns).jsonValue(), self.partition_by))
         return self
 
     def current(self) -> Version | None:
         entry = self._journal.latest()
         return Version(**entry) if entry else None
 
+    def last_write(self) -> Version:
+        """The part of the table that the latest write brought."""
+        version = self._require_current()
+        return version.only([version.write])
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream has already applied this batch, and is repeating it after a stop."""
         version = self.current()
@@ -62,20 +96,19 @@ class VersionedTable:
     ) -> DataFrame:
         """The rows of the current or a given version, optionally of some partitions only."""
         version = version or self._require_current()
-        wanted = [
-            folder
+        schema = StructType.fromJson(version.schema).toNullable()
+        paths = [
+            f"{self.path}/{folder}"
             for folder in version.folders
             if partitions is None or _partition_of(folder) in partitions
         ]
-        return self._scan(version, wanted)
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return stored.to(schema)
 
     def read_last_write(self) -> DataFrame:
-        """The rows that the latest write brought."""
-        version = self._require_current()
-        return self._scan(version, [f for f in version.folders if f.startswith(version.write)])
-
-    def partitions(self, version: Version) -> list[str]:
-        return sorted({_partition_of(folder) for folder in version.folders})
+        return self.read(version=self.last_write())
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> Version:
         return self.commit(self._write(rows, self.current(), [], batch_id))
@@ -89,8 +122,12 @@ class VersionedTable:
         return self.commit(self._write(rows, base, kept, batch_id))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> Version:
-        base = self.current()
-        return self.commit(self._write(rows, base, base.folders if base else [], batch_id))
+        """Add rows to an existing table, first merging earlier appends if there are many."""
+        base = self._require_current()
+        if len(base.appends) >= APPENDS_PER_MERGE:
+            base = self._merge_files(base, base.only(base.appends))
+        version = self._write(rows, base, base.folders, batch_id)
+        return self.commit(replace(version, appends=[*base.appends, version.write]))
 
     def stage(self, rows: DataFrame) -> Version:
         """Write a replacement for the whole table that nobody sees until it is committed."""
@@ -101,13 +138,13 @@ class VersionedTable:
         return version
 
     def compact(self) -> Version:
-        """Rewrite the many small files that appends leave behind as few large ones."""
-        keys = [self.partition_by] if self.partition_by else []
-        return self.replace(self.read().hint("rebalance", *keys))
+        """Rewrite the whole table as few large files."""
+        base = self._require_current()
+        return self._merge_files(base, base)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, for a retention job to remove once no job is running."""
-        used = {folder.partition("/")[0] for folder in self._require_current().folders}
+        used = {_write_of(folder) for folder in self._require_current().folders}
         writes = [n for n in Folder(self.spark, self.path).names() if n.startswith("write=")]
         return [f"{self.path}/{name}" for name in writes if name not in used]
 
@@ -117,6 +154,12 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return version
 
+    def _merge_files(self, base: Version, part: Version) -> Version:
+        keys = [self.partition_by] if self.partition_by else []
+        rows = self.read(version=part).hint("rebalance", *keys)
+        kept = sorted(set(base.folders) - set(part.folders))
+        return self.commit(self._write(rows, base, kept, None))
+
     def _write(
         self, rows: DataFrame, base: Version | None, kept: Sequence[str], batch_id: int | None
     ) -> Version:
@@ -126,15 +169,11 @@ class VersionedTable:
         if self.partition_by:
             names = Folder(self.spark, f"{self.path}/{write}").names()
             added = [f"{write}/{n}" for n in names if n.startswith(f"{self.partition_by}=")]
-        if batch_id is None and base:
-            batch_id = base.batch_id
-        number = base.number + 1 if base else 1
-        return Version(number, rows.schema.jsonValue(), [*kept, *added], write, batch_id)
-
-    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema).toNullable()
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return stored.to(schema)
+        return Version(
+            number=base.number + 1 if base else 1,
+            schema=rows.schema.jsonValue(),
+            partition_by=self.partition_by,
+            folders=[*kept, *added],
+            write=write,
+            batch_id=base.batch_id if base and batch_id is None else batch_id,
+        )

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightbook.functions.sql_text import exprs
-from flightbook.operators.joins import key_set
+from flightbook.operators.joins import key_set, summarize
 from flightbook.sources.versioned import VersionedTable
 
 GRACE_HOURS = 24
@@ -47,26 +46,19 @@ class UnmappedAlerts:
 
 
 def _overdue(arrived: DataFrame) -> DataFrame:
-    mapped = (
-        arrived.where("message_id IS NULL")
-        .groupBy("line_item_id")
-        .agg(*exprs("min(received_at) AS mapped_at"))
-    )
-    return (
+    """The alerts that the arrivals of some unknown ids call for."""
+    records = arrived.where("message_id IS NULL")
+    mapped = summarize(records, ["line_item_id"], "min(received_at) AS mapped_at")
+    waited = "unix_micros(mapped_at) - unix_micros(received_at)"
+    overdue = (
         arrived.where("message_id IS NOT NULL")
         .join(mapped, "line_item_id", "left")
-        .where(
-            "mapped_at IS NULL"
-            f" OR unix_micros(mapped_at) - unix_micros(received_at) > {GRACE_HOURS * 3600 * 10**6}"
-        )
-        # Grouping on a struct instead of the join key leaves Spark free to split a hot id.
-        .groupBy(*exprs("struct(line_item_id, mapped_at) AS id"))
-        .agg(
-            *exprs(
-                "count(DISTINCT message_id) AS overdue_messages",
-                "min(received_at) AS first_received_at",
-                "max(received_at) AS last_received_at",
-            )
-        )
-        .selectExpr("id.*", "* EXCEPT (id)")
+        .where(f"mapped_at IS NULL OR {waited} > {GRACE_HOURS * 3600 * 10**6}")
+    )
+    return summarize(
+        overdue,
+        ["line_item_id", "mapped_at"],
+        "count(DISTINCT message_id) AS overdue_messages",
+        "min(received_at) AS first_received_at",
+        "max(received_at) AS last_received_at",
     )

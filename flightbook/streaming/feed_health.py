@@ -58,7 +58,8 @@ class FeedHealth:
             .selectExpr("message_id", "true AS was_seen")
         )
         arrived = batch.groupBy(*batch.columns).agg(*exprs("count(*) AS copies"))
-        return beside_bookings(arrived.join(seen, "message_id", "left"), self.line_items).selectExpr(
+        messages = arrived.join(seen, "message_id", "left")
+        return beside_bookings(messages, self.line_items).selectExpr(
             "message_id",
             "reporting_month",
             f"{_UTC_HOUR} AS hour_start",

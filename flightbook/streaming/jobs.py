@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightbook.functions.decimals import cents
+from flightbook.functions.decimals import rounded_total
 from flightbook.functions.sql_text import exprs
 from flightbook.streaming.alerts import UnmappedAlerts, arrivals
 from flightbook.streaming.csv_ingest import CsvIngest
@@ -35,7 +35,7 @@ def stream_extract_ingest(spark: SparkSession, folder: str, output: str | None =
             "count(DISTINCT line_item_id) AS line_items",
             "sum(impressions) AS impressions",
             "sum(clicks) AS clicks",
-            f"{cents('sum(media_cost_usd)')} AS media_cost_usd",
+            f"{rounded_total('media_cost_usd')} AS media_cost_usd",
         )
     )
 

@@ -33,3 +33,7 @@ class ReportLedger:
                 changes.selectExpr("*", f"{REPORTING_MONTH} AS reporting_month"), batch_id
             )
         return self.entries.read_last_write().drop("reporting_month")
+
+    def months_changed(self) -> list[str]:
+        """The months in which the latest batch changed anything."""
+        return self.entries.last_write().partitions

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightbook.functions.pricing import REPORTING_MONTH
 from flightbook.functions.sql_text import exprs
 from flightbook.incremental.batches import Span
-from flightbook.operators.restatements import reported_days
+from flightbook.operators.joins import prefilter
 from flightbook.sources.schemas import DELIVERY_COLUMNS, DELIVERY_DAY, ddl
 from flightbook.sources.versioned import VersionedTable
 
@@ -24,13 +24,8 @@ class NewDeliveryRows:
         if self.rows.has_batch(batch_id):
             return
         span = Span.of(batch)
-        seen = (
-            self.rows.read(span.months)
-            .drop("reporting_month")
-            .unionByName(self.history)
-            .where(span.dates)
-            .join(reported_days(batch), DELIVERY_DAY, "left_semi")
-        )
+        known = self.rows.read(span.months).drop("reporting_month").unionByName(self.history)
+        seen = prefilter(known.where(span.dates), batch, *DELIVERY_DAY)
         new = (
             batch.selectExpr(*DELIVERY_COLUMNS, "true AS is_new")
             .union(seen.selectExpr(*DELIVERY_COLUMNS, "false"))

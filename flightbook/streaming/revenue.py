@@ -25,7 +25,8 @@ _SUMS = {
 class LiveRevenue:
     """Keeps revenue totals current, taking back what a restatement replaces.
 
-    Rows are taken back at the prices in `line_items`, so start a new folder when terms change.
+    A batch rewrites only the totals of the months that it changes. Rows are taken back at the
+    prices in `line_items`, so start a new folder when terms change.
     """
 
     def __init__(self, spark: SparkSession, path: str, line_items: DataFrame):
@@ -33,7 +34,7 @@ class LiveRevenue:
         self.line_items = line_items
         self.ledger = ReportLedger(spark, f"{path}/ledger")
         sums = ", ".join(f"{name} {kind}" for name, (kind, _) in _SUMS.items())
-        self.totals = VersionedTable(spark, f"{path}/totals").create_if_missing(
+        self.totals = VersionedTable(spark, f"{path}/totals", "reporting_month").create_if_missing(
             f"campaign_id string, reporting_month string, {sums}"
         )
 
@@ -41,13 +42,11 @@ class LiveRevenue:
         if self.totals.has_batch(batch_id):
             return
         changes = price_delivery(self.ledger.post(batch, batch_id), self.line_items)
-        totals = (
-            self.totals.read()
-            .union(changes.selectExpr(*_KEYS, *(f"sign * {value}" for _, value in _SUMS.values())))
-            .groupBy(*_KEYS)
-            .agg(*exprs(*(f"CAST(sum({n}) AS {kind}) AS {n}" for n, (kind, _) in _SUMS.items())))
-        )
-        self.totals.replace(totals, batch_id)
+        months = self.ledger.months_changed()
+        added = changes.selectExpr(*_KEYS, *(f"sign * {value}" for _, value in _SUMS.values()))
+        sums = [f"CAST(sum({name}) AS {kind}) AS {name}" for name, (kind, _) in _SUMS.items()]
+        totals = self.totals.read(months).union(added).groupBy(*_KEYS).agg(*exprs(*sums))
+        self.totals.replace_partitions(totals, months, batch_id)
 
     def read(self) -> DataFrame:
         return self.totals.read().selectExpr(

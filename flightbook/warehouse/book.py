@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flightbook.functions.periods import DEFAULT_AS_OF
 from flightbook.functions.sql_text import is_in, literal
-from flightbook.operators.joins import fits_broadcast, hot_keys
+from flightbook.operators.joins import fits_broadcast, hot_keys, prefilter
 from flightbook.operators.stacking import stack
 from flightbook.sources.schemas import SCHEMAS
 from flightbook.sources.tables import InputFolder
@@ -46,6 +46,15 @@ class Book:
         """The same book with some tables or models replaced by the given rows."""
         return Book(self.spark, ChainMap(tables, self._tables), self.as_of)
 
+    def focused_on(self, line_items: DataFrame) -> "Book":
+        """The book for work on some line items only, without the others' delivery if that is cheap.
+
+        Spark does not push such a filter through deduplication by itself. As with `prefilter`,
+        the others may stay, so the work still has to pick its line items.
+        """
+        stored = "fct_delivery_daily" if "fct_delivery_daily" in self._tables else "delivery_daily"
+        return self.with_tables(**{stored: prefilter(self[stored], line_items, "line_item_id")})
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._given(name) if name in self._tables else self._derive(name, frozenset())
 
@@ -77,10 +86,11 @@ class Book:
         return stack(map(work, self._parts))
 
     def lookup(self, terms: DataFrame, *other_sources: DataFrame) -> DataFrame:
-        """Prepare a frame with one row per line item for a join to delivery.
+        """Prepare a frame with a row per line item, or per line item day, for a join to delivery.
 
         Spark takes the size of a join for the product of its inputs, and would shuffle delivery
-        to meet it. What bounds this frame is `line_items`, and any other table that adds ids.
+        to meet it. What bounds this frame is `line_items` and any other table that adds rows to
+        it, so it is broadcast if all of those pass the size check.
         """
         small = self._has_few_line_items and all(map(fits_broadcast, other_sources))
         return F.broadcast(terms) if small else terms
@@ -139,6 +149,8 @@ class _SomeLineItems(Book):
 
 
 class _OrdinaryLineItems(_SomeLineItems):
+    """Very many line items, none with many rows, so their delivery can be partitioned by id."""
+
     _has_few_line_items = False
 
     def _given(self, name: str) -> DataFrame:
@@ -147,6 +159,8 @@ class _OrdinaryLineItems(_SomeLineItems):
 
 
 class _HotLineItems(_SomeLineItems):
+    """At most `MAX_HOT_KEYS` line items, which bounds their lookups whatever the tables' sizes."""
+
     _has_few_line_items = True
 
     def lookup(self, terms: DataFrame, *other_sources: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ def publish_mart(
     return _warehouse(spark, output).publish_marts(book, [mart])[mart].drop(REFRESH_STAMP)
 
 
-def dim_parent_advertisers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def dim_parent_advertisers(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Publish the brands: the accounts that are their own parent."""
     return publish_mart(spark, folder, "dim_parent_advertisers", output)
 

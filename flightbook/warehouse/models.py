@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 from flightbook.functions.keys import composite_key, entity_key
 from flightbook.functions.pacing import FLIGHT_DAYS, pacing_columns
-from flightbook.functions.pricing import DISCOUNT_RATE, REVENUE_COLUMNS
+from flightbook.functions.pricing import DISCOUNT_RATE, PRICE_COLUMNS, REVENUE_COLUMNS
 from flightbook.sources.schemas import DELIVERY_COLUMNS, ENTITIES
 
 
@@ -83,19 +83,23 @@ INTERMEDIATE_MODELS = (
     Model(
         "int_delivery_daily_revenue",
         f"""
-        SELECT {", ".join(DELIVERY_COLUMNS)},
-               coalesce(terms.line_item_key, md5(line_item_id)) AS line_item_key,
-               campaign_id, campaign_key, advertiser_id, advertiser_key,
-               parent_advertiser_id, parent_advertiser_key,
-               {", ".join(REVENUE_COLUMNS)},
-               coalesce(terms.discount_rate, 0) AS discount_rate
-        FROM {{int_delivery_daily_deduplicated}} AS delivery
-        LEFT JOIN (
-            SELECT {{terms_hint}} *, {entity_key("line_item")}, {entity_key("campaign")},
-                   {entity_key("advertiser")}, {entity_key("parent_advertiser")}
-            FROM {{int_line_items_normalized}}
-            WHERE NOT is_unmapped
-        ) AS terms USING (line_item_id)
+        SELECT * EXCEPT (fee_days, gross_micros, discount_micros)
+        FROM (
+            SELECT {", ".join(DELIVERY_COLUMNS)},
+                   coalesce(terms.line_item_key, md5(line_item_id)) AS line_item_key,
+                   campaign_id, campaign_key, advertiser_id, advertiser_key,
+                   parent_advertiser_id, parent_advertiser_key,
+                   {", ".join(REVENUE_COLUMNS)},
+                   coalesce(terms.discount_rate, 0) AS discount_rate
+            FROM {{int_delivery_daily_deduplicated}} AS delivery
+            LEFT JOIN (
+                SELECT {{terms_hint}} *, {", ".join(PRICE_COLUMNS)},
+                       {entity_key("line_item")}, {entity_key("campaign")},
+                       {entity_key("advertiser")}, {entity_key("parent_advertiser")}
+                FROM {{int_line_items_normalized}}
+                WHERE NOT is_unmapped
+            ) AS terms USING (line_item_id)
+        )
         """,
         joins_delivery_to_terms=True,
     ),

@@ -130,8 +130,9 @@ class Warehouse:
         files = Layer(self.spark, "source", self.path)
         staging = Layer(self.spark, "staging", self.path)
         for name, path in sources.items():
-            files.put_table(name, ddl(name), path, descriptions.TABLES[name])
-            staging.put_view(f"stg_{name}", f"SELECT * FROM source.{name}", descriptions.TABLES[name])
+            description = descriptions.TABLES[name]
+            files.put_table(name, ddl(name), path, description)
+            staging.put_view(f"stg_{name}", f"SELECT * FROM source.{name}", description)
 
         intermediate = Layer(self.spark, "intermediate", self.path)
         views = {name: f"staging.stg_{name}" for name in sources}
@@ -162,7 +163,7 @@ class Warehouse:
                 f"{table.path}/{version.write}",
                 descriptions.TABLES[mart],
                 table.partition_by,
-                table.partitions(version),
+                version.partitions,
             )
 
 

@@ -74,8 +74,8 @@ def clean():
 
 
 def _accounts():
-    names = ["Larch", "Larch", " larch\t", "LARCH  co", "larch co", "Ärla", "äRLA", None, " ", "ALL"]
-    brands = [(f"B{n}", name, f"B{n}") for n, name in enumerate([*names, UNATTRIBUTED])]
+    names = ["Larch", "Larch", " larch\t", "LARCH  co", "larch co", "Ärla", "äRLA", None, " "]
+    brands = [(f"B{n}", name, f"B{n}") for n, name in enumerate([*names, "ALL", UNATTRIBUTED])]
     chain = [(f"D{n}", f"Deep {n}", f"D{n + 1}" if n < 20 else "B0") for n in range(21)]
     loop = [(f"O{n}", f"Loop {n}", f"O{(n + 1) % 5}") for n in range(5)]
     others = [("T1", "Tail", "O2"), ("T2", None, "T1"), ("X1", "Lost", "X9"), ("X2", "Gone", "X9")]

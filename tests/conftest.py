@@ -5,6 +5,15 @@ import pytest
 from flightbook.session import start_session
 from tests import books
 
+# Here the time goes to planning, compiling and allocating rather than to working on rows.
+QUICK_ON_TINY_TABLES = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -12,14 +21,14 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # The tables are tiny, so time goes to compiling rather than to running compiled code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             # Half an hour off UTC, to show up any dependence on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            **QUICK_ON_TINY_TABLES,
         },
     )
     yield session

@@ -4,15 +4,16 @@ import duckdb
 import pytest
 
 from flightbook.crosscheck import crosscheck_sql
+from flightbook.functions.periods import DEFAULT_AS_OF
 from flightbook.sources.schemas import SCHEMAS
 from flightbook.warehouse.book import Book
 from tests import books
 
 
-def book_of(spark, **tables):
+def book_of(spark, as_of=DEFAULT_AS_OF, **tables):
     """A book of in-memory rows. Tables that are not given are empty."""
     frames = {n: spark.createDataFrame(books.table(n, tables.get(n, []))) for n in SCHEMAS}
-    return Book(spark, frames)
+    return Book(spark, frames, as_of)
 
 
 def duck(folder, **results):

@@ -5,11 +5,14 @@ from datetime import date
 from flightbook.incremental.contracts import LineItemDimension
 from flightbook.incremental.delivery import MergedDelivery
 from flightbook.incremental.snapshots import PacingHistory
+from flightbook.incremental.versions import term_versions
 from flightbook.warehouse.book import Book
 from tests.support import assert_matches_sql, book_of, rows_of
 
 
-def test_reports_merge_the_same_newest_first_torn_apart_and_repeated(spark, awkward_folder, tmp_path):
+def test_reports_merge_the_same_newest_first_torn_apart_and_repeated(
+    spark, awkward_folder, tmp_path
+):
     book = Book.from_folder(spark, awkward_folder)
     newest = "received_at > TIMESTAMP '2026-07-17 00:00:00Z'"
     for batch in (f"{newest} AND message_id < 200", newest, f"NOT {newest}", "message_id < 50"):
@@ -35,6 +38,23 @@ def test_updates_apply_the_same_in_any_order_and_repeated(spark, awkward_folder,
     assert_matches_sql(dimension.read().toArrow(), "line_item_upsert", awkward_folder)
 
 
+def test_only_a_change_of_terms_starts_a_version(spark):
+    def terms(rate):
+        return "L1", "C1", "CPM", rate, None, None, None, None
+
+    # Update 2 is delivered twice, and update 3 goes back to the booked rate in the same second.
+    received = [(1, "01", "5"), (2, "02", None), (2, "02", None), (3, "02", "5"), (0, "03", "5")]
+    updates = [(number, f"2026-07-{day}", *terms(rate)) for number, day, rate in received]
+    book = book_of(spark, line_items=[terms("5")], line_item_updates=updates)
+    versions = term_versions(book["line_items"], book["line_item_updates"])
+    held = ("version", "update_id", "changed", "rate", "day(valid_from)", "day(valid_to)")
+    assert rows_of(versions.selectExpr(*held)) == [
+        (1, None, None, 5, None, 2),
+        (2, 2, "rate", None, 2, 2),
+        (3, 3, "rate", 5, 2, None),
+    ]
+
+
 def test_running_a_snapshot_date_again_replaces_only_that_date(spark, clean_folder, tmp_path):
     history = PacingHistory(spark, str(tmp_path))
     june, july = date(2026, 6, 14), date(2026, 7, 31)

@@ -66,11 +66,13 @@ def test_rejections_give_their_cause(plan, cause):
 
 
 @given(
-    st.lists(st.sampled_from(list(MODEL.measures))), st.lists(st.sampled_from(list(MODEL.dimensions)))
+    st.lists(st.sampled_from(list(MODEL.measures))),
+    st.lists(st.sampled_from(list(MODEL.dimensions))),
 )
 def test_a_resolved_plan_is_answerable_and_needs_no_further_cuts(measures, dimensions):
     first = resolve(MODEL, Plan(["clicks", *measures], dimensions))
-    assert all(set(first.sources) <= set(MODEL.dimensions[name].sources) for name in first.dimensions)
+    for name in first.dimensions:
+        assert set(first.sources) <= set(MODEL.dimensions[name].sources)
     again = resolve(MODEL, Plan(first.measures, first.dimensions))
     assert (again.measures, again.dimensions, again.notes) == (first.measures, first.dimensions, [])
 
@@ -85,19 +87,26 @@ def test_a_model_that_has_drifted_from_the_marts_is_refused(extended):
         sources.web = "fct_visits"
         measures.views = { source = "delivery", column = "page_views" }
         measures.profit = { add = ["net_revenue"], subtract = ["overheads"] }
-        dimensions.city = { sources = ["delivery"], column = "campaign_id", lookup = "dim_campaigns.city" }
+
+        [dimensions.city]
+        sources = ["delivery"]
+        column = "campaign_id"
+        lookup = "dim_campaigns.city"
     """
     with pytest.raises(ModelOutOfDate) as refusal:
         extended(declarations)
-    assert all(name in str(refusal.value) for name in ("fct_visits", "page_views", "overheads", "city"))
+    for name in ("fct_visits", "page_views", "overheads", "city"):
+        assert name in str(refusal.value)
 
 
 def test_declared_measures_stay_right_in_subtotals(extended):
     layer = extended("""
         dimensions.basis = { sources = ["delivery"], column = "revenue_basis" }
-        measures.days = { source = "delivery", aggregate = "count_distinct", column = "event_date_local" }
-        measures.mean_clicks = { source = "delivery", aggregate = "mean", column = "clicks", places = 2 }
-        measures.unit_cost = { add = ["media_cost"], times = 1000, per = "impressions", places = 3 }
+
+        [measures]
+        days = { source = "delivery", aggregate = "count_distinct", column = "event_date_local" }
+        mean_clicks = { source = "delivery", aggregate = "mean", column = "clicks", places = 2 }
+        unit_cost = { add = ["media_cost"], times = 1000, per = "impressions", places = 3 }
     """)
     measures = ["days", "mean_clicks", "unit_cost"]
     answer = layer.answer(Plan(measures, ["basis"], totals=True))

@@ -16,13 +16,14 @@ from tests.support import rows_of
 
 @pytest.fixture(scope="module")
 def parents():
-    """A deep chain, a long loop, a hub and random links, some to unknown ids, under shuffled names."""
+    """A deep chain, a long loop, a hub and random links, some to unknown ids, in random order."""
     generator = random.Random(5)
     names = [f"n{number}" for number in generator.sample(range(1000), 410)]
     links = {n: max(n - 1, 0) for n in range(80)}
     links |= {n: 80 + (n - 79) % 70 for n in range(80, 150)}
     links |= dict.fromkeys(range(150, 280), 40)
-    links |= {n: generator.choice([n, *generator.sample(range(100, 410), 9)]) for n in range(280, 398)}
+    for n in range(280, 398):
+        links[n] = generator.choice([n, *generator.sample(range(100, 410), 9)])
     links |= {398: 399, 399: 398}
     return {names[child]: names[parent] for child, parent in links.items()}
 
@@ -57,7 +58,8 @@ def test_descendant_totals(spark, parents):
             sizes[ancestor] += 1
             totals[ancestor] += amounts[node]
     nodes = [(node, parent, amounts[node]) for node, parent in parents.items()]
-    result = descendant_totals(constant_table(spark, nodes, "id string, parent string, amount long"))
+    links = constant_table(spark, nodes, "id string, parent string, amount long")
+    result = descendant_totals(links)
     assert rows_of(result) == sorted((n, amounts[n], sizes[n], totals[n]) for n in parents)
 
 
@@ -74,7 +76,8 @@ def test_connected_components(spark, parents):
 
 def test_ranks_run_on_across_the_slices_of_a_large_group(spark):
     generator = random.Random(2)
-    rows = [(generator.choice(["hot", "hot", "a", None]), generator.randrange(5), n) for n in range(600)]
+    teams = ["hot", "hot", "a", None]
+    rows = [(generator.choice(teams), generator.randrange(5), n) for n in range(600)]
     groups = defaultdict(list)
     for row in sorted(rows, key=lambda row: (-row[1], row[2])):
         groups[row[0]].append(row)

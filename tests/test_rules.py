@@ -6,8 +6,8 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 
-from flightbook.functions.decimals import ratio
-from flightbook.functions.periods import Quarter, month_end, months_through
+from flightbook.functions.decimals import ratio, scaled
+from flightbook.functions.periods import Quarter, month_end, month_of, months_from, months_through
 from flightbook.functions.sql_text import array_of, is_in
 from flightbook.sources.tables import constant_table
 from tests.support import book_of
@@ -109,13 +109,31 @@ def test_pacing_without_a_contracted_volume_is_null(pacing):
 def test_ratios_round_once_however_close_to_a_tie(spark):
     generator = random.Random(3)
     pairs = [(149_999_999_999_999, 10**18), (5, 100_000), (-5, 100_000), (5, -100_000), (0, 7)]
-    pairs += [(generator.randint(-(10**12), 10**12), generator.randint(1, 10**9)) for _ in range(500)]
+    for _ in range(500):
+        pairs.append((generator.randint(-(10**12), 10**12), generator.randint(1, 10**9)))
     numbers = constant_table(spark, [*pairs, (1, 0)], "n bigint, d bigint")
     with localcontext(prec=60):
         exact = [(Decimal(n) / d).quantize(Decimal("0.0001"), ROUND_HALF_UP) for n, d in pairs]
     assert [row[0] for row in numbers.selectExpr(ratio("n", "d", 4)).collect()] == [*exact, None]
 
 
+def test_whole_numbers_scale_exactly_even_where_their_product_would_overflow(spark):
+    generator = random.Random(4)
+    cases = [(a, b, c) for a in (-15, -1, 0, 15) for b in (-1, 1) for c in (-10, -2, 3, 10)]
+    for _ in range(500):
+        cases.append((generator.randint(-(10**18), 10**18), generator.randint(0, 10**6), 10**6))
+    numbers = constant_table(spark, cases, "a bigint, b bigint, c bigint")
+    with localcontext(prec=60):
+        exact = [(Decimal(a * b) / c).quantize(1, ROUND_HALF_UP) for a, b, c in cases]
+    assert [row[0] for row in numbers.selectExpr(scaled("a", "b", "c")).collect()] == exact
+
+
+def test_months_have_four_and_two_digits(spark):
+    days = [[date(1, 1, 1)], [date(987, 10, 31)], [date(9999, 12, 31)], [None]]
+    months = constant_table(spark, days, "day date").selectExpr(month_of("day"))
+    assert [row[0] for row in months.collect()] == ["0001-01", "0987-10", "9999-12", None]
+
+
 def test_any_text_survives_as_a_literal(spark):
     texts = ["O'Nil", "back\\slash\\", "${spark.app.name}", "line\nfeed", "100%_", "\\u0041", ""]
     row = spark.sql(f"SELECT {array_of(texts)}, {is_in('1', [])}").first()
@@ -124,6 +142,7 @@ def test_any_text_survives_as_a_literal(spark):
 
 def test_periods_cross_year_ends():
     assert months_through(date(2026, 1, 15), 3) == ["2025-11", "2025-12", "2026-01"]
+    assert months_from(date(2025, 12, 31), 2) == ["2025-12", "2026-01"]
     assert Quarter.parse("2025q4").months == ["2025-10", "2025-11", "2025-12"]
     assert month_end("2028-02") == date(2028, 2, 29)
     with pytest.raises(ValueError, match="not a quarter"):

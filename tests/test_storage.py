@@ -8,7 +8,9 @@ from pyspark.errors import PySparkException
 from flightbook.ingest.project import build_from_export
 from flightbook.ingest.raw import account_for_lines, load_raw
 from flightbook.session import session_setting
+from flightbook.sources import versioned
 from flightbook.sources.csv_files import read_export, write_export
+from flightbook.sources.folders import Journal
 from flightbook.sources.schemas import ddl
 from flightbook.sources.scratch import materialize
 from flightbook.sources.tables import constant_table
@@ -59,10 +61,29 @@ def test_compaction_keeps_the_rows_and_the_batch_id(table, rows):
     assert table.has_batch(4) and not table.has_batch(5)
 
 
+def test_small_appends_are_merged_as_they_pile_up(table, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "APPENDS_PER_MERGE", 3)
+    settled = set(table.read().inputFiles())
+    for batch in range(7):
+        table.append(rows(("2026-06", batch)), batch_id=batch)
+        assert rows_of(table.read_last_write()) == [("2026-06", batch)]
+    assert rows_of(table.read(["2026-06"])) == [("2026-06", batch) for batch in range(7)]
+    assert len(table.read(["2026-06"]).inputFiles()) == 3
+    assert settled < set(table.read().inputFiles())
+
+
+def test_a_journal_finds_what_another_writer_has_added(spark, tmp_path):
+    reader = Journal(spark, str(tmp_path))
+    assert reader.latest() is None
+    for number in range(1, 20):
+        writer = Journal(spark, str(tmp_path))
+        writer.add(len(writer) + 1, {"number": number})
+        assert reader.latest() == {"number": number}
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     stored = materialize(rows(("2026-04", 1)), "test")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in stored.inputFiles()[0]
+    assert spark.conf.get("spark.checkpoint.dir") in stored.inputFiles()[0]
 
 
 def test_lines_come_back_from_files_cut_into_pieces_and_splits(spark, tmp_path):
@@ -72,7 +93,8 @@ def test_lines_come_back_from_files_cut_into_pieces_and_splits(spark, tmp_path):
         for number in range(1, 120)
     ]
     folder = str(tmp_path / "export")
-    write_export(constant_table(spark, lines[::-1], ddl("extract_lines")), folder, lines_per_piece=50)
+    backwards = constant_table(spark, lines[::-1], ddl("extract_lines"))
+    write_export(backwards, folder, lines_per_piece=50)
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
         assert rows_of(read_export(spark, folder, "campaigns")) == sorted(lines)
 
@@ -114,7 +136,8 @@ def test_a_missing_export_does_not_empty_the_raw_tables(spark, tmp_path):
 def test_a_build_from_files_says_why_it_set_rows_aside(spark, export, tmp_path):
     built, verdict = build_from_export(spark, export, str(tmp_path / "out"))
     assert verdict.passed
-    assert rows_of(built["fct_line_items"].select("line_item_id", "revenue_at_risk_usd")) == [("L1", 30)]
+    at_risk = built.select("fct_line_items", "line_item_id", "revenue_at_risk_usd")
+    assert rows_of(at_risk) == [("L1", 30)]
     assert rows_of(spark.table("quarantine.stg_campaigns").drop("file_name", "line_text")) == [
         (3, "conflicting_id", None),
         (4, "conflicting_id", None),
