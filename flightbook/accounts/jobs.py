@@ -7,15 +7,25 @@ from flightbook.warehouse.store import open_book
 
 
 def advertiser_roots(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's real brand, with broken chains and loops exposed."""
+    """Each account's real brand, with broken chains and loops exposed.
+
+    The marts follow one parent link. This follows all of them, and tells how many there were.
+    """
     return hierarchy.account_roots(open_book(spark, folder)["advertisers"])
 
 
 def advertiser_family_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Billed revenue rolled up the whole account hierarchy."""
+    """Billed revenue rolled up the whole account hierarchy.
+
+    Each account has its own revenue beside that of itself and every account below it.
+    """
     return hierarchy.family_revenue(open_book(spark, folder))
 
 
 def brand_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Clusters of accounts that are probably one client."""
+    """Clusters of accounts that are probably one client.
+
+    Accounts are linked by parenthood and by names that differ only in case or blanks. A cluster
+    with several brands is revenue that reports show under several names.
+    """
     return hierarchy.duplicate_clusters(open_book(spark, folder)["advertisers"])

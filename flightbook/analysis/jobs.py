@@ -7,65 +7,109 @@ from flightbook.warehouse.store import open_book
 
 
 def over_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Contracts served beyond their volume, the day they passed it and the value of the excess."""
+    """Contracts served beyond their volume, the day they passed it and the value of the excess.
+
+    Volume beyond the contract may not be billable, and could have been sold to somebody else.
+    """
     return open_book(spark, folder).by_line_item(flights.over_delivered)
 
 
 def flight_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs of flight days without delivery."""
+    """Runs of flight days without delivery.
+
+    A gap is an outage on an impression contract, and unrecognised revenue on a flat fee.
+    """
     return flights.delivery_gaps(open_book(spark, folder))
 
 
 def flights_outside_campaign(spark: SparkSession, folder: str) -> DataFrame:
-    """Bookings that leave their campaign's dates, and the delivery that fell outside."""
+    """Bookings that leave their campaign's dates, and the delivery that fell outside.
+
+    A client may dispute what was served before their campaign began or after it ended.
+    """
     return open_book(spark, folder).by_line_item(flights.outside_campaign_dates)
 
 
 def pacing_daily_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """The pacing of every impression contract on every day of its flight so far."""
+    """The pacing of every impression contract on every day of its flight so far.
+
+    `days_behind` counts the days in a row on which it has trailed, which tells a dip from a drift.
+    """
     return open_book(spark, folder).by_line_item(flights.pacing_by_day)
 
 
 def catch_up_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily volume that running contracts need, and the loss if their recent rate holds."""
+    """The daily volume that running contracts need, and the loss if their recent rate holds.
+
+    It tells the contracts that time will cure from those that need more inventory.
+    """
     return open_book(spark, folder).by_line_item(flights.catch_up_rates)
 
 
 def campaign_efficiency(spark: SparkSession, folder: str) -> DataFrame:
-    """Click rate and cost per thousand by campaign and month, without impossible rows."""
+    """Click rate and cost per thousand by campaign and month, without impossible rows.
+
+    The rows left out are counted, so that a ratio resting on few valid rows can be told.
+    """
     return delivery.efficiency_by_campaign(open_book(spark, folder))
 
 
 def approx_active_line_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated active line items, campaigns and advertisers by market and month."""
+    """Estimated active line items, campaigns and advertisers by market and month.
+
+    An id that is active in several months counts once in a total, so totals are not sums. The
+    estimates are typically within 1%.
+    """
     return delivery.active_entities(open_book(spark, folder))
 
 
 def approx_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated quantiles of cost per thousand impressions by market and month."""
+    """Estimated quantiles of cost per thousand impressions by market and month.
+
+    The median shows what inventory usually costs, and the upper tail where it was bought dearly.
+    """
     return delivery.unit_cost_quantiles(open_book(spark, folder))
 
 
 def delivery_by_utc_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Impressions from all time zones on the UTC calendar."""
+    """Impressions from all time zones on the UTC calendar.
+
+    The same local date means different hours around the world, so each local day is spread over the
+    UTC days that it overlaps.
+    """
     return delivery.impressions_by_utc_day(open_book(spark, folder))
 
 
 def delivery_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Days on which a line item's volume is far from its own usual level."""
+    """Days on which a line item's volume is far from its own usual level.
+
+    It finds spikes, outages and large corrections. The usual level is a median, so that the
+    outliers do not move it.
+    """
     return open_book(spark, folder).by_line_item(delivery.volume_anomalies)
 
 
 def cleaning_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly net revenue as reported, and with one cleaning rule changed at a time."""
+    """Monthly net revenue as reported, and with one cleaning rule changed at a time.
+
+    It puts a dollar figure on dropping repeats, on reading discounts in one unit and on keeping
+    negative corrections.
+    """
     return recognition.rule_impact(open_book(spark, folder))
 
 
 def billing_month_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    """Each campaign's revenue by delivery month, reconciled with the month that was billed."""
+    """Each campaign's revenue by delivery month, reconciled with the month that was billed.
+
+    Recognised revenue, less what was booked in other months, plus what was booked in this one from
+    others, is the booked revenue.
+    """
     return recognition.booked_month_bridge(open_book(spark, folder))
 
 
 def flat_fee_true_up(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries that bring each closed flat-fee month to the fee that is due for it."""
+    """The entries that bring each closed flat-fee month to the fee that is due for it.
+
+    Unlike `dq_flat_fee`, it also finds the months that have no delivery row at all.
+    """
     return recognition.flat_fee_true_ups(open_book(spark, folder))

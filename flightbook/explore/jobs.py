@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightbook.explore.keywords import KeywordInterpreter
 from flightbook.explore.questions import Analyst
 from flightbook.explore.statements import run_statement
 from flightbook.functions.decimals import rounded_total
@@ -36,7 +37,11 @@ _SLICED_BY = ("parent_advertiser_name", "advertiser_name", "market", "timezone",
 def mart_select(
     spark: SparkSession, folder: str, statement: str = TOP_EARNING_LINE_ITEM_MONTHS
 ) -> DataFrame:
-    """Run one read statement over the marts; by default, the line item months that earned most."""
+    """Run one read statement over the marts; by default, the line item months that earned most.
+
+    Writes, several statements, files and other schemas are refused with the reason. The result is
+    meant for a person to read, and is cut at 5,000 rows.
+    """
     return run_statement(open_book(spark, folder), statement)
 
 
@@ -71,20 +76,27 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_fct_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Summary statistics for every column of the delivery fact."""
+    """Summary statistics for every column of the delivery fact.
+
+    It is a first look at the table: nulls, ranges, spread, and estimated distinct counts and
+    quartiles, all from one pass.
+    """
     columns = MODELS["fct_delivery_daily"].columns
     return profile_columns(open_book(spark, folder).select("fct_delivery_daily", *columns))
 
 
 def question_answering(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer the saved questions from their wording, or else from the plan saved with them."""
+    """Answer the saved questions as measures, or failing that by a guarded read statement.
+
+    Each question has one row with its route and notes, which for a declined one say why, and then
+    the rows of its answer.
+    """
     book = Book.from_folder(spark, folder)
-    analyst = Analyst(MetricLayer(book))
-    readings = {}
-    for saved in book["metric_plans"].collect():
-        question = saved.question or ""
-        reading = analyst.read(question)
-        if reading.route == "declined":
-            reading = analyst.read(question, Plan.from_saved(saved.asDict(recursive=True)))
-        readings[saved.plan_id] = reading
-    return analyst.answer_all(readings)
+    layer = MetricLayer(book)
+    rows = book["metric_plans"].fillna({"question": ""}).collect()
+    saved = [row.asDict(recursive=True) for row in rows]
+    interpreter = KeywordInterpreter.for_questions(layer, [row["question"] for row in saved])
+    analyst = Analyst(layer, interpreter)
+    return analyst.answer_all(
+        {row["plan_id"]: analyst.read(row["question"], Plan.from_saved(row)) for row in saved}
+    )

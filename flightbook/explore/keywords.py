@@ -3,15 +3,19 @@
 import calendar
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.errors import AnalysisException
 
+from flightbook.explore.names import find_names
 from flightbook.functions.periods import Quarter, month_start, months_through
+from flightbook.plans.layer import MetricLayer
 from flightbook.plans.model import MetricModel
 from flightbook.plans.resolve import Plan
 from flightbook.warehouse.star import MART_COLUMNS, foreign_keys
 
+# The words that a question may use besides those that the metric model declares.
 _NUMBERS = {"three": 3, "five": 5, "ten": 10, "twenty": 20, "thirty": 30, "fifty": 50}
 _HIGH_END = ("most", "top", "largest", "biggest", "highest", "furthest")
 _LOW_END = ("least", "lowest", "smallest", "fewest", "worst", "bottom")
@@ -24,11 +28,40 @@ _FILLER = (
 # Mart columns that a statement can group by although the metric model has no dimension for them.
 _OTHER_BREAKDOWNS = ("billing_month", "revenue_basis", "discount_rate", "timezone")
 
+_MONTH = r"[0-9]{4}-[0-9]{2}\b"
+
 
 def _spelled(name: str) -> str:
     return name.replace("_", " ").lower()
 
 
+def _words(question: str) -> list[str]:
+    return re.findall(rf"{_MONTH}|[^\W_]+", question)
+
+
+def _vocabulary(model: MetricModel, today: date) -> dict[str, tuple[str, object]]:
+    """Each known phrase with its kind and meaning. Months and quarters are the latest so named."""
+    meanings: dict[str, tuple[str, object]] = {}
+    for kind, declared in (("measures", model.measures), ("dimensions", model.dimensions)):
+        meanings |= {_spelled(name): (kind, name) for name in declared}
+        meanings |= {word: (kind, name) for name in declared for word in declared[name].words}
+    for name, dimension in model.dimensions.items():
+        for label in dimension.known_labels:
+            meanings |= dict.fromkeys((label, _spelled(label)), ("labels", (name, [label])))
+    for month in months_through(today, 12):
+        first = month_start(month)
+        quarter = Quarter.containing(first)
+        meanings[calendar.Month(first.month).name.lower()] = ("periods", [month])
+        meanings[f"q{quarter.number}"] = ("periods", quarter.months)
+    meanings |= {word: ("limits", number) for word, number in _NUMBERS.items()}
+    meanings |= {_spelled(column): ("columns", column) for column in _OTHER_BREAKDOWNS}
+    meanings |= dict.fromkeys(_HIGH_END, ("descending", True))
+    meanings |= dict.fromkeys(_LOW_END, ("descending", False))
+    meanings |= dict.fromkeys(_NEGATIONS, ("negations", True))
+    meanings |= dict.fromkeys(("total", "subtotal"), ("totals", True))
+    return meanings | dict.fromkeys(_FILLER.split(), ("filler", True))
+
+
 class KeywordInterpreter:
     """Recognises the metric model's names, `words` and `known_labels`, periods and rankings.
 
@@ -38,40 +71,36 @@ class KeywordInterpreter:
 
     def __init__(self, model: MetricModel, today: date):
         self.model = model
-        meanings: dict[str, tuple[str, object]] = {}
-        for kind, declared in (("measures", model.measures), ("dimensions", model.dimensions)):
-            for name, entry in declared.items():
-                meanings |= dict.fromkeys((_spelled(name), *entry.words), (kind, name))
-        for name, dimension in reversed(list(model.dimensions.items())):
-            meanings |= dict.fromkeys(dimension.words, ("dimensions", name))
-            for label in dimension.known_labels:
-                meanings |= dict.fromkeys((label, _spelled(label)), ("labels", (name, label)))
-        for month in months_through(today, 12):
-            first = month_start(month)
-            quarter = Quarter.containing(first)
-            meanings[calendar.Month(first.month).name.lower()] = ("periods", [month])
-            meanings[f"q{quarter.number}"] = ("periods", quarter.months)
-        meanings |= {word: ("limits", number) for word, number in _NUMBERS.items()}
-        meanings |= {_spelled(column): ("columns", column) for column in _OTHER_BREAKDOWNS}
-        meanings |= dict.fromkeys(_HIGH_END, ("descending", True))
-        meanings |= dict.fromkeys(_LOW_END, ("descending", False))
-        meanings |= dict.fromkeys(_NEGATIONS, ("negations", True))
-        meanings |= dict.fromkeys(("total", "subtotal"), ("totals", True))
-        self._meanings = meanings | dict.fromkeys(_FILLER.split(), ("filler", True))
+        self._meanings = _vocabulary(model, today)
+
+    @classmethod
+    def for_questions(cls, layer: MetricLayer, questions: Iterable[str]) -> "KeywordInterpreter":
+        """An interpreter that also knows the names in the marts that some questions mention."""
+        interpreter = cls(layer.model, layer.book.as_of)
+        phrases = {phrase for text in questions for phrase in interpreter._possible_names(text)}
+        for phrase, labels in find_names(layer, phrases).items():
+            interpreter._meanings[phrase] = ("labels", labels)
+        return interpreter
 
     def plan(self, question: str) -> Plan | None:
         found = self._read(question)
         if found["unknown"] or found["columns"] or not found["measures"]:
             return None
+        # In "by campaign for our largest client", nothing says which dimension is ranked.
+        if found["descending"] and not found["limits"] and len(found["dimensions"]) > 1:
+            return None
         filters = defaultdict(list)
-        for dimension, label in found["labels"]:
-            filters[dimension].append(label)
+        for dimension, labels in found["labels"]:
+            filters[dimension] += labels
         if found["negations"]:
-            if len(filters) != 1:
+            # A filter lists what to keep, so only labels from a known, short list can be excluded.
+            known = [self.model.dimensions[name].known_labels for name in filters]
+            if len(known) != 1:
                 return None
             ((name, excluded),) = filters.items()
-            known = self.model.dimensions[name].known_labels
-            filters[name] = [label for label in known if label not in excluded]
+            filters[name] = [label for label in known[0] if label not in excluded]
+            if not filters[name]:
+                return None
         return Plan(
             found["measures"],
             found["dimensions"],
@@ -94,17 +123,17 @@ class KeywordInterpreter:
         if not source or any(m.source != source or m.aggregate != "sum" for m in measures):
             return None
         fact = self.model.sources[source]
+        reachable = {fact: ""} | {
+            link.end: f" LEFT JOIN mart.{link.end} USING ({link.key})"
+            for link in foreign_keys()
+            if link.start == fact
+        }
         joins, keys = {}, []
         for column in found["columns"]:
-            owners = {fact: ""} | {
-                link.end: f" LEFT JOIN mart.{link.end} USING ({link.key})"
-                for link in foreign_keys()
-                if link.start == fact
-            }
-            owner = next((mart for mart in owners if column in MART_COLUMNS[mart]), None)
+            owner = next((mart for mart in reachable if column in MART_COLUMNS[mart]), None)
             if owner is None:
                 return None
-            joins[owner] = owners[owner]
+            joins[owner] = reachable[owner]
             keys.append(f"{owner}.{column}")
         sums = ", ".join(f"sum({fact}.{m.column}) AS {m.name}" for m in measures)
         tables = f"mart.{fact}{''.join(joins.values())}"
@@ -120,9 +149,15 @@ class KeywordInterpreter:
         right = [c for c in details["proposal"].split(", ") if c.rpartition(".")[2] == column]
         return re.sub(rf"\b{re.escape(wrong)}\b", right[0], statement) if len(right) == 1 else None
 
+    def _possible_names(self, question: str) -> list[str]:
+        """Every run of the question's words that has an unknown word in it."""
+        words, unknown = _words(question), set(self._read(question)["unknown"])
+        runs = (words[start:end] for end in range(len(words) + 1) for start in range(end))
+        return [" ".join(run).lower() for run in runs if unknown.intersection(run)]
+
     def _read(self, question: str) -> dict[str, list]:
         """What the question's phrases mean, by kind. The longest phrase wins at each word."""
-        words = re.findall(r"[0-9]{4}-[0-9]{2}\b|[^\W_]+", question)
+        words = _words(question)
         found = defaultdict(list)
         while words:
             length, (kind, meaning) = self._first_phrase(words)
@@ -132,12 +167,12 @@ class KeywordInterpreter:
         return found
 
     def _first_phrase(self, words: list[str]) -> tuple[int, tuple[str, object]]:
-        for length in (3, 2, 1):
+        for length in range(len(words), 0, -1):
             phrase = " ".join(words[:length])
             for form in (phrase, phrase.lower(), phrase.lower().removesuffix("s")):
                 if form in self._meanings:
                     return length, self._meanings[form]
-        if re.fullmatch(r"[0-9]{4}-[0-9]{2}", words[0]):
+        if re.fullmatch(_MONTH, words[0]):
             return 1, ("periods", [words[0]])
         if re.fullmatch(r"[0-9]{1,3}", words[0]):
             return 1, ("limits", int(words[0]))

@@ -37,6 +37,7 @@ class Interpreter(Protocol):
 class Reading:
     """How a question is answered: by `measures` with a plan, by a `statement`, or `declined`."""
 
+    question: str
     route: str
     notes: Sequence[str]
     plan: ResolvedPlan | None = None
@@ -44,11 +45,11 @@ class Reading:
 
 
 class Analyst:
-    """Answers questions over the book of a metric layer."""
+    """Answers questions over the book of a metric layer. By default it reads them by keyword."""
 
     def __init__(self, layer: MetricLayer, interpreter: Interpreter | None = None):
         self.layer = layer
-        self.interpreter = interpreter or KeywordInterpreter(layer.model, layer.book.as_of)
+        self._interpreter = interpreter
 
     def ask(self, question: str) -> tuple[Reading, DataFrame | None]:
         """How one question was read, and its answer unless it was declined."""
@@ -58,22 +59,30 @@ class Analyst:
         return reading, reading.statement_rows
 
     def read(self, question: str, saved: Plan | None = None) -> Reading:
-        """Choose a question's route without running anything. A saved plan is taken as it is."""
+        """Choose a question's route without computing its answer.
+
+        If the wording gives no plan that can be answered, one saved with the question is tried.
+        """
+        interpreter = self._interpreter or KeywordInterpreter.for_questions(self.layer, [question])
         notes = []
-        if plan := saved or self.interpreter.plan(question):
+        for plan in filter(None, (interpreter.plan(question), saved)):
+            if plan is saved:
+                notes.append("The wording gives no plan, so the saved one is tried.")
             try:
                 resolved = resolve(self.layer.model, plan)
-                return Reading("measures", resolved.notes, plan=resolved)
+                return Reading(question, "measures", [*notes, *resolved.notes], plan=resolved)
             except PlanRejected as cause:
                 notes.append(str(cause))
-        statement = self.interpreter.statement(question)
+        statement = interpreter.statement(question)
         if statement is None:
-            return Reading("declined", [*notes, "The question fits no measure or mart column."])
+            notes.append("The question fits no measure or mart column.")
+            return Reading(question, "declined", notes)
         try:
-            statement, rows = self._run_with_one_repair(question, statement)
+            statement, rows = self._run_with_one_repair(interpreter, question, statement)
         except (StatementRefused, AnalysisException) as cause:
-            return Reading("declined", [*notes, str(cause).strip().splitlines()[0]])
-        return Reading("statement", [*notes, f"Answered by: {statement}"], statement_rows=rows)
+            return Reading(question, "declined", [*notes, str(cause).strip().splitlines()[0]])
+        notes.append(f"Answered by: {statement}")
+        return Reading(question, "statement", notes, statement_rows=rows)
 
     def answer_all(self, readings: Mapping[int, Reading]) -> DataFrame:
         """The answers to many questions by id, with the plans sharing their passes over the facts.
@@ -96,16 +105,18 @@ class Analyst:
         ]
         routes = constant_table(
             self.layer.book.spark,
-            [(number, r.route, " ".join(r.notes)) for number, r in readings.items()],
-            "plan_id bigint, route string, notes string",
+            [(number, r.question, r.route, " ".join(r.notes)) for number, r in readings.items()],
+            "plan_id bigint, question string, route string, notes string",
         )
         return stack([routes, stack([measured, *stated]).join(routes.drop("notes"), "plan_id")])
 
-    def _run_with_one_repair(self, question: str, statement: str) -> tuple[str, DataFrame]:
+    def _run_with_one_repair(
+        self, interpreter: Interpreter, question: str, statement: str
+    ) -> tuple[str, DataFrame]:
         try:
             return statement, run_statement(self.layer.book, statement)
         except AnalysisException as error:
-            repaired = self.interpreter.repair(question, statement, error)
+            repaired = interpreter.repair(question, statement, error)
             if repaired is None:
                 raise
             return repaired, run_statement(self.layer.book, repaired)

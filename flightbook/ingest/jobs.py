@@ -23,7 +23,11 @@ def unpack_export(spark: SparkSession, folder: str, which: str = IS_KNOWN_ENTITY
 
 
 def raw_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load the export into the raw tables and account for every line of every file."""
+    """Load the export into the raw tables and account for every line of every file.
+
+    Values stay text, exactly as they came, so that a typing rule can change without a new export.
+    Returns one row per file: its lines, and how many were skipped, malformed and loaded.
+    """
     output = output or scratch_folder(spark, "warehouse")
     return account_for_lines(load_raw(spark, unpack_export(spark, folder), output))
 
@@ -31,7 +35,12 @@ def raw_load(spark: SparkSession, folder: str, output: str | None = None) -> Dat
 def warehouse_build_from_files(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Build and test a warehouse from the export, and return the marts' control totals."""
+    """Build and test a warehouse from the export, and return the marts' control totals.
+
+    This is the whole project in one step: raw tables, typed staging, marts and data tests. Lines
+    that cannot be read, rows without a required value and ids with conflicting rows are kept in the
+    schema `quarantine`, each with its reason.
+    """
     output = output or scratch_folder(spark, "warehouse")
     built, _ = build_from_export(spark, unpack_export(spark, folder), output)
     return control_totals(built)
@@ -49,34 +58,54 @@ def stage_entity(spark: SparkSession, folder: str, entity: str, output: str | No
 
 
 def stg_advertisers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The export's advertisers, with their names exactly as typed."""
+    """The export's advertisers, with their names exactly as typed.
+
+    Blanks and case are kept, as they are the evidence for accounts that were set up twice.
+    """
     return stage_entity(spark, folder, "advertisers", output)
 
 
 def stg_campaigns(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The export's campaigns, with typed dates."""
+    """The export's campaigns, with typed dates.
+
+    A record whose date is no real calendar day is quarantined whole, never loaded with a null.
+    """
     return stage_entity(spark, folder, "campaigns", output)
 
 
 def stg_line_items(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The export's contracts, with exact rates, whole volumes and typed dates."""
+    """The export's contracts, with exact rates, whole volumes and typed dates.
+
+    A volume written as 296000.0 becomes 296000. Discounts keep their mixed units until the
+    warehouse normalises them. Records that cannot be typed are quarantined.
+    """
     return stage_entity(spark, folder, "line_items", output)
 
 
 def stg_delivery_daily(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The export's delivery, with typed dates, counts and cost."""
+    """The export's delivery, with typed dates, counts and cost.
+
+    Repeats, corrections and impossible click counts all stay: staging types rows and does not judge
+    them. Records that cannot be typed are quarantined.
+    """
     return stage_entity(spark, folder, "delivery_daily", output)
 
 
 def stg_billing_adjustments(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """The export's adjustments, with exact signed amounts."""
+    """The export's adjustments, with exact signed amounts.
+
+    Months and reasons stay as written. Records whose amount is no number are quarantined.
+    """
     return stage_entity(spark, folder, "billing_adjustments", output)
 
 
 def extract_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Quarantine every line that cannot be loaded or typed, so that the source can fix it."""
+    """Quarantine every line that cannot be loaded or typed, so that the source can fix it.
+
+    Returns each such line with its file, line number, reason and, for a bad value, its column.
+    """
     table = VersionedTable(spark, output or scratch_folder(spark, "quarantine"))
     written = table.replace(rejected_lines(read_table(spark, folder, "extract_lines")))
     return table.read(version=written)

@@ -36,17 +36,26 @@ def _weekday_rates(history: DataFrame) -> tuple[float, list[float]]:
     return overall, [(c + WEEKDAY_PRIOR_CLICKS) / (i + prior_impressions) for i, c in by_weekday]
 
 
-def _with_group_evidence(line_items: DataFrame, evidence: DataFrame, group: str) -> DataFrame:
-    totals = summarize(
-        evidence, [group], f"sum(weight) AS {group}_weight", f"sum(weighted_level) AS {group}_sum"
-    )
-    return line_items.join(totals, group, "left")
+def _shrunk(group: str, towards: str) -> str:
+    return f"({group}_sum + {PRIOR_LINE_ITEMS} * {towards}) / ({group}_weight + {PRIOR_LINE_ITEMS})"
 
 
-def _shrunk(group: str, towards: str) -> str:
-    return (
-        f"(coalesce({group}_sum, 0) + {PRIOR_LINE_ITEMS} * {towards})"
-        f" / (coalesce({group}_weight, 0) + {PRIOR_LINE_ITEMS})"
+def _campaign_levels(evidence: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Each campaign's level from the evidence of its line items, pulled towards its market's."""
+    by_campaign = (
+        evidence.groupBy("campaign_id")
+        .agg(*exprs("sum(weight) AS campaign_weight", "sum(weighted_level) AS campaign_sum"))
+        .join(campaigns, "campaign_id", "left")
+    )
+    by_market = summarize(
+        by_campaign,
+        ["market"],
+        "sum(campaign_weight) AS market_weight",
+        "sum(campaign_sum) AS market_sum",
+    )
+    market_level = f"coalesce({_shrunk('market', towards='1')}, 1)"
+    return by_campaign.join(by_market, "market", "left").selectExpr(
+        "campaign_id", f"{_shrunk('campaign', towards=market_level)} AS campaign_level"
     )
 
 
@@ -82,20 +91,18 @@ def predict_click_rates(book: Book, first_day: date, last_day: date) -> DataFram
             )
         )
         .join(book["line_items"], "line_item_id", "left")
-        .join(book["campaigns"], "campaign_id", "left")
         .selectExpr(
             "line_item_id",
             "campaign_id",
-            "market",
             f"expected / (expected + {PRIOR_CLICKS}) AS weight",
             f"seen / (expected + {PRIOR_CLICKS}) AS weighted_level",
         )
     )
-    grouped = _with_group_evidence(
-        _with_group_evidence(evidence, evidence, "campaign_id"), evidence, "market"
+    levels = evidence.join(
+        _campaign_levels(evidence, book["campaigns"]), "campaign_id", "left"
+    ).selectExpr(
+        "line_item_id", "weighted_level + (1 - weight) * coalesce(campaign_level, 1) AS level"
     )
-    prior = _shrunk("campaign_id", _shrunk("market", "1"))
-    levels = grouped.selectExpr("line_item_id", f"weighted_level + (1 - weight) * {prior} AS level")
     return (
         summary.where("scored_day IS NOT NULL")
         .join(levels, "line_item_id", "left")

@@ -19,26 +19,39 @@ _ONE_DAY = timedelta(days=1)
 
 
 def learned_delivery_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The last month's impressions of running contracts, as forecast the day before it began."""
+    """The last month's impressions of running contracts, as forecast the day before it began.
+
+    Beside it stand the straight-line estimate that it has to beat, and what was really served.
+    """
     book = open_book(spark, folder)
     cutoff = book.as_of.replace(day=1) - _ONE_DAY
     return forecast_impressions(book, cutoff)
 
 
 def learned_underdelivery_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """For flights that ended in the last quarter, the chance at mid-flight of ending short."""
+    """For flights that ended in the last quarter, the chance at mid-flight of ending short.
+
+    Short means more than a tenth below the contract. At mid-flight there is still time to act.
+    """
     book = open_book(spark, folder)
     before = month_start(Quarter.containing(book.as_of).months[0]) - _ONE_DAY
     return shortfall_probabilities(book, before, book.as_of)
 
 
 def learned_click_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """The expected click rate of each line item day of the last month."""
+    """The expected click rate of each line item day of the last month.
+
+    It is a fairer yardstick for a day's clicks than the overall rate, which stands beside it.
+    """
     book = open_book(spark, folder)
     return predict_click_rates(book, book.as_of.replace(day=1), book.as_of)
 
 
 def learned_delivery_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    """Finished flights in four clusters by the shape of their delivery."""
+    """Finished flights in four clusters by the shape of their delivery.
+
+    Pacing assumes even delivery; the clusters show the flights that it misjudges, because they
+    start slowly or end early.
+    """
     book = open_book(spark, folder)
     return cluster_shapes(book, book.as_of)

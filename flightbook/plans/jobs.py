@@ -40,29 +40,45 @@ def _breakdown(spark: SparkSession, folder: str, plan: Plan) -> DataFrame:
 
 
 def metric_plan_resolve(spark: SparkSession, folder: str) -> DataFrame:
-    """Which saved questions are accepted, and with which dimensions, measures and filters."""
+    """Which saved questions are accepted, and with which dimensions, measures and filters.
+
+    No fact is read. The command `plans` also shows the cause of each rejection and cut.
+    """
     saved = read_table(spark, folder, "metric_plans")
     return validate_saved(saved, MetricModel.load()).drop("notes")
 
 
 def metric_plan_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The answers to all accepted saved questions, one row per group and measure."""
+    """The answers to all accepted saved questions, one row per group and measure.
+
+    The questions share their passes over the facts. A rejected one is logged with its cause and
+    does not stop the others.
+    """
     book = Book.from_folder(spark, folder)
     return answer_saved(book["metric_plans"], MetricLayer(book))
 
 
 def metric_dimension_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The labels that each dimension takes in each fact, with row counts."""
+    """The labels that each dimension takes in each fact, with row counts.
+
+    Filters match labels exactly, so this is where to look up how one is spelled.
+    """
     return dimension_values(MetricLayer(open_book(spark, folder)))
 
 
 def metric_global_total(spark: SparkSession, folder: str) -> DataFrame:
-    """Every measure over the whole book."""
+    """Every measure over the whole book.
+
+    Each fact is summed on its own before they are combined, so nothing is counted twice.
+    """
     return _breakdown(spark, folder, Plan(list(MetricModel.load().measures)))
 
 
 def metric_subtotal_ladder(spark: SparkSession, folder: str) -> DataFrame:
-    """Billed revenue by brand, market and month, with subtotals at every level."""
+    """Billed revenue by brand, market and month, with subtotals at every level.
+
+    `total_level` counts the dimensions that a row sums over, and those read 'ALL'.
+    """
     plan = Plan(["billed_revenue"], ["month", "market", "brand"], totals=True)
     return answer_plan(spark, folder, plan).table()
 
@@ -70,7 +86,10 @@ def metric_subtotal_ladder(spark: SparkSession, folder: str) -> DataFrame:
 def metric_revenue_by_brand_month_totals(
     spark: SparkSession, folder: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
-    """A quarter from gross to billed revenue by brand and month, with brand and grand totals."""
+    """A quarter from gross to billed revenue by brand and month, with brand and grand totals.
+
+    It shows that the metric layer reproduces the hand-written quarterly report.
+    """
     measures = ["gross_revenue", "discounts", "billed_revenue"]
     plan = Plan(measures, ["brand", "month"], months=quarter.months, totals=True)
     return answer_plan(spark, folder, plan).table()
@@ -92,7 +111,11 @@ def metric_filters_per_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_trim_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """Billed revenue and exposure per brand and campaign, from a request that asks for more."""
+    """Billed revenue and exposure per brand and campaign, from a request that asks for more.
+
+    Month is dropped because pacing has none, and advertiser because brand rolls it up. A note says
+    so for each.
+    """
     plan = Plan(["billed_revenue", "revenue_at_risk"], ["month", "advertiser", "campaign", "brand"])
     return _breakdown(spark, folder, plan)
 
@@ -104,19 +127,29 @@ def market_trend(spark: SparkSession, folder: str) -> Answer:
 
 
 def metric_trend_by_market(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily net revenue, one series per market."""
+    """Daily net revenue, one series per market.
+
+    These are the detail rows of `market_trend` in date order; subtotals would dwarf them in a plot.
+    """
     return market_trend(spark, folder).series("day")
 
 
 def metric_worst_pacing_line_items(spark: SparkSession, folder: str, top: int = 25) -> DataFrame:
-    """The impression-priced line items that are furthest behind their contracts."""
+    """The impression-priced line items that are furthest behind their contracts.
+
+    The pacing ratio always ranks from its low end, as nobody needs to chase the best ones.
+    """
     measures = ["pacing_ratio", "revenue_at_risk"]
     plan = Plan(measures, ["line_item"], _CPM_ONLY, order_by="pacing_ratio", limit=top)
     return answer_plan(spark, folder, plan).table()
 
 
 def metric_pacing_ratio_by_brand(spark: SparkSession, folder: str) -> DataFrame:
-    """The pacing, shortfalls and exposure of each brand's impression-priced bookings."""
+    """The pacing, shortfalls and exposure of each brand's impression-priced bookings.
+
+    The ratio is one of sums, so large contracts weigh more. Shortfalls are summed per booking, so a
+    surplus on one does not hide a miss on another.
+    """
     measures = [
         "impressions_to_date",
         "expected_impressions",
@@ -130,7 +163,11 @@ def metric_pacing_ratio_by_brand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_added_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts, extremes, mean, click rate and margin by market and month, from an extended model."""
+    """Counts, extremes, mean, click rate and margin by market and month, from an extended model.
+
+    The measures are declared in `delivery_statistics.toml`, which is the example of how to add
+    some.
+    """
     model = MetricModel.load(files("flightbook.plans") / "delivery_statistics.toml")
     standard = MetricModel.load().measures
     plan = Plan([name for name in model.measures if name not in standard], ["market", "month"])
@@ -138,18 +175,27 @@ def metric_added_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_daily_impressions(spark: SparkSession, folder: str) -> DataFrame:
-    """Impressions per day, in order."""
+    """Impressions per day, in order.
+
+    Days are local to each campaign; `delivery_by_utc_day` puts them on one clock.
+    """
     return answer_plan(spark, folder, Plan(["impressions"], ["day"])).table()
 
 
 def metric_top_brands_by_spend(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
-    """The brands with the most media cost."""
+    """The brands with the most media cost.
+
+    Subsidiaries count for their brand, and unattributed cost competes under its own label.
+    """
     plan = Plan(["media_cost"], ["brand"], order_by="media_cost", limit=top)
     return answer_plan(spark, folder, plan).table()
 
 
 def metric_risk_top_line_items(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
-    """The impression-priced line items with the most revenue at risk, with brand and campaign."""
+    """The impression-priced line items with the most revenue at risk, with brand and campaign.
+
+    This is the short list for account managers, with the pacing behind each amount.
+    """
     dimensions = ["brand", "campaign", "line_item"]
     measures = ["revenue_at_risk", "impressions_to_date", "expected_impressions", "pacing_ratio"]
     plan = Plan(measures, dimensions, _CPM_ONLY, order_by="revenue_at_risk", limit=top)
@@ -157,16 +203,25 @@ def metric_risk_top_line_items(spark: SparkSession, folder: str, top: int = 50)
 
 
 def metric_spend_by_market(spark: SparkSession, folder: str) -> DataFrame:
-    """Media cost per market."""
+    """Media cost per market.
+
+    Cost without a known campaign has a label of its own, so the rows add up to all cost.
+    """
     return _breakdown(spark, folder, Plan(["media_cost"], ["market"]))
 
 
 def metric_clicks_impressions_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
-    """Clicks and impressions per campaign name."""
+    """Clicks and impressions per campaign name.
+
+    Figures are as reported; `campaign_efficiency` leaves impossible rows out.
+    """
     plan = Plan(["clicks", "impressions"], ["campaign"])
     return _breakdown(spark, folder, plan).select(*plan.dimensions, *plan.measures)
 
 
 def metric_adjustments_by_reason(spark: SparkSession, folder: str) -> DataFrame:
-    """Billing adjustments per reason, as it was typed."""
+    """Billing adjustments per reason, as it was typed.
+
+    It shows why money is handed back or charged on top. Credits are negative.
+    """
     return _breakdown(spark, folder, Plan(["adjustments"], ["reason"]))

@@ -24,6 +24,7 @@ class Dimension:
             it should not share a pre-aggregation.
         label_pattern: What a filter value must look like in order to be used.
         known_labels, words: Its usual labels and its other names, for reading questions.
+        listed_in: `table.column` of all its labels if it has no lookup, for the same purpose.
     """
 
     name: str
@@ -38,6 +39,7 @@ class Dimension:
     label_pattern: str | None = None
     known_labels: Sequence[str] = ()
     words: Sequence[str] = ()
+    listed_in: str | None = None
 
     def column_of(self, source: str) -> str:
         return self.column_in.get(source, self.column)
@@ -132,6 +134,8 @@ class MetricModel:
                 table, _, label = dimension.lookup.partition(".")
                 yield name, table, dimension.column
                 yield name, table, label
+            if dimension.listed_in:
+                yield name, *dimension.listed_in.split(".")
         for name, measure in self.measures.items():
             if measure.source:
                 yield name, self._table_of(measure.source), measure.column

@@ -14,74 +14,118 @@ from flightbook.warehouse.store import Warehouse, open_book, source_paths
 
 
 def delivery_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct delivery row and how often it came."""
+    """Each distinct delivery row and how often it came.
+
+    A resent row must earn only once. Rows of one day that differ all stay, as nothing says which of
+    them is right.
+    """
     return count_copies(open_book(spark, folder)["delivery_daily"])
 
 
 def inferred_members(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids that delivered without a contract record, with their volume and cost."""
+    """Ids that delivered without a contract record, with their volume and cost.
+
+    Such delivery costs money and earns nothing until somebody supplies the terms.
+    """
     return open_book(spark, folder).by_line_item(defects.delivery_without_contract)
 
 
 def dq_delivery_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Each known defect of the delivery source, counted by month."""
+    """Each known defect of the delivery source, counted by month.
+
+    The warehouse keeps these rows, so this is where a source that is getting worse shows up.
+    """
     return defects.defects_by_month(open_book(spark, folder))
 
 
 def dq_adjustment_review(spark: SparkSession, folder: str) -> DataFrame:
-    """Campaign months with adjustments that are misfiled, repeated or not backed by revenue."""
+    """Campaign months with adjustments that are misfiled, repeated or not backed by revenue.
+
+    The warehouse counts every adjustment as given, so these need a look before invoices go out.
+    """
     return defects.questionable_adjustments(open_book(spark, folder))
 
 
 def dq_source_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """Key, mandatory-value and accepted-value tests of the five source tables."""
+    """Key, mandatory-value and accepted-value tests of the five source tables.
+
+    There is one row per test, passing ones too. A failure here is for the source to repair.
+    """
     return run_checks(open_book(spark, folder), suite.SOURCE_CHECKS).select(*RESULT_COLUMNS)
 
 
 def dq_intermediate_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """Tests that cleaning and attribution keep keys unique and lose no owner."""
+    """Tests that cleaning and attribution keep keys unique and lose no owner.
+
+    There is one row per test. A failure points to a join that repeats rows or finds no match.
+    """
     book = open_book(spark, folder)
     return run_checks(book, suite.INTERMEDIATE_CHECKS).select(*RESULT_COLUMNS)
 
 
 def dq_mart_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """Key, mandatory-value and accepted-value tests of the seven marts."""
+    """Key, mandatory-value and accepted-value tests of the seven marts.
+
+    There is one row per test. These are what analysts rely on when they join and filter.
+    """
     return run_checks(open_book(spark, folder), suite.MART_CHECKS).select(*RESULT_COLUMNS)
 
 
 def dq_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    """The orphans of every foreign key in the star schema."""
+    """The orphans of every foreign key in the star schema.
+
+    Keys are matched to their owners by column name, so a new one is audited without being declared.
+    There is one row per key, with the rows that an inner join would lose.
+    """
     return run_checks(open_book(spark, folder), suite.RELATIONSHIP_CHECKS).select(
         "model", "column_name", "target", "checked_rows", "failures", "missing_keys", "status"
     )
 
 
 def dq_grain(spark: SparkSession, folder: str) -> DataFrame:
-    """Line item days with conflicting delivery rows."""
+    """Line item days with conflicting delivery rows.
+
+    These rows differ, so deduplication keeps them and all of them earn revenue. No rows is a pass.
+    """
     return open_book(spark, folder).by_line_item(reconciliation.grain_conflicts)
 
 
 def dq_flat_fee(spark: SparkSession, folder: str) -> DataFrame:
-    """Flat-fee months that recognise more or less than the monthly rate."""
+    """Flat-fee months that recognise more or less than the monthly rate.
+
+    A fee is spread over the days with delivery, so missing, doubled and out-of-flight days distort
+    it. No rows is a pass.
+    """
     return reconciliation.flat_fee_mismatches(open_book(spark, folder))
 
 
 def dq_contract_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Pacing rows whose contracted volume the contract updates have made stale."""
+    """Pacing rows whose contracted volume the contract updates have made stale.
+
+    The volume is stored in both the fact and the dimension; this lists the line items whose two
+    copies no longer agree. No rows is a pass.
+    """
     book = Book.from_folder(spark, folder)
     updated = updated_line_items(book["line_items"], book["line_item_updates"])
     return reconciliation.contract_mismatches(book.with_tables(dim_line_items=updated))
 
 
 def dq_pacing_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Pacing rows whose delivered volume the feed's late and restated reports have made stale."""
+    """Pacing rows whose delivered volume the feed's late and restated reports have made stale.
+
+    Each row shows the snapshot's figures beside the recomputed ones. No rows is a pass.
+    """
     book = Book.from_folder(spark, folder)
     merged = apply_reports(book["int_delivery_daily_deduplicated"], book["delivery_feed"])
     return reconciliation.pacing_mismatches(book.with_tables(fct_delivery_daily=merged))
 
 
 def warehouse_test(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Run all data tests on a warehouse as written. Input tables are built at `output` first."""
+    """Run all data tests on a warehouse as written. Input tables are built at `output` first.
+
+    There is one row per test with its failures and status. No test stops another or changes a
+    table, and the overall verdict is logged.
+    """
     warehouse = Warehouse(spark, folder)
     if warehouse.is_built():
         return verify(warehouse.open()).table(spark)

@@ -13,85 +13,141 @@ from flightbook.warehouse.store import open_book
 def report_revenue_mart(
     spark: SparkSession, folder: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
-    """A quarter's revenue by brand and month, with totals, from the marts."""
+    """A quarter's revenue by brand and month, with totals, from the marts.
+
+    It runs from gross revenue through discounts and adjustments to what is billed. Revenue that
+    reaches no brand has a line of its own, so the grand total is the whole quarter.
+    """
     return revenue.revenue_by_brand(open_book(spark, folder), quarter)
 
 
 def report_revenue_raw(
     spark: SparkSession, folder: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
-    """A quarter's revenue by brand and month, with totals, straight from the sources."""
+    """A quarter's revenue by brand and month, with totals, straight from the sources.
+
+    This is the check on the marts' version. It takes flat fees from the flights instead of the
+    delivery, so it differs where a flat-fee day has no row.
+    """
     return from_sources.revenue_by_brand(open_book(spark, folder), quarter)
 
 
 def report_risk_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """Impression contracts ranked by revenue at risk, from the marts."""
+    """Impression contracts ranked by revenue at risk, from the marts.
+
+    Revenue at risk is what is lost if the volume still owed is never served. The date is the one
+    that the pacing fact was built for.
+    """
     return risk.delivery_risk(open_book(spark, folder))
 
 
 def report_risk_raw(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Impression contracts ranked by revenue at risk, straight from the sources."""
+    """Impression contracts ranked by revenue at risk, straight from the sources.
+
+    This is the check on the marts' version, and it can be run for any date without a rebuild.
+    """
     return from_sources.delivery_risk(open_book(spark, folder), as_of)
 
 
 def report_tie_out(
     spark: SparkSession, folder: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
-    """Whether the mart and source versions of both reports agree, and by how much they differ."""
+    """Whether the mart and source versions of both reports agree, and by how much they differ.
+
+    There is one row per report: the rows that only one side has, and the gap in dollars.
+    """
     return tie_out(open_book(spark, folder), quarter)
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Gross revenue, discounts and net revenue per month of delivery."""
+    """Gross revenue, discounts and net revenue per month of delivery.
+
+    Revenue counts when it was delivered, whichever month the source booked it in. Adjustments are
+    not included.
+    """
     return revenue.revenue_by_month(open_book(spark, folder))
 
 
 def campaign_billing(spark: SparkSession, folder: str) -> DataFrame:
-    """Net revenue plus adjustments per campaign and month."""
+    """Net revenue plus adjustments per campaign and month.
+
+    This is what to bill. A month with only one of the two is kept, and it may be negative.
+    """
     return revenue.billing_by_campaign(open_book(spark, folder))
 
 
 def headline_figures(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole book from gross to billed revenue, on one row."""
+    """The whole book from gross to billed revenue, on one row.
+
+    Revenue that reaches no campaign has nobody to be invoiced to, so it is shown apart and left out
+    of billed revenue.
+    """
     return revenue.headline(open_book(spark, folder))
 
 
 def pivot_revenue_by_month(spark: SparkSession, folder: str, months: int = 6) -> DataFrame:
-    """Net revenue per brand, with the months up to the as-of date as columns."""
+    """Net revenue per brand, with the months up to the as-of date as columns.
+
+    This is the shape for a spreadsheet. A month without revenue is null, not 0.
+    """
     book = open_book(spark, folder)
     return revenue.net_revenue_pivot(book, months_through(book.as_of, months))
 
 
 def unpivot_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivery measures per campaign and month, one row per measure."""
+    """Delivery measures per campaign and month, one row per measure.
+
+    This is the shape for charting tools. Sums are not rounded.
+    """
     return revenue.measures_in_long_form(open_book(spark, folder))
 
 
 def spend_by_billing_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Media cost by the month in which the source booked it."""
+    """Media cost by the month in which the source booked it.
+
+    Use it to reconcile with the source's own statements. Malformed months are kept as written.
+    """
     return revenue.spend_as_booked(open_book(spark, folder))
 
 
 def revenue_movement(spark: SparkSession, folder: str) -> DataFrame:
-    """Why each brand's net revenue changed from month to month."""
+    """Why each brand's net revenue changed from month to month.
+
+    The change is split into line items that started, grew, shrank and ended, which tells won and
+    lost business from changes in volume.
+    """
     return outlook.monthly_movement(open_book(spark, folder))
 
 
 def invoice_schedule(spark: SparkSession, folder: str) -> DataFrame:
-    """Invoices per campaign and month, with credits that exceed a month carried forward."""
+    """Invoices per campaign and month, with credits that exceed a month carried forward.
+
+    Billed revenue can be negative, but an invoice cannot. Each row shows the credit brought
+    forward, the amount to invoice and the credit that is left.
+    """
     return outlook.invoices(open_book(spark, folder))
 
 
 def revenue_backlog(spark: SparkSession, folder: str, months: int = 6) -> DataFrame:
-    """Booked revenue that is still to be earned, by brand and coming month."""
+    """Booked revenue that is still to be earned, by brand and coming month.
+
+    It is what the coming months bring if every contract is served in full and none is added.
+    """
     return outlook.backlog(open_book(spark, folder), months)
 
 
 def pacing_list(spark: SparkSession, folder: str) -> DataFrame:
-    """Impression contracts with their expected and delivered volume, worst pacing first."""
+    """Impression contracts with their expected and delivered volume, worst pacing first.
+
+    This is the daily worklist of ad operations. A ratio below 1 is behind.
+    """
     return risk.worst_pacing_first(open_book(spark, folder))
 
 
 def risk_escalation(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue at risk as ranked work queues per brand."""
+    """Revenue at risk as ranked work queues per brand.
+
+    Each contract gets one action: `fix_mapping` if it has no brand, `escalate` if its flight is
+    over, `watch` if it is behind, or else `on_track`.
+    """
     return risk.escalation_queues(open_book(spark, folder))

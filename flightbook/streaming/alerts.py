@@ -36,23 +36,31 @@ class UnmappedAlerts:
         if not self.unknown.has_batch(batch_id):
             self.unknown.append(batch.join(self.line_items, "line_item_id", "left_anti"), batch_id)
         if not self.alerts.has_batch(batch_id):
-            mentioned = key_set(self.unknown.read_last_write(), "line_item_id")
-            judged = _overdue(self.unknown.read().join(mentioned, "line_item_id", "left_semi"))
-            others = self.read().join(mentioned, "line_item_id", "left_anti")
+            mentioned = self.unknown.read_last_write()
+            ids = key_set(mentioned, "line_item_id")
+            others = self.read().join(ids, "line_item_id", "left_anti")
+            judged = _overdue(self.unknown.read(), mentioned)
             self.alerts.replace(others.unionByName(judged), batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
 
-def _overdue(arrived: DataFrame) -> DataFrame:
-    """The alerts that the arrivals of some unknown ids call for."""
-    records = arrived.where("message_id IS NULL")
-    mapped = summarize(records, ["line_item_id"], "min(received_at) AS mapped_at")
+def _overdue(arrived: DataFrame, mentioned: DataFrame) -> DataFrame:
+    """The alerts that all arrivals so far call for, for the ids in `mentioned`."""
+    records = arrived.where("message_id IS NULL").selectExpr(
+        "line_item_id", "received_at", "false AS is_mentioned"
+    )
+    mapped = summarize(
+        records.union(mentioned.selectExpr("line_item_id", "NULL", "true")),
+        ["line_item_id"],
+        "min(received_at) AS mapped_at",
+        "any(is_mentioned) AS is_mentioned",
+    ).where("is_mentioned")
     waited = "unix_micros(mapped_at) - unix_micros(received_at)"
     overdue = (
         arrived.where("message_id IS NOT NULL")
-        .join(mapped, "line_item_id", "left")
+        .join(mapped, "line_item_id")
         .where(f"mapped_at IS NULL OR {waited} > {GRACE_HOURS * 3600 * 10**6}")
     )
     return summarize(

@@ -25,7 +25,11 @@ LIVE_AS_OF = date(2026, 7, 31)
 
 
 def stream_extract_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Ingest the export's delivery files one after another, and total the table by day."""
+    """Ingest the export's delivery files one after another, and total the table by day.
+
+    Good records are typed and appended, the other lines are quarantined, and no file is loaded
+    twice.
+    """
     replay = Replay(spark, folder, output)
     sink = CsvIngest(spark, replay.output, "delivery_daily")
     records = catch_up(replay.csv_files("delivery_daily"), sink)
@@ -41,7 +45,10 @@ def stream_extract_ingest(spark: SparkSession, folder: str, output: str | None =
 
 
 def stream_delivery_dedup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The feed's delivery rows that neither the history nor an earlier message had."""
+    """The feed's delivery rows that neither the history nor an earlier message had.
+
+    A row that is sent again under a new id is dropped however much later it comes.
+    """
     replay = Replay(spark, folder, output)
     sink = NewDeliveryRows(spark, replay.output, replay.book["delivery_daily"])
     return catch_up(replay.feed("delivery_feed"), sink)
@@ -50,7 +57,10 @@ def stream_delivery_dedup(spark: SparkSession, folder: str, output: str | None =
 def stream_revenue_by_campaign_month(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """The revenue of the feed's latest reports, per campaign and month."""
+    """The revenue of the feed's latest reports, per campaign and month.
+
+    The totals are current after every batch: a restated day takes back what it had earned before.
+    """
     replay = Replay(spark, folder, output)
     sink = LiveRevenue(spark, replay.output, replay.book["line_items"])
     return catch_up(replay.feed("delivery_feed"), sink)
@@ -59,7 +69,11 @@ def stream_revenue_by_campaign_month(
 def stream_pacing(
     spark: SparkSession, folder: str, output: str | None = None, as_of: date = LIVE_AS_OF
 ) -> DataFrame:
-    """The pacing of every impression contract once the feed is applied to the history."""
+    """The pacing of every impression contract once the feed is applied to the history.
+
+    The table is current after every batch, so a contract that falls behind shows before the next
+    warehouse build.
+    """
     replay = Replay(spark, folder, output)
     line_items, history = replay.book["line_items"], replay.book["delivery_daily"]
     sink = LivePacing(spark, replay.output, line_items, history, as_of)
@@ -67,7 +81,10 @@ def stream_pacing(
 
 
 def stream_feed_health(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Redeliveries, late messages and source defects per hour of the feed."""
+    """Redeliveries, late messages and source defects per hour of the feed.
+
+    A message counts in the hour in which it was received, even if it turns up days later.
+    """
     replay = Replay(spark, folder, output)
     sink = FeedHealth(spark, replay.output, replay.book["line_items"])
     return catch_up(replay.feed("delivery_feed"), sink)
@@ -76,7 +93,11 @@ def stream_feed_health(spark: SparkSession, folder: str, output: str | None = No
 def stream_unmapped_alerts(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Unknown ids whose contract record had not arrived a day after they delivered."""
+    """Unknown ids whose contract record had not arrived a day after they delivered.
+
+    The delivery and contract streams may run behind each other, so an alert is withdrawn if a
+    timely record turns up after all.
+    """
     replay = Replay(spark, folder, output)
     sink = UnmappedAlerts(spark, replay.output, replay.book["line_items"])
     return catch_up(arrivals(replay.feed("delivery_feed"), replay.feed("line_item_updates")), sink)

@@ -33,60 +33,96 @@ def publish_mart(
 def dim_parent_advertisers(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Publish the brands: the accounts that are their own parent."""
+    """Publish the brands: the accounts that are their own parent.
+
+    Reports roll subsidiaries up to these. Brands that share a name keep separate rows.
+    """
     return publish_mart(spark, folder, "dim_parent_advertisers", output)
 
 
 def dim_advertisers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Publish the advertiser accounts, each with its brand."""
+    """Publish the advertiser accounts, each with its brand.
+
+    Only one parent link is followed, so deeper accounts have no brand name here. The job
+    `advertiser_roots` follows the rest.
+    """
     return publish_mart(spark, folder, "dim_advertisers", output)
 
 
 def dim_campaigns(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Publish the campaigns with their surrogate keys."""
+    """Publish the campaigns with their surrogate keys.
+
+    Values are not cleaned, so that the data tests see an invalid market or an unknown owner.
+    """
     return publish_mart(spark, folder, "dim_campaigns", output)
 
 
 def dim_line_items(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Publish the contracts, and an inferred member for each id that delivered without one."""
+    """Publish the contracts, and an inferred member for each id that delivered without one.
+
+    Discounts become fractions, and each row carries its campaign, advertiser and brand. Thanks to
+    the inferred members, every delivery row finds its line item.
+    """
     return publish_mart(spark, folder, "dim_line_items", output)
 
 
 def fct_delivery_daily(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Publish daily delivery, deduplicated, attributed and priced, partitioned by month."""
+    """Publish daily delivery, deduplicated, attributed and priced, partitioned by month.
+
+    Every revenue figure comes from this fact. It has one row per distinct delivery row, with gross,
+    discount and net; these are null where there are no usable terms.
+    """
     return publish_mart(spark, folder, "fct_delivery_daily", output)
 
 
 def fct_line_items(
     spark: SparkSession, folder: str, output: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Publish each line item's pacing and revenue at risk at a date."""
+    """Publish each line item's pacing and revenue at risk at a date.
+
+    Delivery so far is set against the contract, pro-rated to the elapsed part of the flight.
+    Without a contracted volume there is nothing to pace against, and those figures are null.
+    """
     return publish_mart(spark, folder, "fct_line_items", output, as_of)
 
 
 def fct_billing_adjustments(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Publish credits and charges, attributed to advertiser and brand."""
+    """Publish credits and charges, attributed to advertiser and brand.
+
+    They stay at campaign and month, and repeats stay too, so the total is the source's.
+    """
     return publish_mart(spark, folder, "fct_billing_adjustments", output)
 
 
 def warehouse_build(
     spark: SparkSession, folder: str, output: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Rebuild all views and marts, and return control totals of what was written."""
+    """Rebuild all views and marts, and return control totals of what was written.
+
+    There is one row per mart: its rows, its distinct and null keys and, for a fact, the exact total
+    of its main amount. No data test stops this build.
+    """
     return control_totals(_warehouse(spark, output).build(source_paths(folder), as_of))
 
 
 def warehouse_build_gated(
     spark: SparkSession, folder: str, output: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Build only what rests on models that pass their tests, and return each model's status."""
+    """Build only what rests on models that pass their tests, and return each model's status.
+
+    A model has `passed`, has `failed`, or is `skipped` because something that it reads has not
+    passed. A skipped mart keeps its earlier version, so bad input never replaces good figures.
+    """
     build = build_gated(_warehouse(spark, output), source_paths(folder), as_of)
     log.info("gated build %s", "passed" if build.passed else "failed")
     return build.statuses(spark)
 
 
 def mart_catalog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Publish the marts and read their data dictionary back from the stored tables."""
+    """Publish the marts and read their data dictionary back from the stored tables.
+
+    There is one row per column: its type, description, key role and how often it is null.
+    """
     return data_dictionary(_warehouse(spark, output).publish_marts(Book.from_folder(spark, folder)))

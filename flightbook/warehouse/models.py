@@ -122,16 +122,19 @@ INTERMEDIATE_MODELS = (
         joins_delivery_to_terms=True,
     ),
     # Adjustments stay at campaign and month: nothing says how to split one over line items.
+    # The coalesce changes no id. It keeps a later grouping by campaign from sharing the join's
+    # shuffle, which would stop Spark from splitting a hot campaign.
     Model(
         "int_billing_adjustments_attributed",
         """
-        SELECT adjustment.*, advertiser_id, parent_advertiser_id
+        SELECT coalesce(adjustment.campaign_id, owner.campaign_id) AS campaign_id,
+               billing_month, adjustment_usd, reason, advertiser_id, parent_advertiser_id
         FROM {billing_adjustments} AS adjustment
         LEFT JOIN (
             SELECT campaign_id, advertiser_id, parent_advertiser_id
             FROM {campaigns} AS campaign
             LEFT JOIN {advertisers} AS account USING (advertiser_id)
-        ) AS owner USING (campaign_id)
+        ) AS owner ON owner.campaign_id = adjustment.campaign_id
         """,
         relies_on=("int_advertisers_with_parent",),
     ),
