@@ -1,6 +1,6 @@
 """How bookings delivered over their flights.
 
-Each function treats every line item on its own and is meant to run through `Book.by_line_item`.
+Each function treats every line item on its own, so it can run through `Book.by_line_item`.
 Windows run over one row per line item and day, so the calendar bounds them however many rows a
 line item has.
 """
@@ -17,6 +17,7 @@ from flightbook.warehouse.book import Book
 
 _BY_DAY = "PARTITION BY line_item_id ORDER BY event_date_local"
 _RUNNING_TOTAL = f"sum(impressions) OVER ({_BY_DAY} ROWS UNBOUNDED PRECEDING)"
+_END_OF_TIME = 2**31 - 1
 
 
 def _due_flights(book: Book) -> DataFrame:
@@ -62,41 +63,50 @@ def over_delivered(book: Book) -> DataFrame:
     )
 
 
-def delivery_gaps(book: Book) -> DataFrame:
-    """Each longest run of due flight days without any delivery row.
+def _delivery_runs(delivery: DataFrame) -> DataFrame:
+    """Stretches of days that all have a delivery row: `line_item_id`, `first_day`, `last_day`.
 
-    Presence is folded into one bit per day, 64 days to a word, before the shuffle, so this needs
-    no split into hot and ordinary line items. Only missing days go through the window.
+    Days count from 1970. Presence is folded into one bit per day, 64 days to a word, before the
+    shuffle, so a hot line item costs no more than any other. A stretch ends with its word.
     """
+
+    def days_without_neighbour(shift: str) -> str:
+        edges = f"present & ~{shift}(present, 1)"
+        return f"filter(sequence(word * 64, word * 64 + 63), day -> getbit({edges}, day & 63) = 1)"
+
     day = "unix_date(event_date_local)"
-    present = (
-        book["delivery_daily"]
-        .groupBy(*exprs("line_item_id", f"shiftright({day}, 6) AS word"))
-        .agg(*exprs(f"bit_or(shiftleft(1L, {day} & 63)) AS days_present"))
-    )
-    missing = (
-        _due_flights(book)
-        .selectExpr("*", "unix_date(flight_start) AS first", "unix_date(last_due_day) AS last")
-        .selectExpr("*", "explode(sequence(shiftright(first, 6), shiftright(last, 6))) AS word")
-        .join(present, ["line_item_id", "word"], "left")
-        .selectExpr(
-            "*", "explode(sequence(greatest(first, word * 64), least(last, word * 64 + 63))) AS day"
-        )
-        .where("getbit(coalesce(days_present, 0), day & 63) = 0")
+    firsts, lasts = map(days_without_neighbour, ("shiftleft", "shiftrightunsigned"))
+    return (
+        delivery.groupBy(*exprs("line_item_id", f"shiftright({day}, 6) AS word"))
+        .agg(*exprs(f"bit_or(shiftleft(1L, {day} & 63)) AS present"))
+        .selectExpr("line_item_id", f"inline(arrays_zip({firsts}, {lasts}))")
+        .toDF("line_item_id", "first_day", "last_day")
     )
+
+
+def delivery_gaps(book: Book) -> DataFrame:
+    """Each longest run of due flight days without any delivery row.
+
+    A gap is what lies between two stretches of delivery, cut to the due days. Every flight gets a
+    last stretch at the end of time, which closes its final gap. Missing days are never listed one
+    by one, so a flight with a mistyped year is cheap.
+    """
+    flights = _due_flights(book)
+    closing = flights.selectExpr("line_item_id", f"{_END_OF_TIME} AS first_day", "NULL AS last_day")
+    previous_end = "lag(last_day) OVER (PARTITION BY line_item_id ORDER BY first_day)"
     return (
-        missing.selectExpr(
-            "*", "day - row_number() OVER (PARTITION BY line_item_id ORDER BY day) AS run"
-        )
-        .groupBy("line_item_id", "pricing_model", "run")
-        .agg(
-            *exprs(
-                "date_from_unix_date(min(day)) AS gap_start",
-                "date_from_unix_date(max(day)) AS gap_end",
-                "count(*) AS gap_days",
-            )
+        _delivery_runs(book["delivery_daily"])
+        .union(closing)
+        .selectExpr("*", f"{previous_end} AS previous_end")
+        .join(flights, "line_item_id")
+        .selectExpr(
+            "line_item_id",
+            "pricing_model",
+            "greatest(date_from_unix_date(previous_end + 1), flight_start) AS gap_start",
+            "least(date_from_unix_date(first_day - 1), last_due_day) AS gap_end",
+            "datediff(gap_end, gap_start) + 1L AS gap_days",
         )
-        .drop("run")
+        .where("gap_days > 0")
     )
 
 

@@ -26,6 +26,9 @@ MIN_DAYS_RUN = 7
 TRAINING_MONTHS = 12
 # With fewer examples than this, last week's pace is carried forward instead of fitting a model.
 MIN_EXAMPLES = 50
+# A flight whose days keep reaching MAX_PACE has a contract that says nothing about its volume. It
+# teaches the model nothing, and the mean of its last fortnight is carried forward instead.
+_OUTRUNS_CONTRACT = f"last_fortnight > {0.9 * MAX_PACE}"
 
 # Each feature is a measure of the pace so far times a term of the flight's progress, so the model
 # can bend the pace differently early and late in a flight.
@@ -47,6 +50,7 @@ def _examples(book: Book, cutoff: date) -> DataFrame:
     flights = committed_flights(book["line_items"]).selectExpr(
         "*", f"filter({month_ends}, day -> {is_running}) AS cutoffs"
     )
+    is_recent = "day > age - 14 AND day <= age"
     is_launch = "day > 0 AND day <= least(age, greatest(7, days / 10))"
     return (
         daily_pace(flights.where("size(cutoffs) > 0"), book["delivery_daily"])
@@ -62,8 +66,9 @@ def _examples(book: Book, cutoff: date) -> DataFrame:
             *exprs(
                 f"{impressions_where('day <= age')} AS served",
                 f"{impressions_where('day > age AND day <= age + horizon')} AS actual_impressions",
+                f"{impressions_where(is_recent)} / least(age, 14) AS recent_volume",
                 f"{mean_pace('day > age - 7 AND day <= age')} AS last_week",
-                f"{mean_pace('day > age - 14 AND day <= age')} AS last_fortnight",
+                f"{mean_pace(is_recent)} AS last_fortnight",
                 f"{mean_pace(is_launch)} AS at_launch",
                 "sum(IF(day > 0 AND day <= age, pace, 0)) / age AS so_far",
                 "max(IF(day > age - 3 AND day <= age AND pace > 0, 1, 0)) AS is_live",
@@ -78,27 +83,29 @@ def forecast_impressions(book: Book, cutoff: date) -> DataFrame:
 
     Delivery after the cutoff only supplies the actual figure.
     """
-    is_past = f"cutoff < {literal(cutoff)}"
+    teaches = f"cutoff + horizon <= {literal(cutoff)} AND NOT {_OUTRUNS_CONTRACT}"
     stored, past = materialize_measuring(
-        book.by_line_item(lambda part: _examples(part, cutoff)), "forecast", f"count_if({is_past})"
+        book.by_line_item(lambda part: _examples(part, cutoff)), "forecast", f"count_if({teaches})"
     )
     examples = with_features(stored, _FEATURES)
-    running = examples.where(f"NOT {is_past}")
+    running = examples.where(f"cutoff = {literal(cutoff)}")
     if past < MIN_EXAMPLES:
         scored = running.selectExpr("*", "0 AS prediction")
     else:
         coming_pace = f"least(greatest(actual_impressions / on_schedule, 0), {MAX_PACE})"
-        training = examples.where(f"cutoff + horizon <= {literal(cutoff)}").selectExpr(
+        training = examples.where(teaches).selectExpr(
             "features",
             f"{coming_pace} - last_week AS label",
             "horizon / days AS weight",
         )
         ridge = LinearRegression(solver="normal", regParam=0.001, weightCol="weight")
         scored = ridge.fit(training).transform(running)
+    modelled = "(last_week + prediction) * on_schedule"
+    predicted = f"IF({_OUTRUNS_CONTRACT}, recent_volume * horizon, {modelled})"
     return scored.selectExpr(
         "line_item_id",
         "contracted_impressions",
         "actual_impressions",
         "served / age * horizon AS baseline_impressions",
-        "round(greatest(last_week + prediction, 0) * on_schedule, 2) AS predicted_impressions",
+        f"round(greatest({predicted}, 0), 2) AS predicted_impressions",
     )

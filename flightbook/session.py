@@ -7,11 +7,16 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on these settings; they keep joins on a hot key balanced.
+# Results do not depend on these settings, only speed does.
 RECOMMENDED_SETTINGS = {
+    # Split the hot keys of joins, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of the terms turns out this small, hash it rather than sort delivery.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Nearly all delivery rows are distinct, so a small map in front of the main one only misses.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -283,3 +283,30 @@ def awkward(seed=1):
         ],
         "metric_plans": _saved_plans(pick, generator.sample),
     }
+
+
+def patterned(flights=400):
+    """Flights with patterns that a model should find, under repeats, nulls, spikes and corrections.
+
+    Each follows one of four curves, reaches either all or two thirds of its contract, and has a
+    click rate of its own. A few even ones have a contract that was typed two zeros short.
+    """
+    generator = random.Random(6)
+    tables = clean()
+    for number in range(flights):
+        line_item, days = f"P{number}", generator.randint(40, 120)
+        start = date(2025, 9, 1) + timedelta(generator.randrange(265))
+        end = start + timedelta(days - 1)
+        volume = days * (10_000 if number % 40 else 100)
+        campaign = generator.choice(["C1", "C9", None])
+        tables["line_items"].append((line_item, campaign, "CPM", "8", volume, None, start, end))
+        level, click_rate = generator.choice([1, 1, 0.66]), generator.uniform(0.001, 0.02)
+        for day in range(days):
+            t = (day + 0.5) / days
+            curve = (1, 0.2 + 1.6 * t, 1.8 - 1.6 * t, 6 * t * (1 - t))[number % 4]
+            served = round(10_000 * level * curve * generator.uniform(0.9, 1.1))
+            clicks = round(served * click_rate)
+            served = generator.choice([served] * 300 + [None, -served, 4 * served])
+            row = (line_item, start + timedelta(day), served, clicks, "1", None)
+            tables["delivery_daily"] += [row] * generator.choice([1] * 30 + [2])
+    return tables
