@@ -4,7 +4,7 @@ import re
 from collections.abc import Collection
 
 from flightbook.functions.sql_text import literal
-from flightbook.operators.stacking import stack
+from flightbook.operators.stacking import filter_afterwards, stack
 from flightbook.plans.layer import MetricLayer
 
 _GAP = r"[^\p{L}\p{N}]"
@@ -31,7 +31,7 @@ def find_names(layer: MetricLayer, phrases: Collection[str]) -> dict[str, tuple[
         if listing := dimension.lookup or dimension.listed_in:
             labels = layer.book.select(*listing.split(".")).toDF("label")
             searched.append(labels.selectExpr(f"{place} AS place", "label"))
-    matches = stack(searched).where(f"label RLIKE {is_mentioned}").distinct()
+    matches = filter_afterwards(stack(searched), f"label RLIKE {is_mentioned}").distinct()
 
     found: dict[str, tuple[str, list[str]]] = {}
     for place, label in sorted(matches.collect()):

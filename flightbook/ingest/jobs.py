@@ -9,16 +9,16 @@ from flightbook.ingest.parsing import IS_KNOWN_ENTITY, rejected_lines, staged_re
 from flightbook.ingest.project import build_from_export
 from flightbook.ingest.raw import account_for_lines, load_raw
 from flightbook.sources.csv_files import write_export
-from flightbook.sources.scratch import scratch_folder
+from flightbook.sources.scratch import scratch_folder, temporary_path
 from flightbook.sources.tables import read_table
 from flightbook.sources.versioned import VersionedTable
 from flightbook.warehouse.audit import control_totals
 
 
-def unpack_export(spark: SparkSession, folder: str, which: str = IS_KNOWN_ENTITY) -> str:
+def unpack_export(spark: SparkSession, folder: str) -> str:
     """Turn the stored lines back into CSV files, one folder per entity; return where they are."""
-    export = scratch_folder(spark, "export")
-    write_export(read_table(spark, folder, "extract_lines").where(which), export)
+    export = temporary_path(spark, "export")
+    write_export(read_table(spark, folder, "extract_lines").where(IS_KNOWN_ENTITY), export)
     return export
 
 

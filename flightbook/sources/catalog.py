@@ -36,7 +36,7 @@ class Layer:
         A partitioned table is put together under another name, so that it is never seen without
         its partitions.
         """
-        name = f"{self.name}.{table}"
+        name, draft = f"{self.name}.{table}", f"{self.name}.{table}_draft"
         definition = (
             f"({columns}) USING parquet COMMENT {literal(description)}"
             f" LOCATION {literal(Folder(self.spark, path).path)}"
@@ -44,7 +44,6 @@ class Layer:
         if partition_by is None:
             statements = [f"DROP TABLE IF EXISTS {name}", f"CREATE TABLE {name} {definition}"]
         else:
-            draft = f"{name}_draft"
             specs = " ".join(f"PARTITION ({partition_by} = {literal(p)})" for p in partitions)
             statements = [
                 f"DROP TABLE IF EXISTS {draft}",
@@ -54,6 +53,8 @@ class Layer:
                 f"ALTER TABLE {draft} RENAME TO {name}",
             ]
         with _CATALOG_LOCK:
+            for replaced in (name, draft):
+                self._require_not_managed(replaced)
             for statement in statements:
                 self.spark.sql(statement)
 
@@ -61,3 +62,9 @@ class Layer:
         name, comment = f"{self.name}.{view}", literal(description)
         with _CATALOG_LOCK:
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {comment} AS {query}")
+
+    def _require_not_managed(self, name: str) -> None:
+        """A managed table is somebody else's, and dropping it would delete its files."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
+            raise FileExistsError(f"the name {name} is taken by a managed table")

@@ -23,6 +23,13 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
+    def new_temporary(self, purpose: str) -> str:
+        """Make a new, uniquely named folder in this one, which goes when the application ends."""
+        made = self._hadoop_path(self._root, f"{purpose}-{uuid4().hex}")
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+        return made.toString()
+
     def names(self) -> list[str]:
         """The sorted names directly inside the folder; none if it does not exist."""
         if not self._files.exists(self._root):

@@ -7,9 +7,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flightbook.sources.folders import Folder
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder under `spark.checkpoint.dir`, which every executor can reach.
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The library's folder under `spark.checkpoint.dir`, which every executor can reach.
 
     Only a local session, which has no other machines, falls back to a temporary folder.
     """
@@ -20,7 +22,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="flightbook-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/flightbook/{purpose}-{uuid4().hex}"
+    return f"{shared.rstrip('/')}/flightbook"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new shared path for the tables of a job that was given no output. It is kept."""
+    return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def temporary_path(spark: SparkSession, purpose: str) -> str:
+    """A new shared path for working data, which is removed when the application ends."""
+    return f"{Folder(spark, _shared_folder(spark)).new_temporary(purpose)}/data"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -29,7 +41,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors, and it tells Spark the true
     size of the rows, from which it chooses between a broadcast and a shuffle.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
+    path = temporary_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

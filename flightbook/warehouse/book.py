@@ -3,7 +3,7 @@
 from collections import ChainMap
 from collections.abc import Callable, Mapping
 from datetime import date
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from flightbook.operators.joins import fits_broadcast, hot_keys, prefilter
 from flightbook.operators.stacking import stack
 from flightbook.sources.schemas import SCHEMAS
 from flightbook.sources.tables import InputFolder
-from flightbook.warehouse.models import MODELS
+from flightbook.warehouse.models import MODELS, Model
 
 
 def _no_rows(table: str) -> str:
@@ -36,25 +36,13 @@ class Book:
         self.as_of = as_of
         self._tables = tables
         self._derived: dict[tuple[str, frozenset[str]], DataFrame] = {}
+        self._hot_line_items = cache(lambda: hot_keys(tables["delivery_daily"], "line_item_id"))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> "Book":
         """The book whose input tables lie in a folder as `<table>.parquet`."""
         return cls(spark, InputFolder(spark, folder), as_of)
 
-    def with_tables(self, **tables: DataFrame) -> "Book":
-        """The same book with some tables or models replaced by the given rows."""
-        return Book(self.spark, ChainMap(tables, self._tables), self.as_of)
-
-    def focused_on(self, line_items: DataFrame) -> "Book":
-        """The book for work on some line items only, without the others' delivery if that is cheap.
-
-        Spark does not push such a filter through deduplication by itself. As with `prefilter`,
-        the others may stay, so the work still has to pick its line items.
-        """
-        stored = "fct_delivery_daily" if "fct_delivery_daily" in self._tables else "delivery_daily"
-        return self.with_tables(**{stored: prefilter(self[stored], line_items, "line_item_id")})
-
     def __getitem__(self, name: str) -> DataFrame:
         return self._given(name) if name in self._tables else self._derive(name, frozenset())
 
@@ -75,6 +63,22 @@ class Book:
             return self._tables[name].columns
         return list(MODELS[name].columns or self[name].columns) if name in MODELS else []
 
+    def with_tables(self, **tables: DataFrame) -> "Book":
+        """The same book with some tables or models replaced by the given rows."""
+        book = Book(self.spark, ChainMap(tables, self._tables), self.as_of)
+        if "delivery_daily" not in tables:
+            book._hot_line_items = self._hot_line_items
+        return book
+
+    def focused_on(self, line_items: DataFrame) -> "Book":
+        """The book for work on some line items only, without the others' delivery if that is cheap.
+
+        Spark does not push such a filter through deduplication by itself. As with `prefilter`,
+        the others may stay, so the work still has to pick its line items.
+        """
+        stored = "fct_delivery_daily" if "fct_delivery_daily" in self._tables else "delivery_daily"
+        return self.with_tables(**{stored: prefilter(self[stored], line_items, "line_item_id")})
+
     def by_line_item(self, work: Callable[["Book"], DataFrame]) -> DataFrame:
         """Run work in which each line item's rows depend only on that line item, at any scale.
 
@@ -103,13 +107,17 @@ class Book:
     def _parts(self) -> list["Book"]:
         if self._has_few_line_items:
             return [self]
-        hot = hot_keys(self["delivery_daily"], "line_item_id")
+        hot = self._hot_line_items()
         ordinary = _OrdinaryLineItems(self, f"NOT {is_in('line_item_id', hot)}")
         return [ordinary, _HotLineItems(self, is_in("line_item_id", hot))] if hot else [ordinary]
 
     def _given(self, name: str) -> DataFrame:
         return self._tables[name]
 
+    def _can_share_shuffle(self, model: Model) -> bool:
+        """Sums withstand hot keys anyway, but in parts they reuse the deduplication's shuffle."""
+        return model.sums_by_line_item and "int_delivery_daily_deduplicated" not in self._tables
+
     def _derive(self, name: str, unneeded: frozenset[str]) -> DataFrame:
         """Nest the queries of a model and all that it reads into one, over the given tables."""
         inputs: dict[str, DataFrame] = {}
@@ -122,7 +130,7 @@ class Book:
                 return f"{{{table}}}"
             model = MODELS[table]
             meets_terms = model.joins_delivery_to_terms and "line_items" not in unneeded
-            if meets_terms and self._parts != [self]:
+            if (meets_terms or self._can_share_shuffle(model)) and self._parts != [self]:
                 inputs[table] = self.by_line_item(lambda part: part._derive(table, unneeded))
                 return f"{{{table}}}"
             hint = "/*+ BROADCAST */" if meets_terms and self._has_few_line_items else ""
@@ -143,6 +151,9 @@ class _SomeLineItems(Book):
         self._condition = condition
         self._parts = [self]
 
+    def with_tables(self, **tables: DataFrame) -> Book:
+        return type(self)(super().with_tables(**tables), self._condition)
+
     def _given(self, name: str) -> DataFrame:
         rows = self._tables[name]
         return rows.where(self._condition) if "line_item_id" in rows.columns else rows

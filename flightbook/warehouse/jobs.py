@@ -125,4 +125,6 @@ def mart_catalog(spark: SparkSession, folder: str, output: str | None = None) ->
 
     There is one row per column: its type, description, key role and how often it is null.
     """
-    return data_dictionary(_warehouse(spark, output).publish_marts(Book.from_folder(spark, folder)))
+    warehouse = _warehouse(spark, output)
+    warehouse.publish_marts(Book.from_folder(spark, folder))
+    return data_dictionary(Book(spark, warehouse.stored_marts()))

@@ -23,7 +23,8 @@ class Model:
         query: Besides tables it may mention `{as_of}`, the pacing date, and `{terms_hint}`, the
             place of a join hint for the line item terms.
         relies_on: Models that it does not read, but whose tests vouch for its input.
-        joins_delivery_to_terms: Whether it does, line item by line item; see `Book.by_line_item`.
+        joins_delivery_to_terms, sums_by_line_item: What it does with the delivery rows. In a large
+            book such a model is derived through `Book.by_line_item`.
         columns: A mart's column names.
         lookups: Which of those columns each source table that is only looked up supplies.
     """
@@ -32,6 +33,7 @@ class Model:
     query: str
     relies_on: tuple[str, ...] = ()
     joins_delivery_to_terms: bool = False
+    sums_by_line_item: bool = False
     columns: tuple[str, ...] = ()
     lookups: Mapping[str, set[str]] = field(default_factory=dict)
 
@@ -119,7 +121,7 @@ INTERMEDIATE_MODELS = (
             GROUP BY line_item_id
         ) AS delivery USING (line_item_id)
         """,
-        joins_delivery_to_terms=True,
+        sums_by_line_item=True,
     ),
     # Adjustments stay at campaign and month: nothing says how to split one over line items.
     # The coalesce changes no id. It keeps a later grouping by campaign from sharing the join's

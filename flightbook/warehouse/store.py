@@ -91,8 +91,11 @@ class Warehouse:
     def open(self) -> Book:
         """The latest build: its stored marts, and the views over its sources."""
         sources, as_of = self._latest_build()
-        marts = {mart: self.table(mart).read() for mart in MARTS}
-        return _with_stored(source_book(self.spark, sources, as_of), marts)
+        return _with_stored(source_book(self.spark, sources, as_of), self.stored_marts())
+
+    def stored_marts(self) -> dict[str, DataFrame]:
+        """The marts as storage has them now, their columns' descriptions included."""
+        return {mart: self.table(mart).read() for mart in MARTS}
 
     def register(self) -> None:
         """Name the latest build in this session's catalog, without rebuilding anything."""

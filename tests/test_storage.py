@@ -9,6 +9,7 @@ from flightbook.ingest.project import build_from_export
 from flightbook.ingest.raw import account_for_lines, load_raw
 from flightbook.session import session_setting
 from flightbook.sources import versioned
+from flightbook.sources.catalog import Layer
 from flightbook.sources.csv_files import read_export, write_export
 from flightbook.sources.folders import Journal
 from flightbook.sources.schemas import ddl
@@ -81,6 +82,14 @@ def test_a_journal_finds_what_another_writer_has_added(spark, tmp_path):
         assert reader.latest() == {"number": number}
 
 
+def test_a_managed_table_is_never_replaced(spark, rows, tmp_path):
+    layer = Layer(spark, "occupied", str(tmp_path))
+    rows(("2026-04", 1)).write.saveAsTable("occupied.totals")
+    with pytest.raises(FileExistsError, match="managed table"):
+        layer.put_table("totals", "n int", str(tmp_path / "new"), "A replacement.")
+    assert rows_of(spark.table("occupied.totals")) == [("2026-04", 1)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     stored = materialize(rows(("2026-04", 1)), "test")
     assert spark.conf.get("spark.checkpoint.dir") in stored.inputFiles()[0]
