@@ -23,6 +23,13 @@ _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _CONTENT = r'"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?+,'
 _NUMBER = r"\A *-?[0-9]+(?:\.[0-9]+)? *\z"
 _DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
+# Fields that are valid at a glance: no quotes or padding, too few digits to overflow any declared
+# type, and a day that every year has.
+_PLAIN_TEXT = r'[^",\r\n]*+'
+_PLAIN_NUMBER = r"(?:-?[0-9]{1,12}+(?:\.[0-9]{1,12}+)?+)?+"
+_PLAIN_DATE = (
+    r"(?:[1-9][0-9]{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01]))?"
+)
 
 _FIELDS = rf"""CASE
     WHEN NOT (contains(line_text, '"') OR contains(line_text, '\r') OR contains(line_text, '\n'))
@@ -59,6 +66,13 @@ def _typing_fault(entities: tuple[str, ...]) -> str:
     END"""
 
 
+def _is_plainly_valid(entity: str) -> str:
+    """A cheap test that most of an entity's good lines pass, and none of its faulty ones."""
+    plain = {"string": _PLAIN_TEXT, "date": _PLAIN_DATE}
+    record = ",".join(plain.get(kind, _PLAIN_NUMBER) for kind in SCHEMAS[entity].values())
+    return f"entity = '{entity}' AND line_text RLIKE " + literal(rf"\A{record}\z")
+
+
 def split_records(lines: DataFrame, entity: str) -> DataFrame:
     """One row per line: its place, its fields as text under their declared names, and its fault.
 
@@ -116,6 +130,7 @@ def rejected_lines(lines: DataFrame, entities: tuple[str, ...] = ENTITIES) -> Da
     )
     judged = (
         lines.where(f"{is_in('entity', entities)} AND NOT {IS_SKIPPED}")
+        .where(f"NOT ({' OR '.join(map(_is_plainly_valid, entities))})")
         .selectExpr("*", _FIELDS)
         .selectExpr(
             "*",

@@ -40,23 +40,21 @@ def report_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     add to it. `known` may hold repeats and rows that were replaced long ago.
     """
     contested = known.join(reported_days(arrived), DELIVERY_DAY, "left_semi")
-    rows = (
-        contested.selectExpr(*REPORT_COLUMNS, "true AS was_known")
-        .union(arrived.selectExpr(*REPORT_COLUMNS, "false"))
-        # The join below implies this for one side; stated for both, they share one scan.
-        .where("line_item_id IS NOT NULL AND event_date_local IS NOT NULL")
-        .groupBy(*REPORT_COLUMNS)
-        .agg(*exprs("any(was_known) AS was_known"))
+    rows = contested.selectExpr(*REPORT_COLUMNS, "true AS was_known").union(
+        arrived.selectExpr(*REPORT_COLUMNS, "false")
     )
+    # Stored rows have no receipt time. Saying so keeps Spark from scanning them a second time.
     latest = summarize(
-        rows,
+        rows.where("received_at IS NOT NULL"),
         DELIVERY_DAY,
         "max(received_at) AS now",
         "max(IF(was_known, received_at, NULL)) AS before",
     )
     sign = "int(received_at <=> now) - int(was_known AND received_at <=> before)"
     return (
-        rows.join(latest, DELIVERY_DAY, "left")
+        rows.groupBy(*REPORT_COLUMNS)
+        .agg(*exprs("any(was_known) AS was_known"))
+        .join(latest, DELIVERY_DAY, "left")
         .selectExpr(*REPORT_COLUMNS, f"{sign} AS sign")
         .where("sign <> 0")
     )
