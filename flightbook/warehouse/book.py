@@ -108,8 +108,9 @@ class Book:
         if self._has_few_line_items:
             return [self]
         hot = self._hot_line_items()
-        ordinary = _OrdinaryLineItems(self, f"NOT {is_in('line_item_id', hot)}")
-        return [ordinary, _HotLineItems(self, is_in("line_item_id", hot))] if hot else [ordinary]
+        is_hot = is_in("line_item_id", hot)
+        ordinary = _OrdinaryLineItems(self, f"{is_hot} IS NOT TRUE")
+        return [ordinary, _HotLineItems(self, is_hot)] if hot else [ordinary]
 
     def _given(self, name: str) -> DataFrame:
         return self._tables[name]
