@@ -10,7 +10,7 @@ from flightbook.functions.sql_text import exprs
 from flightbook.operators.profile import profile_columns
 from flightbook.plans.layer import MetricLayer
 from flightbook.plans.resolve import Plan
-from flightbook.warehouse.book import Book
+from flightbook.sources.tables import read_table
 from flightbook.warehouse.models import MODELS
 from flightbook.warehouse.star import connect, foreign_keys
 from flightbook.warehouse.store import open_book
@@ -85,15 +85,15 @@ def profile_fct_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return profile_columns(open_book(spark, folder).select("fct_delivery_daily", *columns))
 
 
-def question_answering(spark: SparkSession, folder: str) -> DataFrame:
+def question_answering(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Answer the saved questions as measures, or failing that by a guarded read statement.
 
     Each question has one row with its route and notes, which for a declined one say why, and then
-    the rows of its answer.
+    the rows of its answer. The marts come from `warehouse` if one is given. The questions are a
+    short list that people write, so they are fetched; the facts are not.
     """
-    book = Book.from_folder(spark, folder)
-    layer = MetricLayer(book)
-    rows = book["metric_plans"].fillna({"question": ""}).collect()
+    layer = MetricLayer(open_book(spark, warehouse or folder))
+    rows = read_table(spark, folder, "metric_plans").fillna({"question": ""}).collect()
     saved = [row.asDict(recursive=True) for row in rows]
     interpreter = KeywordInterpreter.for_questions(layer, [row["question"] for row in saved])
     analyst = Analyst(layer, interpreter)

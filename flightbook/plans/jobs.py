@@ -16,7 +16,6 @@ from flightbook.plans.model import MetricModel
 from flightbook.plans.resolve import Plan
 from flightbook.plans.saved import answer_saved, validate_saved
 from flightbook.sources.tables import read_table
-from flightbook.warehouse.book import Book
 from flightbook.warehouse.store import open_book
 
 log = logging.getLogger(__name__)
@@ -48,14 +47,14 @@ def metric_plan_resolve(spark: SparkSession, folder: str) -> DataFrame:
     return validate_saved(saved, MetricModel.load()).drop("notes")
 
 
-def metric_plan_batch(spark: SparkSession, folder: str) -> DataFrame:
+def metric_plan_batch(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The answers to all accepted saved questions, one row per group and measure.
 
-    The questions share their passes over the facts. A rejected one is logged with its cause and
-    does not stop the others.
+    The questions share their passes over the facts, which come from `warehouse` if one is given.
+    A rejected question is logged with its cause and does not stop the others.
     """
-    book = Book.from_folder(spark, folder)
-    return answer_saved(book["metric_plans"], MetricLayer(book))
+    layer = MetricLayer(open_book(spark, warehouse or folder))
+    return answer_saved(read_table(spark, folder, "metric_plans"), layer)
 
 
 def metric_dimension_values(spark: SparkSession, folder: str) -> DataFrame:
