@@ -62,15 +62,16 @@ class Network:
     def _recur(self, layers, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
         """The state after each input, with a 1 appended, and what backpropagation needs."""
         width = self.width
-        driven = layers.from_input @ layers.embedding[inputs].mT + layers.gate_bias
+        driven = layers.from_input @ layers.embedding.take(inputs, axis=0).mT
+        driven += layers.gate_bias
         carried = (inputs != END).astype(state.dtype)
         states, tape = np.ones((*inputs.shape, width + 1), state.dtype), []
         for step in range(len(inputs)):
             before = state * carried[step]
             recalled = layers.from_state @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (driven[step, : 2 * width] + recalled[: 2 * width]))
+            gates = _sigmoid(driven[step, : 2 * width] + recalled[: 2 * width])
             keep, reset = gates[:width], gates[width:]
-            fresh = np.tanh(driven[step, 2 * width :] + reset * recalled[2 * width :])
+            fresh = _tanh(driven[step, 2 * width :] + reset * recalled[2 * width :])
             state = fresh + keep * (before - fresh)
             states[step, :, :width] = state.T
             tape.append((carried[step], before, recalled[2 * width :], keep, reset, fresh))
@@ -93,7 +94,7 @@ class Network:
             later = (at_state * keep + layers.from_state.T @ gates) * carried
             gates[2 * width :] = at_fresh
         slopes.gate_bias += at_gates.sum(axis=(0, 2))[:, None]
-        slopes.from_input += (at_gates @ layers.embedding[inputs]).sum(axis=0)
+        slopes.from_input += (at_gates @ layers.embedding.take(inputs, axis=0)).sum(axis=0)
         cells = (inputs[..., None] * width + np.arange(width)).ravel()
         np.add.at(slopes.embedding.ravel(), cells, (at_gates.mT @ layers.from_input).ravel())
 
@@ -115,7 +116,7 @@ class Network:
             )
             scores[rows] += within
             if slopes:
-                errors[rows] += at_states
+                errors[rows] = errors.take(rows, axis=0) + at_states
         return scores, errors
 
     def read(
@@ -148,14 +149,14 @@ class Network:
     ) -> tuple[np.ndarray, int]:
         """The weights after an Adam step for each window of some streams, and the symbols read.
 
-        A stream is folded into lanes, and its last lane filled up from its start.
+        A stream is folded into lanes, and its last lane filled up from its start. The lanes grow in number with what has been read, as early steps gain little from being large.
         """
         weights, symbols, steps = weights.copy(), 0, 0
         gradient, mean, square = np.zeros((3, len(weights)), weights.dtype)
         for stream in streams:
-            used = min(lanes, math.isqrt(len(stream) // self.window) + 1)
-            folded = np.resize(stream, (used, -(-len(stream) // used))).T.copy()
             symbols += len(stream)
+            used = 1 + min(lanes - 1, math.isqrt(symbols // 4), len(stream) // (4 * self.window))
+            folded = np.resize(stream, (used, -(-len(stream) // used))).T.copy()
             for _ in self.read(weights, folded, gradient):
                 steps += 1
                 # The offset keeps the moments of unused weights out of the slow subnormal range.
@@ -167,16 +168,25 @@ class Network:
         return weights, symbols
 
 
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(np.minimum(-values, 30)))
+
+
+def _tanh(values: np.ndarray) -> np.ndarray:
+    """In single precision NumPy's own takes twice as long as its exponential."""
+    return 2 * _sigmoid(2 * values) - 1
+
+
 def _softmax(layer: np.ndarray, slope: np.ndarray | None, states: np.ndarray, targets: np.ndarray):
-    chosen = targets, np.arange(len(targets))
+    chosen = targets.astype(np.int64) * len(targets) + np.arange(len(targets))
     odds = layer @ states.T
     odds -= odds.max(axis=0)
-    scores = odds[chosen]
+    scores = odds.take(chosen)
     totals = np.exp(odds, out=odds).sum(axis=0)
     scores -= np.log(totals)
     if slope is None:
         return scores, None
     odds /= totals
-    odds[chosen] -= 1
+    odds.ravel()[chosen] -= 1
     slope += odds @ states
     return scores, odds.T @ layer

@@ -41,9 +41,9 @@ SMOOTHING = 0.1
 # No word is empty, so this can stand for the end of a text among the counts.
 _END_TOKEN = ""
 _RARE_GROUPS = 23
-_WORD_CLASSES = 24
+_WORD_CLASSES = 16
 _LONGEST_HEAD_WORD = 64
-_LANES = 256
+_LANES = 512
 # Scoring takes many documents at once, so that a long one has others beside it all the way.
 _SCORED_BYTES = 24 * 2**20
 
@@ -151,7 +151,7 @@ def _train_round(
 def train_language_model(
     docs: DataFrame,
     text: str = "text",
-    shortlist: int = 1024,
+    shortlist: int = 512,
     width: int = 16,
     window: int = 16,
     rounds: int = 3,
@@ -182,7 +182,7 @@ def train_language_model(
 
 def _pack(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The lane and first step of each document, with the lanes as even as whole documents allow."""
-    free = [(0, lane) for lane in range(min(2 * _LANES, sizes.sum() // sizes.max()))]
+    free = [(0, lane) for lane in range(min(_LANES, sizes.sum() // sizes.max()))]
     lanes, steps = np.zeros((2, len(sizes)), np.int64)
     for document in np.argsort(-sizes, kind="stable"):
         steps[document], lanes[document] = step, lane = free[0]
