@@ -1,10 +1,6 @@
 """What the models know about a flight."""
 
-from collections.abc import Sequence
-
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flightbook.functions.pacing import FLIGHT_DAYS
 from flightbook.operators.delivery import daily_impressions
@@ -22,16 +18,18 @@ def committed_flights(line_items: DataFrame) -> DataFrame:
     ).selectExpr("*", f"{FLIGHT_DAYS} AS days", "contracted_impressions / days AS even_volume")
 
 
+def pace_in(unit: str) -> str:
+    """The select item `pace`: a day's impressions in some unit of volume, within bounds."""
+    return f"nvl2(impressions, least(greatest(impressions / {unit}, 0), {MAX_PACE}), NULL) AS pace"
+
+
 def daily_pace(flights: DataFrame, delivery: DataFrame) -> DataFrame:
     """The flights beside each day's `impressions` and `pace`, where 1 is exactly on schedule.
 
     A flight without delivery has one row, with nulls.
     """
     daily = daily_impressions(prefilter(delivery, flights, "line_item_id"))
-    pace = f"least(greatest(impressions / even_volume, 0), {MAX_PACE})"
-    return flights.join(daily, "line_item_id", "left").selectExpr(
-        "*", f"nvl2(impressions, {pace}, NULL) AS pace"
-    )
+    return flights.join(daily, "line_item_id", "left").selectExpr("*", pace_in("even_volume"))
 
 
 def mean_pace(condition: str) -> str:
@@ -42,9 +40,3 @@ def mean_pace(condition: str) -> str:
 def impressions_where(condition: str) -> str:
     """The impressions of the days that meet a condition, 0 without any."""
     return f"coalesce(sum(IF({condition}, impressions, NULL)), 0)"
-
-
-def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the vector column `features` from numeric expressions."""
-    values = ", ".join(f"double({feature})" for feature in features)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))

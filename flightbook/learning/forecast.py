@@ -3,11 +3,13 @@
 Flights ramp up, tail off or peak in the middle, so the average so far is a poor guide. Every past
 month end is replayed as a forecast whose outcome is known, and a ridge regression learns from
 those how the coming pace differs from last week's, given the flight's curve and its progress.
+
+Pace is measured in the flight's own daily volume so far, or in the contract's where that is more.
+A flight that far outruns its contract thus looks like any other, and one model serves them all.
 """
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from flightbook.functions.sql_text import exprs, literal
@@ -17,18 +19,15 @@ from flightbook.learning.flights import (
     daily_pace,
     impressions_where,
     mean_pace,
-    with_features,
+    pace_in,
 )
-from flightbook.sources.scratch import materialize_measuring
+from flightbook.learning.regression import fit_linear
+from flightbook.sources.scratch import materialize
 from flightbook.warehouse.book import Book
 
 MIN_DAYS_RUN = 7
-TRAINING_MONTHS = 12
-# With fewer examples than this, last week's pace is carried forward instead of fitting a model.
-MIN_EXAMPLES = 50
-# A flight whose days keep reaching MAX_PACE has a contract that says nothing about its volume. It
-# teaches the model nothing, and the mean of its last fortnight is carried forward instead.
-_OUTRUNS_CONTRACT = f"last_fortnight > {0.9 * MAX_PACE}"
+# How firmly the model assumes that last week's pace goes on, in whole flights of evidence.
+_PRIOR = 0.002
 
 # Each feature is a measure of the pace so far times a term of the flight's progress, so the model
 # can bend the pace differently early and late in a flight.
@@ -42,16 +41,21 @@ _TIMING = (
 _FEATURES = [f"{level} * {timing}" for level in _LEVELS for timing in _TIMING]
 
 
-def _examples(book: Book, cutoff: date) -> DataFrame:
+def _examples(book: Book, first_day: date, cutoff: date) -> DataFrame:
     """One row per contract and month end at which it was running: its past, and what followed."""
-    earlier = [f"last_day(add_months({literal(cutoff)}, -{n + 1}))" for n in range(TRAINING_MONTHS)]
-    month_ends = f"array({literal(cutoff)}, {', '.join(earlier)})"
+    first_month = f"trunc(greatest(flight_start, {literal(first_day)}), 'month')"
+    last_day = f"least(flight_end, {literal(cutoff)})"
+    months = f"sequence(0, int(months_between({last_day}, {first_month})))"
+    month_end = f"least(last_day(add_months({first_month}, n)), {literal(cutoff)})"
+    month_ends = f"array_distinct(transform(filter({months}, n -> n >= 0), n -> {month_end}))"
     is_running = f"datediff(day, flight_start) + 1 >= {MIN_DAYS_RUN} AND flight_end > day"
     flights = committed_flights(book["line_items"]).selectExpr(
         "*", f"filter({month_ends}, day -> {is_running}) AS cutoffs"
     )
     is_recent = "day > age - 14 AND day <= age"
     is_launch = "day > 0 AND day <= least(age, greatest(7, days / 10))"
+    own_volume = """sum(IF(day > 0 AND day <= age, greatest(impressions, 0), 0))
+        OVER (PARTITION BY line_item_id, cutoff) / age"""
     return (
         daily_pace(flights.where("size(cutoffs) > 0"), book["delivery_daily"])
         .selectExpr("*", "explode(cutoffs) AS cutoff")
@@ -61,6 +65,8 @@ def _examples(book: Book, cutoff: date) -> DataFrame:
             "datediff(least(flight_end, last_day(cutoff + 1)), cutoff) AS horizon",
             "datediff(event_date_local, flight_start) + 1 AS day",
         )
+        .selectExpr("* EXCEPT (pace)", f"greatest({own_volume}, even_volume) AS unit")
+        .selectExpr("*", pace_in("unit"))
         .groupBy("line_item_id", "contracted_impressions", "days", "cutoff", "age", "horizon")
         .agg(
             *exprs(
@@ -72,7 +78,7 @@ def _examples(book: Book, cutoff: date) -> DataFrame:
                 f"{mean_pace(is_launch)} AS at_launch",
                 "sum(IF(day > 0 AND day <= age, pace, 0)) / age AS so_far",
                 "max(IF(day > age - 3 AND day <= age AND pace > 0, 1, 0)) AS is_live",
-                "contracted_impressions / days * horizon AS on_schedule",
+                "max(unit) * horizon AS at_full_pace",
             )
         )
     )
@@ -83,26 +89,16 @@ def forecast_impressions(book: Book, cutoff: date) -> DataFrame:
 
     Delivery after the cutoff only supplies the actual figure.
     """
-    teaches = f"cutoff + horizon <= {literal(cutoff)} AND NOT {_OUTRUNS_CONTRACT}"
-    stored, past = materialize_measuring(
-        book.by_line_item(lambda part: _examples(part, cutoff)), "forecast", f"count_if({teaches})"
+    (first_day,) = book["delivery_daily"].selectExpr("min(event_date_local)").first()
+    first_day = min(first_day or cutoff, cutoff)
+    examples = materialize(
+        book.by_line_item(lambda part: _examples(part, first_day, cutoff)), "forecast"
     )
-    examples = with_features(stored, _FEATURES)
-    running = examples.where(f"cutoff = {literal(cutoff)}")
-    if past < MIN_EXAMPLES:
-        scored = running.selectExpr("*", "0 AS prediction")
-    else:
-        coming_pace = f"least(greatest(actual_impressions / on_schedule, 0), {MAX_PACE})"
-        training = examples.where(teaches).selectExpr(
-            "features",
-            f"{coming_pace} - last_week AS label",
-            "horizon / days AS weight",
-        )
-        ridge = LinearRegression(solver="normal", regParam=0.001, weightCol="weight")
-        scored = ridge.fit(training).transform(running)
-    modelled = "(last_week + prediction) * on_schedule"
-    predicted = f"IF({_OUTRUNS_CONTRACT}, recent_volume * horizon, {modelled})"
-    return scored.selectExpr(
+    coming_pace = f"least(greatest(actual_impressions / at_full_pace, 0), {MAX_PACE})"
+    past = examples.where(f"cutoff + horizon <= {literal(cutoff)}")
+    change = fit_linear(past, _FEATURES, f"{coming_pace} - last_week", "horizon / days", _PRIOR)
+    predicted = f"(last_week + {change}) * at_full_pace"
+    return examples.where(f"cutoff = {literal(cutoff)}").selectExpr(
         "line_item_id",
         "contracted_impressions",
         "actual_impressions",

@@ -3,11 +3,12 @@
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flightbook.functions.pacing import FLIGHT_DAYS
 from flightbook.functions.sql_text import exprs, literal
-from flightbook.learning.flights import with_features
 from flightbook.operators.joins import prefilter
 from flightbook.sources.scratch import materialize_measuring
 from flightbook.warehouse.book import Book
@@ -49,6 +50,6 @@ def cluster_shapes(book: Book, ended_by: date) -> DataFrame:
     )
     if not shapes_differ:
         return shares.selectExpr("*", "0 AS cluster")
-    points = with_features(shares, _SHARES)
+    points = shares.withColumn("features", array_to_vector(F.array(*_SHARES)))
     k_means = KMeans(k=CLUSTERS, seed=1, maxIter=20, tol=1e-3, predictionCol="cluster")
     return k_means.fit(points).transform(points).drop("features")

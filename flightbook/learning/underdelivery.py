@@ -7,24 +7,19 @@ of their first half and from their price.
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from flightbook.functions.sql_text import exprs, literal
-from flightbook.learning.flights import (
-    committed_flights,
-    daily_pace,
-    impressions_where,
-    mean_pace,
-    with_features,
-)
+from flightbook.learning.flights import committed_flights, daily_pace, impressions_where, mean_pace
+from flightbook.learning.regression import fit_logistic
 from flightbook.sources.scratch import materialize
 from flightbook.warehouse.book import Book
 
 MIN_FLIGHT_DAYS = 14
 SHORT_BELOW = "0.9"
-# With fewer examples of either outcome, the first half's shortfall is the score.
-MIN_EXAMPLES_PER_OUTCOME = 5
+# What is assumed before any example, and how firmly: a flight ends about as it stood at half time.
+_PRIOR_LOG_ODDS = f"4 * ({SHORT_BELOW} - first_half)"
+_PRIOR = 0.3
 
 _FEATURES = (
     "first_half",
@@ -68,15 +63,8 @@ def _examples(book: Book, last_end: date) -> DataFrame:
 def shortfall_probabilities(book: Book, learn_until: date, score_until: date) -> DataFrame:
     """Learn from flights that ended by one date, and score the later ones that end by another."""
     stored = materialize(book.by_line_item(lambda part: _examples(part, score_until)), "shortfall")
-    examples = with_features(stored.selectExpr("*", "double(fell_short) AS label"), _FEATURES)
-    training = examples.where(f"flight_end <= {literal(learn_until)}")
-    to_score = examples.where(f"flight_end > {literal(learn_until)}")
-    outcomes = training.selectExpr("count_if(fell_short)", "count_if(NOT fell_short)").first()
-    if min(outcomes) < MIN_EXAMPLES_PER_OUTCOME:
-        scored = to_score.selectExpr("*", "1 - first_half / 2 AS prediction")
-    else:
-        logistic = GeneralizedLinearRegression(
-            family="binomial", regParam=0.01, maxIter=8, tol=1e-3
-        )
-        scored = logistic.fit(training).transform(to_score)
-    return scored.selectExpr("line_item_id", "fell_short", "round(prediction, 8) AS probability")
+    finished = stored.where(f"flight_end <= {literal(learn_until)}")
+    chance = fit_logistic(finished, _FEATURES, "fell_short", _PRIOR_LOG_ODDS, _PRIOR)
+    return stored.where(f"flight_end > {literal(learn_until)}").selectExpr(
+        "line_item_id", "fell_short", f"round({chance}, 8) AS probability"
+    )
