@@ -14,8 +14,11 @@ from flightbook.plans.dimension_values import dimension_values
 from flightbook.plans.layer import Answer, MetricLayer
 from flightbook.plans.model import MetricModel
 from flightbook.plans.resolve import Plan
-from flightbook.plans.saved import answer_saved, validate_saved
+from flightbook.plans.saved import answer_saved
+from flightbook.plans.validation import validate_saved
+from flightbook.sources.scratch import scratch_folder
 from flightbook.sources.tables import read_table
+from flightbook.sources.versioned import VersionedTable
 from flightbook.warehouse.store import open_book
 
 log = logging.getLogger(__name__)
@@ -38,13 +41,16 @@ def _breakdown(spark: SparkSession, folder: str, plan: Plan) -> DataFrame:
     return answer_plan(spark, folder, plan).groups.drop("total_level")
 
 
-def metric_plan_resolve(spark: SparkSession, folder: str) -> DataFrame:
+def metric_plan_resolve(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Which saved questions are accepted, and with which dimensions, measures and filters.
 
-    No fact is read. The command `plans` also shows the cause of each rejection and cut.
+    The table at `output` has the same rows with their `notes`: the cause of each rejection, and of
+    each dimension, measure or filter value that was dropped. No fact is read.
     """
-    saved = read_table(spark, folder, "metric_plans")
-    return validate_saved(saved, MetricModel.load()).drop("notes")
+    verdicts = VersionedTable(spark, output or scratch_folder(spark, "plan-verdicts"))
+    verdicts.replace(validate_saved(read_table(spark, folder, "metric_plans"), MetricModel.load()))
+    log.info("the causes of rejections and cuts are in the table %s", verdicts.path)
+    return verdicts.read().drop("notes")
 
 
 def metric_plan_batch(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

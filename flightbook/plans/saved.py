@@ -1,60 +1,14 @@
-"""Validating and answering the table of saved questions."""
+"""Answering the table of saved questions."""
 
 import logging
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from flightbook.plans import model as model_module
-from flightbook.plans import resolve as resolve_module
 from flightbook.plans.layer import MetricLayer
-from flightbook.plans.model import MetricModel
 from flightbook.plans.resolve import Plan, PlanRejected, resolve
 
 log = logging.getLogger(__name__)
 
-# The resolver travels with its tasks, so that executors do not need this package installed.
-cloudpickle.register_pickle_by_value(model_module)
-cloudpickle.register_pickle_by_value(resolve_module)
-
-_VALIDATION = pa.schema(
-    {
-        "plan_id": pa.int64(),
-        "accepted": pa.bool_(),
-        "dimensions": pa.string(),
-        "measures": pa.string(),
-        "filters": pa.string(),
-        "notes": pa.list_(pa.string()),
-    }
-)
-
-
-def validate_saved(saved: DataFrame, model: MetricModel) -> DataFrame:
-    """Per saved plan: whether it is accepted, what it resolves to, and `notes` that say why."""
-
-    def verdict(row: dict) -> dict:
-        try:
-            plan = resolve(model, Plan.from_saved(row))
-        except PlanRejected as cause:
-            return {"plan_id": row["plan_id"], "accepted": False, "notes": [str(cause)]}
-        return {
-            "plan_id": row["plan_id"],
-            "accepted": True,
-            "dimensions": ",".join(plan.dimensions),
-            "measures": ",".join(sorted(plan.measures)),
-            "filters": ",".join(plan.filters),
-            "notes": plan.notes,
-        }
-
-    def validate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(map(verdict, batch.to_pylist())), _VALIDATION)
-
-    return saved.mapInArrow(validate, from_arrow_schema(_VALIDATION))
-
 
 def answer_saved(saved: DataFrame, layer: MetricLayer) -> DataFrame:
     """Answer every saved plan that can be answered; log notes and the causes of rejections.

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from flightbook.plans.layer import MetricLayer, ModelOutOfDate
 from flightbook.plans.model import MetricModel
 from flightbook.plans.resolve import Plan, PlanRejected, resolve
-from flightbook.plans.saved import validate_saved
+from flightbook.plans.validation import validate_saved
 from flightbook.sources.tables import read_table
 from flightbook.warehouse.book import Book
 from tests.support import rows_of
