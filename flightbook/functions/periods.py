@@ -2,9 +2,10 @@
 
 import re
 from calendar import monthrange
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 
 from flightbook.functions.sql_text import is_in, literal
 
@@ -46,6 +47,21 @@ def months_from(day: date, count: int) -> list[str]:
     return [_month_at(day, offset) for offset in range(count)]
 
 
+def whole_months(days: Iterable[date]) -> list[str]:
+    """The months that some days make up; none unless they make up whole months exactly."""
+    distinct = set(days)
+    months = sorted({_month_at(day, 0) for day in distinct})
+    return months if len(distinct) == sum(month_end(month).day for month in months) else []
+
+
+def on_days(column: str, days: Iterable[date]) -> str:
+    """A filter for exactly some days, as ranges: unlike a long list, they reach the scan."""
+    streaks = groupby(enumerate(sorted(set(days))), lambda entry: entry[1].toordinal() - entry[0])
+    runs = ([day for _, day in streak] for _, streak in streaks)
+    ranges = (f"{column} BETWEEN {literal(run[0])} AND {literal(run[-1])}" for run in runs)
+    return f"({' OR '.join(ranges) or 'false'})"
+
+
 def reported_in(months: Sequence[str]) -> str:
     """A filter on the delivery fact for some reporting months.
 

@@ -39,7 +39,8 @@ def warehouse_build_from_files(
 
     This is the whole project in one step: raw tables, typed staging, marts and data tests. Lines
     that cannot be read, rows without a required value and ids with conflicting rows are kept in the
-    schema `quarantine`, each with its reason.
+    schema `quarantine`, each with its reason. The outcomes of the tests are stored as
+    `test_results`.
     """
     output = output or scratch_folder(spark, "warehouse")
     built, _ = build_from_export(spark, unpack_export(spark, folder), output)

@@ -81,11 +81,14 @@ def build_from_export(
     """Build and test a warehouse at `output` from a folder of CSV files.
 
     Whatever is rejected or set aside on the way is kept, with its fault, in the schema
-    `quarantine`. Every step replaces its tables whole, so a rerun gives the same warehouse.
+    `quarantine`, and the outcome of every test in the table `test_results`. Every step replaces its
+    tables whole, so a rerun gives the same warehouse.
     """
     quarantine = Layer(spark, "quarantine", output)
     raw = load_raw(spark, export, output)
     staged = run_together(spark, [partial(_stage, intake, quarantine, output) for intake in raw])
     sources = {intake.entity: intake.path_of("accepted") for intake in staged}
     built = Warehouse(spark, output).build(sources, as_of)
-    return built, verify(built)
+    verdict = verify(built)
+    verdict.store(spark, output)
+    return built, verdict

@@ -1,6 +1,6 @@
 """Naming stored tables and views in Spark's catalog, so that SQL users find them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -29,12 +29,12 @@ class Layer:
         path: str,
         description: str,
         partition_by: str | None = None,
-        partitions: Sequence[str] = (),
+        partitions: Mapping[str, str] | None = None,
     ) -> None:
         """Point a table name at finished Parquet files. Tables are external: no file is deleted.
 
-        A partitioned table is put together under another name, so that it is never seen without
-        its partitions.
+        `partitions` has the path of each. A partitioned table is put together under another name,
+        so that it is never seen without its partitions.
         """
         name, draft = f"{self.name}.{table}", f"{self.name}.{table}_draft"
         definition = (
@@ -44,7 +44,10 @@ class Layer:
         if partition_by is None:
             statements = [f"DROP TABLE IF EXISTS {name}", f"CREATE TABLE {name} {definition}"]
         else:
-            specs = " ".join(f"PARTITION ({partition_by} = {literal(p)})" for p in partitions)
+            specs = " ".join(
+                f"PARTITION ({partition_by} = {literal(value)}) LOCATION {literal(place)}"
+                for value, place in (partitions or {}).items()
+            )
             statements = [
                 f"DROP TABLE IF EXISTS {draft}",
                 f"CREATE TABLE {draft} {definition} PARTITIONED BY ({partition_by})",

@@ -58,14 +58,18 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._hadoop_path(self._root, f"_draft-{uuid4().hex}")
-        target = self._hadoop_path(self._root, name)
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._files.create(self._hadoop_path(self._root, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        self.rename(draft, name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its name, which must be free."""
+        source, target = (self._hadoop_path(self._root, part) for part in (draft, name))
+        if self._files.exists(target) or not self._files.rename(source, target):
             raise FileExistsError(f"another writer has already added {target.toString()}")
 
 

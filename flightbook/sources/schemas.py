@@ -63,6 +63,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "descending": "boolean",
         "row_limit": "int",
     },
+    "analyst_questions": {"question_id": "bigint", "question": "string"},
 }
 
 # The five tables that the warehouse is built from.

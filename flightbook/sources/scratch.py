@@ -1,6 +1,7 @@
 """Working space on the cluster's shared storage."""
 
 import tempfile
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -10,6 +11,11 @@ from pyspark.sql import functions as F
 from flightbook.sources.folders import Folder
 
 
+@cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='flightbook-')}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The library's folder under `spark.checkpoint.dir`, which every executor can reach.
 
@@ -20,8 +26,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="flightbook-"))
-        shared = context.getCheckpointDir()
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/flightbook"
 
 

@@ -13,6 +13,7 @@ from flightbook.functions.sql_text import is_in, literal
 from flightbook.operators.joins import fits_broadcast, hot_keys, prefilter
 from flightbook.operators.stacking import stack
 from flightbook.sources.schemas import SCHEMAS
+from flightbook.sources.scratch import materialize
 from flightbook.sources.tables import InputFolder
 from flightbook.warehouse.models import MODELS, Model
 
@@ -30,13 +31,20 @@ class Book:
     """
 
     def __init__(
-        self, spark: SparkSession, tables: Mapping[str, DataFrame], as_of: date = DEFAULT_AS_OF
+        self,
+        spark: SparkSession,
+        tables: Mapping[str, DataFrame],
+        as_of: date = DEFAULT_AS_OF,
+        known_hot: list[str] | None = None,
     ):
         self.spark = spark
         self.as_of = as_of
         self._tables = tables
         self._derived: dict[tuple[str, frozenset[str]], DataFrame] = {}
+        self._snapshots: DataFrame | None = None
         self._hot_line_items = cache(lambda: hot_keys(tables["delivery_daily"], "line_item_id"))
+        if known_hot is not None:
+            self._hot_line_items = lambda: known_hot
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> "Book":
@@ -68,8 +76,38 @@ class Book:
         book = Book(self.spark, ChainMap(tables, self._tables), self.as_of)
         if "delivery_daily" not in tables:
             book._hot_line_items = self._hot_line_items
+        if "fct_line_items" not in tables:
+            book._snapshots = self._snapshots
         return book
 
+    def with_snapshots(self, snapshots: DataFrame, day: date) -> "Book":
+        """The book with a pacing fact of several dates, of which reports and measures see one."""
+        book = self.with_tables(fct_line_items=snapshots.where(snapshots.pacing_as_of_date == day))
+        book.as_of, book._snapshots = day, snapshots
+        return book
+
+    def as_stored(self) -> "Book":
+        """The book with every date of its pacing fact, for read statements and data tests."""
+        return self if self._snapshots is None else self.with_tables(fct_line_items=self._snapshots)
+
+    def pacing_dates(self) -> list[date]:
+        """The as-of dates of the pacing fact, which the calendar bounds."""
+        if "fct_line_items" not in self._tables:
+            return [self.as_of]
+        (dates,) = self["fct_line_items"].selectExpr("collect_set(pacing_as_of_date)").first()
+        return sorted(dates) or [self.as_of]
+
+    def deduplicated(self) -> "Book":
+        """The book for work that reads several models of delivery, which is deduplicated once."""
+        name = "int_delivery_daily_deduplicated"
+        if name in self._tables:
+            return self
+        return self.with_tables(**{name: materialize(self[name], "delivery")})
+
+    def hot_line_items(self) -> list[str] | None:
+        """The line items that `by_line_item` splits off; None where it has no need to look."""
+        return None if self._has_few_line_items else self._hot_line_items()
+
     def focused_on(self, line_items: DataFrame) -> "Book":
         """The book for work on some line items only, without the others' delivery if that is cheap.
 
@@ -90,7 +128,7 @@ class Book:
         return stack(map(work, self._parts))
 
     def lookup(self, terms: DataFrame, *other_sources: DataFrame) -> DataFrame:
-        """Prepare a frame with a row per line item, or per line item day, for a join to delivery.
+        """Prepare a frame with at most one row per line item for a join to delivery.
 
         Spark takes the size of a join for the product of its inputs, and would shuffle delivery
         to meet it. What bounds this frame is `line_items` and any other table that adds rows to

@@ -12,7 +12,7 @@ from flightbook.quality.suite import WAREHOUSE_CHECKS
 from flightbook.quality.verdict import verify
 from flightbook.sources.tables import constant_table
 from flightbook.warehouse.book import Book
-from flightbook.warehouse.models import ALL_MODELS, MARTS, upstream
+from flightbook.warehouse.models import ALL_MODELS, INTERMEDIATES, MARTS, MODELS, upstream
 from flightbook.warehouse.store import Warehouse, source_book
 
 
@@ -37,6 +37,24 @@ class GatedBuild:
         return constant_table(spark, rows, "model string, status string, failed_tests bigint")
 
 
+def _sources_of(model: str) -> set[str]:
+    if model not in MODELS:
+        return {model}
+    return set().union(*map(_sources_of, MODELS[model].reads))
+
+
+def _publish_sound_views(
+    warehouse: Warehouse, sources: Mapping[str, str], as_of: date, failed: Mapping[str, int]
+) -> None:
+    """A view follows its sources, so those that failed or that a skipped view reads must stay."""
+    exists = warehouse.spark.catalog.tableExists
+    skipped = [v for v in INTERMEDIATES if v not in failed and exists(f"intermediate.{v}")]
+    held = set().union(*map(_sources_of, skipped))
+    sound = {name: path for name, path in sources.items() if not failed[name] and name not in held}
+    views = [view for view in failed if _sources_of(view) <= sound.keys()]
+    warehouse.publish_views(sound, as_of, views)
+
+
 def build_gated(
     warehouse: Warehouse,
     sources: Mapping[str, str],
@@ -45,8 +63,8 @@ def build_gated(
 ) -> GatedBuild:
     """Test the models in waves, each once everything that it reads has passed.
 
-    A skipped mart keeps its earlier version. A mart whose input is sound is written and then
-    tested as written, so it can still fail tests of its own.
+    A skipped mart or view keeps its earlier version. A mart whose input is sound is written and
+    then tested as written, so it can still fail tests of its own.
     """
     book = source_book(warehouse.spark, sources, as_of)
     failed: dict[str, int] = {}
@@ -64,9 +82,7 @@ def build_gated(
     views = [model for model in ALL_MODELS if model not in MARTS]
     while wave := ready(views):
         test(book, wave)
-    warehouse.publish_views(sources, as_of, models=list(failed))
+    _publish_sound_views(warehouse, sources, as_of, failed)
     if marts := ready(MARTS):
-        test(warehouse.publish_marts(book, marts), marts)
-    if len(marts) == len(MARTS):
-        warehouse.record_build(sources, as_of)
+        test(warehouse.publish_marts(book, marts, sources), marts)
     return GatedBuild(failed)

@@ -126,5 +126,5 @@ def mart_catalog(spark: SparkSession, folder: str, output: str | None = None) ->
     There is one row per column: its type, description, key role and how often it is null.
     """
     warehouse = _warehouse(spark, output)
-    warehouse.publish_marts(Book.from_folder(spark, folder))
-    return data_dictionary(Book(spark, warehouse.stored_marts()))
+    warehouse.publish_marts(Book.from_folder(spark, folder), sources=source_paths(folder))
+    return data_dictionary(warehouse.open())

@@ -1,6 +1,7 @@
 """Writing a book's models to storage and naming them in the catalog."""
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, replace
 from datetime import date
 from functools import partial
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructField, StructType
 
 from flightbook.functions.periods import DEFAULT_AS_OF
 from flightbook.functions.sql_text import literal
+from flightbook.incremental.contracts import updated_line_items
+from flightbook.operators.restatements import apply_reports
 from flightbook.session import run_together
 from flightbook.sources.catalog import Layer
 from flightbook.sources.folders import Folder, Journal
@@ -21,8 +24,18 @@ from flightbook.warehouse.models import INTERMEDIATES, MARTS, MODELS
 
 REFRESH_STAMP = "meta_refreshed_at"
 
-_DELIVERY_FACT = "fct_delivery_daily"
-_ALSO_READ_DELIVERY = ("dim_line_items", "fct_line_items")
+DELIVERY_FACT = "fct_delivery_daily"
+PACING_FACT = "fct_line_items"
+# The feed records that are in force since the last full build.
+APPLIED_REPORTS = "applied_reports"
+APPLIED_UPDATES = "applied_updates"
+
+_ALSO_READ_DELIVERY = ("dim_line_items", PACING_FACT)
+_PARTITIONS = {
+    DELIVERY_FACT: "reporting_month",
+    PACING_FACT: "pacing_as_of_date",
+    APPLIED_REPORTS: "reporting_month",
+}
 
 
 def source_paths(folder: str) -> dict[str, str]:
@@ -30,10 +43,12 @@ def source_paths(folder: str) -> dict[str, str]:
     return {entity: table_path(folder, entity) for entity in ENTITIES}
 
 
-def source_book(spark: SparkSession, sources: Mapping[str, str], as_of: date) -> Book:
+def source_book(
+    spark: SparkSession, sources: Mapping[str, str], as_of: date, known_hot: list[str] | None = None
+) -> Book:
     """The book of the source tables at the given paths."""
     tables = {name: spark.read.schema(ddl(name)).parquet(path) for name, path in sources.items()}
-    return Book(spark, tables, as_of)
+    return Book(spark, tables, as_of, known_hot)
 
 
 def _stamped_and_described(rows: DataFrame) -> DataFrame:
@@ -52,8 +67,8 @@ def _with_stored(book: Book, marts: Mapping[str, DataFrame]) -> Book:
     that the largest shuffle of a build is never repeated.
     """
     stored = dict(marts)
-    if _DELIVERY_FACT in marts:
-        distinct = marts[_DELIVERY_FACT].selectExpr(*DELIVERY_COLUMNS)
+    if DELIVERY_FACT in marts:
+        distinct = marts[DELIVERY_FACT].selectExpr(*DELIVERY_COLUMNS)
         stored["int_delivery_daily_deduplicated"] = distinct
     return book.with_tables(**stored)
 
@@ -64,6 +79,9 @@ class Warehouse:
     Marts are tables in the schema `mart`; sources and intermediate models are views in `staging`
     and `intermediate`. The files are the record, so a session without a lasting metastore can
     `open` the warehouse as well.
+
+    One build record names the version of every table, and readers start from it. However a change
+    is stopped, they see all tables from before it or all from after it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -71,59 +89,107 @@ class Warehouse:
         self.path = path
         self._builds = Journal(spark, f"{path}/_builds")
 
-    def table(self, mart: str) -> VersionedTable:
-        partition_by = "reporting_month" if mart == _DELIVERY_FACT else None
-        return VersionedTable(self.spark, f"{self.path}/mart/{mart}", partition_by)
+    def table(self, name: str) -> VersionedTable:
+        layer = "mart" if name in MARTS else "feeds"
+        return VersionedTable(self.spark, f"{self.path}/{layer}/{name}", _PARTITIONS.get(name))
 
     def build(self, sources: Mapping[str, str], as_of: date = DEFAULT_AS_OF) -> Book:
         """Rebuild everything from the source tables at the given paths; return it as written."""
-        book = source_book(self.spark, sources, as_of)
-        written, _ = run_together(
-            self.spark,
-            [partial(self.publish_marts, book), partial(self.publish_views, sources, as_of)],
-        )
-        self.record_build(sources, as_of)
+        written = self.publish_marts(source_book(self.spark, sources, as_of), sources=sources)
+        self.publish_views(sources, as_of)
         return written
 
     def is_built(self) -> bool:
         return len(self._builds) > 0
 
-    def open(self) -> Book:
-        """The latest build: its stored marts, and the views over its sources."""
-        sources, as_of = self._latest_build()
-        return _with_stored(source_book(self.spark, sources, as_of), self.stored_marts())
+    def versions(self, as_built: bool = False) -> dict[str, Version]:
+        """The version of each table now, or right after the last full build."""
+        listed = self._latest_build()["as_built" if as_built else "tables"]
+        return {name: Version(**entry) for name, entry in listed.items()}
 
-    def stored_marts(self) -> dict[str, DataFrame]:
-        """The marts as storage has them now, their columns' descriptions included."""
-        return {mart: self.table(mart).read() for mart in MARTS}
+    def open(self, as_of: date | None = None) -> Book:
+        """The latest build: its stored marts, and its sources with the feeds applied so far.
+
+        Reports and measures see the pacing of one date: `as_of`, or else that of the build, or the
+        latest if that is no longer stored.
+        """
+        build = self._latest_build()
+        versions = {name: Version(**entry) for name, entry in build["tables"].items()}
+        stored = {name: self.table(name).read(version=v) for name, v in versions.items()}
+        built_at = date.fromisoformat(build["as_of"])
+        book = source_book(self.spark, build["sources"], built_at, build["hot_line_items"])
+        if APPLIED_UPDATES in stored:
+            terms = updated_line_items(book["line_items"], stored.pop(APPLIED_UPDATES))
+            book = book.with_tables(line_items=terms)
+        if APPLIED_REPORTS in stored:
+            delivery = apply_reports(book["delivery_daily"], stored.pop(APPLIED_REPORTS))
+            book = book.with_tables(delivery_daily=delivery.drop("received_at"))
+
+        dates = [date.fromisoformat(day) for day in versions[PACING_FACT].partitions] or [built_at]
+        if as_of and as_of not in dates:
+            raise FileNotFoundError(f"the warehouse has no pacing as of {as_of}")
+        day = as_of or (built_at if built_at in dates else dates[-1])
+        return _with_stored(book, stored).with_snapshots(stored[PACING_FACT], day)
 
     def register(self) -> None:
         """Name the latest build in this session's catalog, without rebuilding anything."""
-        self.publish_views(*self._latest_build())
-        versions = {mart: self.table(mart).current() for mart in MARTS}
-        self._register_marts({mart: version for mart, version in versions.items() if version})
-
-    def publish_marts(self, book: Book, marts: Sequence[str] = MARTS) -> Book:
-        """Replace some marts, and return the book with them as written.
-
-        All are written before any is committed, so a failed write leaves the earlier build whole.
+        build = self._latest_build()
+        self.publish_views(build["sources"], date.fromisoformat(build["as_of"]))
+        self._register_marts(self.versions())
+
+    def stage(self, name: str, rows: DataFrame, partitions: Collection[str] = ()) -> Version:
+        """Write a table, or only some partitions of a built one, unseen until it is committed."""
+        version = self.table(name).stage(_stamped_and_described(rows) if name in MARTS else rows)
+        if not partitions or not (base := self.versions().get(name)):
+            return version
+        kept = [folder for folder in base.folders if folder.rpartition("=")[2] not in partitions]
+        return replace(version, folders=[*kept, *version.folders])
+
+    def commit(self, staged: Mapping[str, Version], origin: Mapping | None = None) -> None:
+        """Publish staged tables at once: as a change, or with their `origin` as a full build."""
+        tables = {name: asdict(version) for name, version in staged.items()}
+        number = len(self._builds)
+        if origin:
+            self._builds.add(number + 1, {**origin, "tables": tables, "as_built": tables})
+        elif number:
+            build = self._latest_build()
+            self._builds.add(number + 1, build | {"tables": build["tables"] | tables})
+        self.settle(staged)
+
+    def settle(self, versions: Mapping[str, Version]) -> None:
+        """Bring some tables' own journals and catalog names in line with the build record."""
+        for name, version in versions.items():
+            table = self.table(name)
+            current = table.current()
+            if not current or current.write != version.write:
+                table.commit(replace(version, number=current.number + 1 if current else 1))
+        self._register_marts(versions)
+
+    def publish_marts(
+        self, book: Book, marts: Sequence[str] = MARTS, sources: Mapping[str, str] | None = None
+    ) -> Book:
+        """Replace some marts together, and return the book with them as written.
+
+        All marts, with the paths of the book's `sources`, make a full build.
         """
         staged: dict[str, Version] = {}
         written: dict[str, DataFrame] = {}
 
         def stage(source: Book, mart: str) -> None:
-            table = self.table(mart)
-            staged[mart] = table.stage(_stamped_and_described(source[mart]))
-            written[mart] = table.read(version=staged[mart])
-            if mart == _DELIVERY_FACT:
+            staged[mart] = self.stage(mart, source[mart])
+            written[mart] = self.table(mart).read(version=staged[mart])
+            if mart == DELIVERY_FACT:
                 from_fact = _with_stored(source, {mart: written[mart]})
                 run_together(self.spark, [partial(stage, from_fact, name) for name in later])
 
-        later = [m for m in marts if m in _ALSO_READ_DELIVERY and _DELIVERY_FACT in marts]
+        later = [m for m in marts if m in _ALSO_READ_DELIVERY and DELIVERY_FACT in marts]
         run_together(self.spark, [partial(stage, book, m) for m in marts if m not in later])
-        for mart, version in staged.items():
-            self.table(mart).commit(version)
-        self._register_marts(staged)
+        origin = sources and {
+            "sources": {name: Folder(self.spark, path).path for name, path in sources.items()},
+            "as_of": book.as_of.isoformat(),
+            "hot_line_items": book.hot_line_items(),
+        }
+        self.commit(staged, origin if len(staged) == len(MARTS) else None)
         return _with_stored(book, written)
 
     def publish_views(
@@ -138,35 +204,31 @@ class Warehouse:
             staging.put_view(f"stg_{name}", f"SELECT * FROM source.{name}", description)
 
         intermediate = Layer(self.spark, "intermediate", self.path)
-        views = {name: f"staging.stg_{name}" for name in sources}
+        views = {name: f"staging.stg_{name}" for name in ENTITIES}
         views |= {name: f"intermediate.{name}" for name in INTERMEDIATES}
         for name in INTERMEDIATES:
             if name in models:
                 query = MODELS[name].query.format(as_of=literal(as_of), terms_hint="", **views)
                 intermediate.put_view(name, query, descriptions.TABLES[name])
 
-    def record_build(self, sources: Mapping[str, str], as_of: date) -> None:
-        """Note what all marts were last built from, for later sessions to `open` them."""
-        paths = {name: Folder(self.spark, path).path for name, path in sources.items()}
-        self._builds.add(len(self._builds) + 1, {"sources": paths, "as_of": as_of.isoformat()})
-
-    def _latest_build(self) -> tuple[dict[str, str], date]:
+    def _latest_build(self) -> dict:
         build = self._builds.latest()
         if build is None:
             raise FileNotFoundError(f"no warehouse has been built at {self.path}")
-        return build["sources"], date.fromisoformat(build["as_of"])
+        return build
 
     def _register_marts(self, versions: Mapping[str, Version]) -> None:
         layer = Layer(self.spark, "mart", self.path)
-        for mart, version in versions.items():
-            table = self.table(mart)
+        for mart in (name for name in MARTS if name in versions):
+            table, version = self.table(mart), versions[mart]
+            root = Folder(self.spark, table.path).path
             layer.put_table(
                 mart,
                 StructType.fromJson(version.schema).toNullable().toDDL(),
-                f"{table.path}/{version.write}",
+                f"{root}/{version.write}",
                 descriptions.TABLES[mart],
                 table.partition_by,
-                version.partitions,
+                {folder.rpartition("=")[2]: f"{root}/{folder}" for folder in version.folders},
             )
 
 
