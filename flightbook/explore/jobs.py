@@ -88,9 +88,10 @@ def profile_fct_delivery(spark: SparkSession, folder: str) -> DataFrame:
 def question_answering(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Answer the saved questions as measures, or failing that by a guarded read statement.
 
-    Each question has one row with its route and notes, which for a declined one say why, and then
-    the rows of its answer. The marts come from `warehouse` if one is given. The questions are a
-    short list that people write, so they are fetched; the facts are not.
+    Each question has one row with its route, the plan or statement that it was read as, and notes,
+    which for a declined one say why. Then come all rows of its answer. The marts come from
+    `warehouse` if one is given. The questions are a short list that people write, so they are
+    fetched; the facts are not.
     """
     layer = MetricLayer(open_book(spark, warehouse or folder))
     rows = read_table(spark, folder, "metric_plans").fillna({"question": ""}).collect()
@@ -100,3 +101,16 @@ def question_answering(spark: SparkSession, folder: str, warehouse: str | None =
     return analyst.answer_all(
         {row["plan_id"]: analyst.read(row["question"], Plan.from_saved(row)) for row in saved}
     )
+
+
+def analyst_answers(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Answer the questions that analysts typed, which come without a saved plan to fall back on.
+
+    The rows are laid out as in `question_answering`. Requests to change data or to read anything
+    but the marts are declined, as is any question that is not understood to its last word.
+    """
+    layer = MetricLayer(open_book(spark, warehouse or folder).deduplicated())
+    asked = dict(read_table(spark, folder, "analyst_questions").fillna({"question": ""}).collect())
+    analyst = Analyst(layer, KeywordInterpreter.for_questions(layer, asked.values()))
+    answers = analyst.answer_all({number: analyst.read(text) for number, text in asked.items()})
+    return answers.withColumnRenamed("plan_id", "question_id")

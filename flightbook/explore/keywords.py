@@ -1,143 +1,76 @@
 """A keyword reading of questions, for when no language model is plugged in."""
 
-import calendar
 import re
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
 
-from flightbook.explore.names import find_names
-from flightbook.functions.periods import Quarter, month_start, months_through
+from flightbook.explore.composer import compose
+from flightbook.explore.names import all_labels, find_names
+from flightbook.explore.wording import (
+    Phrase,
+    Request,
+    Unclear,
+    phrases_of,
+    read_request,
+    vocabulary,
+    words_of,
+)
+from flightbook.functions.periods import whole_months
 from flightbook.plans.layer import MetricLayer
 from flightbook.plans.model import MetricModel
 from flightbook.plans.resolve import Plan
-from flightbook.warehouse.star import MART_COLUMNS, foreign_keys
-
-# The words that a question may use besides those that the metric model declares.
-_NUMBERS = {"three": 3, "five": 5, "ten": 10, "twenty": 20, "thirty": 30, "fifty": 50}
-_HIGH_END = ("most", "top", "largest", "biggest", "highest", "furthest")
-_LOW_END = ("least", "lowest", "smallest", "fewest", "worst", "bottom")
-_NEGATIONS = ("outside", "except", "excluding")
-_FILLER = (
-    "a all an and are as at book by did do does each every for from give given had has have how in"
-    " is line me money much of on one our per show table that the to us was we were what which"
-    " whole with"
-)
-# Mart columns that a statement can group by although the metric model has no dimension for them.
-_OTHER_BREAKDOWNS = ("billing_month", "revenue_basis", "discount_rate", "timezone")
-
-_MONTH = r"[0-9]{4}-[0-9]{2}\b"
-
-
-def _spelled(name: str) -> str:
-    return name.replace("_", " ").lower()
-
-
-def _words(question: str) -> list[str]:
-    return re.findall(rf"{_MONTH}|[^\W_]+", question)
-
-
-def _vocabulary(model: MetricModel, today: date) -> dict[str, tuple[str, object]]:
-    """Each known phrase with its kind and meaning. Months and quarters are the latest so named."""
-    meanings: dict[str, tuple[str, object]] = {}
-    for kind, declared in (("measures", model.measures), ("dimensions", model.dimensions)):
-        meanings |= {_spelled(name): (kind, name) for name in declared}
-        meanings |= {word: (kind, name) for name in declared for word in declared[name].words}
-    for name, dimension in model.dimensions.items():
-        for label in dimension.known_labels:
-            meanings |= dict.fromkeys((label, _spelled(label)), ("labels", (name, [label])))
-    for month in months_through(today, 12):
-        first = month_start(month)
-        quarter = Quarter.containing(first)
-        meanings[calendar.Month(first.month).name.lower()] = ("periods", [month])
-        meanings[f"q{quarter.number}"] = ("periods", quarter.months)
-    meanings |= {word: ("limits", number) for word, number in _NUMBERS.items()}
-    meanings |= {_spelled(column): ("columns", column) for column in _OTHER_BREAKDOWNS}
-    meanings |= dict.fromkeys(_HIGH_END, ("descending", True))
-    meanings |= dict.fromkeys(_LOW_END, ("descending", False))
-    meanings |= dict.fromkeys(_NEGATIONS, ("negations", True))
-    meanings |= dict.fromkeys(("total", "subtotal"), ("totals", True))
-    return meanings | dict.fromkeys(_FILLER.split(), ("filler", True))
 
 
 class KeywordInterpreter:
     """Recognises the metric model's names, `words` and `known_labels`, periods and rankings.
 
-    It does not guess. A question with a word that it does not know is left unanswered, because
+    It does not guess. A question with a word that it cannot place raises `Unclear`, because
     skipping the word could answer a different question.
     """
 
     def __init__(self, model: MetricModel, today: date):
         self.model = model
-        self._meanings = _vocabulary(model, today)
+        self.today = today
+        self._meanings = vocabulary(model)
+        self._all_labels = lambda name: model.dimensions[name].known_labels
 
     @classmethod
     def for_questions(cls, layer: MetricLayer, questions: Iterable[str]) -> "KeywordInterpreter":
-        """An interpreter that also knows the names in the marts that some questions mention."""
+        """An interpreter that also knows the marts' labels and the names in some questions."""
         interpreter = cls(layer.model, layer.book.as_of)
+        interpreter._all_labels = lambda name: all_labels(layer, name)
         phrases = {phrase for text in questions for phrase in interpreter._possible_names(text)}
         for phrase, labels in find_names(layer, phrases).items():
-            interpreter._meanings[phrase] = ("labels", labels)
+            interpreter._meanings[phrase] = Phrase("labels", labels)
         return interpreter
 
     def plan(self, question: str) -> Plan | None:
-        found = self._read(question)
-        if found["unknown"] or found["columns"] or not found["measures"]:
-            return None
-        # In "by campaign for our largest client", nothing says which dimension is ranked.
-        if found["descending"] and not found["limits"] and len(found["dimensions"]) > 1:
+        request = self._read(question)
+        beyond_model = set(request.breakdowns) - set(self.model.dimensions)
+        if beyond_model or request.counted or request.thresholds or any(request.periods):
             return None
-        filters = defaultdict(list)
-        for dimension, labels in found["labels"]:
-            filters[dimension] += labels
-        if found["negations"]:
-            # A filter lists what to keep, so only labels from a known, short list can be excluded.
-            known = [self.model.dimensions[name].known_labels for name in filters]
-            if len(known) != 1:
-                return None
-            ((name, excluded),) = filters.items()
-            filters[name] = [label for label in known[0] if label not in excluded]
-            if not filters[name]:
-                return None
+        filters = self._filters(request)
+        # Pacing is a state, so beside other figures it may stand without the month asked for.
+        splits = [name for name in filters if name != "month" or len(request.measures) == 1]
+        measures = [self._part_with(name, splits) for name in request.measures]
+        order_by, descending = None, self._descending(request)
+        if request.end or request.limit:
+            order_by = self._part_with(request.ranked[0], [*splits, *request.breakdowns])
+            measures[request.measures.index(request.ranked[0])] = order_by
+            if descending and self.model.measures[order_by].always_ascending and request.end:
+                raise Unclear(f"Rankings by {order_by} can only start at the worst.")
+        totals = request.totals and not order_by
         return Plan(
-            found["measures"],
-            found["dimensions"],
-            dict(filters),
-            months=[month for period in found["periods"] for month in period],
-            totals=bool(found["totals"]),
-            order_by=found["measures"][0] if found["descending"] or found["limits"] else None,
-            descending=all(found["descending"]),
-            limit=min(found["limits"], default=None),
+            measures, request.breakdowns, filters, (), totals, order_by, descending, request.limit
         )
 
     def statement(self, question: str) -> str | None:
-        """Sums of one fact by mart columns that the metric model lacks."""
-        found = self._read(question)
-        understood = {"measures", "columns", "totals", "filler"}
-        if set(found) - understood or not found["measures"] or not found["columns"]:
-            return None
-        measures = [self.model.measures[name] for name in found["measures"]]
-        source = measures[0].source
-        if not source or any(m.source != source or m.aggregate != "sum" for m in measures):
-            return None
-        fact = self.model.sources[source]
-        reachable = {fact: ""} | {
-            link.end: f" LEFT JOIN mart.{link.end} USING ({link.key})"
-            for link in foreign_keys()
-            if link.start == fact
-        }
-        joins, keys = {}, []
-        for column in found["columns"]:
-            owner = next((mart for mart in reachable if column in MART_COLUMNS[mart]), None)
-            if owner is None:
-                return None
-            joins[owner] = reachable[owner]
-            keys.append(f"{owner}.{column}")
-        sums = ", ".join(f"sum({fact}.{m.column}) AS {m.name}" for m in measures)
-        tables = f"mart.{fact}{''.join(joins.values())}"
-        return f"SELECT {', '.join(keys)}, {sums} FROM {tables} GROUP BY ALL ORDER BY ALL"
+        """Sums or counts with mart columns that the metric model lacks."""
+        request = self._read(question)
+        descending = self._descending(request)
+        return compose(self.model, request, self._filters(request), descending, self.today)
 
     def repair(self, question: str, statement: str, error: AnalysisException) -> str | None:
         """Move a column that was put on the wrong table to the only table that has it."""
@@ -149,31 +82,53 @@ class KeywordInterpreter:
         right = [c for c in details["proposal"].split(", ") if c.rpartition(".")[2] == column]
         return re.sub(rf"\b{re.escape(wrong)}\b", right[0], statement) if len(right) == 1 else None
 
+    def _read(self, question: str) -> Request:
+        return read_request(self.model, phrases_of(question, self._meanings), self.today)
+
     def _possible_names(self, question: str) -> list[str]:
-        """Every run of the question's words that has an unknown word in it."""
-        words, unknown = _words(question), set(self._read(question)["unknown"])
+        """The quoted names, and every run of the question's words that has an unknown word."""
+        words = words_of(question)
+        unknown = {word for kind, word in phrases_of(question, self._meanings) if kind == "unknown"}
         runs = (words[start:end] for end in range(len(words) + 1) for start in range(end))
-        return [" ".join(run).lower() for run in runs if unknown.intersection(run)]
-
-    def _read(self, question: str) -> dict[str, list]:
-        """What the question's phrases mean, by kind. The longest phrase wins at each word."""
-        words = _words(question)
-        found = defaultdict(list)
-        while words:
-            length, (kind, meaning) = self._first_phrase(words)
-            if meaning not in found[kind]:
-                found[kind].append(meaning)
-            del words[:length]
-        return found
-
-    def _first_phrase(self, words: list[str]) -> tuple[int, tuple[str, object]]:
-        for length in range(len(words), 0, -1):
-            phrase = " ".join(words[:length])
-            for form in (phrase, phrase.lower(), phrase.lower().removesuffix("s")):
-                if form in self._meanings:
-                    return length, self._meanings[form]
-        if re.fullmatch(_MONTH, words[0]):
-            return 1, ("periods", [words[0]])
-        if re.fullmatch(r"[0-9]{1,3}", words[0]):
-            return 1, ("limits", int(words[0]))
-        return 1, ("unknown", words[0])
+        quoted = [word.lower() for word in words if word.startswith('"')]
+        return quoted + [" ".join(run).lower() for run in runs if unknown.intersection(run)]
+
+    def _filters(self, request: Request) -> dict[str, list[str]]:
+        """The labels to keep by dimension. Excluding some means listing all the others."""
+        filters = dict(request.kept)
+        for name, excluded in request.excluded.items():
+            among = filters.get(name) or self._all_labels(name)
+            filters[name] = [label for label in among if label not in excluded]
+            if not filters[name]:
+                raise Unclear(f"There is no short list of every other {name} to keep.")
+        days = request.periods.get(None, [])
+        if months := whole_months(days):
+            filters["month"] = months
+        elif days:
+            filters["day"] = [day.isoformat() for day in days]
+        return filters
+
+    def _part_with(self, name: str, dimensions: Sequence[str]) -> str:
+        """A measure if it has some dimensions, or else the one part of a sum that does.
+
+        Adjustments have no line item or day, so what a line item billed is its net revenue.
+        """
+        measure = self.model.measures[name]
+        carriers = [self.model.dimensions[dimension].sources for dimension in dimensions]
+        parts = [
+            base
+            for base in measure.bases
+            if all(self.model.measures[base].source in sources for sources in carriers)
+        ]
+        if parts == measure.bases:
+            return name
+        if parts == measure.bases[:1] and measure.bases == list(measure.add):
+            return parts[0]
+        raise Unclear(f"There is no {name} by {' and '.join(dimensions)}.")
+
+    def _descending(self, request: Request) -> bool:
+        name, inverse = request.ranked or (None, False)
+        if request.end in ("worst", "best"):
+            high_is_bad = name is not None and self.model.measures[name].worst == "high"
+            return high_is_bad == (request.end == "worst")
+        return (request.end != "low") != (inverse and bool(request.end or request.limit))

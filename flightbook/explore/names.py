@@ -3,10 +3,14 @@
 import re
 from collections.abc import Collection
 
+from flightbook.explore.wording import Unclear
 from flightbook.functions.sql_text import literal
 from flightbook.operators.stacking import filter_afterwards, stack
 from flightbook.plans.layer import MetricLayer
 
+# A question that would need more labels than this is declined, not answered from some of them.
+MAX_LABELS = 10_000
+
 _GAP = r"[^\p{L}\p{N}]"
 
 
@@ -14,12 +18,21 @@ def _phrase(text: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", text.lower()))
 
 
-def find_names(layer: MetricLayer, phrases: Collection[str]) -> dict[str, tuple[str, list[str]]]:
-    """For each phrase that names something in the marts: its dimension and its labels there.
+def all_labels(layer: MetricLayer, name: str) -> list[str]:
+    """The labels that a coded dimension, such as the market, has in the marts; none for others."""
+    dimension = layer.model.dimensions[name]
+    if dimension.is_entity or not dimension.lookup:
+        return []
+    listed = layer.book.select(*dimension.lookup.split("."))
+    labels = listed.dropna().distinct().take(MAX_LABELS + 1)
+    return sorted(label for (label,) in labels) if len(labels) <= MAX_LABELS else []
+
+
+def find_names(layer: MetricLayer, phrases: Collection[str]) -> dict[str, dict[str, list[str]]]:
+    """For each phrase that names something in the marts: its labels by dimension, coarsest first.
 
     Names are typed by hand, so case, blanks and punctuation are ignored, and a phrase stands for
-    every spelling of the name. Where several dimensions have it, the coarsest wins. Spark searches
-    the marts; only the matching spellings are fetched.
+    every spelling of the name. Spark searches the marts; only the matching spellings are fetched.
     """
     if not phrases:
         return {}
@@ -33,9 +46,10 @@ def find_names(layer: MetricLayer, phrases: Collection[str]) -> dict[str, tuple[
             searched.append(labels.selectExpr(f"{place} AS place", "label"))
     matches = filter_afterwards(stack(searched), f"label RLIKE {is_mentioned}").distinct()
 
-    found: dict[str, tuple[str, list[str]]] = {}
-    for place, label in sorted(matches.collect()):
-        dimension, labels = found.setdefault(_phrase(label), (entities[place].name, []))
-        if dimension == entities[place].name:
-            labels.append(label)
+    spelled = matches.take(MAX_LABELS + 1)
+    if len(spelled) > MAX_LABELS:
+        raise Unclear(f"The names mentioned have more than {MAX_LABELS} spellings.")
+    found: dict[str, dict[str, list[str]]] = {}
+    for place, label in sorted(spelled):
+        found.setdefault(_phrase(label), {}).setdefault(entities[place].name, []).append(label)
     return {phrase: found[_phrase(phrase)] for phrase in phrases if _phrase(phrase) in found}

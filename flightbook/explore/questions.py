@@ -5,8 +5,9 @@ several facts right by construction. Only if that fails is it read as a SQL stat
 behind the guard and gets one chance of repair. The reading itself is the job of an `Interpreter`.
 """
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from flightbook.explore.keywords import KeywordInterpreter
 from flightbook.explore.statements import StatementRefused, run_statement
+from flightbook.explore.wording import Unclear
 from flightbook.operators.stacking import stack
 from flightbook.plans.layer import MetricLayer
 from flightbook.plans.resolve import Plan, PlanRejected, ResolvedPlan, resolve
@@ -21,7 +23,10 @@ from flightbook.sources.tables import constant_table
 
 
 class Interpreter(Protocol):
-    """Reads questions, for instance with a language model. None means that it cannot."""
+    """Reads questions, for instance with a language model.
+
+    None means that it cannot, and so does raising `Unclear`, which also says why.
+    """
 
     def plan(self, question: str) -> Plan | None:
         """The question as a request to the metric layer."""
@@ -41,8 +46,18 @@ class Reading:
     route: str
     notes: Sequence[str]
     plan: ResolvedPlan | None = None
+    statement: str | None = None
     statement_rows: DataFrame | None = None
 
+    @property
+    def read_as(self) -> str | None:
+        """The plan as JSON, or the statement, so that a misreading can be seen."""
+        if self.plan is None:
+            return self.statement
+        parts = asdict(self.plan).items()
+        shown = {name: value for name, value in parts if name not in ("sources", "notes")}
+        return json.dumps(shown, ensure_ascii=False)
+
 
 class Analyst:
     """Answers questions over the book of a metric layer. By default it reads them by keyword."""
@@ -64,8 +79,12 @@ class Analyst:
         If the wording gives no plan that can be answered, one saved with the question is tried.
         """
         interpreter = self._interpreter or KeywordInterpreter.for_questions(self.layer, [question])
-        notes = []
-        for plan in filter(None, (interpreter.plan(question), saved)):
+        notes, worded = [], None
+        try:
+            worded = interpreter.plan(question)
+        except Unclear as cause:
+            notes.append(str(cause))
+        for plan in filter(None, (worded, saved)):
             if plan is saved:
                 notes.append("The wording gives no plan, so the saved one is tried.")
             try:
@@ -73,22 +92,22 @@ class Analyst:
                 return Reading(question, "measures", [*notes, *resolved.notes], plan=resolved)
             except PlanRejected as cause:
                 notes.append(str(cause))
-        statement = interpreter.statement(question)
-        if statement is None:
-            notes.append("The question fits no measure or mart column.")
-            return Reading(question, "declined", notes)
         try:
+            statement = interpreter.statement(question)
+            if statement is None:
+                raise Unclear("The question fits no measure or mart column.")
             statement, rows = self._run_with_one_repair(interpreter, question, statement)
-        except (StatementRefused, AnalysisException) as cause:
-            return Reading(question, "declined", [*notes, str(cause).strip().splitlines()[0]])
-        notes.append(f"Answered by: {statement}")
-        return Reading(question, "statement", notes, statement_rows=rows)
+        except (Unclear, StatementRefused, AnalysisException) as cause:
+            notes.append(str(cause).strip().splitlines()[0])
+            return Reading(question, "declined", list(dict.fromkeys(notes)))
+        return Reading(question, "statement", notes, statement=statement, statement_rows=rows)
 
     def answer_all(self, readings: Mapping[int, Reading]) -> DataFrame:
         """The answers to many questions by id, with the plans sharing their passes over the facts.
 
-        Every question has one row with its `route` and `notes`. A plan adds a row per group and
-        measure, and a statement one per result row; `labels` has the group or the row as JSON.
+        Every question has one row with its `route`, `notes` and what it was `read_as`. A plan adds
+        a row per group and measure, and a statement one per result row; `labels` has the group or
+        the row as JSON.
         """
         plans = {number: reading.plan for number, reading in readings.items() if reading.plan}
         measured = self.layer.answer_all(plans).selectExpr(
@@ -105,18 +124,19 @@ class Analyst:
         ]
         routes = constant_table(
             self.layer.book.spark,
-            [(number, r.question, r.route, " ".join(r.notes)) for number, r in readings.items()],
-            "plan_id bigint, question string, route string, notes string",
+            [(n, r.question, r.route, " ".join(r.notes), r.read_as) for n, r in readings.items()],
+            "plan_id bigint, question string, route string, notes string, read_as string",
         )
-        return stack([routes, stack([measured, *stated]).join(routes.drop("notes"), "plan_id")])
+        answers = stack([measured, *stated]).join(routes.drop("notes", "read_as"), "plan_id")
+        return stack([routes, answers])
 
     def _run_with_one_repair(
         self, interpreter: Interpreter, question: str, statement: str
     ) -> tuple[str, DataFrame]:
         try:
-            return statement, run_statement(self.layer.book, statement)
+            return statement, run_statement(self.layer.book, statement, max_rows=None)
         except AnalysisException as error:
             repaired = interpreter.repair(question, statement, error)
             if repaired is None:
                 raise
-            return repaired, run_statement(self.layer.book, repaired)
+            return repaired, run_statement(self.layer.book, repaired, max_rows=None)

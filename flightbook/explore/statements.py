@@ -8,6 +8,7 @@ mistakes and explains refusals; it does not replace access control on the storag
 import re
 from collections.abc import Collection, Iterator
 from contextlib import ExitStack
+from itertools import pairwise
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -27,8 +28,9 @@ _STRING_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"
 _FLAGS = re.IGNORECASE | re.DOTALL
 _SEMICOLON = re.compile(rf"{_STRING_OR_COMMENT}|`[^`]*`|(;)", _FLAGS)
 _MART_SCHEMA = re.compile(rf"({_STRING_OR_COMMENT})|`?\bmart`?\s*\.\s*(?=`?(?:dim|fct)_)", _FLAGS)
-# Calls into Java, names built at run time, and the substitution of settings into the text.
-_ESCAPES = re.compile(r"(?:reflect|java_method|identifier)(?=`?\s*(?:\(|/\*|--))|\$\{", _FLAGS)
+# Calls into Java, and names built at run time.
+_ESCAPES = re.compile(r"(?:try_)?reflect|java_method|identifier", _FLAGS)
+_LEADING_COMMENTS = re.compile(r"\A(?:\s+|--[^\n]*|/\*(?:(?!/\*).)*?\*/)+", _FLAGS)
 _INSPECTION = re.compile(r"(describe|summarize|explain)\s+(.+)", _FLAGS)
 _TABLE_NAME = re.compile(r"[\w.`]+")
 # Plan leaves that read no stored data.
@@ -50,9 +52,21 @@ def _single_statement(text: str) -> str:
     return statement.strip()
 
 
+def _called_names(spark: SparkSession, text: str) -> list[str]:
+    """What stands before each opening bracket, outside strings and comments, by Spark's lexer."""
+    characters = getattr(spark._jvm, "org.antlr.v4.runtime.CharStreams").fromString(text.upper())
+    lexer = getattr(spark._jvm, "org.apache.spark.sql.catalyst.parser.SqlBaseLexer")(characters)
+    tokens = [token.getText() for token in lexer.getAllTokens() if not token.getChannel()]
+    return [name.strip('`"').lower() for name, following in pairwise(tokens) if following == "("]
+
+
 def _require_query(spark: SparkSession, text: str) -> None:
-    if escape := _ESCAPES.search(text):
-        raise StatementRefused(f"{escape[0]} could reach outside the marts.")
+    # Settings are substituted into the text before it is parsed, inside strings too.
+    if "${" in text:
+        raise StatementRefused("${ could reach outside the marts.")
+    for name in _called_names(spark, text) if _ESCAPES.search(text) else ():
+        if _ESCAPES.fullmatch(name):
+            raise StatementRefused(f"{name} could reach outside the marts.")
     parser = spark._jsparkSession.sessionState().sqlParser()
     try:
         parser.parseQuery(text)
@@ -90,7 +104,7 @@ def _query(book: Book, text: str) -> DataFrame:
     with ExitStack() as scope:
         scope.enter_context(session_setting(spark, "spark.sql.runSQLOnFiles", "false"))
         for mart, view in views.items():
-            book[mart].createTempView(view)
+            book.as_stored()[mart].createTempView(view)
             scope.callback(spark.catalog.dropTempView, view)
         try:
             result = spark.sql(text)
@@ -122,17 +136,18 @@ def _inspect(book: Book, verb: str, target: str) -> DataFrame:
     )
 
 
-def run_statement(book: Book, text: str, max_rows: int = MAX_RESULT_ROWS) -> DataFrame:
+def run_statement(book: Book, text: str, max_rows: int | None = MAX_RESULT_ROWS) -> DataFrame:
     """Run one read statement over the marts, named with or without `mart.`, and cap its result.
 
     Besides queries it takes SHOW TABLES, and DESCRIBE, SUMMARIZE or EXPLAIN of a mart or a query.
     Anything else raises `StatementRefused`. A mistake in an allowed statement raises Spark's own
-    `AnalysisException`.
+    `AnalysisException`. The pacing fact is seen with all its as-of dates.
     """
-    statement = _single_statement(text)
+    statement = _single_statement(_LEADING_COMMENTS.sub("", text))
     if re.fullmatch(r"show\s+tables(\s+(in|from)\s+mart)?", statement, _FLAGS):
         marts = [(mart, descriptions.TABLES[mart]) for mart in MARTS]
         return constant_table(book.spark, marts, "table_name string, description string")
     if inspection := _INSPECTION.fullmatch(statement):
         return _inspect(book, inspection[1].lower(), inspection[2])
-    return _query(book, statement).limit(max_rows)
+    rows = _query(book, statement)
+    return rows if max_rows is None else rows.limit(max_rows)

@@ -56,6 +56,8 @@ class Measure:
         places: Decimal places to round to. Whole numbers leave it unset.
         always_ascending: Whether rankings start at the low end, whatever the request says.
         words: Its other names, for reading questions.
+        inverse_words: Names for a low value of it: the largest credit is the lowest adjustment.
+        worst: Whether a `low` or a `high` value is the bad one.
     """
 
     name: str
@@ -69,6 +71,8 @@ class Measure:
     places: int | None = None
     always_ascending: bool = False
     words: Sequence[str] = ()
+    inverse_words: Sequence[str] = ()
+    worst: str = "low"
 
     @property
     def bases(self) -> list[str]:

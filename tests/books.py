@@ -282,6 +282,7 @@ def awkward(seed=1):
             ),
         ],
         "metric_plans": _saved_plans(pick, generator.sample),
+        "analyst_questions": [(1, None), (2, "Clicks by timezone"), (3, "Clicks outside APAC")],
     }
 
 
