@@ -3,10 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightbook.operators.joins import key_set, summarize
+from flightbook.operators.stacking import stack
+from flightbook.sources.scratch import materialize_measuring
 from flightbook.sources.versioned import VersionedTable
 
 GRACE_HOURS = 24
 
+_WAITED = "unix_micros(mapped_at) - unix_micros(received_at)"
+_IS_OVERDUE = f"mapped_at IS NULL OR {_WAITED} > {GRACE_HOURS * 3600 * 10**6}"
+_TALLY = (
+    "sum(overdue_messages) AS overdue_messages",
+    "min(first_received_at) AS first_received_at",
+    "max(last_received_at) AS last_received_at",
+    "min(mapped_at) AS mapped_at",
+)
+
+
+def _utc_day(moment: str) -> str:
+    return f"string(date_from_unix_date(int(floor(unix_seconds({moment}) / 86400))))"
+
 
 def arrivals(feed: DataFrame, updates: DataFrame) -> DataFrame:
     """The delivery and contract streams as one, in which a contract record has no `message_id`."""
@@ -17,56 +32,66 @@ def arrivals(feed: DataFrame, updates: DataFrame) -> DataFrame:
 class UnmappedAlerts:
     """Keeps one alert per unknown id that delivered more than a day before its contract came.
 
-    Either stream may run behind the other, and a late record can withdraw an alert. So the
-    arrivals of unknown ids are kept, and the ids that a batch mentions are judged again.
+    Either stream may run behind the other, and a late record can withdraw an alert. So the messages
+    of unknown ids are kept by day of receipt, beside a tally per id. A batch adds its new messages
+    to the tallies. It goes back to earlier ones only for an alerted id whose first record it
+    brings.
     """
 
     def __init__(self, spark: SparkSession, path: str, line_items: DataFrame):
         self.path = path
         self.line_items = line_items
-        self.unknown = VersionedTable(spark, f"{path}/arrivals").create_if_missing(
-            "line_item_id string, received_at timestamp, message_id bigint"
+        self.messages = VersionedTable(spark, f"{path}/messages", "day").create_if_missing(
+            "line_item_id string, received_at timestamp, message_id bigint, day string"
         )
-        self.alerts = VersionedTable(spark, f"{path}/alerts").create_if_missing(
+        self.tallies = VersionedTable(spark, f"{path}/tallies").create_if_missing(
             "line_item_id string, overdue_messages bigint, first_received_at timestamp,"
             " last_received_at timestamp, mapped_at timestamp"
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.unknown.has_batch(batch_id):
-            self.unknown.append(batch.join(self.line_items, "line_item_id", "left_anti"), batch_id)
-        if not self.alerts.has_batch(batch_id):
-            mentioned = self.unknown.read_last_write()
-            ids = key_set(mentioned, "line_item_id")
-            others = self.read().join(ids, "line_item_id", "left_anti")
-            judged = _overdue(self.unknown.read(), mentioned)
-            self.alerts.replace(others.unionByName(judged), batch_id)
+        unknown = batch.join(self.line_items, "line_item_id", "left_anti")
+        if not self.messages.has_batch(batch_id):
+            self.messages.append(self._unseen(unknown.where("message_id IS NOT NULL")), batch_id)
+        if not self.tallies.has_batch(batch_id):
+            self.tallies.replace(self._tallied(unknown.where("message_id IS NULL")), batch_id)
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
-
-
-def _overdue(arrived: DataFrame, mentioned: DataFrame) -> DataFrame:
-    """The alerts that all arrivals so far call for, for the ids in `mentioned`."""
-    records = arrived.where("message_id IS NULL").selectExpr(
-        "line_item_id", "received_at", "false AS is_mentioned"
-    )
-    mapped = summarize(
-        records.union(mentioned.selectExpr("line_item_id", "NULL", "true")),
-        ["line_item_id"],
-        "min(received_at) AS mapped_at",
-        "any(is_mentioned) AS is_mentioned",
-    ).where("is_mentioned")
-    waited = "unix_micros(mapped_at) - unix_micros(received_at)"
-    overdue = (
-        arrived.where("message_id IS NOT NULL")
-        .join(mapped, "line_item_id")
-        .where(f"mapped_at IS NULL OR {waited} > {GRACE_HOURS * 3600 * 10**6}")
-    )
-    return summarize(
-        overdue,
-        ["line_item_id", "mapped_at"],
-        "count(DISTINCT message_id) AS overdue_messages",
-        "min(received_at) AS first_received_at",
-        "max(received_at) AS last_received_at",
-    )
+        return self.tallies.read().where("overdue_messages > 0")
+
+    def _unseen(self, messages: DataFrame) -> DataFrame:
+        """A redelivery repeats the whole row, so its first sighting is filed under the same day."""
+        dated = messages.distinct().selectExpr("*", f"{_utc_day('received_at')} AS day")
+        arrived, days = materialize_measuring(dated, "alerts", "collect_set(day)")
+        seen = self.messages.read(list(days))
+        return arrived.join(seen, "message_id", "left_anti").selectExpr(*arrived.columns)
+
+    def _tallied(self, records: DataFrame) -> DataFrame:
+        before = self.tallies.read().selectExpr("*", "mapped_at AS was_mapped_at")
+        mapped = stack([before, records.selectExpr("line_item_id", "received_at AS mapped_at")])
+        is_moved = "sum(overdue_messages) > 0 AND NOT min(mapped_at) <=> min(was_mapped_at)"
+        ids, (first, last) = materialize_measuring(
+            summarize(mapped, ["line_item_id"], *_TALLY, f"({is_moved}) IS TRUE AS is_moved"),
+            "alerts",
+            f"""array(
+                min(IF(is_moved, {_utc_day("first_received_at")}, NULL)),
+                max(IF(is_moved, {_utc_day("least(last_received_at, mapped_at)")}, NULL)))""",
+        )
+        days = [day for day in self.messages.current().partitions if first and first <= day <= last]
+        moved = ids.where("is_moved").select("line_item_id", "mapped_at")
+        overdue = (
+            self.messages.read(days)
+            .join(key_set(moved, "line_item_id"), "line_item_id", "left_semi")
+            .unionByName(self.messages.read_last_write())
+            .distinct()
+            .join(ids.select("line_item_id", "mapped_at"), "line_item_id", "left")
+            .where(_IS_OVERDUE)
+            .selectExpr(
+                "line_item_id",
+                "1 AS overdue_messages",
+                "received_at AS first_received_at",
+                "received_at AS last_received_at",
+            )
+        )
+        parts = [ids.where("NOT is_moved"), moved, overdue]
+        return summarize(stack(parts), ["line_item_id"], *_TALLY)

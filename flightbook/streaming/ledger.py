@@ -7,6 +7,7 @@ from flightbook.incremental.batches import Span
 from flightbook.operators.restatements import report_changes
 from flightbook.sources.schemas import ddl
 from flightbook.sources.versioned import VersionedTable
+from flightbook.streaming.history import History
 
 
 class ReportLedger:
@@ -15,7 +16,7 @@ class ReportLedger:
     `history` is stored delivery that counts until a report replaces it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, history: History | None = None):
         self.history = history
         self.entries = VersionedTable(spark, path, "reporting_month").create_if_missing(
             f"{ddl('delivery_daily')}, received_at timestamp, sign int, reporting_month string"
@@ -27,7 +28,7 @@ class ReportLedger:
             span = Span.of(batch)
             known = self.entries.read(span.months).where("sign = 1")
             if self.history is not None:
-                known = known.unionByName(self.history, allowMissingColumns=True)
+                known = known.unionByName(self.history.read(span), allowMissingColumns=True)
             changes = report_changes(known.where(span.dates), batch)
             self.entries.append(
                 changes.selectExpr("*", f"{REPORTING_MONTH} AS reporting_month"), batch_id

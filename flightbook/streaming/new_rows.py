@@ -8,6 +8,7 @@ from flightbook.incremental.batches import Span
 from flightbook.operators.joins import prefilter
 from flightbook.sources.schemas import DELIVERY_COLUMNS, DELIVERY_DAY, ddl
 from flightbook.sources.versioned import VersionedTable
+from flightbook.streaming.history import History
 
 
 class NewDeliveryRows:
@@ -15,7 +16,7 @@ class NewDeliveryRows:
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame):
         self.path = path
-        self.history = history
+        self.history = History(spark, f"{path}/history", history)
         self.rows = VersionedTable(spark, f"{path}/rows", "reporting_month").create_if_missing(
             f"{ddl('delivery_daily')}, reporting_month string"
         )
@@ -24,8 +25,8 @@ class NewDeliveryRows:
         if self.rows.has_batch(batch_id):
             return
         span = Span.of(batch)
-        known = self.rows.read(span.months).drop("reporting_month").unionByName(self.history)
-        seen = prefilter(known.where(span.dates), batch, *DELIVERY_DAY)
+        streamed = self.rows.read(span.months).where(span.dates).drop("reporting_month")
+        seen = prefilter(streamed.unionByName(self.history.read(span)), batch, *DELIVERY_DAY)
         new = (
             batch.selectExpr(*DELIVERY_COLUMNS, "true AS is_new")
             .union(seen.selectExpr(*DELIVERY_COLUMNS, "false"))

@@ -9,6 +9,7 @@ from flightbook.functions.sql_text import exprs, literal
 from flightbook.operators.delivery import contract_terms
 from flightbook.operators.joins import prefilter
 from flightbook.sources.versioned import VersionedTable
+from flightbook.streaming.history import History
 from flightbook.streaming.ledger import ReportLedger
 
 
@@ -24,11 +25,11 @@ class LivePacing:
         self.path = path
         self.as_of = literal(as_of)
         self.contracts = contract_terms(line_items).where(IS_IMPRESSION_CONTRACT)
-        self.ledger = ReportLedger(spark, f"{path}/ledger", history)
+        due = prefilter(self._up_to_date(history), self.contracts, "line_item_id")
+        self.ledger = ReportLedger(spark, f"{path}/ledger", History(spark, f"{path}/history", due))
         self.pacing = VersionedTable(spark, f"{path}/pacing")
         if not self.pacing.exists():
-            due = prefilter(self._up_to_date(history), self.contracts, "line_item_id")
-            self.pacing.replace(self._paced(due.distinct()))
+            self.pacing.replace(self._paced(self.ledger.history.read()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.pacing.has_batch(batch_id):

@@ -1,22 +1,27 @@
 """Turning stored feeds back into streams, for backfills."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightbook.functions.sql_text import is_in
 from flightbook.incremental.batches import DEFAULT_BATCHES, with_batch_number
+from flightbook.operators.joins import summarize
 from flightbook.sources.csv_files import write_export
-from flightbook.sources.folders import Folder, Journal
+from flightbook.sources.folders import Folder
 from flightbook.sources.scratch import scratch_folder
 from flightbook.streaming.runner import parquet_stream, text_stream
 from flightbook.warehouse.book import Book
 
 
 class Replay:
-    """The tables of an input folder as file streams of about `batches` batches each."""
+    """The tables of an input folder as file streams of about `batches` batches each.
+
+    Every run on an output lands what the runs before it have not, so a table may grow in between.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, output: str | None, batches: int = DEFAULT_BATCHES
@@ -28,27 +33,39 @@ class Replay:
 
     def feed(self, table: str) -> DataFrame:
         """A table with a `received_at` column, as a stream with its declared schema."""
-
-        def write(landing: str) -> None:
-            numbered = with_batch_number(self.book[table], self.batches)
-            numbered.write.partitionBy("batch").parquet(landing)
-
-        landing, files_per_batch = self._land_once(table, write, "*/part-*")
-        return parquet_stream(self.spark, landing, table, files_per_batch)
+        rows, home = self.book[table], f"{self.output}/landing/{table}"
+        if Folder(self.spark, home).count("landed-*"):
+            reader = self.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+            rows = rows.exceptAll(reader.parquet(f"{home}/landed-*"))
+        with self._landing(home) as draft:
+            with_batch_number(rows, self.batches).write.partitionBy("batch").parquet(draft)
+        files_per_batch = self._files_per_batch(home, "landed-*/*/part-*")
+        return parquet_stream(self.spark, f"{home}/landed-*", table, files_per_batch)
 
     def csv_files(self, entity: str) -> DataFrame:
-        """The export's files of one entity, as a stream of lines."""
+        """The export's files of one entity, as a stream of lines. A file may grow at its end."""
         lines = self.book["extract_lines"].where(is_in("entity", [entity]))
-        landed = self._land_once(entity, lambda path: write_export(lines, path), "*/*/*/part-*")
-        return text_stream(self.spark, *landed)
-
-    def _land_once(self, name: str, write: Callable[[str], None], files: str) -> tuple[str, int]:
-        """A landing folder, written unless an earlier run finished it, and its files per batch."""
-        home = f"{self.output}/landing/{name}"
-        finished = Journal(self.spark, home)
-        if not finished:
-            attempt = uuid4().hex
-            write(f"{home}/{attempt}")
-            finished.add(1, {"folder": attempt})
-        landing = f"{home}/{finished.latest()['folder']}"
-        return landing, math.ceil(max(Folder(self.spark, landing).count(files), 1) / self.batches)
+        home = f"{self.output}/landing/{entity}"
+        if Folder(self.spark, home).count("landed-*"):
+            landed = _last_lines(self.spark.read.parquet(f"{home}/landed-*/last_lines"))
+            beside = lines.join(landed.toDF("file_name", "reached"), "file_name", "left")
+            lines = beside.where("reached IS NULL OR line_no > reached")
+        with self._landing(home) as draft:
+            write_export(lines, f"{draft}/files")
+            _last_lines(lines).write.parquet(f"{draft}/last_lines")
+        files_per_batch = self._files_per_batch(home, "landed-*/files/*/*/*/part-*")
+        return text_stream(self.spark, f"{home}/landed-*/files", files_per_batch)
+
+    @contextmanager
+    def _landing(self, home: str) -> Iterator[str]:
+        """A new folder to write to, which streams see only once it is complete."""
+        name = uuid4().hex
+        yield f"{home}/draft-{name}"
+        Folder(self.spark, home).rename(f"draft-{name}", f"landed-{name}")
+
+    def _files_per_batch(self, home: str, files: str) -> int:
+        return math.ceil(max(Folder(self.spark, home).count(files), 1) / self.batches)
+
+
+def _last_lines(lines: DataFrame) -> DataFrame:
+    return summarize(lines, ["file_name"], "max(line_no) AS line_no")
