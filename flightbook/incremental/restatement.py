@@ -1,6 +1,7 @@
 """How late delivery and changed contracts move the revenue of months that were already reported."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flightbook.functions.decimals import exact_total
 from flightbook.functions.periods import month_end
@@ -8,6 +9,7 @@ from flightbook.functions.pricing import REVENUE_COLUMNS
 from flightbook.functions.sql_text import exprs, literal
 from flightbook.incremental.contracts import winning_updates
 from flightbook.operators.delivery import contract_terms
+from flightbook.operators.joins import fits_broadcast, summarize
 from flightbook.operators.restatements import latest_reports
 from flightbook.sources.schemas import DELIVERY_DAY
 from flightbook.warehouse.book import Book
@@ -36,11 +38,11 @@ def _priced_both_ways(book: Book, last_closed_month: str) -> DataFrame:
     terms = old.join(new, "line_item_id", "full").selectExpr(
         "line_item_id", "old", "coalesce(new, old) AS new"
     )
-    replaced = feed.selectExpr(*DELIVERY_DAY, "true AS replaced").distinct()
+    replaced = summarize(feed, DELIVERY_DAY, "count(*) > 0 AS replaced")
     stored = (
         book["int_delivery_daily_deduplicated"]
         .where(closed)
-        .join(book.lookup(replaced, feed), DELIVERY_DAY, "left")
+        .join(F.broadcast(replaced) if fits_broadcast(feed) else replaced, DELIVERY_DAY, "left")
         .selectExpr(*DELIVERY_DAY, "impressions", "true AS counted", "replaced IS NULL AS counts")
     )
     arrived = latest_reports(feed).selectExpr(*DELIVERY_DAY, "impressions", "false", "true")

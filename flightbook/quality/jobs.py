@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightbook.functions.decimals import rounded_total
+from flightbook.functions.sql_text import exprs, literal
 from flightbook.incremental.contracts import updated_line_items
 from flightbook.operators.delivery import count_copies
 from flightbook.operators.restatements import apply_reports
+from flightbook.operators.stacking import stack
 from flightbook.quality import defects, reconciliation, suite
 from flightbook.quality.checks import RESULT_COLUMNS, run_checks
+from flightbook.quality.quarantine import Quarantine
 from flightbook.quality.verdict import verify
+from flightbook.sources.schemas import ENTITIES
 from flightbook.sources.scratch import scratch_folder
+from flightbook.sources.versioned import VersionedTable
 from flightbook.warehouse.book import Book
+from flightbook.warehouse.gated import build_gated
 from flightbook.warehouse.store import Warehouse, open_book, source_paths
 
 
@@ -59,7 +66,7 @@ def dq_intermediate_tests(spark: SparkSession, folder: str) -> DataFrame:
 
     There is one row per test. A failure points to a join that repeats rows or finds no match.
     """
-    book = open_book(spark, folder)
+    book = open_book(spark, folder).deduplicated()
     return run_checks(book, suite.INTERMEDIATE_CHECKS).select(*RESULT_COLUMNS)
 
 
@@ -68,7 +75,8 @@ def dq_mart_tests(spark: SparkSession, folder: str) -> DataFrame:
 
     There is one row per test. These are what analysts rely on when they join and filter.
     """
-    return run_checks(open_book(spark, folder), suite.MART_CHECKS).select(*RESULT_COLUMNS)
+    book = open_book(spark, folder).deduplicated()
+    return run_checks(book, suite.MART_CHECKS).select(*RESULT_COLUMNS)
 
 
 def dq_relationships(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +85,7 @@ def dq_relationships(spark: SparkSession, folder: str) -> DataFrame:
     Keys are matched to their owners by column name, so a new one is audited without being declared.
     There is one row per key, with the rows that an inner join would lose.
     """
-    return run_checks(open_book(spark, folder), suite.RELATIONSHIP_CHECKS).select(
+    return run_checks(open_book(spark, folder).deduplicated(), suite.RELATIONSHIP_CHECKS).select(
         "model", "column_name", "target", "checked_rows", "failures", "missing_keys", "status"
     )
 
@@ -107,7 +115,8 @@ def dq_contract_match(spark: SparkSession, folder: str) -> DataFrame:
     """
     book = Book.from_folder(spark, folder)
     updated = updated_line_items(book["line_items"], book["line_item_updates"])
-    return reconciliation.contract_mismatches(book.with_tables(dim_line_items=updated))
+    stale = reconciliation.contract_mismatches(book.with_tables(dim_line_items=updated))
+    return stale.drop("pacing_as_of_date")
 
 
 def dq_pacing_reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +126,8 @@ def dq_pacing_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """
     book = Book.from_folder(spark, folder)
     merged = apply_reports(book["int_delivery_daily_deduplicated"], book["delivery_feed"])
-    return reconciliation.pacing_mismatches(book.with_tables(fct_delivery_daily=merged))
+    stale = reconciliation.pacing_mismatches(book.with_tables(fct_delivery_daily=merged))
+    return stale.drop("pacing_as_of_date")
 
 
 def warehouse_test(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -131,3 +141,27 @@ def warehouse_test(spark: SparkSession, folder: str, output: str | None = None)
         return verify(warehouse.open()).table(spark)
     warehouse = Warehouse(spark, output or scratch_folder(spark, "warehouse"))
     return verify(warehouse.build(source_paths(folder))).table(spark)
+
+
+def source_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Set aside the source rows that fail the data tests, and build a warehouse from the others.
+
+    There is one row per table and outcome, with its rows and their cost or amount. At `output`,
+    `sources` has the kept and the other rows, and `gate` the status of each model of the build.
+    """
+    output = output or scratch_folder(spark, "warehouse")
+    quarantine = Quarantine(spark, f"{output}/sources")
+    quarantine.split(Book.from_folder(spark, folder))
+    build = build_gated(Warehouse(spark, output), source_paths(quarantine.folder("kept")))
+    VersionedTable(spark, f"{output}/gate").replace(build.statuses(spark).coalesce(1))
+
+    amounts = {"delivery_daily": "media_cost_usd", "billing_adjustments": "adjustment_usd"}
+    judged = stack(
+        quarantine.read(table).selectExpr(
+            f"{literal(table)} AS table_name", "outcome", f"{amounts.get(table, 'NULL')} AS amount"
+        )
+        for table in ENTITIES
+    )
+    return judged.groupBy("table_name", "outcome").agg(
+        *exprs("count(*) AS row_count", f"{rounded_total('amount')} AS amount_usd")
+    )

@@ -4,6 +4,7 @@ This module deliberately uses no model and none of the shared pricing and pacing
 layout of the finished reports is common, so a mistake in a rule shows up in the tie-out.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from flightbook.functions.sql_text import array_of, exprs, is_in, literal
 from flightbook.operators.joins import prefilter
 from flightbook.reports.revenue import quarter_statement
 from flightbook.reports.risk import risk_ranking
+from flightbook.sources.scratch import materialize
 from flightbook.warehouse.book import Book
 
 _DISCOUNT = """CAST(CASE
@@ -23,14 +25,25 @@ _DISCOUNT = """CAST(CASE
 END AS DECIMAL(14,6))"""
 
 
+def with_distinct_delivery(book: Book) -> Book:
+    """The book for running both reports, with the repeats in its delivery removed just once."""
+    distinct = materialize(book["delivery_daily"].distinct(), "delivery")
+    return book.with_tables(distinct_rows=distinct)
+
+
+def _distinct_delivery(book: Book, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    if book.columns("distinct_rows"):
+        return narrow(book["distinct_rows"])
+    return narrow(book["delivery_daily"]).distinct()
+
+
 def _monthly_gross(book: Book, quarter: Quarter) -> DataFrame:
     """Per line item and month: its `campaign_id`, `discount` rate and `gross` revenue."""
     terms = book["line_items"].selectExpr("*", f"{_DISCOUNT} AS discount")
     first, last = month_start(quarter.months[0]), month_end(quarter.months[-1])
+    in_quarter = f"event_date_local BETWEEN {literal(first)} AND {literal(last)}"
     by_volume = (
-        book["delivery_daily"]
-        .where(f"event_date_local BETWEEN {literal(first)} AND {literal(last)}")
-        .distinct()
+        _distinct_delivery(book, lambda rows: rows.where(in_quarter))
         .join(book.lookup(terms.where("pricing_model = 'CPM'")), "line_item_id")
         .selectExpr("*", f"{month_of('event_date_local')} AS reporting_month")
         .groupBy("line_item_id", "campaign_id", "discount", "reporting_month")
@@ -83,9 +96,8 @@ def _contracts_with_delivery(book: Book, as_of: date) -> DataFrame:
         "pricing_model = 'CPM' AND contracted_impressions IS NOT NULL"
     )
     served = (
-        prefilter(book["delivery_daily"], contracts, "line_item_id")
+        _distinct_delivery(book, lambda rows: prefilter(rows, contracts, "line_item_id"))
         .where(f"event_date_local <= {literal(as_of)}")
-        .distinct()
         .groupBy("line_item_id")
         .agg(*exprs("sum(impressions) AS served"))
     )

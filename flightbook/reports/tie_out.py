@@ -1,11 +1,14 @@
 """Comparing each report from the marts with its counterpart from the sources."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from flightbook.functions.decimals import cents, exact_total
 from flightbook.functions.periods import Quarter
 from flightbook.functions.sql_text import exprs, literal
 from flightbook.reports import from_sources, revenue, risk
+from flightbook.session import run_together
 from flightbook.warehouse.book import Book
 
 
@@ -30,19 +33,23 @@ def compare(report: str, mart: DataFrame, raw: DataFrame, amount: str) -> DataFr
 def tie_out(book: Book, quarter: Quarter) -> DataFrame:
     """Tie out the revenue and the risk report.
 
-    Risk must tie. Revenue may not: the marts recognise a flat fee only on days with delivery,
-    round discounts daily, and name a brand only one level up.
+    Risk must tie. Revenue may not: the marts recognise a flat fee only on days with delivery, round
+    discounts daily, and name a brand only one level up. Each side deduplicates delivery once, and
+    by itself.
     """
+    marts, sources = run_together(
+        book.spark, [book.deduplicated, partial(from_sources.with_distinct_delivery, book)]
+    )
     revenue_gap = compare(
         "revenue",
-        revenue.revenue_by_brand(book, quarter),
-        from_sources.revenue_by_brand(book, quarter),
+        revenue.revenue_by_brand(marts, quarter),
+        from_sources.revenue_by_brand(sources, quarter),
         "IF(total_level = 2, billed_revenue_usd, NULL)",
     )
     risk_gap = compare(
         "risk",
-        risk.delivery_risk(book),
-        from_sources.delivery_risk(book, book.as_of),
+        risk.delivery_risk(marts),
+        from_sources.delivery_risk(sources, book.as_of),
         "revenue_at_risk_usd",
     )
     return revenue_gap.union(risk_gap)
