@@ -13,7 +13,9 @@ WITH running AS (
 SELECT line_item_id, days_left, impressions_owed,
        ceil(impressions_owed / days_left)::BIGINT AS needed_per_day,
        floor(greatest(recent, 0) / (DATE '2026-07-01' - recent_start))::BIGINT AS recent_per_day,
-       greatest(impressions_owed - recent_per_day * days_left, 0) AS projected_shortfall,
+       greatest(impressions_owed
+           - greatest(recent, 0) * days_left // (DATE '2026-07-01' - recent_start), 0)::BIGINT
+           AS projected_shortfall,
        round(projected_shortfall * 0.001 * rate * (1 - coalesce(discount_rate, 0)), 2)
            AS projected_loss_usd
 FROM running

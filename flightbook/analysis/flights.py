@@ -193,6 +193,7 @@ def catch_up_rates(book: Book, recent_days: int = 7) -> DataFrame:
         f"{IS_IMPRESSION_CONTRACT} AND flight_start <= {today} AND flight_end > {today}"
     )
     first_recent_day = f"greatest({today} - {recent_days - 1}, flight_start)"
+    days_seen = f"(datediff({today}, {first_recent_day}) + 1)"
     recent = f"IF(event_date_local >= {first_recent_day}, impressions, 0)"
     served = (
         prefilter(book["delivery_daily"], running, "line_item_id")
@@ -209,9 +210,9 @@ def catch_up_rates(book: Book, recent_days: int = 7) -> DataFrame:
             f"bigint(datediff(flight_end, {today})) AS days_left",
             "contracted_impressions - coalesce(served, 0) AS impressions_owed",
             "(impressions_owed + days_left - 1) div days_left AS needed_per_day",
-            f"greatest(recent, 0) div least(datediff({today}, flight_start) + 1, {recent_days})"
-            " AS recent_per_day",
-            "greatest(impressions_owed - recent_per_day * days_left, 0) AS projected_shortfall",
+            f"greatest(recent, 0) div {days_seen} AS recent_per_day",
+            f"greatest(impressions_owed - greatest(recent, 0) * days_left div {days_seen}, 0)"
+            " AS projected_shortfall",
             f"{cents(net_value('projected_shortfall'))} AS projected_loss_usd",
         )
         .where("impressions_owed > 0")

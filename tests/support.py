@@ -1,7 +1,10 @@
 """Comparing Spark results with DuckDB."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from flightbook.crosscheck import crosscheck_sql
 from flightbook.functions.periods import DEFAULT_AS_OF
@@ -9,6 +12,10 @@ from flightbook.sources.schemas import SCHEMAS
 from flightbook.warehouse.book import Book
 from tests import books
 
+# The columns and types that readers of each job's result rely on.
+_DECLARED = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+RESULT_COLUMNS = dict(line.split(": ") for line in _DECLARED)
+
 
 def book_of(spark, as_of=DEFAULT_AS_OF, **tables):
     """A book of in-memory rows. Tables that are not given are empty."""
@@ -32,7 +39,9 @@ def _sorted_rows(table):
 
 
 def assert_matches_sql(result, name, folder):
-    """A result, as an Arrow table, has exactly the columns and rows of a cross-check file."""
+    """A result, as an Arrow table, has its declared types and the rows of a cross-check file."""
+    typed = (f"{c.name} {c.dataType.simpleString()}" for c in from_arrow_schema(result.schema))
+    assert ", ".join(typed) == RESULT_COLUMNS[name]
     expected = duck(folder).sql(crosscheck_sql(name)).to_arrow_table()
     assert result.column_names == expected.column_names
     assert _sorted_rows(result) == [
