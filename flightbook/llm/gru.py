@@ -149,7 +149,8 @@ class Network:
     ) -> tuple[np.ndarray, int]:
         """The weights after an Adam step for each window of some streams, and the symbols read.
 
-        A stream is folded into lanes, and its last lane filled up from its start. The lanes grow in number with what has been read, as early steps gain little from being large.
+        A stream is folded into lanes, and its last lane filled up from its start. The lanes grow in
+        number with what has been read, as early steps gain little from being large.
         """
         weights, symbols, steps = weights.copy(), 0, 0
         gradient, mean, square = np.zeros((3, len(weights)), weights.dtype)
