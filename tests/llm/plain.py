@@ -82,7 +82,8 @@ def fingerprint(text):
     found = words(lower(text))
     shingles = [found[at : at + 3] for at in range(max(len(found) - 2, bool(found)))]
     hashes = [xxhash.xxh64(" ".join(s).encode(), seed=42).intdigest() for s in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    bits = "".join(f"{value:064b}" for value in hashes)
+    return sum(1 << 63 - bit for bit in range(64) if 2 * bits[bit::64].count("1") > len(hashes))
 
 
 def groups(nodes, linked):
@@ -104,7 +105,8 @@ def overlap(text, items, window=13):
         item = re.findall(word, lower(item_text))
         size = min(window, len(item))
         windows = {tuple(item[at : at + size]) for at in range(len(item) - size + 1) if size}
-        for at in range(len(found)):
+        openers = {phrase[0] for phrase in windows}
+        for at in (at for at, first in enumerate(found) if first in openers):
             if tuple(found[at : at + size]) in windows:
                 hit.update(range(at, at + size))
                 ids.add(item_id)
