@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from flightbook.functions.pacing import IS_IMPRESSION_CONTRACT, pacing_columns
 from flightbook.functions.sql_text import exprs, literal
 from flightbook.operators.delivery import contract_terms
-from flightbook.operators.joins import prefilter
+from flightbook.operators.joins import prefilter, summarize
 from flightbook.sources.versioned import VersionedTable
 from flightbook.streaming.history import History
 from flightbook.streaming.ledger import ReportLedger
 
+_ENDING_MONTH = "coalesce(date_format(flight_end, 'yyyy-MM'), 'open') AS ending_month"
+
 
 class LivePacing:
     """Keeps every impression contract's pacing at a date current, from history plus the feed.
 
     History is summed once. After that a batch only adds the difference that its reports make.
+    Contracts are stored by the month in which their flight ends, and a batch rewrites only the
+    months in which it moves a total, so the finished contracts of earlier years stay as they lie.
     """
 
     def __init__(
@@ -24,34 +28,45 @@ class LivePacing:
     ):
         self.path = path
         self.as_of = literal(as_of)
-        self.contracts = contract_terms(line_items).where(IS_IMPRESSION_CONTRACT)
+        terms = contract_terms(line_items).where(IS_IMPRESSION_CONTRACT)
+        self.contracts = terms.selectExpr("*", _ENDING_MONTH)
         due = prefilter(self._up_to_date(history), self.contracts, "line_item_id")
         self.ledger = ReportLedger(spark, f"{path}/ledger", History(spark, f"{path}/history", due))
-        self.pacing = VersionedTable(spark, f"{path}/pacing")
+        self.pacing = VersionedTable(spark, f"{path}/pacing", "ending_month")
         if not self.pacing.exists():
-            self.pacing.replace(self._paced(self.ledger.history.read()))
+            self.pacing.replace(self._paced(self.contracts, self.ledger.history.read()))
+        elif self.pacing.current().partition_by != self.pacing.partition_by:
+            self.pacing.replace(self._paced(self.contracts, self._stored_totals()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.pacing.has_batch(batch_id):
             return
         changes = self.ledger.post(self._up_to_date(batch), batch_id)
-        served = changes.selectExpr("line_item_id", "sign * impressions AS impressions").union(
-            self.pacing.read().select("line_item_id", "delivered_impressions_to_date")
-        )
-        self.pacing.replace(self._paced(served), batch_id)
+        net = summarize(changes, ["line_item_id"], "sum(sign * impressions) AS impressions")
+        moves = net.where("impressions <> 0")
+        moved = self.contracts.join(moves, "line_item_id", "left_semi")
+        months = [row.ending_month for row in moved.select("ending_month").distinct().collect()]
+        ending = self.contracts.where(self.contracts.ending_month.isin(months))
+        paced = self._paced(ending, moves.union(self._stored_totals(months)))
+        self.pacing.replace_partitions(paced, months, batch_id)
 
     def read(self) -> DataFrame:
-        return self.pacing.read()
+        return self.pacing.read().drop("ending_month")
+
+    def _stored_totals(self, months: list[str] | None = None) -> DataFrame:
+        stored = self.pacing.read(months)
+        return stored.selectExpr("line_item_id", "delivered_impressions_to_date AS impressions")
 
     def _up_to_date(self, delivery: DataFrame) -> DataFrame:
         return delivery.where(f"event_date_local <= {self.as_of}")
 
-    def _paced(self, served: DataFrame) -> DataFrame:
+    def _paced(self, contracts: DataFrame, served: DataFrame) -> DataFrame:
         totals = served.groupBy("line_item_id").agg(*exprs("sum(impressions) AS served"))
         return (
-            self.contracts.join(totals, "line_item_id", "left")
+            contracts.join(totals, "line_item_id", "left")
             .selectExpr(
                 "line_item_id",
+                "ending_month",
                 "coalesce(served, 0) AS delivered_impressions_to_date",
                 *pacing_columns(self.as_of),
             )
@@ -62,5 +77,7 @@ class LivePacing:
                 "pacing_ratio",
                 "shortfall_to_date_impressions",
                 "revenue_at_risk_usd",
+                "ending_month",
             )
+            .hint("rebalance", "ending_month")
         )
