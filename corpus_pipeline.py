@@ -2,12 +2,14 @@
 
 A stage takes the session, the documents that the stage before it kept, and the input folder. All
 but the last return documents again. Each result is written to the shared folder and read back, so a
-lost executor costs part of one stage and never an earlier one.
+lost executor costs part of one stage and never an earlier one. A stage may be run by itself, so each
+one that uses Python workers keeps their batches small.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightbook.llm.batches import size_batches
 from flightbook.llm.decontamination import find_contamination
 from flightbook.llm.jobs import corpus_languages, read_corpus, token_report
 from flightbook.llm.language import identify_languages
@@ -25,6 +27,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     The languages are learned from these documents' own labels; without any, nothing is kept. A
     label stays as it is, null included. Repeated rows share one fate, and extra columns go.
     """
+    size_batches(spark)
     return identify_languages(docs, corpus_languages(docs)).where("NOT rejected").select(*COLUMNS)
 
 
@@ -34,6 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null and empty texts form one group. Null ids come last, a repeated row stays once, and extra
     columns go.
     """
+    size_batches(spark)
     return drop_near_copies(docs.select(*COLUMNS), shingle_words=3, distance=3)
 
 
@@ -42,6 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     All others stay unchanged, null and empty texts and repeated rows included. Extra columns go.
     """
+    size_batches(spark)
     found = find_contamination(docs, read_corpus(spark, sf_dir, "benchmark"))
     return found.where("NOT contaminated").select(*COLUMNS)
 
@@ -61,6 +66,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no tokens, and repeated rows stay repeated.
     """
+    size_batches(spark)
     return token_report(encode_texts(docs, load_model(), round_trip=True), "ids")
 
 

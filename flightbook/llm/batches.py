@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -36,6 +36,17 @@ def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         yield values[first:end]
 
 
+def size_batches(spark: SparkSession) -> None:
+    """Have Spark send Python two chunks' worth of rows at a time, unless a size has been set.
+
+    A batch is held several times over, in buffers outside the JVM's heap and again in the worker.
+    At Spark's own size that is a task's whole input.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 2 * CHUNK_BYTES)
+
+
 def chunked_udf(
     function: Callable[[pa.Array], Sequence], fields: str, limit: int = CHUNK_BYTES
 ) -> Callable[[Column], Column]:
