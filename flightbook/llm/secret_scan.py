@@ -11,9 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightbook.llm.columns import add_fields, let, record, whole_text
+from flightbook.llm.columns import add_fields, let, named, record, whole_text
 from flightbook.llm.randomness import infer_encoding, randomness
-from flightbook.llm.spans import Detector, add_inferred, detect, matches, span
+from flightbook.llm.spans import Detector, add_inferred, detect, mask, matches, span
 
 # The known forms: a value assigned to a telling name, an access key id, and a long hex string.
 _ASSIGNMENT = (
@@ -82,6 +82,16 @@ def _random_spans(text: Column, bars: Mapping[int, float], min_length: int) -> C
     return F.transform(passed, lambda token: span("random", token, token.encoding))
 
 
+def _spans(docs: DataFrame, text: str, false_discovery_rate: float, min_length: int) -> Column:
+    if min_length < 2:
+        raise ValueError("a token needs two symbols or more to be tested")
+    bars = calibrate(docs, text, false_discovery_rate, min_length)
+    return let(
+        whole_text(text),
+        lambda body: add_inferred(detect(body, KNOWN_FORMS), _random_spans(body, bars, min_length)),
+    )
+
+
 def find_secrets(
     docs: DataFrame, text: str = "text", false_discovery_rate: float = 0.05, min_length: int = 20
 ) -> DataFrame:
@@ -91,11 +101,20 @@ def find_secrets(
     the order of `KNOWN_FORMS`. Null and empty texts have none, long texts are scanned whole, and
     repeated rows get the same spans. A column named `spans` is replaced, and no rows give no rows.
     """
-    if min_length < 2:
-        raise ValueError("a token needs two symbols or more to be tested")
-    bars = calibrate(docs, text, false_discovery_rate, min_length)
-    spans = let(
-        whole_text(text),
-        lambda body: add_inferred(detect(body, KNOWN_FORMS), _random_spans(body, bars, min_length)),
-    )
-    return add_fields(docs, record(spans=spans))
+    return add_fields(docs, record(spans=_spans(docs, text, false_discovery_rate, min_length)))
+
+
+def mask_secrets(
+    docs: DataFrame, text: str = "text", false_discovery_rate: float = 0.05, min_length: int = 20
+) -> DataFrame:
+    """The same rows and columns, with `[SECRET]` in place of what `find_secrets` finds.
+
+    Spans that overlap share one placeholder. Texts without spans stay as they are, null included.
+    """
+    spans = _spans(docs, text, false_discovery_rate, min_length)
+
+    def hide(found: Column) -> Column:
+        masked = mask(whole_text(text), found, lambda _: F.lit("[SECRET]"))
+        return F.when(F.size(found) > 0, masked).otherwise(named(text))
+
+    return docs.withColumn(text, let(spans, hide))
