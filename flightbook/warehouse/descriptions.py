@@ -20,6 +20,8 @@ TABLES = {
     "fct_delivery_daily": "One row per distinct delivery row, with the revenue that it earned.",
     "fct_line_items": "One row per line item: its pacing and revenue at risk at the as-of date.",
     "fct_billing_adjustments": "One row per credit or charge, at campaign and month.",
+    "applied_reports": "The latest delivery report of each line item and day since the last build.",
+    "applied_updates": "The latest contract record of each line item since the last build.",
 }
 
 # A column name means the same in every mart that has it.

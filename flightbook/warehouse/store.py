@@ -15,7 +15,7 @@ from flightbook.operators.restatements import apply_reports
 from flightbook.session import run_together
 from flightbook.sources.catalog import Layer
 from flightbook.sources.folders import Folder, Journal
-from flightbook.sources.schemas import DELIVERY_COLUMNS, ENTITIES, ddl
+from flightbook.sources.schemas import DELIVERY_COLUMNS, DELIVERY_DAY, ENTITIES, SCHEMAS, ddl
 from flightbook.sources.tables import table_path
 from flightbook.sources.versioned import Version, VersionedTable
 from flightbook.warehouse import descriptions
@@ -30,6 +30,11 @@ PACING_FACT = "fct_line_items"
 APPLIED_REPORTS = "applied_reports"
 APPLIED_UPDATES = "applied_updates"
 
+# The source whose rows each feed replaces, and the key by which it does.
+_REPLACED_BY_FEED = {
+    APPLIED_REPORTS: ("delivery_daily", DELIVERY_DAY),
+    APPLIED_UPDATES: ("line_items", ["line_item_id"]),
+}
 _ALSO_READ_DELIVERY = ("dim_line_items", PACING_FACT)
 _PARTITIONS = {
     DELIVERY_FACT: "reporting_month",
@@ -51,6 +56,10 @@ def source_book(
     return Book(spark, tables, as_of, known_hot)
 
 
+def _layer_of(table: str) -> str:
+    return "mart" if table in MARTS else "feeds"
+
+
 def _stamped_and_described(rows: DataFrame) -> DataFrame:
     stamped = rows.selectExpr("*", f"current_timestamp() AS {REFRESH_STAMP}")
     fields = [
@@ -77,8 +86,8 @@ class Warehouse:
     """The published warehouse at one location.
 
     Marts are tables in the schema `mart`; sources and intermediate models are views in `staging`
-    and `intermediate`. The files are the record, so a session without a lasting metastore can
-    `open` the warehouse as well.
+    and `intermediate`, which also show the records in force in `feeds`. The files are the record,
+    so a session without a lasting metastore can `open` the warehouse as well.
 
     One build record names the version of every table, and readers start from it. However a change
     is stopped, they see all tables from before it or all from after it.
@@ -90,8 +99,8 @@ class Warehouse:
         self._builds = Journal(spark, f"{path}/_builds")
 
     def table(self, name: str) -> VersionedTable:
-        layer = "mart" if name in MARTS else "feeds"
-        return VersionedTable(self.spark, f"{self.path}/{layer}/{name}", _PARTITIONS.get(name))
+        path = f"{self.path}/{_layer_of(name)}/{name}"
+        return VersionedTable(self.spark, path, _PARTITIONS.get(name))
 
     def build(self, sources: Mapping[str, str], as_of: date = DEFAULT_AS_OF) -> Book:
         """Rebuild everything from the source tables at the given paths; return it as written."""
@@ -135,7 +144,7 @@ class Warehouse:
         """Name the latest build in this session's catalog, without rebuilding anything."""
         build = self._latest_build()
         self.publish_views(build["sources"], date.fromisoformat(build["as_of"]))
-        self._register_marts(self.versions())
+        self._register_tables(self.versions())
 
     def stage(self, name: str, rows: DataFrame, partitions: Collection[str] = ()) -> Version:
         """Write a table, or only some partitions of a built one, unseen until it is committed."""
@@ -163,7 +172,7 @@ class Warehouse:
             current = table.current()
             if not current or current.write != version.write:
                 table.commit(replace(version, number=current.number + 1 if current else 1))
-        self._register_marts(versions)
+        self._register_tables(versions)
 
     def publish_marts(
         self, book: Book, marts: Sequence[str] = MARTS, sources: Mapping[str, str] | None = None
@@ -196,12 +205,8 @@ class Warehouse:
         self, sources: Mapping[str, str], as_of: date, models: Collection[str] = INTERMEDIATES
     ) -> None:
         """Replace the staging views and the views of the given intermediate models."""
-        files = Layer(self.spark, "source", self.path)
-        staging = Layer(self.spark, "staging", self.path)
         for name, path in sources.items():
-            description = descriptions.TABLES[name]
-            files.put_table(name, ddl(name), path, description)
-            staging.put_view(f"stg_{name}", f"SELECT * FROM source.{name}", description)
+            self._put_source(name, path, f"SELECT * FROM source.{name}")
 
         intermediate = Layer(self.spark, "intermediate", self.path)
         views = {name: f"staging.stg_{name}" for name in ENTITIES}
@@ -217,19 +222,36 @@ class Warehouse:
             raise FileNotFoundError(f"no warehouse has been built at {self.path}")
         return build
 
-    def _register_marts(self, versions: Mapping[str, Version]) -> None:
-        layer = Layer(self.spark, "mart", self.path)
-        for mart in (name for name in MARTS if name in versions):
-            table, version = self.table(mart), versions[mart]
+    def _put_source(self, name: str, path: str, staged_as: str) -> None:
+        description = descriptions.TABLES[name]
+        Layer(self.spark, "source", self.path).put_table(name, ddl(name), path, description)
+        Layer(self.spark, "staging", self.path).put_view(f"stg_{name}", staged_as, description)
+
+    def _show_in_staging(self, feed: str) -> None:
+        """Put a feed's records in place of the source rows that they replace, as in the marts."""
+        source, key = _REPLACED_BY_FEED[feed]
+        columns = ", ".join(SCHEMAS[source])
+        merged = f"""
+            SELECT {columns} FROM source.{source} ANTI JOIN feeds.{feed} USING ({", ".join(key)})
+            UNION ALL
+            SELECT {columns} FROM feeds.{feed}"""
+        self._put_source(source, self._latest_build()["sources"][source], merged)
+
+    def _register_tables(self, versions: Mapping[str, Version]) -> None:
+        layers = {name: Layer(self.spark, name, self.path) for name in {*map(_layer_of, versions)}}
+        for name, version in versions.items():
+            table = self.table(name)
             root = Folder(self.spark, table.path).path
-            layer.put_table(
-                mart,
+            layers[_layer_of(name)].put_table(
+                name,
                 StructType.fromJson(version.schema).toNullable().toDDL(),
                 f"{root}/{version.write}",
-                descriptions.TABLES[mart],
+                descriptions.TABLES[name],
                 table.partition_by,
                 {folder.rpartition("=")[2]: f"{root}/{folder}" for folder in version.folders},
             )
+            if name in _REPLACED_BY_FEED:
+                self._show_in_staging(name)
 
 
 def open_book(spark: SparkSession, folder: str) -> Book:
