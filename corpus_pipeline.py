@@ -6,6 +6,8 @@ lost executor costs part of one stage and never an earlier one. A stage may be r
 one that uses Python workers keeps their batches small.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from flightbook.llm.language import identify_languages
 from flightbook.llm.personal_data import mask_personal_data
 from flightbook.llm.sentence_pieces import encode_texts, load_model
 from flightbook.llm.simhash import drop_near_copies
+from flightbook.session import start_session
 from flightbook.sources.scratch import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -85,3 +88,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its result. An output that already exists is an error."""
+    parser = argparse.ArgumentParser(description="From raw documents to token ids for training.")
+    parser.add_argument("input", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a Parquet table that does not exist yet")
+    options = parser.parse_args()
+    run(start_session(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
