@@ -2,10 +2,12 @@
 
 Each task cuts its documents into shards of a few megabytes and builds an FM-index of each shard's
 words. Every window of the benchmark is searched backwards in it, its occurrences are located, and
-those that overlap or touch merge into spans to remove. No document is shuffled.
+those that overlap or touch merge into spans to remove. While the benchmark fits one block, no
+document is shuffled. Further blocks store only their hits, which join the documents in one step.
 """
 
 import math
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -15,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightbook.llm.batches import Words, chunked_udf, grouped, offsets_of, split_words
-from flightbook.llm.columns import add_fields, let, named, record, running, whole_text
+from flightbook.llm.columns import add_fields, let, named, record, running, unused_name, whole_text
 from flightbook.llm.fm_index import FmIndex
 from flightbook.llm.spans import by_start, mask
+from flightbook.operators.joins import summarize
+from flightbook.operators.stacking import stack
 from flightbook.sources.scratch import materialize
 
 # A document is contaminated if at least one word in this many is hit.
@@ -126,6 +130,31 @@ def _merge(spans: Column) -> Column:
     return let(running(ends, F.greatest), close)
 
 
+def _text_key(text: str) -> Column:
+    return F.unhex(F.sha2(whole_text(text), 256))
+
+
+def _stored_hits(docs: DataFrame, text: str, search: Callable[[Column], Column]) -> DataFrame:
+    """What one block finds: a row for each distinct text that it hits, without the text."""
+    found = add_fields(docs.select(whole_text(text).alias("text")), search(F.col("text")))
+    hits = found.where(F.size("spans") > 0).withColumn("key", _text_key("text"))
+    return materialize(hits.select("key", "item_ids", "spans").distinct(), "benchmark-hits")
+
+
+def _add_hits(found: DataFrame, text: str, hits: DataFrame) -> DataFrame:
+    """Merge the stored hits of further blocks, at most one per text and block, into the first's."""
+    key, more = unused_name(found, "key"), unused_name(found, "more")
+    lists = (f"flatten(collect_list({name})) AS {name}" for name in ("item_ids", "spans"))
+    by_text = summarize(hits, ["key"], f"struct({', '.join(lists)}) AS more").toDF(key, more)
+    joined = found.withColumn(key, _text_key(text)).join(by_text, key, "left")
+
+    def both(name: str) -> Column:
+        return F.concat(name, F.coalesce(F.col(more)[name], F.array()))
+
+    merged = record(item_ids=both("item_ids"), spans=let(by_start(both("spans")), _merge))
+    return add_fields(joined, merged).drop(key, more)
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -156,18 +185,15 @@ def find_contamination(
     items = items.toDF("id", "text").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "id", "text")))).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
-    for number in range(blocks):
+
+    def search(number: int) -> Callable[[Column], Column]:
         chosen = items.where(F.pmod(F.xxhash64("id", "text"), blocks) == number).toArrow()
-        search = chunked_udf(_BenchmarkBlock(chosen, window).find_in, _FIELDS, shard_bytes)
-        found = search(whole_text(text))
-        if number:
-            docs = materialize(docs, "contamination")
-            found = record(
-                n_words=found.n_words,
-                item_ids=F.concat("item_ids", found.item_ids),
-                spans=let(by_start(F.concat("spans", found.spans)), _merge),
-            )
-        docs = add_fields(docs, found)
+        return chunked_udf(_BenchmarkBlock(chosen, window).find_in, _FIELDS, shard_bytes)
+
+    found = add_fields(docs, search(0)(whole_text(text)))
+    if blocks > 1:
+        hits = stack(_stored_hits(docs, text, search(number)) for number in range(1, blocks))
+        found = _add_hits(found, text, hits)
 
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end_word - s.first_word)
     verdict = record(
@@ -175,7 +201,7 @@ def find_contamination(
         item_ids=F.array_sort(F.array_distinct(F.array_compact("item_ids"))),
         contaminated=(hit > 0) & (WORDS_PER_HIT * hit >= F.col("n_words")),
     )
-    return add_fields(docs, verdict)
+    return add_fields(found, verdict)
 
 
 def remove_overlap(found: DataFrame, text: str = "text") -> DataFrame:

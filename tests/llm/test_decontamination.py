@@ -67,6 +67,19 @@ def test_hits_match_a_plain_search_whatever_the_shards_and_blocks(spark, sizes):
         assert [[s[edge] for s in row["spans"]] for edge in ("start", "end")] == [starts, ends]
 
 
+def test_further_blocks_store_one_hit_for_all_copies_and_no_text(spark):
+    items = [(n, prose(n, 20, "south")) for n in range(8)]
+    leak = " ".join(text for _, text in items)
+    rows = [*((n, leak) for n in range(30)), *((n, prose(n, 50)) for n in range(30, 60))]
+    two_blocks = {"block_bytes": len(leak) * 3 // 4}
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), **two_blocks)
+    stored = spark.read.parquet(*found.inputFiles())
+    assert (stored.columns, stored.count()) == (["key", "item_ids", "spans"], 1)
+    for row in results(found, rows, *ADDED):
+        expected = (160, 8, 1) if row["text"] == leak else (0, 0, 0)
+        assert (row["n_hit"], len(row["item_ids"]), len(row["spans"])) == expected
+
+
 def test_removal_cuts_the_hit_words_and_nothing_else(spark):
     docs = documents(spark, [(1, "Él dijo: ¡hola! Qué pasa, solo... fin"), (2, None)])
     cleaned = remove_overlap(find_contamination(docs, benchmark(spark, ITEMS)))
