@@ -7,6 +7,9 @@ one that uses Python workers keeps their batches small.
 """
 
 import argparse
+import json
+from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +22,14 @@ from flightbook.llm.personal_data import mask_personal_data
 from flightbook.llm.sentence_pieces import encode_texts, load_model
 from flightbook.llm.simhash import drop_near_copies
 from flightbook.session import start_session
+from flightbook.sources.folders import Folder
 from flightbook.sources.scratch import materialize
+from flightbook.sources.tables import table_path
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_INPUT_NOTE = "_input.json"
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is too close to call, or that have no letter or no text.
@@ -90,13 +97,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
-    """Run the pipeline and write its result. An output that already exists is an error."""
+def _tie_to_input(spark: SparkSession, home: Folder, sf_dir: str) -> None:
+    """Note the input tables' paths and sizes in a new output, or check them against its note."""
+    tables = (Folder(spark, table_path(sf_dir, name)) for name in ("documents", "benchmark"))
+    note = json.dumps({table.path: table.size() for table in tables})
+    if not home.names():
+        home.add_text(_INPUT_NOTE, note)
+    elif not home.has(_INPUT_NOTE) or home.read_text(_INPUT_NOTE) != note:
+        raise FileExistsError(f"{home.path} holds something other than a run on this input")
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """`run`, with each stage's result kept in `output` as a table of the stage's name.
+
+    A table gets its name only once it is complete, so after a stop the same call goes on from the
+    last finished stage. Nothing is ever replaced: an output that holds other files, or was begun
+    on tables of another path or size, is an error.
+    """
+    docs, home = read_corpus(spark, sf_dir), Folder(spark, output)
+    _tie_to_input(spark, home, sf_dir)
+    for name, stage in STAGES:
+        if not home.has(name):
+            draft = f"draft-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{home.path}/{draft}")
+            home.rename(draft, name)
+        docs = spark.read.parquet(f"{home.path}/{name}")
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline into a folder, or finish the run that was begun there."""
     parser = argparse.ArgumentParser(description="From raw documents to token ids for training.")
     parser.add_argument("input", help="a folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a Parquet table that does not exist yet")
-    options = parser.parse_args()
-    run(start_session(), options.input).write.parquet(options.output)
+    parser.add_argument("output", help="a folder for a table per stage: new, or of a stopped run")
+    options = parser.parse_args(arguments)
+    run_resumably(SparkSession.getActiveSession() or start_session(), options.input, options.output)
 
 
 if __name__ == "__main__":
