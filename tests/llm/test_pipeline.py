@@ -53,3 +53,31 @@ def test_each_stage_takes_odd_rows_and_extra_columns(spark, tmp_path, name, surv
 
 def test_no_rows_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_of(tmp_path, [])).count() == 0
+
+
+def test_a_stopped_run_goes_on_from_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stop(spark, docs, sf_dir):
+        return docs.where("raise_error('stopped') IS NULL")
+
+    folder = folder_of(tmp_path, [(1, "a clean text"), (2, QUESTION)])
+    arguments = [folder, str(tmp_path / "run")]
+    first = ("decontamination", corpus_pipeline.drop_contaminated)
+    last = ("tokenization", corpus_pipeline.tokenize)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("tokenization", stop)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    assert not (tmp_path / "run" / "tokenization").exists()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("decontamination", stop), last])
+    corpus_pipeline.main(arguments)
+    assert pq.read_table(tmp_path / "run" / "tokenization")["doc_id"].to_pylist() == [1]
+
+
+def test_an_output_of_another_input_or_with_other_files_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [])
+    corpus_pipeline.run_resumably(spark, folder_of(tmp_path, []), str(tmp_path / "run"))
+    grown = folder_of(tmp_path, [(1, "one more text")])
+    for output in str(tmp_path / "run"), grown:
+        with pytest.raises(FileExistsError, match="other than a run on this input"):
+            corpus_pipeline.run_resumably(spark, grown, output)
