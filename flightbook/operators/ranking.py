@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from flightbook.functions.sql_text import exprs
 from flightbook.sources.scratch import materialize
 
+# Spark's own top-k reserves room for k rows in every task, and merges all of them in one.
+MAX_TOP_K = 10_000
+
 
 def sort_result(rows: DataFrame, *order: Column | str) -> DataFrame:
     """`orderBy` for rows that are dear to compute.
@@ -48,6 +51,14 @@ def rank_and_total(
     )
 
 
+def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+    """`orderBy(order).limit(limit)` for any limit. A large one is cut by a distributed ranking."""
+    if limit <= MAX_TOP_K:
+        return rows.orderBy(*order).limit(limit)
+    ranked = rank_and_total(rows.selectExpr("*", "0 AS whole"), ["whole"], order)
+    return ranked.where(f"rank <= {limit}").select(*rows.columns).orderBy(*order)
+
+
 def with_neighbour(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], offset: int, item: str
 ) -> DataFrame:

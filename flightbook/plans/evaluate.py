@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from flightbook.functions import labels
 from flightbook.functions.decimals import ratio
 from flightbook.functions.sql_text import array_of, exprs, is_in, literal
-from flightbook.operators.joins import fits_broadcast
+from flightbook.operators.joins import fits_broadcast, prefilter
 from flightbook.operators.stacking import stack
 from flightbook.plans.model import Dimension, Measure, MetricModel
 from flightbook.plans.resolve import ResolvedPlan
@@ -86,6 +86,17 @@ def _passes_filters(plan: ResolvedPlan, dimensions: Sequence[Dimension]) -> str:
     return " AND ".join(is_in(f"{name}_label", plan.filters[name]) for name in filtered) or "true"
 
 
+def _shared_filters(cuts: Sequence[_Cut], dimensions: Sequence[Dimension]) -> dict[str, str]:
+    """By label column, a condition without which a row passes the filters of no cut."""
+    return {
+        f"{d.name}_label": is_in(
+            f"{d.name}_label", sorted({label for cut in cuts for label in cut.plan.filters[d.name]})
+        )
+        for d in dimensions
+        if all(d.name in cut.plan.filters for cut in cuts)
+    }
+
+
 def _lookups(book: Book, source: str, dimensions: Sequence[Dimension]) -> list[DataFrame]:
     """One frame per lookup table: the fact's key, then `<dimension>_label` for its dimensions."""
     wanted = defaultdict(dict)
@@ -105,12 +116,17 @@ def _lookups(book: Book, source: str, dimensions: Sequence[Dimension]) -> list[D
 
 
 def _reduced(
-    book: Book, table: str, dimensions: Sequence[Dimension], measures: Sequence[Measure]
+    book: Book,
+    table: str,
+    dimensions: Sequence[Dimension],
+    measures: Sequence[Measure],
+    filters: Mapping[str, str],
 ) -> DataFrame:
     """A fact reduced to `<measure>_partial` columns, with a `<dimension>_label` for each dimension.
 
     Labels are looked up after the reduction, on few rows. Only beside a row-level dimension, where
-    keys would hardly reduce anything, are those that fit a broadcast looked up before it.
+    keys would hardly reduce anything, are those that fit a broadcast looked up before it. Rows
+    whose labels would fail `filters` are dropped first, where that takes no shuffle.
     """
     source = measures[0].source
     keys = {d.column_of(source) for d in dimensions if not d.lookup}
@@ -126,6 +142,8 @@ def _reduced(
         else:
             later.append(lookup)
             keys.add(key)
+            if conditions := [filters[label] for label in label_columns if label in filters]:
+                rows = prefilter(rows, lookup.where(" AND ".join(conditions)), key)
     partials = [f"{sql} AS {name}_partial" for m in measures for name, sql in _partials(m).items()]
     rows = rows.groupBy(*sorted(keys)).agg(*exprs(*partials))
     for lookup in later:
@@ -144,6 +162,7 @@ def _contribution(book: Book, model: MetricModel, source: str, cuts: Sequence[_C
     ]
     measures = [m for m in _measures_of(model, cuts) if m.source == source]
     passes = {cut.plan_id: _passes_filters(cut.plan, dimensions) for cut in cuts}
+    shared = _shared_filters(cuts, dimensions)
     targets = ", ".join(f"IF({passes[cut.plan_id]}, {cut.number}, NULL)" for cut in cuts)
     group_labels = [
         f"IF({_among(cut for cut in cuts if d.name in cut.grouped)},"
@@ -152,7 +171,7 @@ def _contribution(book: Book, model: MetricModel, source: str, cuts: Sequence[_C
         for d in dimensions
     ]
     return (
-        _reduced(book, model.sources[source], dimensions, measures)
+        _reduced(book, model.sources[source], dimensions, measures, shared)
         .where(" OR ".join(passes.values()))
         .selectExpr("*", f"explode(array({targets})) AS cut")
         .where("cut IS NOT NULL")

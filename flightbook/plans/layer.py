@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightbook.functions.sql_text import is_in, literal
+from flightbook.operators.ranking import first_rows
 from flightbook.operators.stacking import stack
 from flightbook.plans.evaluate import evaluate
 from flightbook.plans.model import MetricModel
@@ -29,8 +30,7 @@ def _ranked(groups: DataFrame, plan: ResolvedPlan) -> DataFrame:
     if plan.order_by:
         direction = F.desc_nulls_last if plan.descending else F.asc_nulls_last
         order.insert(0, direction(plan.order_by))
-    ordered = groups.orderBy(*order)
-    return ordered.limit(plan.limit) if plan.limit else ordered
+    return first_rows(groups, order, plan.limit) if plan.limit else groups.orderBy(*order)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Resolving plans, checking the model and extending it."""
 
+import re
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -12,7 +14,7 @@ from flightbook.plans.resolve import Plan, PlanRejected, resolve
 from flightbook.plans.validation import validate_saved
 from flightbook.sources.tables import read_table
 from flightbook.warehouse.book import Book
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 MODEL = MetricModel.load()
 
@@ -127,3 +129,32 @@ def test_a_filter_that_matches_nothing_leaves_one_row_only_without_dimensions(ex
     assert rows_of(layer.answer(Plan(["clicks"], filters=nobody)).table()) == [(None,)]
     assert rows_of(layer.answer(Plan(["billed_revenue"], filters=nobody)).table()) == [(0, 0, 0)]
     assert rows_of(layer.answer(Plan(["clicks"], ["month"], nobody, totals=True)).table()) == []
+
+
+def test_a_label_filter_thins_the_fact_before_it_is_reduced(spark, small_folder):
+    layer = MetricLayer(Book.from_folder(spark, small_folder))
+    by_market = Plan(["clicks"], ["market"])
+    filtered = layer.answer(replace(by_market, filters={"market": ["APAC", "US"]})).table()
+    plan = final_plan(filtered)
+    reduction = re.search(r"keys=\[campaign_id#\d+\], functions=\[partial_sum", plan)
+    assert "LeftSemi" in plan[reduction.end() :]
+    expected = [row for row in rows_of(layer.answer(by_market).table()) if row[0] in ("APAC", "US")]
+    assert rows_of(filtered) == expected and len(expected) == 2
+
+
+def test_plans_with_different_filters_each_keep_their_rows(spark, clean_folder):
+    layer = MetricLayer(Book.from_folder(spark, clean_folder))
+    plans = [Plan(["clicks"], ["market"], {"market": [market]}) for market in ("EMEA", "US")]
+    answers = layer.answer_all({n: resolve(MODEL, plan) for n, plan in enumerate(plans)})
+    assert rows_of(answers.select("plan_id", "market", "value")) == [(1, "US", 1050)]
+
+
+def test_a_large_limit_gives_the_same_rows_without_a_top_k(spark, small_folder, monkeypatch):
+    layer = MetricLayer(Book.from_folder(spark, small_folder))
+    ranking = Plan(["adjustments"], ["reason", "month"], totals=True, order_by="adjustments")
+    expected = layer.answer(ranking).table().collect()
+    assert layer.answer(replace(ranking, limit=10**9)).table().collect() == expected
+    monkeypatch.setattr("flightbook.operators.ranking.MAX_TOP_K", 3)
+    cut = layer.answer(replace(ranking, limit=7)).table()
+    assert "TakeOrdered" not in final_plan(cut)
+    assert cut.collect() == expected[:7] != expected
