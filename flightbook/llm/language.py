@@ -1,7 +1,7 @@
 """Telling languages apart by compression.
 
 A text compresses best against a dictionary of text in its own language. Each language gets a
-Zstandard raw-content dictionary of excerpts from its labelled documents, and the smallest encoding
+Zstandard raw-content dictionary of snippets from its labelled documents, and the smallest encoding
 wins. A narrow win means a text that is too short, mixed or foreign to all, and is rejected.
 """
 
@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightbook.llm.batches import chunked_udf
-from flightbook.llm.columns import add_fields, let, named, record, whole_text
+from flightbook.llm.columns import add_fields, let, named, whole_text
 from flightbook.llm.sampling import sample_texts
 
 UNDETERMINED = "und"
 
 _EXCERPT_CHARACTERS = 1024
+# Some fifty characters, and the rest of the word that they end in.
+_SNIPPET = r"(?s)\S.{0,48}\S{0,32}"
 # A long text would soon be its own best dictionary, so it is encoded in frames of this size.
 _FRAME_BYTES = 2048
 # Zstandard stores a frame as it is unless it shrinks enough, which would tie all short texts.
@@ -77,14 +79,18 @@ def learn_languages(
 ) -> LanguageDictionaries:
     """Fill each language's dictionary with a uniform sample of at most `dictionary_bytes`.
 
+    Snippets of a few words are drawn one by one. A passage that many documents share, such as a
+    licence, would pull all of them to a language whose dictionary happened to hold it whole.
+
     Rows without a language or a letter teach nothing, and copies count once. More than
     `max_languages` languages are an error, which bounds what is sent to the executors.
     """
     if dictionary_bytes < 16 * _EXCERPT_CHARACTERS:
         raise ValueError(f"a dictionary needs at least {16 * _EXCERPT_CHARACTERS} bytes")
-    example = record(label=named(language), text=let(whole_text(text), _excerpt))
-    examples = docs.select(F.inline(F.array(example))).where(F.col("text").rlike(r"\p{L}"))
-    samples = sample_texts(examples, dictionary_bytes, max_languages)
+    snippets = F.regexp_extract_all(let(whole_text(text), _excerpt), F.lit(_SNIPPET), 0)
+    examples = docs.select(named(language), F.explode(snippets)).toDF("label", "text")
+    lettered = examples.where(F.col("text").rlike(r"\p{L}"))
+    samples = sample_texts(lettered, dictionary_bytes, max_languages)
     return LanguageDictionaries(
         {name: " ".join(["", *texts]).lower().encode() for name, texts in samples.items()}
     )

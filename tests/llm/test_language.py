@@ -32,6 +32,19 @@ def test_texts_without_letters_or_a_clear_winner_are_rejected(spark, dictionarie
             assert row["rejected"] or row["doc_id"] != 2
 
 
+def test_a_passage_common_in_one_language_does_not_pull_other_texts_to_it(spark):
+    notice = prose("notice", 80, "east")[::-1]
+    rows = [
+        (n, f"{notice if name == 'south' and n % 3 == 0 else ''} {prose(n, 80, name)}", name)
+        for name in ("north", "south")
+        for n in range(600)
+    ]
+    learned = learn_languages(documents(spark, rows), dictionary_bytes=2**14)
+    assert notice.encode() not in learned.contents["south"]
+    row = identify_languages(documents(spark, [(1, f"{notice} {prose(-1, 50)}")]), learned).first()
+    assert (row.lang_pred, row.rejected) == ("north", False)
+
+
 def test_a_tie_goes_to_the_commoner_language_and_is_rejected(spark):
     twins = LanguageDictionaries(dict.fromkeys(["common", "rare"], prose(1, 500).encode()))
     row = identify_languages(documents(spark, [(1, prose(2, 50))]), twins).first()
