@@ -11,13 +11,14 @@ side.
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from flightbook.llm.batches import chunks, offsets_of
 
@@ -80,10 +81,31 @@ def _shifted(flags: np.ndarray, by: int) -> np.ndarray:
     return np.roll(flags, -by)
 
 
+def _tally(
+    texts: DataFrame | Sequence[str], codes_of: Callable[[pa.Array], np.ndarray], size: int
+) -> np.ndarray:
+    """How often each code below `size` occurs in the texts. Spark counts those of a frame."""
+
+    def count(arrays: Iterator[pa.Array]) -> np.ndarray:
+        parts = (part for array in arrays for part in chunks(array))
+        counts = (np.bincount(codes_of(part), minlength=size) for part in parts)
+        return sum(counts, np.zeros(size, np.int64))
+
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = count(batch.column(0) for batch in batches)
+        yield pa.record_batch({"code": np.flatnonzero(counts), "uses": counts[counts > 0]})
+
+    if isinstance(texts, Sequence):
+        return count(iter([pa.array(texts, pa.string())]))
+    summed = texts.mapInArrow(count_in_task, "code long, uses long").groupBy("code").sum("uses")
+    codes, uses = (column.to_numpy() for column in summed.toArrow().columns)
+    return np.bincount(codes, uses, size)
+
+
 class NoisyChannel:
-    """The channel, and a character model of the words in some sample texts."""
+    """The channel, and a character model of some texts: a list, or a frame of one text column."""
 
-    def __init__(self, samples: Sequence[str]):
+    def __init__(self, texts: DataFrame | Sequence[str]):
         letters = np.strings.isalpha(np.arange(0x110000, dtype="<u4").view("<U1"))
         self._traits = letters.astype(np.uint8)
         self._traits[_code_points("".join(LOOKALIKES))] |= _LOOKALIKE
@@ -93,20 +115,18 @@ class NoisyChannel:
         for sign, options in LOOKALIKES.items():
             self._readings[ord(sign), : len(options)] = _code_points(options)
 
-        parts = list(chunks(pa.array(samples, pa.string())))
+        seen = _tally(texts, lambda part: _lowered(part)[0], len(letters)) * letters
         frequencies = Counter(dict.fromkeys(map(ord, ascii_lowercase), math.inf))
-        for part in parts:
-            seen = np.bincount(_lowered(part)[0], minlength=len(letters)) * letters
-            frequencies.update({int(code): seen[code] for code in np.flatnonzero(seen)})
+        frequencies.update({int(code): seen[code] for code in np.flatnonzero(seen)})
         listed = [code for code, _ in frequencies.most_common(_SYMBOLS - _SILENT - 1)]
         self._symbols = np.where(letters, _OTHER, _BREAK).astype(np.uint8)
         self._symbols[listed] = np.arange(len(listed)) + _SILENT + 1
 
-        trigrams = np.zeros(_STATES * _SYMBOLS)
-        for part in parts:
+        def trigrams_of(part: pa.Array) -> np.ndarray:
             symbols = self._symbols[_lowered(part)[0]]
-            states = self._state_after(symbols[:-2], symbols[1:-1])
-            trigrams += np.bincount(states * _SYMBOLS + symbols[2:], minlength=len(trigrams))
+            return self._state_after(symbols[:-2], symbols[1:-1]) * _SYMBOLS + symbols[2:]
+
+        trigrams = _tally(texts, trigrams_of, _STATES * _SYMBOLS)
         self._surprise = self._smooth(trigrams.reshape((_SYMBOLS,) * 3))
 
     @staticmethod

@@ -1,26 +1,25 @@
 """Scoring toxicity on text that has been rid of its disguises.
 
-A bounded sample of labelled documents teaches three things: the character model that restores
-disguised words, the cues (words and word stems) that mark toxic text in any language, and how the
-number and density of cues translate into a probability. Scoring is one pass without a shuffle.
+The labelled documents teach three things: the character model that restores disguised words, the
+cues (words and word stems) that mark toxic text in any language, and how the number and density of
+cues translate into a probability. Spark counts each over all of them, and only the counts and the
+cues are fetched. Scoring is one pass without a shuffle.
 """
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightbook.llm.batches import chunked_udf, chunks, split_words
+from flightbook.llm.batches import chunked_udf
 from flightbook.llm.columns import add_fields, named, whole_text
 from flightbook.llm.deobfuscation import NoisyChannel
-from flightbook.llm.sampling import sample_texts
+from flightbook.sources.scratch import materialize
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 10, 24)
 # A cue is in this many toxic texts, this many times as dense there as elsewhere, and so unevenly
@@ -29,78 +28,81 @@ _MIN_TEXTS = 3
 _MIN_DENSITY_RATIO = 10
 _MIN_EVIDENCE = 9.0
 _RIDGE = 0.3
+# Up to this many labels are sent to the texts. Beyond that, the texts are shuffled to meet them.
+_BROADCAST_LABELS = 1_000_000
 
 
-def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The vocabulary, with a blank after each word, and each distinct pair of word and text."""
-    words, owners, first = [], [], 0
-    for chunk in chunks(texts):
-        split = split_words(chunk)
-        encoded = split.values.dictionary_encode()
-        pairs = np.sort(split.owners << 32 | encoded.indices.to_numpy())
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        words.append(encoded.dictionary.take(pairs & 0xFFFFFFFF))
-        owners.append(first + (pairs >> 32))
-        first += len(chunk)
-    encoded = pa.concat_arrays(words).dictionary_encode()
-    closed = pc.binary_join_element_wise(encoded.dictionary, "", " ")
-    return closed, encoded.indices.to_numpy(), np.concatenate(owners)
-
-
-class _Candidate(NamedTuple):
-    """A stem's evidence, the toxic texts that have it, and in how many different words each."""
-
-    evidence: float
-    holders: np.ndarray
-    words: np.ndarray
-
-
-def _candidates(texts: pa.Array, toxic: np.ndarray) -> dict[str, _Candidate]:
-    vocabulary, words, owners = _distinct_words(texts)
-    in_toxic = toxic[owners]
-    share = (in_toxic.sum() + 1) / (len(owners) + 2)
-    found = {}
-    for length in _STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode()
-        uses = stems.indices.to_numpy()[words].astype(np.int64)
-        total = np.bincount(uses)
-        bad = np.bincount(uses[in_toxic], minlength=len(total))
-        good = total - bad
-        evidence = bad * np.log(bad.clip(1) / total / share)
-        evidence += good * np.log(good.clip(1) / total / (1 - share))
-        dense = bad / share >= _MIN_DENSITY_RATIO * good / (1 - share)
-        marked = np.flatnonzero(in_toxic & (dense & (evidence >= _MIN_EVIDENCE))[uses])
-        for stem in np.unique(uses[marked]):
-            holders, counts = np.unique(owners[marked[uses[marked] == stem]], return_counts=True)
-            if len(holders) >= _MIN_TEXTS:
-                found[stems.dictionary[stem].as_py()] = _Candidate(evidence[stem], holders, counts)
-    return found
-
-
-def _choose_cues(texts: Sequence[str], toxic: np.ndarray) -> list[str]:
-    """Keep taking the stem that explains most. A text counts half after each word so explained.
-
-    Words that merely accompany a real cue, as in near copies of one toxic text, are thus passed
-    over. Of stems that explain alike, the longest is least likely to misfire.
+def _words(examples: DataFrame) -> DataFrame:
+    """Each distinct `word` of each restored text, with a blank after it."""
+    words = F.array_distinct(F.array_remove(F.split("restored", " "), ""))
+    listed = examples.select("example", "label", F.explode(words).alias("word"))
+    return listed.withColumn("word", F.concat("word", F.lit(" ")))
+
+
+def _each_stem(word: str) -> Column:
+    return F.explode(F.array_distinct(F.array(*(F.substring(word, 1, n) for n in _STEM_LENGTHS))))
+
+
+def _candidates(examples: DataFrame) -> DataFrame:
+    """The stems that crowd in toxic texts, with their `evidence` and whether `ambiguous`."""
+    counts = F.count_if("label").alias("bad"), F.count("*").alias("total")
+    words = materialize(_words(examples).groupBy("word").agg(*counts), "toxicity")
+    in_toxic, in_all = words.agg(F.sum("bad"), F.sum("total")).first()
+    share = ((in_toxic or 0) + 1) / ((in_all or 0) + 2)
+    bad, good = F.col("bad"), F.col("total") - F.col("bad")
+
+    def surprise(uses: Column, expected: float) -> Column:
+        return uses * F.log(F.greatest(uses, F.lit(1)) / F.col("total") / expected)
+
+    evidence = surprise(bad, share) + surprise(good, 1 - share)
+    dense = bad / share >= _MIN_DENSITY_RATIO * good / (1 - share)
+    return (
+        words.withColumn("stem", _each_stem("word"))
+        .groupBy("stem")
+        .agg(F.sum("bad").alias("bad"), F.sum("total").alias("total"))
+        .where(dense & (evidence >= _MIN_EVIDENCE))
+        .select("stem", evidence.alias("evidence"), (good > 0).alias("ambiguous"))
+    )
+
+
+def _choose_cues(examples: DataFrame) -> dict[str, bool]:
+    """The stems that explain what no stronger one does, and whether each is ambiguous.
+
+    A text counts half after each word that a stronger stem explains. Words that merely accompany a
+    real cue, as in near copies of one toxic text, are thus passed over. Of stems that begin one
+    another only the strongest stays, and of equals the longest, which is least likely to misfire.
     """
-    candidates = _candidates(pa.array(texts, pa.string()), toxic)
-    unexplained, cues = np.ones(len(texts)), []
-
-    def merit(stem: str) -> tuple[float, int, str]:
-        evidence, holders, _ = candidates[stem]
-        return evidence * unexplained[holders].mean(), len(stem), stem
-
-    while candidates:
-        cue = max(candidates, key=merit)
-        cues.append(cue)
-        unexplained[candidates[cue].holders] *= 0.5 ** candidates[cue].words
-        candidates = {
-            stem: candidate
-            for stem, candidate in candidates.items()
-            if not (stem.startswith(cue) or cue.startswith(stem))
-            and unexplained[candidate.holders].sum() > 0.5
-        }
-    return cues
+    candidates = materialize(_candidates(examples), "toxicity")
+    uses = _words(examples.where("label")).select("example", _each_stem("word").alias("stem"))
+    held = uses.join(candidates, "stem").groupBy("example", *candidates.columns).count()
+    held = materialize(held, "toxicity")
+    merit = F.struct("evidence", F.length("stem"), "stem")
+    unbeaten = (
+        held.groupBy("stem", "evidence")
+        .count()
+        .where(F.col("count") >= _MIN_TEXTS)
+        .withColumn("start", _each_stem("stem"))
+        .groupBy("start")
+        .agg(F.max(merit)["stem"].alias("stem"))
+        .where("stem = start")
+    )
+    outermost = (
+        unbeaten.select("stem", _each_stem("stem").alias("start"))
+        .join(unbeaten.select("start"), "start")
+        .groupBy("stem")
+        .count()
+        .where("count = 1")
+    )
+    stronger = Window.partitionBy("example").orderBy(merit.desc())
+    explained = F.sum("count").over(stronger) - F.col("count")
+    chosen = (
+        held.join(outermost, "stem", "left_semi")
+        .withColumn("unexplained", F.pow(0.5, explained))
+        .groupBy("stem", "ambiguous")
+        .agg(F.sum(F.col("unexplained").cast("decimal(13,12)")).alias("unexplained"))
+        .where("unexplained > 0.5")
+    )
+    return dict(sorted(chosen.select("stem", "ambiguous").collect()))
 
 
 @dataclass(frozen=True)
@@ -125,13 +127,15 @@ class Cues:
         found = [stem for _, stem in self._automaton.iter(f" {text} ")] if self.stems else []
         return 0 if len(found) == 1 and found[0] in self.ambiguous else len(found)
 
-    def count(self, restored: Sequence[str]) -> np.ndarray:
-        return np.array([self._count_in(text) for text in restored])
+    def measure(self, restored: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of cues and the number of words in each text."""
+        hits = np.array([self._count_in(text) for text in restored])
+        return hits, np.array([text.count(" ") + 1 for text in restored])
 
 
-def _features(restored: Sequence[str], hits: np.ndarray) -> np.ndarray:
+def _features(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
     """A constant, the number of cues, whether it is more than a stray one, and their density."""
-    density = 1000 * hits / np.array([text.count(" ") + 1 for text in restored])
+    density = 1000 * hits / words
     return np.column_stack([np.ones(len(hits)), np.log1p(hits), hits > 1, np.log1p(density)])
 
 
@@ -156,9 +160,22 @@ class ToxicityModel:
     weights: np.ndarray
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        restored = self.channel.restore(texts)
-        hits = self.cues.count(restored)
-        return _logistic(_features(restored, hits) @ self.weights), hits
+        hits, words = self.cues.measure(self.channel.restore(texts))
+        return _logistic(_features(hits, words) @ self.weights), hits
+
+
+def _fit_weights(examples: DataFrame, cues: Cues, odds: float) -> np.ndarray:
+    """Fit on how many texts have each label and features. Length only matters beside a cue."""
+    measure = chunked_udf(lambda texts: cues.measure(texts.to_pylist()), "hits long, words long")
+    kinds = (
+        add_fields(examples, measure("restored"))
+        .groupBy("label", "hits", F.expr("IF(hits > 0, words, 1) AS words"))
+        .count()
+    )
+    # The empty text is always a clean example, so that the fit is defined.
+    toxic, hits, words, texts = np.array([(False, 0, 1, 1), *sorted(kinds.collect())]).T
+    balance = odds * (texts @ (1 - toxic)) / max(texts @ toxic, 1)
+    return _fit_logistic(_features(hits, words), toxic, texts * np.where(toxic, balance, 1.0))
 
 
 def learn_toxicity(
@@ -167,10 +184,8 @@ def learn_toxicity(
     text: str = "text",
     id_column: str = "doc_id",
     label: str = "toxic",
-    max_examples: int = 4000,
-    max_bytes: int = 6 * 2**20,
 ) -> ToxicityModel:
-    """Fit on at most `max_examples` ids and `max_bytes` of distinct text of each class.
+    """Fit on every labelled text, whole. Copies of a text count once in each class.
 
     `labels` has an id and 1 or 0. Rows with a null are ignored, and an id that has both labels is
     toxic. The classes are weighted back to their true shares. Without examples every score is low.
@@ -178,25 +193,17 @@ def learn_toxicity(
     judged = labels.select(named(id_column), named(label).cast("int") == 1).toDF("id", "label")
     judged = judged.dropna().groupBy("id").agg(F.max("label").alias("label"))
     population = dict(judged.groupBy("label").count().collect())
-    clean_ids, toxic_ids = (
-        judged.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(max_examples)
-        for value in (False, True)
-    )
-    examples = docs.select(named(id_column).alias("id"), whole_text(text).alias("text"))
-    drawn = examples.join(F.broadcast(clean_ids.union(toxic_ids)), "id")
-    samples = sample_texts(drawn, max_bytes, max_labels=2)
-
-    # The empty text is always a clean example, so that the fit is defined.
-    clean, toxic = ["", *samples.get("false", [])], samples.get("true", [])
-    outcomes = np.arange(len(clean) + len(toxic)) >= len(clean)
-    channel = NoisyChannel(clean + toxic)
-    restored = [line for part in chunks(pa.array(clean + toxic)) for line in channel.restore(part)]
-    stems, harmless = _choose_cues(restored, outcomes), " ".join([*restored[: len(clean)], ""])
-    cues = Cues(stems, {stem for stem in stems if f" {stem}" in harmless})
+    if sum(population.values()) <= _BROADCAST_LABELS:
+        judged = F.broadcast(judged)
+    texts = docs.select(named(id_column).alias("id"), whole_text(text).alias("text"))
+    texts = materialize(texts.join(judged, "id").select("label", "text").distinct(), "toxicity")
+    channel = NoisyChannel(texts.select("text"))
+    keyed = texts.withColumn("example", F.unhex(F.sha2("text", 256)))
+    examples = materialize(restore_texts(keyed, channel).drop("text"), "toxicity")
+    stems = _choose_cues(examples)
+    cues = Cues(list(stems), {stem for stem, ambiguous in stems.items() if ambiguous})
     odds = (population.get(True, 0) + 1) / (population.get(False, 0) + 1)
-    importance = np.where(outcomes, odds * len(clean) / max(len(toxic), 1), 1.0)
-    weights = _fit_logistic(_features(restored, cues.count(restored)), outcomes, importance)
-    return ToxicityModel(channel, cues, weights)
+    return ToxicityModel(channel, cues, _fit_weights(examples, cues, odds))
 
 
 def restore_texts(docs: DataFrame, channel: NoisyChannel, text: str = "text") -> DataFrame:

@@ -93,3 +93,21 @@ def test_without_examples_every_score_is_low(spark):
     model = learn_toxicity(documents(spark, []), labelled(spark, []))
     assert results(score_toxicity(documents(spark, []), model), [], *ADDED) == []
     assert score_toxicity(documents(spark, [(1, "idiot")]), model).first().score < 0.3
+
+
+def test_every_labelled_text_is_learned_from(spark):
+    insults = ["".join(letters) + "ux" for letters in product("bcdfghjklmnp", repeat=3)]
+    insults = [word for word in insults if len(set(word)) == 5]
+    insults += [f"v{word[:2]}ux" for word in insults[::10]]
+    toxic = [f"you {word} {'.' * n}" for word in insults for n in range(3)]
+    clean = [f"you and they are in the old town by a wide river {n}" for n in range(20_000)]
+    rows = list(enumerate(toxic + clean))
+    labels = labelled(spark, [(n, int(n < len(toxic))) for n, _ in rows])
+    model = learn_toxicity(documents(spark, rows), labels)
+    assert sorted(model.cues.stems) == sorted(f"{word} " for word in insults)
+
+
+def test_characters_are_counted_alike_in_a_frame_and_in_a_list(spark):
+    texts = [f"{prose(n, 40)} café" for n in range(30)]
+    spread = NoisyChannel(documents(spark, list(enumerate(texts))).select("text").repartition(4))
+    assert np.array_equal(spread._surprise, NoisyChannel(texts)._surprise)
