@@ -16,7 +16,7 @@ from flightbook.session import run_together
 from flightbook.sources.catalog import Layer
 from flightbook.sources.folders import Folder, Journal
 from flightbook.sources.schemas import DELIVERY_COLUMNS, DELIVERY_DAY, ENTITIES, SCHEMAS, ddl
-from flightbook.sources.tables import table_path
+from flightbook.sources.tables import read_table_at, table_path
 from flightbook.sources.versioned import Version, VersionedTable
 from flightbook.warehouse import descriptions
 from flightbook.warehouse.book import Book
@@ -52,7 +52,7 @@ def source_book(
     spark: SparkSession, sources: Mapping[str, str], as_of: date, known_hot: list[str] | None = None
 ) -> Book:
     """The book of the source tables at the given paths."""
-    tables = {name: spark.read.schema(ddl(name)).parquet(path) for name, path in sources.items()}
+    tables = {name: read_table_at(spark, path, name) for name, path in sources.items()}
     return Book(spark, tables, as_of, known_hot)
 
 
