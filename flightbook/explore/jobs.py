@@ -109,7 +109,7 @@ def analyst_answers(spark: SparkSession, folder: str, warehouse: str | None = No
     The rows are laid out as in `question_answering`. Requests to change data or to read anything
     but the marts are declined, as is any question that is not understood to its last word.
     """
-    layer = MetricLayer(open_book(spark, warehouse or folder).deduplicated())
+    layer = MetricLayer(open_book(spark, warehouse or folder).priced())
     asked = dict(read_table(spark, folder, "analyst_questions").fillna({"question": ""}).collect())
     analyst = Analyst(layer, KeywordInterpreter.for_questions(layer, asked.values()))
     answers = analyst.answer_all({number: analyst.read(text) for number, text in asked.items()})

@@ -12,7 +12,7 @@ from flightbook.functions.periods import DEFAULT_AS_OF
 from flightbook.functions.sql_text import is_in, literal
 from flightbook.operators.joins import fits_broadcast, hot_keys, prefilter
 from flightbook.operators.stacking import stack
-from flightbook.sources.schemas import SCHEMAS
+from flightbook.sources.schemas import DELIVERY_COLUMNS, SCHEMAS
 from flightbook.sources.scratch import materialize
 from flightbook.sources.tables import InputFolder
 from flightbook.warehouse.models import MODELS, Model
@@ -104,6 +104,16 @@ class Book:
             return self
         return self.with_tables(**{name: materialize(self[name], "delivery")})
 
+    def priced(self) -> "Book":
+        """The book for many separate queries of the delivery fact, which meets its terms once."""
+        if "fct_delivery_daily" in self._tables:
+            return self
+        revenue = materialize(self["int_delivery_daily_revenue"], "revenue")
+        return self.with_tables(
+            int_delivery_daily_revenue=revenue,
+            int_delivery_daily_deduplicated=revenue.selectExpr(*DELIVERY_COLUMNS),
+        )
+
     def hot_line_items(self) -> list[str] | None:
         """The line items that `by_line_item` splits off; None where it has no need to look."""
         return None if self._has_few_line_items else self._hot_line_items()
